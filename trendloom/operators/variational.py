@@ -1,0 +1,86 @@
+"""The update step of online LDA in NumPy (Hoffman, Blei and Bach, 2010).
+
+MLlib fits one model at a time and always from scratch. This helper serves the two cases that it
+leaves open: many small models in one Spark stage, and carrying a model on from batch to batch.
+Weights are arrays of topics by tokens.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# A short message is mostly about one thing, which a small prior on its topic shares expresses.
+DOCUMENT_PRIOR = 0.1
+# Iteration t moves the weights by (offset + t) ** -decay. Ten iterations need long steps.
+LEARNING_OFFSET = 1.0
+LEARNING_DECAY = 0.51
+
+_DOCUMENT_ITERATIONS = 12
+
+
+class Counts(NamedTuple):
+    """The non-zero cells of a document-by-token matrix, sorted by document."""
+
+    document: np.ndarray
+    token: np.ndarray
+    count: np.ndarray
+
+
+def count_known_tokens(documents: pa.Array | pa.ChunkedArray, vocabulary: pa.Array) -> Counts:
+    """Count the vocabulary's tokens in a column of token lists."""
+    token = pc.index_in(pc.list_flatten(documents), vocabulary).fill_null(-1).to_numpy()
+    document = pc.list_parent_indices(documents).to_numpy()
+    cells, count = np.unique((document * len(vocabulary) + token)[token >= 0], return_counts=True)
+    return Counts(*np.divmod(cells, len(vocabulary)), count.astype(float))
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """exp(digamma(x)) to five digits: three steps of the recurrence, then the asymptotic series."""
+    y = x + 2.5
+    return (y + 1 / (24 * y) - 37 / (5760 * y * y * y)) * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+
+
+def random_weights(n_topics: int, n_tokens: int, seed: int) -> np.ndarray:
+    """Nearly even weights to start from."""
+    return np.random.default_rng(abs(seed)).gamma(100.0, 0.01, (n_topics, n_tokens))
+
+
+def expected_counts(counts: Counts, weights: np.ndarray) -> np.ndarray:
+    """Share out each token's occurrences among the topics. Results of separate documents add up."""
+    affinity = _exp_digamma(weights) / _exp_digamma(weights.sum(axis=1, keepdims=True))
+    affinity = affinity.take(counts.token, axis=1) + 1e-100
+    shares = affinity * (counts.count / affinity.sum(axis=0))
+    for _ in range(_DOCUMENT_ITERATIONS):
+        mixtures = np.stack([np.bincount(counts.document, topic) for topic in shares])
+        shares = affinity * _exp_digamma(mixtures + DOCUMENT_PRIOR).take(counts.document, axis=1)
+        shares *= counts.count / shares.sum(axis=0)
+    return np.stack([np.bincount(counts.token, topic, weights.shape[1]) for topic in shares])
+
+
+def refine(
+    weights: np.ndarray, evidence: Callable[[np.ndarray], np.ndarray], iterations: int
+) -> np.ndarray:
+    """Move the weights step by step towards the prior plus the counts that `evidence` expects."""
+    prior = 1 / len(weights)
+    for iteration in range(1, iterations + 1):
+        step = (LEARNING_OFFSET + iteration) ** -LEARNING_DECAY
+        weights = (1 - step) * weights + step * (prior + evidence(weights))
+    return weights
+
+
+def rank_tokens(weights: np.ndarray, limit: int | None = None) -> pa.Table:
+    """Each `topic`'s heaviest `term_index` values with their `place` and probability, `weight`."""
+    probabilities = weights / weights.sum(axis=1, keepdims=True)
+    order = np.argsort(-probabilities, axis=1, kind="stable")[:, :limit]
+    topic, place = np.indices(order.shape, dtype=np.int32)
+    return pa.table(
+        {
+            "topic": topic.ravel() + 1,
+            "place": place.ravel() + 1,
+            "term_index": order.ravel().astype(np.int32),
+            "weight": probabilities[topic, order].ravel(),
+        }
+    )
