@@ -1,8 +1,13 @@
 """Removal of links, user names, punctuation, numbers and hashtags from message text."""
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendloom.functions.arrays import let
+
 # What each cleaning step looks for, as Java regular expressions. White space is Unicode white
 # space, so a no-break space ends a link.
 SPACE = r"\p{IsWhite_Space}"
@@ -13,15 +18,18 @@ LINK_MARK = "[link]"
 HANDLE = "@[A-Za-z][A-Za-z0-9_-]+"
 REPOST_CREDIT = rf"RT{SPACE}{HANDLE}"
 HASHTAG = "#[A-Za-z][A-Za-z0-9_-]+"
-DIGITS = "[0-9]+"
-# ASCII punctuation except '#' and the backslash, the bullet, and the 'â' that garbled UTF-8 leaves.
-PUNCTUATION = r"""[!"$-/:-@\[\]-`{-~•â]+"""
+DIGIT = "[0-9]"
+BULLET = "•"
+# ASCII punctuation except '#' and the backslash, and the 'â' that garbled UTF-8 leaves.
+PUNCTUATION = "".join(mark for mark in string.punctuation if mark not in "#\\") + "â"
 
 
-def _delete(text: Column, *patterns: str) -> Column:
-    for pattern in patterns:
-        text = F.regexp_replace(text, pattern, "")
-    return text
+def _delete(text: Column, pattern: str, clue: str) -> Column:
+    """Delete all matches. Each holds `clue`, so most texts are spared the regular expression."""
+    return let(
+        text,
+        lambda known: F.when(known.contains(clue), F.regexp_replace(known, pattern, "")).otherwise(known),
+    )
 
 
 def without_links(text: Column, literal_link_mark: bool = False) -> Column:
@@ -30,30 +38,32 @@ def without_links(text: Column, literal_link_mark: bool = False) -> Column:
     By default every character of `[link]` is stripped, so `nice look` becomes `ce loo`; stored
     results were computed that way. With `literal_link_mark` only the whole mark goes, once per end.
     """
-    text = _delete(text, WEB_LINK, SHORT_LINK)
+    text = _delete(_delete(text, WEB_LINK, "http"), SHORT_LINK, "ly/")
     if literal_link_mark:
-        return _delete(text, rf"\A\Q{LINK_MARK}\E|\Q{LINK_MARK}\E\z")
+        return _delete(text, rf"\A\Q{LINK_MARK}\E|\Q{LINK_MARK}\E\z", LINK_MARK)
     return F.btrim(text, F.lit(LINK_MARK))
 
 
 def without_handles(text: Column) -> Column:
     """Delete repost credits (`RT @name`) and then every other `@name`."""
-    return _delete(text, REPOST_CREDIT, HANDLE)
+    return _delete(_delete(text, REPOST_CREDIT, "RT"), HANDLE, "@")
 
 
 def without_punctuation(text: Column) -> Column:
-    """Turn each run of punctuation into one space."""
-    return F.regexp_replace(text, PUNCTUATION, " ")
+    """Turn each run of punctuation and bullets into one space."""
+    # Java tests a class of single Latin-1 characters twice as fast as one with ranges or a bullet.
+    latin = F.replace(text, F.lit(BULLET), F.lit("."))
+    return F.regexp_replace(latin, f"[{re.escape(PUNCTUATION)}]+", " ")
 
 
 def without_digits(text: Column) -> Column:
     """Delete ASCII digits, also inside words."""
-    return _delete(text, DIGITS)
+    return F.regexp_replace(text, DIGIT, "")
 
 
 def without_hashtags(text: Column) -> Column:
     """Delete ASCII hashtags of at least two characters."""
-    return _delete(text, HASHTAG)
+    return _delete(text, HASHTAG, "#")
 
 
 def clean(text: Column, *, drop_hashtags: bool = False, literal_link_mark: bool = False) -> Column:

@@ -1,13 +1,14 @@
 """English stemming after M. F. Porter, "An algorithm for suffix stripping" (1980).
 
-All words of a message are stemmed together by a dozen `regexp_replace` calls, which needs neither
-Python nor a shuffle. The text is reversed first. That puts each suffix at the start of its word,
-and the rule's condition on the rest of the word becomes an ordinary look-ahead. All patterns in
-this module therefore read from the end of a word to its beginning.
+Spark has no stemmer, so this is the one text step that leaves the JVM. Words travel in Arrow
+batches, and a task stems each distinct word once, however often it occurs.
 """
 
-from os.path import commonprefix
+import re
+from collections.abc import Iterator
+from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,80 +45,88 @@ STEP_3 = {
     "ful": "",
     "ness": "",
 }
-STEP_4 = {
-    **dict.fromkeys("al ance ence er ic able ible ant ement ment ent".split(), ""),
-    "sion": "s",
-    "tion": "t",
-    **dict.fromkeys("ou ism ate iti ous ive ize".split(), ""),
-}
+STEP_4 = dict.fromkeys(
+    "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), ""
+)
 
-# `_END` marks the end of a word that may be stemmed. A `y` that acts as a consonant is written `Y`.
-_END = ";"
-_STEMMABLE = "[a-z]{3,}+"
-_VOWEL = "[aeiouy]"
-_CONSONANT = "[bcdfghjklmnpqrstvwxYz]"
-
-# Conditions on the stem. Its measure is the number of times that a consonant follows a vowel.
-_HAS_VOWEL = f"{_CONSONANT}*+{_VOWEL}"
-_MEASURE_ABOVE_0 = f"{_VOWEL}*+{_CONSONANT}++{_VOWEL}"
-_MEASURE_ABOVE_1 = _MEASURE_ABOVE_0 * 2
-_ONE_SHORT_SYLLABLE = f"(?![wxY]){_CONSONANT}{_VOWEL}{_CONSONANT}++(?!{_VOWEL})"
-
-
-def _table_step(rules: dict[str, str], condition: str) -> list[tuple[str, str]]:
-    """Turn a rule table into rewrites, one for each distinct ending that its rules add.
-
-    Only the longest matching suffix may fire, and at most once. Rewrites that add letters come
-    first for that reason: they leave a final `e`, in which no suffix of their step ends.
-    """
-    alternatives: dict[str, list[str]] = {}
-    for suffix, replacement in rules.items():
-        kept = commonprefix([suffix, replacement])
-        removed, added = suffix[len(kept) :], replacement[len(kept) :]
-        longer = [other for other in rules if other != suffix and other.endswith(suffix)]
-        not_longer = "".join(f"(?!{other.removesuffix(suffix)[::-1]})" for other in longer)
-        pattern = f"{removed[::-1]}(?={kept[::-1]}{not_longer}{condition})"
-        alternatives.setdefault(added[::-1], []).append(pattern)
-    endings = sorted(alternatives, key=len, reverse=True)
-    return [("|".join(alternatives[ending]), ending) for ending in endings]
-
-
-_ED_OR_ING = f"(?:de(?!e)|gni)(?={_HAS_VOWEL})"
-_REWRITES = [
-    *_table_step(STEP_1A, ""),
-    # Step 1b: -ed and -ing give way to -e after at, bl, iz or a short syllable. Otherwise they go,
-    # along with half of a double consonant other than l, s and z. -eed becomes -ee.
-    (f"{_ED_OR_ING}(?=ta|lb|zi|{_ONE_SHORT_SYLLABLE})", "e"),
-    (rf"{_ED_OR_ING}(?:(?![lsz])({_CONSONANT})(?=\1))?|d(?=ee{_MEASURE_ABOVE_0})", ""),
-    # Step 1c: -y becomes -i.
-    (f"[yY](?={_HAS_VOWEL})", "i"),
-    *_table_step(STEP_2, _MEASURE_ABOVE_0),
-    *_table_step(STEP_3, _MEASURE_ABOVE_0),
-    *_table_step(STEP_4, _MEASURE_ABOVE_1),
-    # Steps 5a and 5b: a final -e goes, and -ll becomes -l.
-    (f"e(?={_MEASURE_ABOVE_0})(?!{_ONE_SHORT_SYLLABLE})", ""),
-    (f"l(?=l)(?={_MEASURE_ABOVE_1})", ""),
-]
-
-
-def _stem_spaced(words: Column) -> Column:
-    """Stem a string of lower-case words that are separated by single spaces."""
-    text = F.regexp_replace(words, f"(?<![^ ]){_STEMMABLE}(?![^ ])", f"$0{_END}")
-    text = F.reverse(F.regexp_replace(text, "(^|[ aeiouy])y", "$1Y"))
-    for pattern, ending in _REWRITES:
-        text = F.regexp_replace(text, f"{_END}(?:{pattern})", _END + ending)
-    text = F.replace(F.replace(text, F.lit(_END), F.lit("")), F.lit("Y"), F.lit("y"))
-    return F.reverse(text)
+_LONGEST_SUFFIX = max(map(len, STEP_2))
+_STEMMABLE = re.compile("[a-z]{3,}")
+_REMEMBERED_WORDS = 1 << 18
 
 
-def stem(word: Column) -> Column:
-    """The stem of one lower-case word.
+def _shape(letters: str) -> str:
+    """A `v` for each vowel and a `c` for each consonant. A `y` after a consonant is a vowel."""
+    shape = ""
+    for letter in letters:
+        is_vowel = letter in "aeiou" or (letter == "y" and shape.endswith("c"))
+        shape += "v" if is_vowel else "c"
+    return shape
+
+
+def _measure(letters: str) -> int:
+    """Roughly the number of syllables: how often a consonant follows a vowel."""
+    return _shape(letters).count("vc")
+
+
+def _is_one_short_syllable(letters: str) -> bool:
+    return _measure(letters) == 1 and _shape(letters).endswith("cvc") and letters[-1] not in "wxy"
+
+
+def _replace_suffix(word: str, rules: dict[str, str], min_measure: int) -> str:
+    """Apply the rule for the longest matching suffix, if enough of the word is left before it."""
+    for cut in range(max(len(word) - _LONGEST_SUFFIX, 0), len(word)):
+        rest, suffix = word[:cut], word[cut:]
+        if suffix in rules:
+            allowed = suffix != "ion" or rest.endswith(("s", "t"))
+            return rest + rules[suffix] if allowed and _measure(rest) >= min_measure else word
+    return word
+
 
-    Words of one or two letters, and words with any character outside a to z, are their own stem.
-    """
-    return F.when(word.rlike(rf"\A{_STEMMABLE}\z"), _stem_spaced(word)).otherwise(word)
+def _without_participle(word: str) -> str:
+    """Step 1b: take off -ed or -ing and repair the end, as in `hoping` and `hopping`."""
+    if word.endswith("eed"):
+        return _replace_suffix(word, {"eed": "ee"}, 1)
+    rest = word.removesuffix("ing" if word.endswith("g") else "ed")
+    if rest == word or "v" not in _shape(rest):
+        return word
+    if rest.endswith(("at", "bl", "iz")) or _is_one_short_syllable(rest):
+        return rest + "e"
+    doubled = _shape(rest).endswith("cc") and rest[-1] == rest[-2]
+    return rest[:-1] if doubled and rest[-1] not in "lsz" else rest
+
+
+def _with_tidy_end(word: str) -> str:
+    """Step 5: a silent -e goes, and -ll becomes -l in longer words."""
+    if word.endswith("e") and _measure(word[:-1]) and not _is_one_short_syllable(word[:-1]):
+        word = word[:-1]
+    return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
+
+
+def stem_word(word: str) -> str:
+    """Words of one or two letters, and those with any character outside a to z, stay as they are."""
+    if not _STEMMABLE.fullmatch(word):
+        return word
+    word = _without_participle(_replace_suffix(word, STEP_1A, 0))
+    if word.endswith("y") and "v" in _shape(word[:-1]):
+        word = word[:-1] + "i"
+    for rules, min_measure in ((STEP_2, 1), (STEP_3, 1), (STEP_4, 2)):
+        word = _replace_suffix(word, rules, min_measure)
+    return _with_tidy_end(word)
+
+
+def _stem_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    remembered = lru_cache(_REMEMBERED_WORDS)(stem_word)
+    for lists in batches:
+        words = lists.values.dictionary_encode()
+        stems = pa.array(map(remembered, words.dictionary.to_numpy(False)), pa.string())
+        yield pa.ListArray.from_arrays(lists.offsets, stems.take(words.indices), mask=lists.is_null())
 
 
 def stem_all(words: Column) -> Column:
-    """The stems of an array of non-empty words made of lower-case letters, in the same order."""
-    return F.array_remove(F.split(_stem_spaced(F.array_join(words, " ")), " "), "")
+    """The stems of an array of lower-case words, in the same order."""
+    return F.arrow_udf(_stem_lists, "array<string>")(words)
+
+
+def stem(word: Column) -> Column:
+    """The stem of one lower-case word."""
+    return stem_all(F.array(word))[0]

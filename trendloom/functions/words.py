@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendloom.functions.cleaning import NON_SPACE, SPACE
+from trendloom.functions.cleaning import SPACE
 
 
-def runs_of(character_class: str, text: Column) -> Column:
-    """The maximal runs of one regular-expression character class, in order."""
-    return F.regexp_extract_all(text, F.lit(f"{character_class}+"), 0)
+def pieces_between(separator: str, text: Column) -> Column:
+    """The non-empty pieces of `text` between the matches of a regular expression, in order."""
+    return F.array_remove(F.split(text, separator), "")
 
 
 def literal_pattern(text: Column) -> Column:
@@ -18,12 +18,12 @@ def literal_pattern(text: Column) -> Column:
 
 def letter_runs(text: Column) -> Column:
     """Lower-cased runs of Unicode letters: anything that is no letter separates words."""
-    return runs_of(r"\p{L}", F.lower(text))
+    return pieces_between(r"\P{L}", F.lower(text))
 
 
 def spaced_words(text: Column) -> Column:
     """Lower-cased pieces between white space, each reduced to its letters; empty ones go."""
-    return runs_of(NON_SPACE, F.lower(F.regexp_replace(text, rf"[^\p{{L}}{SPACE}]+", "")))
+    return pieces_between(SPACE, F.lower(F.regexp_replace(text, rf"[^\p{{L}}{SPACE}]", "")))
 
 
 def normal_tags(hashtags: Column) -> Column:

@@ -27,32 +27,20 @@ def with_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) ->
 
     `entries` has the columns `term`, unique and never null, and `entry`, a struct or an array.
     """
-    listed = collect_if_small(
-        entries.select(F.hash("term"), F.to_json(F.array("term")), F.to_json("entry"))
-    )
+    listed = collect_if_small(entries.selectExpr("hash(term)", "to_json(map(term, entry))"))
     if listed is None:
         return with_joined_entries(rows, words, entries, into)
 
-    # Spark searches a constant array or map from the front, so the list is cut into short pages by
-    # the hash of the term.
-    n_pages = len(listed) // 4 + 1
-    pages = [[] for _ in range(n_pages)]
-    for term_hash, term, entry in listed:
-        pages[term_hash % n_pages].append((term[1:-1], entry))
-
-    def constant(part: int, data_type: str) -> Column:
-        text = "],[".join(",".join(item[part] for item in page) for page in pages)
-        return F.from_json(F.lit(f"[[{text}]]"), f"array<array<{data_type}>>")
-
-    terms = constant(0, "string")
-    values = constant(1, entries.schema["entry"].dataType.simpleString())
-
-    def entry_of(word: Column) -> Column:
-        page = F.pmod(F.hash(word), F.lit(n_pages))
-        line = F.array_position(F.get(terms, page), word).cast("int") - 1
-        return F.get(F.get(values, page), line)
-
-    return rows.withColumn(into, F.transform(words, entry_of))
+    # Spark searches a constant map from the front, so the list is cut into short pages by the hash
+    # of the term.
+    pages = [[] for _ in range(len(listed) + 1)]
+    for term_hash, as_object in listed:
+        pages[term_hash % len(pages)].append(as_object[1:-1])
+    text = ",".join(f"{{{','.join(page)}}}" if page else "null" for page in pages)
+    entry_type = entries.schema["entry"].dataType.simpleString()
+    book = F.from_json(F.lit(f"[{text}]"), f"array<map<string,{entry_type}>>")
+    found = F.transform(words, lambda word: book[F.pmod(F.hash(word), len(pages))][word])
+    return rows.withColumn(into, found)
 
 
 def with_joined_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) -> DataFrame:
