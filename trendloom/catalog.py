@@ -38,6 +38,14 @@ def _gather_steps(sql: str, steps: dict[str, str]) -> str:
     return _USES.sub("", sql).strip()
 
 
+def with_shared_steps(sql: str) -> str:
+    """A statement preceded by the shared steps that it names in its `-- uses:` line."""
+    steps: dict[str, str] = {}
+    body = _gather_steps(sql, steps)
+    shared = ",\n".join(steps.values())
+    return f"WITH\n{shared}\nSELECT * FROM (\n{body}\n)" if steps else body
+
+
 def plain_sql(query: Query) -> str | None:
     """DuckDB SQL over the input tables that returns the same rows as the query, if there is any.
 
@@ -45,11 +53,4 @@ def plain_sql(query: Query) -> str | None:
     the `sql` folder beside the query's module; steps shared by many lie beside the operators.
     """
     source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not source.is_file():
-        return None
-    steps: dict[str, str] = {}
-    body = _gather_steps(source.read_text(encoding="utf-8"), steps)
-    if not steps:
-        return body
-    shared = ",\n".join(steps.values())
-    return f"WITH\n{shared}\nSELECT * FROM (\n{body}\n)"
+    return with_shared_steps(source.read_text(encoding="utf-8")) if source.is_file() else None

@@ -13,7 +13,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def with_following(items: Column) -> Column:
     """Each `item` of an array beside the `following` one, which is null for the last."""
-    return F.arrays_zip(items.alias("item"), F.slice(items, 2, F.array_size(items)).alias("following"))
+    following = F.slice(items, 2, F.array_size(items))
+    return F.arrays_zip(items.alias("item"), following.alias("following"))
 
 
 def null_if_empty(items: Column) -> Column:

@@ -26,10 +26,11 @@ PUNCTUATION = "".join(mark for mark in string.punctuation if mark not in "#\\")
 
 def _delete(text: Column, pattern: str, clue: str) -> Column:
     """Delete all matches. Each holds `clue`, so most texts are spared the regular expression."""
-    return let(
-        text,
-        lambda known: F.when(known.contains(clue), F.regexp_replace(known, pattern, "")).otherwise(known),
-    )
+
+    def delete(known: Column) -> Column:
+        return F.when(known.contains(clue), F.regexp_replace(known, pattern, "")).otherwise(known)
+
+    return let(text, delete)
 
 
 def without_links(text: Column, literal_link_mark: bool = False) -> Column:

@@ -12,7 +12,7 @@ def denoised(score: Column | str) -> Column:
 
 
 def exact_fraction(numerator: Column, denominator: Column) -> Column:
-    """A quotient of counts to 25 decimals, which tells apart all fractions of counts below 10^12."""
+    """A quotient to 25 decimals, which tells apart all fractions of counts below 10^12."""
     return numerator.cast("decimal(13,0)") / denominator.cast("decimal(24,0)")
 
 

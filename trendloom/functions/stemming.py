@@ -103,7 +103,7 @@ def _with_tidy_end(word: str) -> str:
 
 
 def stem_word(word: str) -> str:
-    """Words of one or two letters, and those with any character outside a to z, stay as they are."""
+    """The stem. Words of one or two letters, or with any outside a to z, stay as they are."""
     if not _STEMMABLE.fullmatch(word):
         return word
     word = _without_participle(_replace_suffix(word, STEP_1A, 0))
@@ -119,7 +119,8 @@ def _stem_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for lists in batches:
         words = lists.values.dictionary_encode()
         stems = pa.array(map(remembered, words.dictionary.to_numpy(False)), pa.string())
-        yield pa.ListArray.from_arrays(lists.offsets, stems.take(words.indices), mask=lists.is_null())
+        in_order = stems.take(words.indices)
+        yield pa.ListArray.from_arrays(lists.offsets, in_order, mask=lists.is_null())
 
 
 def stem_all(words: Column) -> Column:

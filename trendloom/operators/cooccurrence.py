@@ -56,10 +56,11 @@ def _with_later_items(sets: DataFrame) -> DataFrame:
 
 def _reduce_long_sets(sets: DataFrame, frequent: DataFrame) -> DataFrame:
     """Merge equal sets and remove the items that are too rare to be part of a frequent pair."""
+    digest = F.sha2(F.to_json("items"), 256)
     items = (
         sets.groupBy("items")
         .agg(F.sum("copies").alias("copies"))
-        .select(F.sha2(F.to_json("items"), 256).alias("set"), "copies", F.explode("items").alias("a"))
+        .select(digest.alias("set"), "copies", F.explode("items").alias("a"))
     )
     return (
         join_hot_keys(items, frequent, ["a"], "left_semi")
@@ -73,7 +74,7 @@ def count_frequent_pairs(rows: DataFrame, items: str, min_rows: int) -> DataFram
 
     Returns `a`, `b`, `n_both`, `n_a` and `n_b`. Pairs arise only within one row's own list, never
     between rows. Unusually long lists are first reduced, without changing the result, and the work
-    on each is spread over many tasks. `rows` is read several times, so it should be a written table.
+    on each is spread over many tasks. `rows` is read several times, so it should be written.
     """
     frequent = count_items(rows, items, "a", "n_a").where(F.col("n_a") >= min_rows)
     sets = rows.select(F.sort_array(items).alias("items"), F.lit(1).cast("bigint").alias("copies"))

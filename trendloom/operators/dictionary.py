@@ -4,7 +4,7 @@ A list that passes a size check travels to the tasks as a constant of the plan.
 needs no shuffle and no state, so it also works on a stream. A larger list is joined instead.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trendloom.operators.frames import join_hot_keys
@@ -44,7 +44,7 @@ def with_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) ->
 
 
 def with_joined_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) -> DataFrame:
-    """`with_entries` for a list of any size: each distinct array of words is joined word by word."""
+    """`with_entries` for a list of any size: each distinct array is joined word by word."""
     if rows.isStreaming:
         raise ValueError(
             f"the word list is too large for a stream: raise {MAX_TERMS_SETTING}, "

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_MAX_PARTITIONS = (1 << 31) - 1
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """`withColumn` for a costly expression: it is evaluated once per row.
@@ -15,6 +17,11 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def coalesce_for(rows: DataFrame, work: int, work_per_task: int) -> DataFrame:
+    """Use no more tasks than the work is worth, since an iterative fit starts them many times."""
+    return rows.coalesce(min(work // work_per_task + 1, _MAX_PARTITIONS))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

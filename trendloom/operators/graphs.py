@@ -1,22 +1,55 @@
-"""Graph algorithms as repeated joins. Each pass is written to the work folder to cut the lineage."""
+"""Graph algorithms as repeated joins. Each pass goes to the work folder to cut the lineage.
 
+A task first does all that its own rows allow, so that joins are only needed between tasks.
+"""
+
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.frames import join_hot_keys
 from trendloom.sources.workspace import materialize, materialize_counting
 
+# A node with more links than this is a hub: its links must be spread over several tasks.
+MAX_LINKS_PER_TASK = 100_000
+
 _JUMPS_PER_PASS = 3
-_RANK_STEPS_PER_PASS = 5
+_RANK_STEPS_PER_PASS = 10
+
+
+def _per_task(rows: DataFrame, change: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Replace the rows of each evenly sized partition by `change(rows)`, with the same columns."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if own := list(batches):
+            yield from change(pa.Table.from_batches(own)).to_batches()
+
+    return rows.mapInArrow(apply, rows.schema.toNullable())
+
+
+def _shorten_paths(paths: pa.Table) -> pa.Table:
+    """Extend each path for as long as another of these paths starts where it ends."""
+    starts, ends = (
+        pd.MultiIndex.from_frame(paths.select([name]).flatten().to_pandas())
+        for name in ("node", "root")
+    )
+    onward = starts.get_indexer(ends)
+    last, depth = np.arange(len(paths)), paths["depth"].to_numpy().copy()
+    while (rows := np.flatnonzero(onward >= 0)).size:
+        step = onward[rows]
+        depth[rows], last[rows], onward[rows] = depth[rows] + depth[step], last[step], onward[step]
+    return pa.table({"node": paths["node"], "root": paths["root"].take(last), "depth": depth})
 
 
 def _jump(open_paths: DataFrame, paths: DataFrame) -> DataFrame:
     """Extend each path by the path that starts where it ends. If there is none, it is done."""
-    onward = paths.select(
-        F.col("node").alias("root"), F.struct("root", "depth", "done").alias("onward")
-    )
+    onward = paths.selectExpr("node AS root", "struct(root, depth, done) AS onward")
     return join_hot_keys(open_paths, onward, ["root"], "left").selectExpr(
         "node",
         "coalesce(onward.root, root) AS root",
@@ -28,71 +61,102 @@ def _jump(open_paths: DataFrame, paths: DataFrame) -> DataFrame:
 def follow_to_roots(parents: DataFrame) -> DataFrame:
     """For each `node` of a forest that has a `parent`: its `root` and its `depth` below it.
 
-    Uses pointer jumping. Every pass makes the known paths four times as long and writes only the
-    nodes that were still open, so a chain of a million nodes takes about ten passes.
+    Nodes are partitioned by range, since a parent is usually close to its child. The paths that
+    cross partitions are joined by pointer jumping: a pass makes them four times as long and writes
+    only the nodes that were still open.
     """
-    open_paths, n_open = materialize_counting(
-        parents.selectExpr("node", "parent AS root", "1 AS depth", "false AS done")
-    )
-    finished = [open_paths.limit(0)]
+    steps = parents.selectExpr("node", "parent AS root", "1 AS depth").repartitionByRange("node")
+    shortened = _per_task(steps, _shorten_paths).withColumn("done", F.lit(False))
+    open_paths, n_open = materialize_counting(shortened)
+    # Most paths have already reached their root, which a single jump finds out.
+    finished, n_jumps = [open_paths.limit(0)], 1
     while n_open:
         paths = reduce(DataFrame.unionByName, finished, open_paths)
-        for _ in range(_JUMPS_PER_PASS):
+        for _ in range(n_jumps):
             open_paths = _jump(open_paths, paths)
         extended, n_open = materialize_counting(open_paths, ~F.col("done"))
         finished.append(extended.where("done"))
-        open_paths = extended.where("NOT done")
+        open_paths, n_jumps = extended.where("NOT done"), _JUMPS_PER_PASS
     return reduce(DataFrame.unionByName, finished).drop("done")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For each `node` of the undirected links `(a, b)`: the smallest node of its `component`.
+def _as_stars(links: pa.Table) -> pa.Table:
+    """Fewer links with the same components: from each component's smallest node `a` to the rest."""
+    nodes = pa.chunked_array([*links["a"].chunks, *links["b"].chunks]).unique().sort()
+    ends = np.stack([pc.index_in(links[end], nodes).to_numpy() for end in ("a", "b")])
+    label = np.arange(len(nodes))
+    while np.ptp(label[ends], axis=0).any():
+        np.minimum.at(label, label[ends].max(axis=0), label[ends].min(axis=0))
+        while (label != label[label]).any():
+            label = label[label]
+    is_leaf = label != np.arange(len(nodes))
+    return pa.table({"a": nodes.take(label[is_leaf]), "b": nodes.filter(is_leaf)})
 
-    Every node attaches itself to its smallest neighbour, if that is smaller than itself. The trees
-    so formed shrink to their roots, and the same is done with the links that remain between roots.
-    The number of linked nodes at least halves every two passes.
-    """
 
-    def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-        lookup = roots.select(F.col("node").alias(column), "root")
-        joined = join_hot_keys(rows, lookup, [column], "left")
-        return joined.withColumn(column, F.coalesce("root", column)).drop("root")
+def _are_separate(stars: DataFrame) -> bool:
+    """Whether no leaf has a second link, so that every star is a whole component."""
+    ends = stars.selectExpr("stack(2, a, false, b, true) AS (node, is_leaf)")
+    shared = (F.count("*") > 1) & F.bool_or("is_leaf")
+    return ends.groupBy("node").agg(shared.alias("shared")).where("shared").isEmpty()
 
-    def between_nodes(rows: DataFrame) -> tuple[DataFrame, int]:
-        ordered = rows.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        return materialize_counting(ordered.distinct())
 
+def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    lookup = roots.select(F.col("node").alias(column), "root")
+    joined = join_hot_keys(rows, lookup, [column], "left")
+    return joined.withColumn(column, F.coalesce("root", column)).drop("root")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For each `node` of the undirected links `(a, b)`: the smallest node of its `component`.
+
+    Each task reduces its links to stars. While stars touch, every node attaches itself to its
+    smallest neighbour, the trees so formed shrink to their roots, and the links between roots are
+    reduced again. The number of linked nodes at least halves every two passes.
+    """
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = nodes.withColumn("component", F.col("node"))
-    remaining, n_links = between_nodes(links)
-    while n_links:
-        smallest = remaining.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
+    while True:
+        stars = materialize(_per_task(links.select("a", "b").where("a != b").distinct(), _as_stars))
+        if _are_separate(stars):
+            return _relabel(labels, "component", stars.selectExpr("b AS node", "a AS root"))
+        smallest = stars.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
         roots = follow_to_roots(smallest)
-        labels = relabel(labels, "component", roots)
-        remaining, n_links = between_nodes(relabel(relabel(remaining, "a", roots), "b", roots))
-    return labels
+        labels = _relabel(labels, "component", roots)
+        links = _relabel(_relabel(stars, "a", roots), "b", roots)
 
 
-def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    links: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    max_links_per_task: int = MAX_LINKS_PER_TASK,
+) -> DataFrame:
     """Weighted PageRank over the undirected links `(a, b, weight)`.
 
-    Returns each `node` with its `strength`, the sum of its link weights, and its `score`.
+    Returns each `node` with its `strength`, the sum of its link weights, and its `score`. Without
+    hubs, scores meet their links where they were summed, so an iteration takes a single shuffle.
     """
     arcs = materialize(
         links.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight").hint("rebalance")
     )
-    nodes, n_nodes = materialize_counting(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
+    strength = F.sum("weight").alias("strength")
+    nodes = arcs.groupBy("node").agg(strength, F.count("*").alias("n_links"))
+    n_nodes, n_hubs = nodes.agg(
+        F.count("*"), F.count_if(F.col("n_links") > max_links_per_task)
+    ).first()
+
+    def with_scores(scores: DataFrame) -> DataFrame:
+        if n_hubs:
+            return join_hot_keys(arcs, scores, ["node"])
+        return arcs.join(scores.hint("shuffle_hash"), "node")
+
     even_share = 1 / max(n_nodes, 1)
     scores = nodes.withColumn("score", F.lit(even_share))
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
     new_score = ((1 - damping) * even_share + damping * inflow).alias("score")
     for step in range(1, iterations + 1):
         # Links run both ways, so the weights that arrive at a node add up to its own strength.
-        scores = (
-            join_hot_keys(arcs, scores, ["node"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum("weight").alias("strength"), new_score)
-        )
+        scores = with_scores(scores).groupBy(F.col("target").alias("node")).agg(strength, new_score)
         if step % _RANK_STEPS_PER_PASS == 0 and step < iterations:
             scores = materialize(scores)
     return scores

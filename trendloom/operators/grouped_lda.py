@@ -1,31 +1,49 @@
 """A separate topic model for each group of documents, such as each window or each tracked term.
 
-Groups differ widely in size. All that pass a size check are fitted side by side in one stage, each
-within a task. Each larger one is fitted by MLlib across the cluster.
+Groups differ widely in size. Those that pass a size check are fitted side by side in one stage,
+each within a task. Larger ones stay spread over the cluster and advance together, with one Spark
+job per iteration. Both ways take the same steps, and every document takes part in at least one.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.clock import EXACT_TIMES
-from trendloom.operators import variational
-from trendloom.operators.lda import TopicSettings, describe_corpus, name_tokens
-from trendloom.operators.vocabulary import Corpus, choose_vocabulary
-from trendloom.session import run_side_by_side
+from trendloom.operators.lda import TopicSettings
+from trendloom.operators.online_lda import (
+    MIN_BATCH_OCCURRENCES,
+    TopicWeights,
+    gather_expected_counts,
+)
+from trendloom.operators.vocabulary import choose_vocabulary
 from trendloom.sources.workspace import scratch_folder
 
-# The most documents plus tokens that one task is given: about 100 MB of arrays and a few seconds.
-MAX_TASK_SIZE = 500_000
+# The most documents plus tokens that one task is given: about 50 MB of arrays and two seconds.
+MAX_TASK_SIZE = 1_000_000
+# The most models of large groups that are handed to the tasks at a time, at about 20 KB each.
+MAX_MODELS_AT_ONCE = 1000
 
-_FIT_SCHEMA = "model string, topic int, place int, token string, weight double, token_count bigint"
+_FIT_SCHEMA = "name string, topic int, place int, token string, weight double, token_count bigint"
 
 
-def _of_model(model: str, described: pa.Table) -> pa.Table:
-    return described.add_column(0, "model", pa.repeat(model, described.num_rows))
+def _count_batches(size: int, settings: TopicSettings) -> int:
+    """Into how many mini-batches a group is cut. The iterations take them in turn."""
+    return min(max(size // MIN_BATCH_OCCURRENCES, 1), settings.iterations)
+
+
+def _start(vocabulary: pa.Table, settings: TopicSettings) -> TopicWeights:
+    return TopicWeights.random(vocabulary["token"].to_pylist(), settings.n_topics, settings.seed)
+
+
+def _describe(model: TopicWeights, vocabulary: pa.Table, settings: TopicSettings) -> pa.Table:
+    ranked = model.ranked_tokens(settings.top_tokens)
+    entries = vocabulary.take(ranked["term_index"])
+    named = ranked.drop_columns("term_index").add_column(0, "name", entries["name"])
+    return named.append_column("token_count", entries["token_count"])
 
 
 def _fit_within_tasks(documents: DataFrame, settings: TopicSettings) -> DataFrame:
@@ -33,41 +51,52 @@ def _fit_within_tasks(documents: DataFrame, settings: TopicSettings) -> DataFram
         if not vocabulary.num_rows:
             return pa.table({})
         vocabulary = vocabulary.sort_by("term_index")
-        tokens = vocabulary["token"].combine_chunks()
-        counts = variational.count_known_tokens(group["tokens"], tokens)
-        weights = variational.refine(
-            variational.random_weights(settings.n_topics, len(tokens), settings.seed),
-            partial(variational.expected_counts, counts),
-            settings.iterations,
-        )
-        ranked = variational.rank_tokens(weights, settings.top_tokens)
-        described = name_tokens(ranked, tokens, vocabulary["token_count"])
-        return _of_model(vocabulary["model"][0].as_py(), described)
-
-    vocabularies = choose_vocabulary(documents, ["model"], settings.vocabulary)
-    groups = documents.groupBy("model").cogroup(vocabularies.groupBy("model"))
+        n_batches = _count_batches(len(pc.list_flatten(group["tokens"])), settings)
+        batch_numbers = group["lot"].to_numpy() % n_batches
+        model = _start(vocabulary, settings)
+        for iteration in range(settings.iterations):
+            batch = group["tokens"].filter(batch_numbers == iteration % n_batches)
+            model = model.step_towards(n_batches * model.expected_counts(batch), iteration)
+        return _describe(model, vocabulary, settings)
+
+    vocabularies = choose_vocabulary(documents, ["name"], settings.vocabulary)
+    groups = documents.groupBy("name").cogroup(vocabularies.groupBy("name"))
     return groups.applyInArrow(fit, _FIT_SCHEMA)
 
 
-def _fit_across_cluster(documents: DataFrame, models: list[str], settings: TopicSettings) -> DataFrame:
-    """The groups are first written apart, so that each fit reads only its own documents."""
-    spark = documents.sparkSession
-    with scratch_folder(spark, "large-groups") as folder:
-        number = F.array_position(F.lit(models), F.col("model")) - 1
-        documents.select("tokens", number.alias("number")).write.partitionBy("number").parquet(folder)
-
-        def fit(number: int) -> pa.Table:
-            group = spark.read.parquet(f"{folder}/number={number}")
-            corpus = Corpus.of(group, settings.vocabulary)
-            return _of_model(models[number], describe_corpus(corpus, settings))
+def _fit_across_cluster(
+    documents: DataFrame, n_batches: int, settings: TopicSettings
+) -> list[pa.Table]:
+    """The mini-batches are written apart first, so that an iteration reads only its own."""
+    chosen = choose_vocabulary(documents, ["name"], settings.vocabulary).toArrow()
+    names = chosen["name"].unique().to_pylist()
+    if not names:
+        return []
+    vocabularies = [chosen.filter(pc.field("name") == name).sort_by("term_index") for name in names]
+    models = [_start(vocabulary, settings) for vocabulary in vocabularies]
+    batched = documents.select(
+        (F.array_position(F.lit(names), F.col("name")) - 1).alias("model"),
+        "tokens",
+        F.pmod("lot", n_batches).alias("batch"),
+    ).where("model >= 0")
 
-        fits = run_side_by_side(spark, fit, range(len(models)))
-    return spark.createDataFrame(pa.concat_tables(fits), _FIT_SCHEMA)
+    spark = documents.sparkSession
+    with scratch_folder(spark, "mini-batches") as folder:
+        batched.sortWithinPartitions("batch", "model").write.partitionBy("batch").parquet(folder)
+        written = spark.read.schema(batched.schema).parquet(folder)
+        for iteration in range(settings.iterations):
+            batch = written.where(F.col("batch") == iteration % n_batches)
+            models = [
+                model.step_towards(n_batches * counts, iteration)
+                for model, counts in zip(models, gather_expected_counts(batch, models))
+            ]
+    return [_describe(*fitted, settings) for fitted in zip(models, vocabularies)]
 
 
 def fit_per_group(
     documents: DataFrame,
     keys: Sequence[str],
+    document_id: str,
     settings: TopicSettings = TopicSettings(),
     max_task_size: int = MAX_TASK_SIZE,
 ) -> DataFrame:
@@ -75,18 +104,25 @@ def fit_per_group(
 
     Returns the keys with `topic`, `place`, `token`, `weight` and `token_count` for the heaviest
     tokens of each topic. A group without a vocabulary has no rows, and with no keys all documents
-    are one group. `documents` is read several times, so it should be written or cached.
+    are one group. Mini-batches are drawn by a hash of `document_id`, so the order of the rows does
+    not matter. `documents` is read several times, so it should be written or cached.
     """
     key = F.struct(*keys, F.lit(0).alias("_all"))
-    named = documents.select(F.to_json(key, EXACT_TIMES).alias("model"), "tokens")
-    sizes = named.groupBy("model").agg(F.sum(F.size("tokens") + 1).alias("size"))
-    large = sorted(row.model for row in sizes.where(F.col("size") > max_task_size).collect())
-    is_large = F.col("model").isin(large)
-    fits = _fit_within_tasks(named.where(~is_large), settings)
-    if large:
-        fits = fits.unionByName(_fit_across_cluster(named.where(is_large), large, settings))
-    restored = F.from_json("model", documents.select(key).schema[0].dataType, EXACT_TIMES)
-    return fits.select(*(restored[name].alias(name) for name in keys), "*").drop("model")
+    named = documents.select(
+        F.to_json(key, EXACT_TIMES).alias("name"), F.hash(document_id).alias("lot"), "tokens"
+    )
+    sizes = named.groupBy("name").agg(F.sum(F.size("tokens") + 1).alias("size"))
+    large = sorted(row["name"] for row in sizes.where(F.col("size") > max_task_size).collect())
+
+    fits = _fit_within_tasks(named.where(~F.col("name").isin(large)), settings)
+    for first in range(0, len(large), MAX_MODELS_AT_ONCE):
+        some = named.where(F.col("name").isin(large[first : first + MAX_MODELS_AT_ONCE]))
+        described = _fit_across_cluster(some, _count_batches(max_task_size, settings), settings)
+        if described:
+            fits = fits.union(documents.sparkSession.createDataFrame(pa.concat_tables(described)))
+
+    restored = F.from_json("name", documents.select(key).schema[0].dataType, EXACT_TIMES)
+    return fits.select(*(restored[name].alias(name) for name in keys), *fits.columns[1:])
 
 
 def first_topic_counts(fits: DataFrame, keys: Sequence[str]) -> DataFrame:

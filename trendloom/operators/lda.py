@@ -12,16 +12,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.operators import variational
-from trendloom.operators.frames import with_computed
+from trendloom.operators import online_lda
+from trendloom.operators.frames import coalesce_for, with_computed
 from trendloom.operators.vocabulary import Corpus, VocabularyRule, vector_entries, with_vectors
 from trendloom.sources.files import SharedPath
 
-# Each iteration of online LDA learns from a fresh mini-batch: MLlib's usual 5% of the documents,
-# but enough of them to hold this many token occurrences.
-_MIN_BATCH_SHARE = 0.05
-_MIN_BATCH_OCCURRENCES = 50_000
-
+_OCCURRENCES_PER_TASK = 120_000
 _VOCABULARY_FILE = "vocabulary.json"
 
 
@@ -42,28 +38,39 @@ class TopicSettings:
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A fitted model with its vocabulary. With an empty vocabulary there is no `lda` and no topic."""
+    """A fitted model with its vocabulary. With an empty vocabulary there is no `lda`."""
 
     vocabulary: list[str]
     lda: LocalLDAModel | None
 
     @classmethod
-    def fit(cls, corpus: Corpus, settings: TopicSettings = TopicSettings()) -> TopicModel:
-        """Fit a model to the corpus's non-empty count vectors."""
+    def fit(
+        cls,
+        corpus: Corpus,
+        settings: TopicSettings = TopicSettings(),
+        vectors: DataFrame | None = None,
+    ) -> TopicModel:
+        """Fit a model to the corpus's non-empty count vectors, or to a written copy of them.
+
+        The mini-batches add up to one pass over a large corpus, and to several over a small one.
+        """
         if not corpus.vocabulary:
             return cls([], None)
-        batch_share = max(_MIN_BATCH_SHARE, _MIN_BATCH_OCCURRENCES / sum(corpus.token_counts))
+        occurrences = sum(corpus.token_counts)
+        batch_share = max(1 / settings.iterations, online_lda.MIN_BATCH_OCCURRENCES / occurrences)
         estimator = LDA(
             k=settings.n_topics,
             maxIter=settings.iterations,
             seed=settings.seed,
             subsamplingRate=min(1.0, batch_share),
-            learningOffset=variational.LEARNING_OFFSET,
-            learningDecay=variational.LEARNING_DECAY,
-            docConcentration=[variational.DOCUMENT_PRIOR],
+            learningOffset=online_lda.LEARNING_OFFSET,
+            learningDecay=online_lda.LEARNING_DECAY,
+            docConcentration=[online_lda.DOCUMENT_PRIOR],
             optimizeDocConcentration=False,
         )
-        return cls(corpus.vocabulary, estimator.fit(corpus.non_empty_vectors().select("features")))
+        features = (corpus.non_empty_vectors() if vectors is None else vectors).select("features")
+        lda = estimator.fit(coalesce_for(features, occurrences, _OCCURRENCES_PER_TASK))
+        return cls(corpus.vocabulary, lda)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder. The vocabulary comes last and marks it as complete."""
@@ -80,11 +87,9 @@ class TopicModel:
         return cls(vocabulary, LocalLDAModel.load(str(folder / "lda")) if vocabulary else None)
 
     def ranked_tokens(self, limit: int | None = None) -> pa.Table:
-        """`topic`, `place`, `term_index`, `weight` and `token` of each topic's heaviest tokens."""
+        """`topic`, `place`, `token`, `term_index` and `weight` of each topic's heaviest tokens."""
         weights = np.empty((0, 0)) if self.lda is None else self.lda.topicsMatrix().toArray().T
-        ranked = variational.rank_tokens(weights, limit)
-        tokens = pa.array(self.vocabulary, pa.string()).take(ranked["term_index"])
-        return ranked.append_column("token", tokens)
+        return online_lda.TopicWeights(self.vocabulary, weights).ranked_tokens(limit)
 
     def top_tokens(self, limit: int) -> dict[int, list[str]]:
         """Each topic's heaviest tokens, heaviest first."""
@@ -111,23 +116,3 @@ class TopicModel:
             "mixture",
             F.array_position("mixture", F.array_max("mixture")).cast("int").alias("main_topic"),
         )
-
-
-def name_tokens(ranked: pa.Table, tokens: pa.Array, token_counts: pa.Array) -> pa.Table:
-    """Ranked term indices as `topic`, `place`, `token`, `weight` and `token_count`."""
-    return pa.table(
-        {
-            "topic": ranked["topic"],
-            "place": ranked["place"],
-            "token": tokens.take(ranked["term_index"]),
-            "weight": ranked["weight"],
-            "token_count": token_counts.take(ranked["term_index"]),
-        }
-    )
-
-
-def describe_corpus(corpus: Corpus, settings: TopicSettings = TopicSettings()) -> pa.Table:
-    """Fit a model and list each topic's leading tokens with their exact counts in the corpus."""
-    ranked = TopicModel.fit(corpus, settings).ranked_tokens(settings.top_tokens)
-    tokens = pa.array(corpus.vocabulary, pa.string())
-    return name_tokens(ranked, tokens, pa.array(corpus.token_counts, pa.int64()))

@@ -49,6 +49,6 @@ def keep_complete(messages: DataFrame) -> DataFrame:
 
 
 def message_digest() -> Column:
-    """A 256-bit `digest` that is equal for copies: messages with the same text and creation time."""
+    """A 256-bit `digest` that is equal for messages with the same text and creation time."""
     identity = F.to_json(F.array("text", "created_at"))
     return F.unhex(F.sha2(identity, 256)).alias("digest")

@@ -24,7 +24,7 @@ from trendloom.operators.frames import top_per_group
 from trendloom.sources.workspace import materialize
 
 # Bounds on what is handed to every task: this many queries, and this many cell centres.
-MAX_SCANNED_QUERIES = 256
+MAX_SCANNED_QUERIES = 2048
 MAX_CELLS = 4096
 # A crowded cell is cut into tiles of about this many queries by this many candidates.
 TILE_ROWS = 2048
@@ -40,20 +40,29 @@ def _unit_vectors(profiles: pa.Table | pa.RecordBatch, width: int) -> np.ndarray
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _largest_per_row(scores: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
+    """Row and column of each row's largest finite scores, the leftmost on ties. Uses them up."""
+    rows, taken = np.arange(len(scores)), np.zeros(scores.shape, bool)
+    for _ in range(min(limit, scores.shape[1])):
+        best = scores.argmax(axis=1)
+        taken[rows, best] |= np.isfinite(scores[rows, best])
+        scores[rows, best] = -np.inf
+    return np.nonzero(taken)
+
+
 def _best_matches(queries: pa.Table, candidates: pa.Table, width: int, limit: int) -> pa.Table:
     """Each query's best candidates other than itself. Ties go to the smaller name."""
     candidates = candidates.sort_by("item")
     cosines = _unit_vectors(queries, width) @ _unit_vectors(candidates, width).T
     ranking = cosines.round(SCORE_DECIMALS)
-    itself = pc.index_in(queries["item"], candidates["item"].combine_chunks()).fill_null(-1).to_numpy()
-    ranking[itself >= 0, itself[itself >= 0]] = -np.inf
-    best = np.argsort(-ranking, axis=1, kind="stable")[:, :limit]
-    query, place = np.nonzero(best != itself[:, None])
+    itself = pc.index_in(queries["item"], candidates["item"].combine_chunks())
+    ranking[itself.is_valid().to_numpy(), itself.drop_null().to_numpy()] = -np.inf
+    query, neighbour = _largest_per_row(ranking, limit)
     return pa.table(
         {
             "item": queries["item"].take(query),
-            "neighbour": candidates["item"].take(best[query, place]),
-            "similarity": cosines[query, best[query, place]],
+            "neighbour": candidates["item"].take(neighbour),
+            "similarity": cosines[query, neighbour],
         }
     )
 
@@ -68,7 +77,9 @@ def _scan(queries: pa.Table, candidates: DataFrame, width: int, limit: int) -> D
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_matches(queries, pa.table(batch), width, limit).to_batches()
+            for first in range(0, batch.num_rows, TILE_ROWS):
+                tile = pa.table(batch.slice(first, TILE_ROWS))
+                yield from _best_matches(queries, tile, width, limit).to_batches()
 
     return _rank(candidates.mapInArrow(match, _MATCH_SCHEMA), limit)
 
@@ -80,7 +91,8 @@ def _cell_centres(candidates: DataFrame, n_cells: int, width: int) -> np.ndarray
 
     points = candidates.mapInArrow(densify, "unit array<double>")
     kmeans = KMeans(k=n_cells, maxIter=5, initMode="random", distanceMeasure="cosine", seed=1)
-    return np.array(kmeans.fit(points.select(array_to_vector("unit").alias("features"))).clusterCenters())
+    model = kmeans.fit(points.select(array_to_vector("unit").alias("features")))
+    return np.array(model.clusterCenters())
 
 
 def _cells_by_nearness(profiles: pa.Table | pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
@@ -146,16 +158,17 @@ def nearest_neighbours(
     width: int,
     limit: int,
     recall: float = 0.98,
+    max_scanned: int = MAX_SCANNED_QUERIES,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """For each query `item`, `limit` other candidates as `place`, `neighbour` and `similarity`.
 
-    Vectors are `width` wide and not zero. Up to `MAX_SCANNED_QUERIES` queries are answered exactly;
-    for more, about `recall` of the true neighbours are found. Both inputs are read several times, so
+    Vectors are `width` wide and not zero. Up to `max_scanned` queries are answered exactly; for
+    more, about `recall` of the true neighbours are found. Both inputs are read several times, so
     they should be written tables.
     """
-    sample = queries.orderBy(F.xxhash64("item")).limit(MAX_SCANNED_QUERIES + 1).toArrow()
-    if sample.num_rows <= MAX_SCANNED_QUERIES or candidates.isEmpty():
+    sample = queries.orderBy(F.xxhash64("item")).limit(max_scanned + 1).toArrow()
+    if sample.num_rows <= max_scanned or candidates.isEmpty():
         return _scan(sample, candidates, width, limit)
 
     # Among equal profiles only the smallest names can be anyone's neighbours.

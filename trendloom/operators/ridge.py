@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.cooccurrence import count_items
-from trendloom.operators.frames import join_hot_keys
+from trendloom.operators.frames import coalesce_for, join_hot_keys
 from trendloom.sources.workspace import materialize, materialize_counting
 
 # MLlib hands the whole weight vector to every task, so it is used only up to this many terms.
@@ -21,12 +21,16 @@ MAX_BROADCAST_TERMS = 1 << 20
 
 # The join-based solver stops once its loss is provably within this share of the smallest.
 _TOLERANCE = 1e-5
+_EXAMPLES_PER_TASK = 25_000
 
 
-def _solve_with_mllib(examples: DataFrame, n_terms: int, min_rows: int, penalty: float) -> DataFrame:
+def _solve_with_mllib(
+    examples: DataFrame, n_terms: int, min_rows: int, penalty: float
+) -> DataFrame:
     spark = examples.sparkSession
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=min_rows, vocabSize=n_terms)
-    terms = vectorizer.fit(examples)
+    terms = CountVectorizer(
+        inputCol="terms", outputCol="features", minDF=min_rows, vocabSize=n_terms
+    ).fit(examples)
     # MLlib ignores columns without variance. One empty example gives every column some, and adds
     # nothing to the loss.
     blank = spark.range(0, 1, 1, 1).selectExpr("array() AS terms", "0 AS label")
@@ -41,7 +45,8 @@ def _solve_with_mllib(examples: DataFrame, n_terms: int, min_rows: int, penalty:
         maxIter=1000,
         tol=1e-6,
     )
-    weights = regression.fit(terms.transform(padded)).coefficients.toArray()
+    vectors = coalesce_for(terms.transform(padded), n_rows, _EXAMPLES_PER_TASK)
+    weights = regression.fit(vectors).coefficients.toArray()
     return spark.createDataFrame(pa.table({"term": terms.vocabulary, "weight": weights}))
 
 
@@ -66,8 +71,8 @@ def _solve_with_joins(examples: DataFrame, terms: DataFrame, penalty: float) ->
         possible_gain = squares / penalty
         if possible_gain <= _TOLERANCE * (label_squares - explained - possible_gain):
             return state.select("term", "weight")
-        direction = F.col("residual") / F.col("scale") + energy / previous_energy * F.col("direction")
-        state = state.withColumn("direction", direction)
+        momentum = energy / previous_energy * F.col("direction")
+        state = state.withColumn("direction", F.col("residual") / F.col("scale") + momentum)
         predictions = (
             join_hot_keys(cells, state.select("term", "direction"), ["term"])
             .groupBy("example")

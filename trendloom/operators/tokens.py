@@ -2,7 +2,10 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Transformer
 from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +15,12 @@ from trendloom.functions.stemming import stem_all
 from trendloom.functions.words import spaced_words
 from trendloom.operators.dictionary import collect_if_small, with_joined_entries
 from trendloom.operators.frames import with_computed
+from trendloom.sources.tables import term_list
 
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
     """Spark's own English stop words, for users who keep no list themselves."""
-    words = StopWordsRemover.loadDefaultStopWords("english")
-    return spark.createDataFrame([(word,) for word in words], "term string")
+    return term_list(spark, StopWordsRemover.loadDefaultStopWords("english"))
 
 
 def with_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -39,7 +42,23 @@ def with_tokens(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     return with_computed(with_words(rows, stop_words), "tokens", stem_all(F.col("words")))
 
 
-def count_tokens(documents: DataFrame, keys: Sequence[str] = (), tokens: str = "tokens") -> DataFrame:
+class MessageTokenizer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """`with_tokens` as a stage that can be saved as part of an MLlib `Pipeline`."""
+
+    stop_words = Param(Params._dummy(), "stop_words", "words to drop", TypeConverters.toListString)
+
+    def __init__(self, stop_words: Sequence[str] = ()):
+        super().__init__()
+        self.set(self.stop_words, list(stop_words))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        stop_words = term_list(dataset.sparkSession, self.getOrDefault(self.stop_words))
+        return with_tokens(dataset, stop_words)
+
+
+def count_tokens(
+    documents: DataFrame, keys: Sequence[str] = (), tokens: str = "tokens"
+) -> DataFrame:
     """Per keys and `token`: its occurrences, `token_count`, and the rows holding it, `n_documents`.
 
     Sorting a document puts its repeats side by side. Only the last of them counts for the document,

@@ -67,7 +67,8 @@ class Corpus:
     @classmethod
     def of(cls, documents: DataFrame, rule: VocabularyRule = VocabularyRule()) -> Corpus:
         """The corpus of documents that are cheap to read again. Collects `rule.size` tokens."""
-        chosen = sorted(choose_vocabulary(documents, rule=rule).collect(), key=lambda r: r.term_index)
+        chosen = choose_vocabulary(documents, rule=rule).collect()
+        chosen.sort(key=lambda row: row.term_index)
         return cls(documents, [row.token for row in chosen], [row.token_count for row in chosen])
 
     @classmethod

@@ -29,7 +29,7 @@ def most_common_labels(examples: DataFrame, limit: int) -> list:
 
 @dataclass(frozen=True)
 class WordClassifier:
-    """Ranks `labels` for a row's `words`. With nothing to learn from, it keeps their given order."""
+    """Ranks `labels` for a row's `words`. With nothing to learn from, it keeps their order."""
 
     labels: list
     pipeline: PipelineModel | None

@@ -86,20 +86,23 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_sentiment(tables.posts, tables.sentiment_labels, model_path).rows
 
 
-def suggest_hashtags(posts: DataFrame, n_candidates: int = 20, n_suggestions: int = 3) -> Predictions:
+def suggest_hashtags(
+    posts: DataFrame, n_candidates: int = 20, n_suggestions: int = 3
+) -> Predictions:
     """Rank the most used tags for each untagged and held-out post, from its text alone.
 
     Hashtags are deleted from the text first, since they would give the answer away.
     """
-    visible = F.regexp_replace("text", f"#{NON_SPACE}*", "")
+    words = _words(F.regexp_replace("text", f"#{NON_SPACE}*", ""))
     examples = materialize(
         distinct_posts(posts.where(has_text()))
-        .select("post_id", normal_tags(F.col("hashtags")).alias("tags"), _words(visible).alias("words"))
+        .select("post_id", normal_tags(F.col("hashtags")).alias("tags"), words.alias("words"))
         .withColumn("role", _role(F.size("tags") > 0, "untagged"))
     )
     training = examples.where("role = 'train'").select("words", F.explode("tags").alias("label"))
     candidates = most_common_labels(training, n_candidates)
-    ranked = WordClassifier.fit(training, candidates).with_ranking(examples.where("role != 'train'"))
+    model = WordClassifier.fit(training, candidates)
+    ranked = model.with_ranking(examples.where("role != 'train'"))
     suggested = F.slice("ranking", 1, n_suggestions).cast("array<string>")
 
     def has_any(tags: Column) -> Column:
@@ -112,7 +115,8 @@ def suggest_hashtags(posts: DataFrame, n_candidates: int = 20, n_suggestions: in
         has_any(F.lit(candidates[:n_suggestions])),
     )
     rows = ranked.select("post_id", "role", F.posexplode(suggested).alias("position", "tag"))
-    return Predictions(rows.selectExpr("post_id", "position + 1 AS place", "role", "tag"), evaluation)
+    placed = rows.selectExpr("post_id", "position + 1 AS place", "role", "tag")
+    return Predictions(placed, evaluation)
 
 
 def predict_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

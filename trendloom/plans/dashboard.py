@@ -1,23 +1,22 @@
 """The dashboard's views and sheets over the two result stores."""
 
+from __future__ import annotations
+
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.clock import MINUTE, slot_number
 from trendloom.operators.frames import top_per_group, with_earlier
+from trendloom.sources.files import SharedPath
 from trendloom.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
 LATEST_ROWS = 60
-SENTIMENT_VIEW = "latest_sentiment"
-TOPIC_VIEW = "latest_topics"
-
-# The order of writing in the tables that this library's consumers fill, which have no `row_id`.
-SENTIMENT_TABLE_ORDER = "struct(run_id, window_end, hashtag)"
-TOPIC_TABLE_ORDER = "struct(run_id, window_end, topic, token)"
 
 
 def polarity_measures() -> list[Column]:
@@ -29,74 +28,124 @@ def polarity_measures() -> list[Column]:
     ]
 
 
-class Dashboard:
-    """Offers the latest rows of each store as a SQL view, and the two sheets made from them.
+def tabulate_topics(rows: DataFrame, n_topics: int = 3) -> DataFrame:
+    """Summed counts with one row per token and one column per topic; null where there is none."""
+    cells = [
+        F.sum(F.when(F.col("topic") == topic, F.col("token_count"))).alias(f"topic_{topic}")
+        for topic in range(1, n_topics + 1)
+    ]
+    return rows.groupBy("token").agg(*cells)
+
+
+@dataclass(frozen=True)
+class Store:
+    """An append-only table, written in the order of its integer `counters` and then of `ties`."""
 
-    The views name the stores' files rather than a scan of them, so every query sees what has been
-    written by then. `schemas` lists the schemas that the session offered on connecting.
+    path: str
+    file_format: str = "parquet"
+    counters: Sequence[str] = ("row_id",)
+    ties: Sequence[str] = ()
+
+    @classmethod
+    def of_consumer(cls, path: str, file_format: str = "parquet") -> Store:
+        """A table that one of this library's consumers fills."""
+        return cls(path, file_format, ("run_id", "batch_id"), ("window_end",))
+
+
+class LiveView:
+    """The latest rows of a store as a temporary SQL view.
+
+    The view names the store's folder rather than a list of files, so every query sees what has been
+    written by then.
     """
 
-    def __init__(self, spark: SparkSession, n_rows: int = LATEST_ROWS):
+    def __init__(
+        self, spark: SparkSession, name: str, store: Store, columns: Sequence[str], n_rows: int
+    ):
         self._spark = spark
+        self._name = name
+        self._store = store
+        self._columns = [*store.counters, *store.ties, *columns]
         self._n_rows = int(n_rows)
-        self.schemas = [row[0] for row in spark.sql("SHOW SCHEMAS").collect()]
-        logger.info("dashboard connected; schemas: %s", ", ".join(self.schemas))
+        self._is_recent = "true"
+
+    def is_ready(self) -> bool:
+        """Whether anything has been stored. Before that, the store's columns are not known."""
+        names = SharedPath(self._spark, self._store.path).names()
+        return any(not name.startswith(("_", ".")) for name in names)
 
-    def _create_view(self, view: str, columns: str, path: str, file_format: str, order: str) -> DataFrame:
-        files = f"{file_format}.`{path.replace('`', '``')}`"
+    def rows(self) -> DataFrame:
+        """Create or renew the view, and return its rows as of now."""
+        files = f"{self._store.file_format}.`{self._store.path.replace('`', '``')}`"
         self._spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {order} AS row_id, {columns} "
-            f"FROM {files} ORDER BY 1 DESC LIMIT {self._n_rows}"
+            f"CREATE OR REPLACE TEMPORARY VIEW {self._name} AS "
+            f"SELECT {', '.join(self._columns)} FROM {files} WHERE {self._is_recent} "
+            f"ORDER BY ALL DESC LIMIT {self._n_rows}"
         )
-        return self._spark.table(view)
+        return self._spark.table(self._name)
+
+    def skip_history(self) -> None:
+        """Let later refreshes skip the files from before the rows that are shown now.
 
-    def attach_sentiment(
-        self, path: str, file_format: str = "parquet", order: str = "row_id"
-    ) -> DataFrame:
-        """Create the view `latest_sentiment`. `order` is a SQL expression that grows with time."""
-        return self._create_view(SENTIMENT_VIEW, "hashtag, avg_polarity", path, file_format, order)
+        Those rows can never be among the latest again, so a refresh no longer grows with the store.
+        """
+        counters = self._store.counters
+        n_shown, oldest = self.rows().agg(F.count("*"), F.min(F.struct(*counters))).first()
+        if n_shown == self._n_rows:
+            condition = "true"
+            for name, value in reversed(list(zip(counters, oldest))):
+                condition = f"({name} > {value} OR {name} = {value} AND {condition})"
+            self._is_recent = condition
+
+
+class Dashboard:
+    """The views `latest_sentiment` and `latest_topics`, and the two sheets made from them.
+
+    `schemas` lists the schemas that the session offered on connecting.
+    """
+
+    def __init__(
+        self, spark: SparkSession, sentiment: Store, topics: Store, n_rows: int = LATEST_ROWS
+    ):
+        moods, counts = ("hashtag", "avg_polarity"), ("token", "token_count", "topic")
+        self.sentiment = LiveView(spark, "latest_sentiment", sentiment, moods, n_rows)
+        self.topics = LiveView(spark, "latest_topics", topics, counts, n_rows)
+        self.schemas = [row[0] for row in spark.sql("SHOW SCHEMAS").collect()]
+        logger.info("dashboard connected; schemas: %s", ", ".join(self.schemas))
 
-    def attach_topics(
-        self, path: str, file_format: str = "parquet", order: str = "row_id"
-    ) -> DataFrame:
-        """Create the view `latest_topics`. `order` is a SQL expression that grows with time."""
-        return self._create_view(TOPIC_VIEW, "token, token_count, topic", path, file_format, order)
+    @classmethod
+    def over(cls, tables: Tables) -> Dashboard:
+        """The dashboard of the two stores in a folder of tables."""
+        stores = (Store(tables.path(name)) for name in ("sentiment_store", "topic_store"))
+        return cls(tables.spark, *stores)
 
     def sentiment_sheet(self) -> DataFrame:
         """Mean and sum of the stored polarity per hashtag, as of now."""
-        return self._spark.table(SENTIMENT_VIEW).groupBy("hashtag").agg(*polarity_measures())
+        return self.sentiment.rows().groupBy("hashtag").agg(*polarity_measures())
 
     def topic_sheet(self, n_topics: int = 3) -> DataFrame:
-        """Summed counts with one row per token and one column per topic, as of now."""
-        cells = [
-            F.sum(F.when(F.col("topic") == topic, F.col("token_count"))).alias(f"topic_{topic}")
-            for topic in range(1, n_topics + 1)
-        ]
-        return self._spark.table(TOPIC_VIEW).groupBy("token").agg(*cells)
+        """The stored token counts by topic, as of now."""
+        return tabulate_topics(self.topics.rows(), n_topics)
 
 
 def latest_sentiment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's sentiment view: the 60 most recently stored rows."""
-    return Dashboard(spark).attach_sentiment(Tables(spark, data_dir).path("sentiment_store"))
+    return Dashboard.over(Tables(spark, data_dir)).sentiment.rows()
 
 
 def latest_topic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's topic view: the 60 most recently stored rows."""
-    return Dashboard(spark).attach_topics(Tables(spark, data_dir).path("topic_store"))
+    return Dashboard.over(Tables(spark, data_dir)).topics.rows()
 
 
 def dashboard_hashtag_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment sheet: mean and sum of polarity per hashtag over the latest 60 stored rows."""
-    dashboard = Dashboard(spark)
-    dashboard.attach_sentiment(Tables(spark, data_dir).path("sentiment_store"))
-    return dashboard.sentiment_sheet()
+    return Dashboard.over(Tables(spark, data_dir)).sentiment_sheet()
 
 
 def dashboard_topic_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic sheet: a token-by-topic table of counts over the latest 60 stored rows."""
-    dashboard = Dashboard(spark)
-    dashboard.attach_topics(Tables(spark, data_dir).path("topic_store"))
-    return dashboard.topic_sheet()
+    return Dashboard.over(Tables(spark, data_dir)).topic_sheet()
 
 
 def replay_sentiment_sheet(store: DataFrame, n_rows: int = LATEST_ROWS) -> DataFrame:
@@ -137,7 +186,9 @@ def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_sentiment_sheet(Tables(spark, data_dir).sentiment_store)
 
 
-def relate_stores(sentiment: DataFrame, topics: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+def relate_stores(
+    sentiment: DataFrame, topics: DataFrame, keep_unmatched: bool = False
+) -> DataFrame:
     """Each run's mood and leading topic token side by side, by the end of their windows.
 
     Both stores are reduced to one row per window first, so rows never multiply in the join.

@@ -110,7 +110,7 @@ def backtest_last_day(posts: DataFrame) -> DataFrame:
         .join(day_before, ["tag", "hour"], "left")
         .fillna(0, ["n_posts", "naive"])
         .groupBy("tag")
-        .agg(F.sum("n_posts").alias("n_posts"), F.sum("expected_posts").alias("expected_posts"), *errors)
+        .agg(*(F.sum(name).alias(name) for name in ("n_posts", "expected_posts")), *errors)
     )
 
 

@@ -20,7 +20,7 @@ from trendloom.operators.tracking import keep_tracked
 from trendloom.operators.vocabulary import Corpus, token_array
 from trendloom.session import run_side_by_side
 from trendloom.sources.tables import Tables
-from trendloom.sources.workspace import materialize, new_folder
+from trendloom.sources.workspace import materialize, materialize_counting, new_folder
 
 
 def train_topic_model(
@@ -120,15 +120,15 @@ def compare_topic_counts(
     corpus = Corpus.write(post_documents(posts, stop_words).select("tokens"), settings.vocabulary)
     if len(corpus.vocabulary) < 2:
         return spark.createDataFrame(_TOPIC_COUNT_SCHEMA.empty_table())
+    vectors, n_documents = materialize_counting(corpus.non_empty_vectors().select("features"))
 
     def leading_tokens(n_topics: int) -> dict[int, list[str]]:
-        model = TopicModel.fit(corpus, replace(settings, n_topics=n_topics))
+        model = TopicModel.fit(corpus, replace(settings, n_topics=n_topics), vectors)
         return model.top_tokens(settings.top_tokens)
 
     models = dict(zip(counts, run_side_by_side(spark, leading_tokens, counts)))
     leading = {token for model in models.values() for tokens in model.values() for token in tokens}
     together = count_joint_documents(corpus.documents, sorted(leading))
-    n_documents = corpus.non_empty_vectors().count()
 
     def coherence(tokens: list[str]) -> float:
         pairs = combinations(tokens, 2)
@@ -157,9 +157,9 @@ def fit_term_topics(
 ) -> DataFrame:
     """A topic model for each term, fitted to the posts that match it."""
     tracked = post_documents(keep_tracked(posts, track_terms), stop_words)
-    documents = materialize(tracked.select(F.explode("terms").alias("term"), "tokens"))
+    documents = materialize(tracked.select(F.explode("terms").alias("term"), "post_id", "tokens"))
     volumes = documents.groupBy("term").agg(F.count("*").alias("n_posts"))
-    return fit_per_group(documents, ["term"], settings).join(volumes, "term")
+    return fit_per_group(documents, ["term"], "post_id", settings).join(volumes, "term")
 
 
 def term_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:

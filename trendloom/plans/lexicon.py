@@ -51,7 +51,9 @@ def _labelled_posts(posts: DataFrame, ratings: DataFrame) -> DataFrame:
 def compare_with_labels(posts: DataFrame, lexicon: DataFrame, ratings: DataFrame) -> DataFrame:
     """The confusion table of readers' labels and the sign of the lexicon's polarity."""
     verdicts = with_sentiment(_labelled_posts(posts, ratings), lexicon).select(
-        "label", F.signum(denoised("polarity")).cast("int").alias("predicted"), F.lit(1).alias("posts")
+        "label",
+        F.signum(denoised("polarity")).cast("int").alias("predicted"),
+        F.lit(1).alias("posts"),
     )
     all_cells = posts.sparkSession.range(0, 9, 1, 1).selectExpr(
         "int(id div 3 - 1) AS label", "int(id % 3 - 1) AS predicted", "0 AS posts"
@@ -72,9 +74,13 @@ def lexicon_against_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_word_polarities(
-    posts: DataFrame, ratings: DataFrame, lexicon: DataFrame, min_posts: int = 3, penalty: float = 10.0
+    posts: DataFrame,
+    ratings: DataFrame,
+    lexicon: DataFrame,
+    min_posts: int = 3,
+    penalty: float = 10.0,
 ) -> DataFrame:
-    """Weights that add up, over a post's distinct words, to its label; beside the listed polarity."""
+    """Weights whose sum over a post's distinct words is its label, beside the listed polarity."""
     examples = _labelled_posts(posts, ratings).select(
         F.col("post_id").alias("example"),
         F.array_distinct(letter_runs(clean(F.col("text")))).alias("terms"),

@@ -24,13 +24,15 @@ def listed_tokens(topic_lists: DataFrame) -> DataFrame:
 
 def _listed_mentions(posts: DataFrame, stop_words: DataFrame, topic_lists: DataFrame) -> DataFrame:
     """Dated documents with `mentions`: the token and topic of each listed token in them."""
-    entries = listed_tokens(topic_lists).selectExpr("token AS term", "struct(token, topic) AS entry")
+    entries = listed_tokens(topic_lists).selectExpr("token AS term", "struct(*) AS entry")
     documents = with_entries(post_documents(posts, stop_words), "tokens", entries, "mentions")
     dated = documents.withColumn("post_date", utc_date("posted_at"))
     return with_computed(dated, "mentions", F.array_compact("mentions"))
 
 
-def count_listed_tokens(posts: DataFrame, stop_words: DataFrame, topic_lists: DataFrame) -> DataFrame:
+def count_listed_tokens(
+    posts: DataFrame, stop_words: DataFrame, topic_lists: DataFrame
+) -> DataFrame:
     """Daily occurrences and posts of each listed token. Other tokens never reach the shuffle."""
     documents = _listed_mentions(posts, stop_words, topic_lists)
     return count_tokens(documents, ["post_date"], "mentions").selectExpr(

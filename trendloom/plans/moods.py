@@ -90,7 +90,7 @@ def find_mood_shifts(
     min_posts: int = 3,
     hours_before: int = 24,
 ) -> DataFrame:
-    """Hours in which a tag's mean polarity is at least `min_shift` from that of the hours before."""
+    """Hours in which a tag's mood is at least `min_shift` away from that of the hours before."""
     before = (
         Window.partitionBy("tag")
         .orderBy(F.unix_seconds("hour_start"))
@@ -196,7 +196,9 @@ def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_mood(tables.posts, tables.lexicon)
 
 
-def estimate_mood_quantiles(posts: DataFrame, lexicon: DataFrame, accuracy: int = 1000) -> DataFrame:
+def estimate_mood_quantiles(
+    posts: DataFrame, lexicon: DataFrame, accuracy: int = 1000
+) -> DataFrame:
     """Polarity deciles per tag from mergeable sketches, with a rank error of 1 / `accuracy`."""
     quantiles = F.percentile_approx("polarity", [0.1, 0.5, 0.9], accuracy)
     return (

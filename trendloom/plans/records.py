@@ -1,4 +1,4 @@
-"""What the raw log holds: parsed messages, unusable records, and what the consumer leaves unread."""
+"""What the raw log holds: messages, unusable records, and what the consumer leaves unread."""
 
 from typing import NamedTuple
 

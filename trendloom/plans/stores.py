@@ -7,7 +7,7 @@ from trendloom.functions.clock import DAY, slot_number, slot_start
 from trendloom.operators.frames import join_hot_keys
 from trendloom.operators.messages import has_text
 from trendloom.operators.posts import having_hashtags, scored_posts
-from trendloom.operators.windows import with_previous_start
+from trendloom.operators.windows import WINDOW_BOUNDS, with_previous_start
 from trendloom.sinks.audit import check_row_counts
 from trendloom.sinks.keyed_table import KeyedTable
 from trendloom.sources.tables import Tables
@@ -62,12 +62,12 @@ def newest_topic_fits(store: DataFrame) -> DataFrame:
         .agg(*_from_newest_row("window_end", "row_id", "token_count", "topic"))
     )
     return join_hot_keys(tokens, winners, fit, "left_semi").select(
-        "window_start", "window_end", "token", "row_id", "run_id", "batch_id", "token_count", "topic"
+        *WINDOW_BOUNDS, "token", "row_id", "run_id", "batch_id", "token_count", "topic"
     )
 
 
 def compact_topic_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic store with one fit per window, so that topic numbers of different fits never mix."""
+    """The topic store with one fit per window, so that the topic numbers of fits never mix."""
     store = Tables(spark, data_dir).topic_store
     return save_table(newest_topic_fits(store), new_folder(spark, "compacted-topics"))
 

@@ -63,7 +63,8 @@ def _choose_parents(words: DataFrame, topics: DataFrame, one_in: int) -> DataFra
 
 def trace_lineage(store: DataFrame, one_in: int = 3) -> DataFrame:
     """Link each stored topic to its parent by their words, and follow the links to its origin."""
-    words = store.where("token IS NOT NULL AND topic IS NOT NULL").select(*_TOPIC, "token").distinct()
+    complete = store.where("token IS NOT NULL AND topic IS NOT NULL")
+    words = complete.select(*_TOPIC, "token").distinct()
     topics = materialize(words.groupBy(*_TOPIC).agg(F.count("*").alias("size")))
     parents = materialize(_choose_parents(words, topics, one_in))
     links = parents.selectExpr(

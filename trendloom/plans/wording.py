@@ -39,7 +39,8 @@ def rank_rising_tokens(
     )
     now, before = F.col("n_posts") + 1, F.col("n_before") + 1
     order = [exact_fraction(now, before).desc(), "token"]
-    leaders = top_per_group(counts.where(F.col("n_posts") >= min_posts), ["post_date"], order, limit)
+    common = counts.where(F.col("n_posts") >= min_posts)
+    leaders = top_per_group(common, ["post_date"], order, limit)
     growth = now / before * F.col("posts_before") / F.col("day_posts")
     return leaders.join(days, "post_date").select(
         "post_date", "place", "token", "n_posts", "n_before", growth.alias("growth")
@@ -54,8 +55,8 @@ def emerging_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_phrases(posts: DataFrame, stop_words: DataFrame, min_posts: int = 3) -> DataFrame:
     """Neighbouring words found in at least `min_posts` posts, with their lift over chance."""
-    neighbours = F.filter(with_following(F.col("words")), lambda pair: pair["following"].isNotNull())
-    phrases = F.transform(neighbours, lambda pair: F.concat_ws(" ", pair["item"], pair["following"]))
+    pairs = F.filter(with_following(F.col("words")), lambda pair: pair["following"].isNotNull())
+    phrases = F.transform(pairs, lambda pair: F.concat_ws(" ", pair["item"], pair["following"]))
     documents = with_words(distinct_posts(posts.where(has_text())), stop_words)
     counts = materialize(
         count_tokens(documents.select(phrases.alias("tokens"))).select(

@@ -13,6 +13,11 @@ SETTINGS = {
     # Joins on popular tags, tokens and threads rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Micro-batches and iterations repeat the same stages, whose generated code can be reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # For long-running consumers: open windows are kept off the heap, and only changes are saved.
@@ -24,7 +29,9 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-def create_session(name: str = "trendloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(
+    name: str = "trendloom", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create the session. Master, memory and work folder come from `spark-submit`."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
@@ -46,7 +53,9 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
-def run_side_by_side(spark: SparkSession, task: Callable, items: Iterable, at_once: int = 5) -> list:
+def run_side_by_side(
+    spark: SparkSession, task: Callable, items: Iterable, at_once: int = 5
+) -> list:
     """`task(item)` for each item. Their Spark jobs overlap, which fills the pauses of each."""
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]

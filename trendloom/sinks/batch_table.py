@@ -1,6 +1,7 @@
 """An append-only result table in which every micro-batch appears exactly once."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,20 @@ from trendloom.sources.workspace import new_folder
 _SCHEMA_FILE = "_schema.ddl"
 
 
+class BatchSink(Protocol):
+    """Somewhere that a streaming job can append its micro-batches."""
+
+    @property
+    def progress_path(self) -> str:
+        """Where the job saves its offsets and open windows."""
+
+    def declare(self, schema: str) -> None:
+        """Announce the columns before the job starts."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch. After a failure, the same batch may come again."""
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A plain table in any of Spark's file formats, partitioned by `run_id` and `batch_id`.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -40,16 +41,25 @@ class SharedPath:
         system, path = self._resolve()
         return system.isFile(path)
 
-    def smaller_than(self, n_bytes: int, max_files: int) -> bool:
-        """Whether the file or folder holds at most `max_files` files and less than `n_bytes`."""
+    def is_local(self) -> bool:
+        """Whether the path lies on a local or mounted disk."""
+        return self._resolve()[0].getUri().getScheme() == "file"
+
+    def count_parquet_splits(self, split_bytes: int, max_files: int) -> int | None:
+        """How many tasks can share a scan of this table; `None` if it has more than `max_files`."""
         system, path = self._resolve()
-        files = system.listFiles(path, True)
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        files, splits = system.listFiles(path, True), []
         while files.hasNext():
-            n_bytes -= files.next().getLen()
-            max_files -= 1
-            if n_bytes <= 0 or max_files < 0:
-                return False
-        return True
+            status = files.next()
+            if status.getPath().getName().startswith(("_", ".")) or not status.getLen():
+                continue
+            if len(splits) == max_files:
+                return None
+            source = parquet.util.HadoopInputFile.fromStatus(status, system.getConf())
+            with closing(parquet.ParquetFileReader.open(source)) as reader:
+                splits.append(min(len(reader.getRowGroups()), status.getLen() // split_bytes + 1))
+        return sum(splits)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
@@ -72,26 +82,20 @@ class SharedPath:
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         system, path = self._resolve()
-        stream = system.open(path)
-        try:
+        with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_file(self, name: str, text: str) -> None:
         """Add a small new file to this folder. Readers see all of it or nothing."""
         draft = self / f".draft-{uuid4().hex}"
         system, path = draft._resolve()
-        stream = system.create(path, False)
-        try:
+        with closing(system.create(path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.publish_as(self / name)
 
 
 class OwnFolder(SharedPath):
-    """A folder with a fresh random name, made by this process. Only such a folder can be removed."""
+    """A folder with a fresh random name, made by this process. No other can be removed."""
 
     @classmethod
     def under(cls, parent: SharedPath, purpose: str) -> OwnFolder:

@@ -1,7 +1,9 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.sources.files import SharedPath
@@ -29,9 +31,15 @@ SCHEMAS = {
     "topic_lists": "topic int, term string",
 }
 
-# Below this many bytes per core, a scan of a few files has fewer tasks than there are cores.
-_SMALL_SCAN_BYTES_PER_CORE = 8 << 20
-_SMALL_SCAN_FILES = 4
+# Spark does not cut a file into smaller splits than this, and never cuts a row group.
+_MIN_SPLIT_BYTES = 4 << 20
+# A table of more files than this is taken to keep the cores busy as it is.
+_FEW_FILES = 4
+
+
+def term_list(spark: SparkSession, terms: Sequence[str]) -> DataFrame:
+    """Stop words or tracked terms that are given as a plain list."""
+    return spark.createDataFrame(pa.table({"term": pa.array(terms, pa.string())}))
 
 
 @dataclass(frozen=True)
@@ -50,11 +58,11 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def _extra_partitions(self, name: str) -> int | None:
-        """Text work is bound by CPU, so a table too small to split is spread over all cores."""
+        """Text work is bound by CPU, so a scan that would idle most cores is spread over all."""
         cores = self.spark.sparkContext.defaultParallelism
         table = SharedPath(self.spark, self.path(name))
-        small = table.smaller_than(cores * _SMALL_SCAN_BYTES_PER_CORE, _SMALL_SCAN_FILES)
-        return cores if small else None
+        splits = table.count_parquet_splits(_MIN_SPLIT_BYTES, _FEW_FILES)
+        return cores if splits is not None and 2 * splits < cores else None
 
     def _spread(self, rows: DataFrame, name: str, *keys: str) -> DataFrame:
         partitions = self._extra_partitions(name)

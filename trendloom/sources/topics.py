@@ -36,7 +36,7 @@ class Topic(Protocol):
         """The records that are there now."""
 
     def send(self, records: DataFrame, sender: str, batch_id: int) -> bool:
-        """Append a batch of `record_key`, `payload` and `record_ts`; false if it is there already."""
+        """Append a batch of `record_key`, `payload` and `record_ts`. False if sent before."""
 
 
 def stream_files(

@@ -7,9 +7,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.session import temporary_settings
 from trendloom.sources.files import OwnFolder, SharedPath
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
+_AREA_SETTING = "spark.trendloom.workArea"
 
 
 def work_folder(spark: SparkSession) -> SharedPath:
@@ -21,7 +23,7 @@ def work_folder(spark: SparkSession) -> SharedPath:
             raise ValueError(f"set {WORK_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="trendloom-"))
         folder = context.getCheckpointDir()
-    return SharedPath(spark, folder)
+    return SharedPath(spark, spark.conf.get(_AREA_SETTING, folder))
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,6 +41,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def work_area(spark: SparkSession) -> Iterator[None]:
+    """Remove all intermediate tables of a block when it ends. Save results before that."""
+    with scratch_folder(spark, "run") as area, temporary_settings(spark, {_AREA_SETTING: area}):
+        yield
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and read it back. An existing path is an error, never replaced."""
     rows.write.mode("errorifexists").parquet(path)

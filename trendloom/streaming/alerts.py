@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import denoised
 from trendloom.operators.windows import Windows
-from trendloom.sinks.batch_table import BatchTable
+from trendloom.sinks.batch_table import BatchSink, BatchTable
 from trendloom.sources.tables import Tables
 from trendloom.sources.topics import Topic
 from trendloom.streaming.jobs import StreamJob, append_to
@@ -20,7 +20,7 @@ _MERGE_SESSIONS_BEFORE_SHUFFLE = {
 def bursts_job(
     topic: Topic,
     lexicon: DataFrame,
-    table: BatchTable,
+    table: BatchSink,
     gap: str = "20 seconds",
     watermark: str = "5 seconds",
 ) -> StreamJob:
@@ -51,7 +51,7 @@ def hashtag_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_streaks_job(
     topic: Topic,
     lexicon: DataFrame,
-    table: BatchTable,
+    table: BatchSink,
     streak_windows: int = 3,
     window_seconds: int = 5,
     watermark: str = "5 seconds",

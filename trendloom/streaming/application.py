@@ -1,12 +1,12 @@
-"""The jobs put together: both consumers on one topic, and the chain from feed to dashboard."""
+"""The jobs put together: both consumers on one topic, and the chains up to the dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.operators.lda import TopicSettings
 from trendloom.operators.windows import SENTIMENT_WINDOWS, TOPIC_WINDOWS, WINDOW_BOUNDS, Windows
-from trendloom.plans.dashboard import LATEST_ROWS, polarity_measures
-from trendloom.sinks.batch_table import BatchTable
+from trendloom.plans.dashboard import LATEST_ROWS, polarity_measures, tabulate_topics
+from trendloom.sinks.batch_table import BatchSink, BatchTable
 from trendloom.sources.tables import Tables
 from trendloom.sources.topics import Topic
 from trendloom.streaming.jobs import run_together
@@ -19,8 +19,8 @@ def run_consumers(
     topic: Topic,
     lexicon: DataFrame,
     stop_words: DataFrame,
-    sentiment_table: BatchTable,
-    topic_table: BatchTable,
+    sentiment_table: BatchSink,
+    topic_table: BatchSink,
     *,
     sentiment_windows: Windows = SENTIMENT_WINDOWS,
     topic_windows: Windows = TOPIC_WINDOWS,
@@ -66,3 +66,16 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), BatchTable.new(spark, "sentiment")
     sentiment_job(publish_feed(tables), tables.lexicon, output).run()
     return serve_sentiment_sheet(output)
+
+
+def serve_topic_sheet(table: BatchTable, n_rows: int = LATEST_ROWS, n_topics: int = 3) -> DataFrame:
+    """The topic sheet over the latest rows of a consumer's table."""
+    latest = table.read().orderBy(F.desc("window_end"), F.desc("token")).limit(n_rows)
+    return tabulate_topics(latest, n_topics)
+
+
+def log_to_topic_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole topic chain: consume the log, fit and store every window, and serve the sheet."""
+    tables, output = Tables(spark, data_dir), BatchTable.new(spark, "topics")
+    topic_job(tables.log_topic, tables.stop_words, output).run()
+    return serve_topic_sheet(output)

@@ -31,7 +31,8 @@ def shrink_summary(counts: DataFrame, capacity: int) -> DataFrame:
     largest = top_per_group(summed, [], [F.desc("count"), "token"], last_place)
     cut = F.max(F.when(F.col("place") == last_place, F.col("count")).otherwise(0))
     lowered = F.when(F.col("token").isNull(), 0).otherwise(cut.over(Window.partitionBy()))
-    return largest.select("token", (F.col("count") - lowered).alias("est_count")).where("est_count > 0")
+    estimate = (F.col("count") - lowered).alias("est_count")
+    return largest.select("token", estimate).where("est_count > 0")
 
 
 def frequent_tokens_job(

@@ -4,16 +4,29 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.session import temporary_settings
-from trendloom.sinks.batch_table import BatchTable
+from trendloom.sinks.batch_table import BatchSink
+from trendloom.sources.files import SharedPath
 
 logger = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.05
+# Windows close in a batch of their own, without waiting for further records.
+_JOB_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+# On a local disk, Spark's default way of saving progress starts several processes per rename.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+# Starting a job changes the session's settings for a moment, so threads take turns.
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -43,9 +56,9 @@ class StreamJob:
             .trigger(**timing)
             .foreachBatch(self.handle_batch)
         )
-        # Windows close in a batch of their own, without waiting for further records.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "true", **self.settings}
-        with temporary_settings(self.rows.sparkSession, settings):
+        spark = self.rows.sparkSession
+        for_disk = _LOCAL_DISK_SETTINGS if SharedPath(spark, self.progress_path).is_local() else {}
+        with _starting, temporary_settings(spark, {**_JOB_SETTINGS, **for_disk, **self.settings}):
             return writer.start()
 
     def run(self, trigger: str | None = None) -> None:
@@ -54,7 +67,7 @@ class StreamJob:
 
 
 def append_to(
-    table: BatchTable,
+    table: BatchSink,
     name: str,
     rows: DataFrame,
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,

@@ -1,16 +1,13 @@
-"""Topics whose numbers mean the same in every batch: from a saved model, or from one that evolves."""
-
-from collections.abc import Iterator
-from typing import NamedTuple
+"""Topics whose numbers mean the same in every batch: from a saved or an evolving model."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.operators import variational
 from trendloom.operators.lda import TopicModel, TopicSettings
 from trendloom.operators.messages import text_messages
+from trendloom.operators.online_lda import TopicWeights, gather_expected_counts
 from trendloom.operators.tokens import with_tokens
 from trendloom.operators.vocabulary import Corpus
 from trendloom.plans.learned_topics import train_topic_model
@@ -31,7 +28,8 @@ def topic_scoring_job(
 ) -> StreamJob:
     """Appends each message's main topic under a saved model. The job keeps no state."""
     model = TopicModel.load(table.spark, model_path)
-    scored = model.with_mixtures(with_tokens(text_messages(topic.stream()), stop_words)).selectExpr(
+    documents = with_tokens(text_messages(topic.stream()), stop_words)
+    scored = model.with_mixtures(documents).selectExpr(
         "partition_id",
         "record_offset",
         "bigint(size(tokens)) AS n_tokens",
@@ -51,78 +49,50 @@ def score_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read()
 
 
-class EvolvingModel(NamedTuple):
-    """Topic-by-token `weights` over a bounded vocabulary that changes with the stream."""
-
-    vocabulary: list[str]
-    weights: np.ndarray
-
-    def weights_of(self, tokens: list[str]) -> np.ndarray:
-        """The weights in the order of `tokens`, 0 for those that the model does not know."""
-        columns = dict(zip(self.vocabulary, self.weights.T))
-        unknown = np.zeros(len(self.weights))
-        return np.array([columns.get(token, unknown) for token in tokens]).T
-
-    def drift_from(self, earlier: "EvolvingModel") -> np.ndarray:
-        """Per topic, the share of its probability that has moved to other tokens."""
-        now = self.weights / self.weights.sum(axis=1, keepdims=True)
-        before = earlier.weights_of(self.vocabulary) / earlier.weights.sum(axis=1, keepdims=True)
-        return 1 - np.minimum(now, before).sum(axis=1)
-
+def _weights_of(model: TopicWeights, tokens: list[str]) -> np.ndarray:
+    """The model's weights in the order of `tokens`, 0 for those that it does not know."""
+    columns = dict(zip(model.vocabulary, model.weights.T))
+    unknown = np.zeros(len(model.weights))
+    return np.array([columns.get(token, unknown) for token in tokens]).T
 
-def _expected_counts(documents: DataFrame, vocabulary: list[str], weights: np.ndarray) -> np.ndarray:
-    """One pass over the documents. Each task contributes arrays of the model's size, no more."""
-    tokens = pa.array(vocabulary)
 
-    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(weights)
-        for batch in batches:
-            counts = variational.count_known_tokens(batch["tokens"], tokens)
-            total += variational.expected_counts(counts, weights)
-        yield pa.record_batch({"cell": np.arange(total.size), "count": total.ravel()})
-
-    parts = documents.mapInArrow(share_out, "cell bigint, count double")
-    sums = parts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow().sort_by("cell")
-    return sums["count"].to_numpy().reshape(weights.shape)
+def _drift(model: TopicWeights, earlier: TopicWeights) -> np.ndarray:
+    """Per topic, the share of its probability that has moved to other tokens."""
+    before = _weights_of(earlier, model.vocabulary) / earlier.weights.sum(axis=1, keepdims=True)
+    return 1 - np.minimum(model.probabilities, before).sum(axis=1)
 
 
 def update_model(
-    model: EvolvingModel | None, corpus: Corpus, settings: TopicSettings, memory: float
-) -> EvolvingModel:
+    earlier: TopicWeights | None, corpus: Corpus, settings: TopicSettings, memory: float
+) -> TopicWeights:
     """Carry a model on to a new batch, or fit the first one.
 
     The earlier weights, scaled by `memory`, count as evidence beside the batch. Tokens compete for
     the vocabulary by the same sum, so new words can enter and faded ones leave.
     """
-    if model is None:
-        tokens, remembered, iterations = corpus.vocabulary, 0.0, settings.iterations
-        start = variational.random_weights(settings.n_topics, len(tokens), settings.seed)
+    if earlier is None:
+        remembered, iterations = 0.0, settings.iterations
+        model = TopicWeights.random(corpus.vocabulary, settings.n_topics, settings.seed)
     else:
-        mass = dict(zip(model.vocabulary, memory * model.weights.sum(axis=0)))
+        mass = dict(zip(earlier.vocabulary, memory * earlier.weights.sum(axis=0)))
         for token, count in zip(corpus.vocabulary, corpus.token_counts):
             mass[token] = mass.get(token, 0.0) + count
         tokens = sorted(mass, key=lambda token: (-mass[token], token))[: settings.vocabulary.size]
-        remembered, iterations = memory * model.weights_of(tokens), _UPDATE_ITERATIONS
-        start = remembered + 1 / settings.n_topics
-
-    def evidence(weights: np.ndarray) -> np.ndarray:
-        return remembered + _expected_counts(corpus.documents, tokens, weights)
-
-    return EvolvingModel(tokens, variational.refine(start, evidence, iterations))
-
-
-def _describe(model: EvolvingModel, earlier: EvolvingModel | None, limit: int) -> pa.Table:
-    ranked = variational.rank_tokens(model.weights, limit)
-    drift = [None] * len(model.weights) if earlier is None else model.drift_from(earlier)
-    return pa.table(
-        {
-            "topic": ranked["topic"],
-            "place": ranked["place"],
-            "token": pa.array(model.vocabulary).take(ranked["term_index"]),
-            "weight": ranked["weight"],
-            "drift": pa.array(drift, pa.float64()).take(ranked["topic"].to_numpy() - 1),
-        }
-    )
+        remembered, iterations = memory * _weights_of(earlier, tokens), _UPDATE_ITERATIONS
+        model = TopicWeights(tokens, remembered + 1 / settings.n_topics)
+
+    documents = corpus.documents.withColumn("model", F.lit(0))
+    for iteration in range(iterations):
+        [counts] = gather_expected_counts(documents, [model])
+        model = model.step_towards(remembered + counts, iteration)
+    return model
+
+
+def _describe(model: TopicWeights, earlier: TopicWeights | None, limit: int) -> pa.Table:
+    ranked = model.ranked_tokens(limit).drop_columns("term_index")
+    drift = [None] * len(model.weights) if earlier is None else _drift(model, earlier)
+    of_topic = pa.array(drift, pa.float64()).take(ranked["topic"].to_numpy() - 1)
+    return ranked.append_column("drift", of_topic)
 
 
 def evolving_topics_job(
@@ -137,9 +107,9 @@ def evolving_topics_job(
     table.declare("topic int, place int, token string, weight double, drift double")
     saved = KeyedTable(spark, f"{table.progress_path}-model", "token string, weights array<double>")
 
-    def load() -> EvolvingModel | None:
+    def load() -> TopicWeights | None:
         columns = dict(saved.read().collect())
-        return EvolvingModel(list(columns), np.array(list(columns.values())).T) if columns else None
+        return TopicWeights(list(columns), np.array(list(columns.values())).T) if columns else None
 
     def learn_batch(batch: DataFrame, batch_id: int) -> None:
         if saved.has_version(batch_id):

@@ -21,7 +21,7 @@ DEFAULT_TOPIC = "tracked_posts"
 
 @dataclass
 class DeliveryTally:
-    """How many records the listener has published since it was started, and which batches failed."""
+    """How many records the listener has published since its start, and which batches failed."""
 
     n_published: int = 0
     failed_batches: list[int] = field(default_factory=list)
@@ -63,7 +63,8 @@ def listener_job(
         tally.n_published += sent.get["n"] if is_new else 0
         logger.info("batch %d delivered; %d records published so far", batch_id, tally.n_published)
 
-    return StreamJob("listener", as_records(keep_tracked(feed, track_terms)), publish, progress_path)
+    tracked = as_records(keep_tracked(feed, track_terms))
+    return StreamJob("listener", tracked, publish, progress_path)
 
 
 def publish_feed(tables: Tables, topic_name: str = DEFAULT_TOPIC) -> Topic:

@@ -6,6 +6,7 @@ written again after a crash leaves no row twice.
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,9 @@ def _repeating_writes(job: StreamJob, table: BatchTable) -> StreamJob:
     return replace(job, handle_batch=handle_again)
 
 
-def run_with_restart(log: DataFrame, table: BatchTable, job_on: Callable[[Topic], StreamJob]) -> None:
+def run_with_restart(
+    log: DataFrame, table: BatchTable, job_on: Callable[[Topic], StreamJob]
+) -> None:
     """Run a job on the first half of the log's event time, stop, and resume it on the rest."""
     replay = Replay(log, equal_spans(log, "record_ts", 2))
     replay.deliver_next()
@@ -42,12 +45,14 @@ def run_with_restart(log: DataFrame, table: BatchTable, job_on: Callable[[Topic]
 def sentiment_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment table after a stop and restart; it equals that of an uninterrupted run."""
     tables, output = Tables(spark, data_dir), BatchTable.new(spark, "sentiment")
-    run_with_restart(tables.message_log, output, lambda topic: sentiment_job(topic, tables.lexicon, output))
+    job_on = partial(sentiment_job, lexicon=tables.lexicon, table=output)
+    run_with_restart(tables.message_log, output, job_on)
     return output.read()
 
 
 def topic_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic table after a stop and restart; every window in it comes from exactly one fit."""
     tables, output = Tables(spark, data_dir), BatchTable.new(spark, "topics")
-    run_with_restart(tables.message_log, output, lambda topic: topic_job(topic, tables.stop_words, output))
+    job_on = partial(topic_job, stop_words=tables.stop_words, table=output)
+    run_with_restart(tables.message_log, output, job_on)
     return output.read()

@@ -30,7 +30,8 @@ class Replay:
         spark = log.sparkSession
         folder = SharedPath(spark, new_folder(spark, "replay"))
         self._waiting, self._delivered = folder / "waiting", folder / "topic"
-        log.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(self._waiting))
+        numbered = log.withColumn("delivery", delivery)
+        numbered.write.partitionBy("delivery").parquet(str(self._waiting))
         names = [name for name in self._waiting.names() if name.startswith(_PREFIX)]
         self._pending = sorted(names, key=lambda name: int(name.removeprefix(_PREFIX)))
         self.topic = FolderTopic(spark, str(self._delivered)).create()

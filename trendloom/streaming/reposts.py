@@ -37,8 +37,8 @@ def _sightings(records: DataFrame) -> DataFrame:
 def _new_matches(sightings: DataFrame, max_delay: int) -> DataFrame:
     """Each repost's delay after the latest record of its original, if either of the two `is_new`.
 
-    Only distinct instants are sorted, within spans of `max_delay`. An original is also placed in the
-    following span, whose reposts it can still reach.
+    Only distinct instants are sorted, within spans of `max_delay`. An original is also placed in
+    the following span, whose reposts it can still reach.
     """
     is_original = F.col("repost_id").isNull()
     span = F.expr(f"seen_at div {max_delay}")
@@ -78,7 +78,8 @@ def reposts_job(
         with cached(batch.withColumn("is_new", F.lit(True)).unionByName(remembered)) as known:
             table.append(_new_matches(known, max_delay_seconds * _MICROSECONDS), batch_id)
             newest = known.agg(F.max("seen_at")).scalar()
-            recent.replace(known.where(F.col("seen_at") >= newest - horizon).drop("is_new"), batch_id)
+            within_reach = known.where(F.col("seen_at") >= newest - horizon)
+            recent.replace(within_reach.drop("is_new"), batch_id)
 
     return StreamJob("reposts", _sightings(topic.stream()), match_batch, table.progress_path)
 
@@ -88,7 +89,10 @@ def read_early_reposts(table: BatchTable) -> DataFrame:
     return (
         table.read()
         .groupBy("message_id")
-        .agg(F.count_distinct("repost_id").alias("n_reposts"), F.min("delay_ms").alias("first_delay_ms"))
+        .agg(
+            F.count_distinct("repost_id").alias("n_reposts"),
+            F.min("delay_ms").alias("first_delay_ms"),
+        )
     )
 
 

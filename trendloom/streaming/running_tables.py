@@ -25,7 +25,8 @@ logger = logging.getLogger(__name__)
 
 TALLY_SCHEMA = "minute_start timestamp, n_records bigint, n_bytes bigint"
 TOTALS_SCHEMA = (
-    "hashtag string, n_messages bigint, sum_polarity double, first_seen timestamp, last_seen timestamp"
+    "hashtag string, n_messages bigint, sum_polarity double, "
+    "first_seen timestamp, last_seen timestamp"
 )
 ARCHIVE_SCHEMA = (
     "message_id bigint, partition_id bigint, record_offset bigint, record_ts timestamp, "
@@ -49,7 +50,7 @@ def _log_tally(batch_id: int, n_records: int) -> None:
 def tally_job(
     topic: Topic, table: KeyedTable, report: Callable[[int, int], None] = _log_tally
 ) -> StreamJob:
-    """Counts records and bytes per minute, and calls `report(batch_id, total)` after every batch."""
+    """Counts records and bytes per minute, and calls `report(batch_id, total)` for each batch."""
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_records", "n_bytes"))
@@ -137,7 +138,9 @@ def archive_job(topic: Topic, table: KeyedTable, id_bits_per_bucket: int = 40) -
     """
 
     def keep_earliest(rows: DataFrame) -> DataFrame:
-        record = F.struct("record_ts", "partition_id", "record_offset", "created_at", "text", "hashtags")
+        record = F.struct(
+            "record_ts", "partition_id", "record_offset", "created_at", "text", "hashtags"
+        )
         return (
             rows.groupBy("message_id")
             .agg(F.min(record).alias("earliest"), F.sum("n_copies").alias("n_copies"))

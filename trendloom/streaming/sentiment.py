@@ -17,7 +17,7 @@ from trendloom.operators.windows import (
     Windows,
     flatten_window,
 )
-from trendloom.sinks.batch_table import BatchTable
+from trendloom.sinks.batch_table import BatchSink, BatchTable
 from trendloom.sources.tables import Tables
 from trendloom.sources.topics import Topic
 from trendloom.streaming.jobs import StreamJob, append_to
@@ -45,7 +45,7 @@ def hashtag_moods(topic: Topic, lexicon: DataFrame, windows: Windows, *scores: s
 
 
 def sentiment_job(
-    topic: Topic, lexicon: DataFrame, table: BatchTable, windows: Windows = SENTIMENT_WINDOWS
+    topic: Topic, lexicon: DataFrame, table: BatchSink, windows: Windows = SENTIMENT_WINDOWS
 ) -> StreamJob:
     """The sentiment consumer: appends each closed window's mean polarity per hashtag."""
     return append_to(table, "sentiment", flatten_window(hashtag_moods(topic, lexicon, windows)))
@@ -59,7 +59,7 @@ def hashtag_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment consumer fed every two minutes in arrival order, dropping what comes too late."""
+    """The sentiment consumer fed every two minutes in arrival order, dropping late records."""
     tables, output = Tables(spark, data_dir), BatchTable.new(spark, "sentiment")
     replay = Replay(tables.message_log, slot_number("appended_at", 2 * MINUTE))
     replay.feed(sentiment_job(replay.topic, tables.lexicon, output))
@@ -69,7 +69,7 @@ def sentiment_stream_late_records(spark: SparkSession, data_dir: str) -> DataFra
 def top_hashtags_job(
     topic: Topic,
     lexicon: DataFrame,
-    table: BatchTable,
+    table: BatchSink,
     windows: Windows = SENTIMENT_WINDOWS,
     limit: int = 10,
 ) -> StreamJob:
@@ -80,7 +80,8 @@ def top_hashtags_job(
         leaders = top_per_group(closed, ["window_start"], order, limit)
         return leaders.select(*WINDOW_BOUNDS, "place", "hashtag", "avg_polarity", "n_messages")
 
-    return append_to(table, "top hashtags", flatten_window(hashtag_moods(topic, lexicon, windows)), rank)
+    moods = flatten_window(hashtag_moods(topic, lexicon, windows))
+    return append_to(table, "top hashtags", moods, rank)
 
 
 def top_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def top_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subjectivity_job(
-    topic: Topic, lexicon: DataFrame, table: BatchTable, windows: Windows = TOPIC_WINDOWS
+    topic: Topic, lexicon: DataFrame, table: BatchSink, windows: Windows = TOPIC_WINDOWS
 ) -> StreamJob:
     """Appends polarity and subjectivity per hashtag, smoothed by overlapping windows."""
     moods = hashtag_moods(topic, lexicon, windows, "subjectivity")
@@ -109,7 +110,7 @@ def term_sentiment_job(
     topic: Topic,
     track_terms: DataFrame,
     lexicon: DataFrame,
-    table: BatchTable,
+    table: BatchSink,
     windows: Windows = MINUTE_WINDOWS,
 ) -> StreamJob:
     """Appends each closed window's mood per tracked term."""

@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.functions.words import pieces_between
 from trendloom.operators.grouped_lda import first_topic_counts, fit_per_group
-from trendloom.operators.lda import TopicSettings, describe_corpus
+from trendloom.operators.lda import TopicSettings
 from trendloom.operators.messages import message_digest, text_messages
 from trendloom.operators.tokens import with_tokens
-from trendloom.operators.vocabulary import Corpus, choose_vocabulary
+from trendloom.operators.vocabulary import choose_vocabulary
 from trendloom.operators.windows import TOPIC_WINDOWS, WINDOW_BOUNDS, Windows, flatten_window
-from trendloom.sinks.batch_table import BatchTable
+from trendloom.sinks.batch_table import BatchSink, BatchTable
 from trendloom.sources.tables import Tables
 from trendloom.sources.topics import Topic
 from trendloom.sources.workspace import materialize
 from trendloom.streaming.jobs import StreamJob, append_to, cached
 
-_TOKEN_COLUMNS = "token string, token_count bigint, topic int"
+_TOKEN_COLUMNS = ["token string", "token_count bigint", "topic int"]
 
 
-def distinct_messages_job(topic: Topic, table: BatchTable, windows: Windows = TOPIC_WINDOWS) -> StreamJob:
+def distinct_messages_job(
+    topic: Topic, table: BatchSink, windows: Windows = TOPIC_WINDOWS
+) -> StreamJob:
     """Appends, when a window closes, each distinct message in it with its number of copies."""
     copies = F.count("*").alias("n_copies")
     distinct = windows.aggregate(text_messages(topic.stream()), ["text", "created_at"], copies)
@@ -37,14 +40,16 @@ def tokenized_messages(records: DataFrame, stop_words: DataFrame) -> DataFrame:
 
     Tokenising before the windows does the work once, not once for each window that holds a message.
     """
+    messages = with_tokens(text_messages(records), stop_words)
     spaced = F.array_join("tokens", " ").alias("spaced")
-    return with_tokens(text_messages(records), stop_words).select("record_ts", message_digest(), spaced)
+    return messages.select("record_ts", message_digest(), spaced)
 
 
 def window_documents(messages: DataFrame, windows: Windows = TOPIC_WINDOWS) -> DataFrame:
-    """The `tokens` of each distinct message in each closed window, on a table or a stream."""
+    """`digest` and `tokens` of each distinct message in each closed window, table or stream."""
     distinct = flatten_window(windows.aggregate(messages, ["digest", "spaced"], F.count("*")))
-    return distinct.select(*WINDOW_BOUNDS, F.array_remove(F.split("spaced", " "), "").alias("tokens"))
+    tokens = pieces_between(" ", F.col("spaced")).alias("tokens")
+    return distinct.select(*WINDOW_BOUNDS, "digest", tokens)
 
 
 def window_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +59,26 @@ def window_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     return choose_vocabulary(window_documents(messages), WINDOW_BOUNDS)
 
 
+def _fitting_job(
+    name: str, documents: DataFrame, bounds: list[str], table: BatchSink, settings: TopicSettings
+) -> StreamJob:
+    """Fits a model per batch and value of `bounds`, and appends its leading tokens."""
+    table.declare(", ".join([f"{bound} timestamp" for bound in bounds] + _TOKEN_COLUMNS))
+
+    def fit_and_store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if batch.count():
+                fits = fit_per_group(batch, bounds, "digest", settings)
+                table.append(first_topic_counts(fits, bounds), batch_id)
+
+    needed = documents.select(*bounds, "digest", "tokens")
+    return StreamJob(name, needed, fit_and_store, table.progress_path)
+
+
 def topic_job(
     topic: Topic,
     stop_words: DataFrame,
-    table: BatchTable,
+    table: BatchSink,
     windows: Windows = TOPIC_WINDOWS,
     settings: TopicSettings = TopicSettings(),
 ) -> StreamJob:
@@ -65,16 +86,8 @@ def topic_job(
 
     Each window has a vocabulary and a model of its own, so topic numbers mean nothing across them.
     """
-    table.declare(f"window_start timestamp, window_end timestamp, {_TOKEN_COLUMNS}")
-
-    def fit_and_store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if batch.count():
-                fits = fit_per_group(batch, WINDOW_BOUNDS, settings)
-                table.append(first_topic_counts(fits, WINDOW_BOUNDS), batch_id)
-
     documents = window_documents(tokenized_messages(topic.stream(), stop_words), windows)
-    return StreamJob("topics", documents, fit_and_store, table.progress_path)
+    return _fitting_job("topics", documents, WINDOW_BOUNDS, table, settings)
 
 
 def topic_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,22 +100,13 @@ def topic_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def backlog_topic_job(
     topic: Topic,
     stop_words: DataFrame,
-    table: BatchTable,
+    table: BatchSink,
     windows: Windows = TOPIC_WINDOWS,
     settings: TopicSettings = TopicSettings(),
 ) -> StreamJob:
     """The topic consumer for catching up: all windows that close in a batch share one model."""
-    table.declare(_TOKEN_COLUMNS)
-
-    def fit_and_store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            corpus = Corpus.of(batch, settings.vocabulary)
-            if corpus.vocabulary:
-                fit = batch.sparkSession.createDataFrame(describe_corpus(corpus, settings))
-                table.append(first_topic_counts(fit, []), batch_id)
-
     documents = window_documents(tokenized_messages(topic.stream(), stop_words), windows)
-    return StreamJob("topic backlog", documents.select("tokens"), fit_and_store, table.progress_path)
+    return _fitting_job("topic backlog", documents, [], table, settings)
 
 
 def topic_model_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
