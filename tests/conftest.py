@@ -1,8 +1,10 @@
 """One Spark session for all tests, and the folders of tables that they run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests import odd_tables
@@ -13,8 +15,9 @@ from trendloom.session import create_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
-        "spark.driver.memory": "4g",
+        "spark.master": "local[8]",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
@@ -52,7 +55,33 @@ def empty(spark, tmp_path_factory) -> Dataset:
     return Dataset(spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
+@pytest.fixture(params=["sample", "odd", "empty"])
 def dataset(request) -> Dataset:
     """Each of the three kinds of input in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def coming_results(request, spark):
+    """The results that the selected tests will ask for.
+
+    On small tables a query mostly waits for its own planning, so several are run at a time.
+    """
+
+    def compute(query, folder: str) -> pa.Table:
+        return query(spark.newSession(), folder).toArrow()
+
+    pool, results = ThreadPoolExecutor(5), {}
+    for test in request.session.items:
+        if "result" in test.fixturenames:
+            chosen = test.callspec.params
+            key = (chosen["query"], request.getfixturevalue(chosen["dataset"]).folder)
+            results[key] = results.get(key) or pool.submit(compute, *key)
+    yield results
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(coming_results, query, dataset) -> pa.Table:
+    """What the test's `query` returns on its `dataset`."""
+    return coming_results[query, dataset.folder].result()

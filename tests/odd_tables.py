@@ -140,7 +140,7 @@ def _log(rng: random.Random) -> list[dict]:
 
 
 def _store(rng: random.Random, step: int, length: int, n_rows: int, **values: list) -> list[dict]:
-    starts = [step * number for number in (*range(10), 14, 2000)] + [step * 11.5]
+    starts = [step * number for number in (*range(10), 15, 2000)] + [step * 11.5]
     return [
         {
             "row_id": row_id,
@@ -167,7 +167,13 @@ def build(seed: int = 0) -> dict[str, list[dict]]:
             rng, 5, 5, 400, hashtag=TAGS, avg_polarity=[None, -1.0, 0.25], n_messages=[None, 1, 4]
         ),
         "topic_store": _store(
-            rng, 20, 60, 500, token=[None, *"aAbcdé"], token_count=[None, 3, 9], topic=[None, 1, 2, 3, 4]
+            rng,
+            20,
+            60,
+            500,
+            token=[None, *"aAbcdé"],
+            token_count=[None, 3, 9],
+            topic=[None, 1, 2, 3, 4],
         ),
         "sentiment_labels": [
             {"post_id": post_id, "rating": rng.choice([-1, 0, 1, None])} for post_id in rated

@@ -2,16 +2,23 @@
 
 import json
 import math
+from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from functools import cached_property
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from trendloom.catalog import Query, plain_sql
+from trendloom.catalog import Query, plain_sql, with_shared_steps
+from trendloom.plans.moods import score_sentiment
+from trendloom.plans.text import prepare_tokens
 from trendloom.sources.tables import SCHEMAS, Tables
 
 NOON = datetime(2024, 3, 11, 12)
@@ -27,6 +34,11 @@ _ARROW_TYPES = {
 }
 
 
+def result_of(*queries: Query):
+    """Gives a test the `result` of each of the queries on its `dataset`."""
+    return pytest.mark.parametrize("query", queries)
+
+
 def at(seconds: float) -> datetime:
     """A UTC time, counted from noon."""
     return NOON + timedelta(seconds=seconds)
@@ -99,6 +111,23 @@ def grouped(rows: list[dict], *keys: str) -> dict:
     return groups
 
 
+def vocabulary_of(documents: Iterable[list[str]]) -> dict[str, int]:
+    """The usual vocabulary of some token lists, in index order, with each token's occurrences."""
+    uses, holders = Counter(), Counter()
+    for tokens in documents:
+        uses.update(tokens)
+        holders.update(set(tokens))
+    common = sorted((-uses[token], token) for token in uses if holders[token] >= 3)
+    return {token: -negated for negated, token in common[:500]}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, in its final form once the result has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 class Dataset:
     """A folder of tables that can be queried with Spark, with DuckDB and from plain Python."""
 
@@ -117,6 +146,10 @@ class Dataset:
         """A statement's result on DuckDB."""
         return self._database.sql(statement).to_arrow_table()
 
+    def rows(self, steps: str, statement: str) -> list[dict]:
+        """The rows of a statement that builds on the library's shared SQL steps."""
+        return as_dicts(self.sql(with_shared_steps(f"-- uses: {steps}\n{statement}")))
+
     def expected(self, query: Query) -> list[dict]:
         """The rows of the query's plain SQL."""
         return as_dicts(self.sql(plain_sql(query)))
@@ -128,3 +161,39 @@ class Dataset:
             post["post_id"]: post | {"tags": {tag.lower() for tag in post["hashtags"] or () if tag}}
             for post in as_dicts(self.sql("FROM posts"))
         }
+
+    @cached_property
+    def post_tokens(self) -> dict[int, list[str]]:
+        """The tokens of each post that has a text."""
+        return {row["post_id"]: row["tokens"] for row in self.expected(prepare_tokens)}
+
+    @cached_property
+    def vocabulary(self) -> dict[str, int]:
+        """The vocabulary of the posts."""
+        return vocabulary_of(self.post_tokens.values())
+
+    @cached_property
+    def polarities(self) -> dict[int, float]:
+        """The polarity of each post that has a text."""
+        scored = self.expected(score_sentiment)
+        return {row["post_id"]: row["polarity"] for row in scored if row["n_hits"] is not None}
+
+    @cached_property
+    def term_posts(self) -> dict[str, list[int]]:
+        """The posts that match each tracked term."""
+        matches = self.rows(
+            "post_texts, text_terms",
+            "SELECT term, list(post_id) FILTER (post_id IS NOT NULL) AS ids FROM term_names "
+            "LEFT JOIN text_terms USING (term) LEFT JOIN distinct_posts USING (text) GROUP BY term",
+        )
+        return {row["term"]: row["ids"] or [] for row in matches}
+
+    @cached_property
+    def record_tokens(self) -> dict[tuple[int, int], list[str]]:
+        """The tokens of each record that has a text, by partition and offset."""
+        records = self.rows(
+            "message_texts, text_tokens",
+            "SELECT partition_id, record_offset, list(token) FILTER (token IS NOT NULL) AS tokens "
+            "FROM messages LEFT JOIN text_tokens USING (text) WHERE text IS NOT NULL GROUP BY ALL",
+        )
+        return {(row["partition_id"], row["record_offset"]): row["tokens"] or [] for row in records}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, result_of
 from trendloom.catalog import all_queries, plain_sql
 from trendloom.operators.dictionary import MAX_TERMS_SETTING
 from trendloom.session import temporary_settings
@@ -10,10 +10,10 @@ from trendloom.session import temporary_settings
 STATED = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(dataset, name):
-    result, expected = dataset.run(STATED[name]), dataset.sql(plain_sql(STATED[name]))
-    assert result.columns == expected.column_names
+@result_of(*STATED.values())
+def test_query_equals_its_sql(dataset, query, result):
+    expected = dataset.sql(plain_sql(query))
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
 
 
