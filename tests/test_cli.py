@@ -2,10 +2,12 @@
 
 import pytest
 
-from tests.support import assert_same_rows, at, frame
+from tests.support import as_tuples, assert_same_rows, at, frame, payload
 from trendloom.catalog import all_queries, plain_sql
 from trendloom.cli import main
+from trendloom.operators.messages import parse_records
 from trendloom.plans.stores import compact_sentiment_store
+from trendloom.sources.topics import open_topic
 
 
 @pytest.fixture(autouse=True)
@@ -25,6 +27,18 @@ def test_run_writes_a_result(spark, odd, tmp_path):
     assert_same_rows(spark.read.parquet(output), odd.sql(plain_sql(compact_sentiment_store)))
 
 
+def test_listen_to_the_raw_feed(spark, tmp_path):
+    # Made-up lines: a match, another message, a notice and one that was cut off.
+    match = payload("my velo", ["Tag"], "Mon Mar 11 12:00:07 +0000 2024", id=5)
+    lines = [match, payload("other"), b'{"limit":{"track":1}}', match[:-3]]
+    (tmp_path / "feed.jsonl").write_bytes(b"\r\n".join(lines))
+    feed = ["--feed", f"{tmp_path}/feed.jsonl", "--raw", "--progress", f"{tmp_path}/listener"]
+    main(["listen", "posts", "--broker", str(tmp_path), *feed, "--terms", "velo"])
+    published = parse_records(open_topic(spark, str(tmp_path), "posts").read())
+    found = as_tuples(published.select("message_id", "record_ts", "text", "hashtags"))
+    assert found == [(5, at(7), "my velo", ["Tag"])]
+
+
 def test_listen_consume_and_show(spark, odd, tmp_path, capsys):
     posts = [
         {

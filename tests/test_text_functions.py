@@ -12,15 +12,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
-from tests.support import Dataset, assert_same_rows, at, write_tables
+from tests.support import Dataset, as_tuples, assert_same_rows, at, write_tables
 from trendloom.catalog import plain_sql
 from trendloom.functions.cleaning import clean
 from trendloom.functions.stemming import stem_all, stem_word
 from trendloom.operators.sentiment import with_sentiment
-from trendloom.operators.tokens import MessageTokenizer, english_stop_words, with_tokens
+from trendloom.operators.tokens import MessageTokenizer, with_tokens
 from trendloom.operators.tracking import with_terms
 from trendloom.plans import moods, text
-from trendloom.sources.tables import term_list
+from trendloom.sources.word_lists import english_stop_words, read_xml_lexicon, term_list
 
 
 def results_by_text(spark, texts, step, column):
@@ -138,6 +138,24 @@ def test_negation_intensity_and_clipping(spark, odd):
     assert found == {one: pytest.approx(values) for one, values in expected.items()}
 
 
+def test_an_xml_lexicon_averages_the_senses_of_a_word(spark, tmp_path):
+    (tmp_path / "words.xml").write_text(
+        """<?xml version="1.0" encoding="utf-8"?>
+        <sentiment language="en">
+        <word form="Neat" pos="JJ" polarity="0.5" subjectivity="1.0" intensity="1.0" />
+        <word form="neat" sense="tidy" polarity="0.2" subjectivity="0.5" intensity="1.0" />
+        <word form="very" intensity="1.3" />
+        <word form="not" polarity="-0.1" />
+        </sentiment>"""
+    )
+    assert as_tuples(read_xml_lexicon(spark, str(tmp_path / "words.xml"), ["not", "no"])) == [
+        ("neat", 350, 750, 1000, 0),
+        ("no", 0, 0, 1000, 1),
+        ("not", -100, 0, 1000, 1),
+        ("very", 0, 0, 1300, 0),
+    ]
+
+
 def test_segments_are_cut_at_any_literal_delimiter(spark, odd):
     posts = spark.createDataFrame([(1, "good.|.|bad")], "post_id bigint, text string")
     segments = moods.score_segments(posts, odd.tables.lexicon, ".|").orderBy("segment_no")

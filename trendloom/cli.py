@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.catalog import all_queries
 from trendloom.operators.lda import TopicSettings
-from trendloom.operators.tokens import english_stop_words
+from trendloom.operators.messages import posts_from_lines
 from trendloom.operators.windows import SENTIMENT_WINDOWS, TOPIC_WINDOWS, Windows
 from trendloom.plans.dashboard import LATEST_ROWS, Dashboard, Store
 from trendloom.session import LARGE_STATE_SETTINGS, create_session, temporary_settings
 from trendloom.sinks.batch_table import BatchSink, BatchTable
 from trendloom.sinks.connector import ConnectorSink
-from trendloom.sources.tables import SCHEMAS, term_list
+from trendloom.sources.tables import SCHEMAS
 from trendloom.sources.topics import Topic, open_topic, stream_files
+from trendloom.sources.word_lists import english_stop_words, read_xml_lexicon, term_list
 from trendloom.sources.workspace import work_area
 from trendloom.streaming.jobs import run_together
 from trendloom.streaming.listener import listener_job
@@ -47,6 +48,8 @@ def _run_query(args: argparse.Namespace) -> None:
 
 
 def _word_list(spark: SparkSession, table: str, path: str) -> DataFrame:
+    if table == "lexicon" and path.endswith(".xml"):
+        return read_xml_lexicon(spark, path)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
@@ -57,7 +60,10 @@ def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
 def _listen(args: argparse.Namespace) -> None:
     """Publish the feed's posts that match a tracked term to a topic."""
     spark = create_session()
-    feed = stream_files(spark, args.feed, SCHEMAS["posts"], args.format)
+    if args.raw:
+        feed = posts_from_lines(stream_files(spark, args.feed, "payload string", "text"))
+    else:
+        feed = stream_files(spark, args.feed, SCHEMAS["posts"], args.format)
     if args.terms_table:
         terms = _word_list(spark, "track_terms", args.terms_table)
     else:
@@ -153,6 +159,7 @@ def _add_listen_arguments(parser: argparse.ArgumentParser) -> None:
     _add_stream_arguments(parser)
     parser.add_argument("--feed", required=True, help="the folder in which files of posts arrive")
     _add_format(parser, "the feed")
+    parser.add_argument("--raw", action="store_true", help="the feed is the platform's JSON lines")
     parser.add_argument("--progress", required=True, help="the folder to resume from")
     terms = parser.add_mutually_exclusive_group(required=True)
     terms.add_argument("--terms", nargs="+", metavar="TERM", help="the terms to track")
@@ -167,7 +174,7 @@ def _add_consume_arguments(parser: argparse.ArgumentParser) -> None:
     _add_options(parser, "--connector-option", "{table} in a value becomes the table's name")
     parser.add_argument("--run-id", type=int, default=1, help="a new id reads the topic again")
     sentiment = parser.add_mutually_exclusive_group(required=True)
-    sentiment.add_argument("--lexicon", help="a Parquet table of word scores")
+    sentiment.add_argument("--lexicon", help="word scores, as a Parquet table or an XML file")
     sentiment.add_argument("--no-sentiment", action="store_true", help="store only topics")
     parser.add_argument("--no-topics", action="store_true", help="store only sentiment")
     parser.add_argument("--stop-words", help="a Parquet table; Spark's English list by default")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.functions.clock import platform_time
 from trendloom.functions.payloads import (
     EXTENSION_FIELDS,
     MESSAGE_FIELDS,
@@ -42,6 +43,21 @@ def text_messages(records: DataFrame) -> DataFrame:
     return parse_records(records).where(has_text())
 
 
+def posts_from_lines(lines: DataFrame) -> DataFrame:
+    """Posts from the platform's raw feed, in which each line is one JSON `payload`.
+
+    A post whose creation time cannot be read gets the time of its arrival.
+    """
+    posted_at = F.coalesce(platform_time(F.col("created_at")), F.current_timestamp())
+    return text_messages(lines).select(
+        F.col("message_id").alias("post_id"),
+        posted_at.alias("posted_at"),
+        "created_at",
+        "text",
+        "hashtags",
+    )
+
+
 def keep_complete(messages: DataFrame) -> DataFrame:
     """The messages that hashtag sentiment can use: with creation time, text and hashtags."""
     dated = messages.where(has_text() & F.col("created_at").isNotNull())

@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.arrays import with_following
@@ -15,12 +14,7 @@ from trendloom.functions.stemming import stem_all
 from trendloom.functions.words import spaced_words
 from trendloom.operators.dictionary import collect_if_small, with_joined_entries
 from trendloom.operators.frames import with_computed
-from trendloom.sources.tables import term_list
-
-
-def english_stop_words(spark: SparkSession) -> DataFrame:
-    """Spark's own English stop words, for users who keep no list themselves."""
-    return term_list(spark, StopWordsRemover.loadDefaultStopWords("english"))
+from trendloom.sources.word_lists import term_list
 
 
 def with_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -12,14 +12,13 @@ from trendloom.operators.messages import has_text
 from trendloom.operators.posts import distinct_posts, post_labels
 from trendloom.operators.word_classifier import WordClassifier, most_common_labels
 from trendloom.sources.tables import Tables
+from trendloom.sources.word_lists import NEGATIONS
 from trendloom.sources.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
 # One post in this many is kept out of training, so that a model can be judged on unseen posts.
 HOLD_OUT_ONE_IN = 5
-# English words that reverse the next word.
-NEGATIONS = ("not", "no", "never", "hardly")
 
 
 class Evaluation(NamedTuple):

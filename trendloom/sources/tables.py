@@ -1,9 +1,7 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.sources.files import SharedPath
@@ -37,11 +35,6 @@ _MIN_SPLIT_BYTES = 4 << 20
 _FEW_FILES = 4
 
 
-def term_list(spark: SparkSession, terms: Sequence[str]) -> DataFrame:
-    """Stop words or tracked terms that are given as a plain list."""
-    return spark.createDataFrame(pa.table({"term": pa.array(terms, pa.string())}))
-
-
 @dataclass(frozen=True)
 class Tables:
     """A folder in which each table is `<name>.parquet`, be that one file or a folder of files."""
@@ -58,11 +51,11 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def _extra_partitions(self, name: str) -> int | None:
-        """Text work is bound by CPU, so a scan that would idle most cores is spread over all."""
+        """Text work is bound by CPU, so a scan that would leave cores idle is spread out."""
         cores = self.spark.sparkContext.defaultParallelism
         table = SharedPath(self.spark, self.path(name))
         splits = table.count_parquet_splits(_MIN_SPLIT_BYTES, _FEW_FILES)
-        return cores if splits is not None and 2 * splits < cores else None
+        return cores if splits is not None and splits < cores else None
 
     def _spread(self, rows: DataFrame, name: str, *keys: str) -> DataFrame:
         partitions = self._extra_partitions(name)

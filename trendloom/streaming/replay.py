@@ -9,6 +9,8 @@ from trendloom.sources.workspace import new_folder
 from trendloom.streaming.jobs import StreamJob
 
 _PREFIX = "delivery="
+# A log in arrival order gives few files per delivery. Small row groups let many tasks share each.
+_SPLITTABLE = {"parquet.block.size": str(2 << 20)}
 
 
 def equal_spans(log: DataFrame, time: str, n_spans: int) -> Column:
@@ -31,7 +33,7 @@ class Replay:
         folder = SharedPath(spark, new_folder(spark, "replay"))
         self._waiting, self._delivered = folder / "waiting", folder / "topic"
         numbered = log.withColumn("delivery", delivery)
-        numbered.write.partitionBy("delivery").parquet(str(self._waiting))
+        numbered.write.options(**_SPLITTABLE).partitionBy("delivery").parquet(str(self._waiting))
         names = [name for name in self._waiting.names() if name.startswith(_PREFIX)]
         self._pending = sorted(names, key=lambda name: int(name.removeprefix(_PREFIX)))
         self.topic = FolderTopic(spark, str(self._delivered)).create()
