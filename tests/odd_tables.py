@@ -14,10 +14,10 @@ THEMES = [
     "parcel shipping shipped refund deliveries courier bad awful",
 ]
 NOISE = [
-    *"the The not very never really a y GOOD Bad café café Élan мода 옷 😍 2nd ٣".split(),
+    *"the The not very never really a y GOOD Bad café cafe\u0301 Élan мода 옷 😍 2nd ٣".split(),
     *"t_end [link] link http://x.example/a bit.ly/q @a @some_one #Tag #x don't â€¦ • a\\b".split(),
     *"Velo velo_x velo2 (velo) #Drop x#drop j&q p.x+y pax+y 7373 73730 cotton recycled +++".split(),
-    *["RT @someone:", " ", "\n", " ", "very very good", "not very bad", "top notch"],
+    *["RT @someone:", "\u00a0", "\n", "\u2003", "very very good", "not very bad", "top notch"],
 ]
 TAGS = ["Drop", "drop", "DROP", "sale", "Élan", "fit", "옷", "😍", "～", "", None]
 CREATED_AT = [

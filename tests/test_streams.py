@@ -11,11 +11,20 @@ from trendloom.catalog import plain_sql
 from trendloom.operators.messages import parse_records
 from trendloom.operators.sentiment import hashtag_uses
 from trendloom.operators.windows import Windows, flatten_window
+from trendloom.session import temporary_settings
 from trendloom.sinks.batch_table import BatchTable
 from trendloom.sinks.keyed_table import KeyedTable
 from trendloom.sources.topics import FolderTopic, open_topic
-from trendloom.streaming import alerts, lasting_topics, listener, reposts, running_tables, sentiment
-from trendloom.streaming.jobs import StreamJob, run_together
+from trendloom.streaming import (
+    alerts,
+    lasting_topics,
+    listener,
+    recovery,
+    reposts,
+    running_tables,
+    sentiment,
+)
+from trendloom.streaming.jobs import LARGE_STATE_SETTINGS, StreamJob, run_together
 from trendloom.streaming.replay import Replay, equal_spans
 
 
@@ -105,6 +114,12 @@ def test_closed_windows_are_written_once_and_forgotten(spark, odd, tmp_path):
     assert_same_rows(table.read_batches(), before)
 
 
+def test_a_restart_also_works_with_the_state_store_for_clusters(spark, odd):
+    query = recovery.sentiment_stream_restart
+    with temporary_settings(spark, LARGE_STATE_SETTINGS):
+        assert_same_rows(odd.run(query), odd.sql(plain_sql(query)))
+
+
 def test_other_windows_give_the_same_rows_on_a_stream_and_a_table(spark, odd, tmp_path):
     tables, table = odd.tables, BatchTable(spark, str(tmp_path), "json")
     windows = Windows(length="30 seconds", slide="7 seconds", watermark="2 minutes")

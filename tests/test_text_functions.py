@@ -16,6 +16,7 @@ from tests.support import Dataset, as_tuples, assert_same_rows, at, write_tables
 from trendloom.catalog import plain_sql
 from trendloom.functions.cleaning import clean
 from trendloom.functions.stemming import stem_all, stem_word
+from trendloom.functions.words import cleaned_letter_runs, letter_runs
 from trendloom.operators.sentiment import with_sentiment
 from trendloom.operators.tokens import MessageTokenizer, with_tokens
 from trendloom.operators.tracking import with_terms
@@ -39,7 +40,7 @@ def test_cleaning_steps_and_their_order(spark):
         "@a @1ab @ab- ok 2nd": " a  ab  ok nd",
         "bitXly/abc bit.ly/q bit\nly/q z": "  bit\nly q z",
         "nice look": "ce loo",
-        "a http://x b http c": "a  b http c",
+        "a\u00a0http://x\u00a0b http c": "a\u00a0\u00a0b http c",
         "a.1.b": "a  b",
         "": "",
         None: None,
@@ -59,7 +60,7 @@ def test_cleaning_options_work_separately(spark):
 def shredded(spark, tmp_path_factory):
     """Posts glued together at random from the fragments that the text rules react to."""
     fragments = [*"http bit ly/ RT @ ab # [link] k . 7 _ - â • É 옷 😍 \\ ing s".split()]
-    fragments += [" ", " ", "\n", " ", " ", "\u0085", "́", "\x1c"]
+    fragments += [" ", " ", "\n", "\u00a0", "\u2003", "\u0085", "\u0301", "\x1c"]
     rng = random.Random(1)
     posts = [
         {"post_id": number, "posted_at": at(0), "text": "".join(rng.choices(fragments, k=12))}
@@ -75,6 +76,12 @@ def test_random_fragments_are_treated_as_the_sql_does(shredded, query):
     assert_same_rows(shredded.run(query), shredded.sql(plain_sql(query)))
 
 
+def test_the_shortcut_to_letter_runs_equals_cleaning_first(shredded):
+    with_sigmas = F.translate("text", "És", "ΣΣ")
+    same = cleaned_letter_runs(with_sigmas) == letter_runs(clean(with_sigmas))
+    assert shredded.tables.posts.where(~same).isEmpty()
+
+
 @pytest.mark.parametrize(
     "pair",
     """
@@ -104,7 +111,7 @@ def test_stemming_keeps_null_and_empty_lists(spark):
 
 def test_tokens_keep_hashtag_words_and_drop_the_given_stop_words(spark):
     expected = {
-        "The  #Shipping was\nsl😍ow, THE end": ["ship", "slow", "end"],
+        "The  #Shipping\u00a0was\nsl😍ow, THE end": ["ship", "slow", "end"],
         "Doings": ["do"],
         "😍 123": [],
     }

@@ -20,8 +20,10 @@ REPOST_CREDIT = rf"RT{SPACE}{HANDLE}"
 HASHTAG = "#[A-Za-z][A-Za-z0-9_-]+"
 DIGIT = "[0-9]"
 BULLET = "•"
-# ASCII punctuation except '#' and the backslash, and the 'â' that garbled UTF-8 leaves.
-PUNCTUATION = "".join(mark for mark in string.punctuation if mark not in "#\\") + "â"
+# What garbled UTF-8 leaves of quotation marks and dashes.
+GARBLED = "â"
+# ASCII punctuation except '#' and the backslash.
+PUNCTUATION = "".join(mark for mark in string.punctuation if mark not in "#\\") + GARBLED
 
 
 def _delete(text: Column, pattern: str, clue: str) -> Column:

@@ -1,5 +1,7 @@
 """The JSON form of a message: reading it strictly, and writing it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,18 +9,24 @@ from trendloom.functions.arrays import let, null_if_empty
 
 # The fields of a payload that any job reads. `extended_tweet` is taken as text and parsed on its
 # own, because senders deliver it either as an object or as a string that holds the object.
-_ENTITIES = "entities:struct<hashtags:array<struct<text:string>>>"
-MESSAGE_FIELDS = (
-    f"id:bigint,created_at:string,text:string,extended_tweet:string,{_ENTITIES},"
-    "retweeted_status:struct<id:bigint>,limit:string,delete:string"
-)
-EXTENSION_FIELDS = f"full_text:string,{_ENTITIES}"
+_ENTITIES = "struct<hashtags:array<struct<text:string>>>"
+MESSAGE_FIELDS = {
+    "id": "bigint",
+    "created_at": "string",
+    "text": "string",
+    "extended_tweet": "string",
+    "entities": _ENTITIES,
+    "retweeted_status": "struct<id:bigint>",
+    "limit": "string",
+    "delete": "string",
+}
+EXTENSION_FIELDS = {"full_text": "string", "entities": _ENTITIES}
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_input"
 
 
-def json_object(text: Column, fields: str) -> Column:
+def json_object(text: Column, fields: Mapping[str, str]) -> Column:
     """The given fields of `text` as a struct; null unless `text` is one well-formed JSON object.
 
     On its own, `from_json` keeps the first fields of a cut-off object and ignores whatever follows
@@ -26,7 +34,8 @@ def json_object(text: Column, fields: str) -> Column:
     mark, is only reached if the first is whole.
     """
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    parsed = F.from_json(framed, f"array<struct<{fields},{_END_MARK}:boolean>>", _STANDARD_JSON)
+    declared = ",".join(f"{name}:{kind}" for name, kind in fields.items())
+    parsed = F.from_json(framed, f"array<struct<{declared},{_END_MARK}:boolean>>", _STANDARD_JSON)
     return let(
         parsed, lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1)[_END_MARK], pair[0])
     )

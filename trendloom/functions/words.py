@@ -1,9 +1,12 @@
 """The ways in which text is cut into words, and the normal form of hashtags."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendloom.functions.cleaning import SPACE
+from trendloom.functions import cleaning
+from trendloom.functions.arrays import let
 
 
 def pieces_between(separator: str, text: Column) -> Column:
@@ -21,9 +24,31 @@ def letter_runs(text: Column) -> Column:
     return pieces_between(r"\P{L}", F.lower(text))
 
 
-def spaced_words(text: Column) -> Column:
-    """Lower-cased pieces between white space, each reduced to its letters; empty ones go."""
-    return pieces_between(SPACE, F.lower(F.regexp_replace(text, rf"[^\p{{L}}{SPACE}]", "")))
+def cleaned_letter_runs(text: Column, literal_link_mark: bool = False) -> Column:
+    """`letter_runs(clean(text))`, the words that sentiment is scored on, in fewer passes.
+
+    Punctuation ends a run anyway. Replacing it only matters for the one mark that is a letter, and
+    beside a capital sigma, whose lower case depends on its neighbours.
+    """
+
+    def spaced_if_needed(known: Column) -> Column:
+        needed = known.contains(cleaning.GARBLED) | known.contains("Σ")
+        return F.when(needed, cleaning.without_punctuation(known)).otherwise(known)
+
+    bare = cleaning.without_handles(cleaning.without_links(text, literal_link_mark))
+    return letter_runs(cleaning.without_digits(let(bare, spaced_if_needed)))
+
+
+def cleaned_words(text: Column) -> Column:
+    """The pieces of `clean(text)` between white space, reduced to their letters and lower-cased.
+
+    Digits go with all other characters that are no letters, and punctuation is split at directly.
+    """
+    marks = re.escape(f" {cleaning.PUNCTUATION}{cleaning.BULLET}")
+    bare = cleaning.without_handles(cleaning.without_links(text))
+    letters = F.regexp_replace(bare, rf"[^\p{{L}}{marks}{cleaning.SPACE}]", "")
+    words = pieces_between(rf"[\P{{L}}{cleaning.GARBLED}]", letters)
+    return F.transform(words, lambda word: F.lower(word))
 
 
 def normal_tags(hashtags: Column) -> Column:

@@ -37,8 +37,8 @@ def with_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) ->
     for term_hash, as_object in listed:
         pages[term_hash % len(pages)].append(as_object[1:-1])
     text = ",".join(f"{{{','.join(page)}}}" if page else "null" for page in pages)
-    entry_type = entries.schema["entry"].dataType.simpleString()
-    book = F.from_json(F.lit(f"[{text}]"), f"array<map<string,{entry_type}>>")
+    page_type = f"map<string,{entries.schema['entry'].dataType.simpleString()}>"
+    book = F.from_json(F.lit(f"[{text}]"), f"array<{page_type}>", {"mode": "FAILFAST"})
     found = F.transform(words, lambda word: book[F.pmod(F.hash(word), len(pages))][word])
     return rows.withColumn(into, found)
 

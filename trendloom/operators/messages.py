@@ -13,23 +13,26 @@ from trendloom.functions.payloads import (
 from trendloom.operators.frames import with_computed
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Decode each record's payload. No record is dropped, and no payload raises an error.
+def decode_records(records: DataFrame, *further_fields: str) -> DataFrame:
+    """Add each payload's `message_id`, `created_at` and `text`. No payload raises an error.
 
-    Adds `message_id`, `created_at`, `text` and `hashtags`, those of the extended message. The
-    structs `message` and `extension` hold the other declared fields. All are null where the payload
-    is not one well-formed JSON object.
+    The struct `message` also holds the named further fields; all others are skipped unparsed.
+    Everything is null where the payload is not one well-formed JSON object.
     """
-    payload = F.col("payload").cast("string")
-    decoded = with_computed(records, "message", json_object(payload, MESSAGE_FIELDS))
+    fields = {name: MESSAGE_FIELDS[name] for name in ("id", "created_at", "text", *further_fields)}
+    message = json_object(F.col("payload").cast("string"), fields)
+    return with_computed(records, "message", message).selectExpr(
+        "*", "message.id AS message_id", "message.created_at", "message.text"
+    )
+
+
+def parse_records(records: DataFrame, *further_fields: str) -> DataFrame:
+    """`decode_records`, and the extended message as the struct `extension` with its `hashtags`."""
     extension = json_object(F.col("message.extended_tweet"), EXTENSION_FIELDS)
-    return decoded.withColumn("extension", extension).withColumns(
-        {
-            "message_id": F.col("message.id"),
-            "created_at": F.col("message.created_at"),
-            "text": F.col("message.text"),
-            "hashtags": hashtag_texts(F.col("extension")),
-        }
+    return (
+        decode_records(records, "extended_tweet", *further_fields)
+        .withColumn("extension", extension)
+        .withColumn("hashtags", hashtag_texts(F.col("extension")))
     )
 
 
@@ -38,9 +41,9 @@ def has_text() -> Column:
     return F.col("text").isNotNull()
 
 
-def text_messages(records: DataFrame) -> DataFrame:
-    """The parsed records that have a text."""
-    return parse_records(records).where(has_text())
+def text_messages(records: DataFrame, *further_fields: str) -> DataFrame:
+    """The decoded records that have a text."""
+    return decode_records(records, *further_fields).where(has_text())
 
 
 def posts_from_lines(lines: DataFrame) -> DataFrame:
@@ -49,7 +52,8 @@ def posts_from_lines(lines: DataFrame) -> DataFrame:
     A post whose creation time cannot be read gets the time of its arrival.
     """
     posted_at = F.coalesce(platform_time(F.col("created_at")), F.current_timestamp())
-    return text_messages(lines).select(
+    messages = parse_records(lines).where(has_text())
+    return messages.select(
         F.col("message_id").alias("post_id"),
         posted_at.alias("posted_at"),
         "created_at",

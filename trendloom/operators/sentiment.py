@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.functions.cleaning import clean
-from trendloom.functions.words import letter_runs
+from trendloom.functions.words import cleaned_letter_runs
 from trendloom.operators.dictionary import with_entries
 from trendloom.operators.frames import with_computed
 from trendloom.operators.messages import keep_complete
@@ -56,7 +55,7 @@ def with_sentiment(rows: DataFrame, lexicon: DataFrame, text: Column | None = No
     scores are in millionths. All are null for a null text.
     """
     text = F.col("text") if text is None else text
-    words = with_computed(rows, "_words", letter_runs(clean(text)))
+    words = with_computed(rows, "_words", cleaned_letter_runs(text))
     listed = with_entries(words, "_words", _scoring_entries(lexicon), "_entries")
     hits = with_computed(listed, "hits", F.array_compact(F.transform("_entries", _hit)))
     scores = {

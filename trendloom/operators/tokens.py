@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.arrays import with_following
-from trendloom.functions.cleaning import clean
 from trendloom.functions.stemming import stem_all
-from trendloom.functions.words import spaced_words
+from trendloom.functions.words import cleaned_words
 from trendloom.operators.dictionary import collect_if_small, with_joined_entries
 from trendloom.operators.frames import with_computed
 from trendloom.sources.word_lists import term_list
@@ -20,7 +19,7 @@ from trendloom.sources.word_lists import term_list
 def with_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Add `words`: the cleaned `text` as lower-case words of letters, without the stop words."""
     terms = stop_words.where(F.col("term").isNotNull()).select(F.lower("term").alias("term"))
-    split = with_computed(rows, "words", spaced_words(clean(F.col("text"))))
+    split = with_computed(rows, "words", cleaned_words(F.col("text")))
     listed = collect_if_small(terms)
     if listed is not None:
         unwanted = sorted({row.term for row in listed})

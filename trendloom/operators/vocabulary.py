@@ -41,7 +41,7 @@ def with_vectors(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
         no_cells = F.udf(lambda: SparseVector(0, {}), SparseVector.__UDT__, useArrow=False)
         return documents.withColumn("features", no_cells())
     model = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    return model.transform(documents)
+    return model.transform(documents.withColumn("tokens", F.coalesce("tokens", F.array())))
 
 
 def vector_entries(vectorized: DataFrame) -> DataFrame:

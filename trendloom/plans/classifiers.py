@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.cleaning import NON_SPACE, clean
-from trendloom.functions.words import letter_runs, normal_tags
+from trendloom.functions.cleaning import NON_SPACE
+from trendloom.functions.words import cleaned_letter_runs, normal_tags
 from trendloom.operators.messages import has_text
 from trendloom.operators.posts import distinct_posts, post_labels
 from trendloom.operators.word_classifier import WordClassifier, most_common_labels
@@ -42,7 +42,7 @@ def _role(has_answer: Column, otherwise: str) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return letter_runs(clean(text, literal_link_mark=True))
+    return cleaned_letter_runs(text, literal_link_mark=True)
 
 
 def _evaluate(name: str, tested: DataFrame, model_hit: Column, baseline_hit: Column) -> Evaluation:

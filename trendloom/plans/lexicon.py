@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.arrays import plus_null
-from trendloom.functions.cleaning import clean
 from trendloom.functions.numbers import denoised
-from trendloom.functions.words import letter_runs
+from trendloom.functions.words import cleaned_letter_runs
 from trendloom.operators.messages import has_text
 from trendloom.operators.posts import distinct_posts, post_labels, scored_posts
 from trendloom.operators.ridge import fit_term_weights
@@ -83,7 +82,7 @@ def learn_word_polarities(
     """Weights whose sum over a post's distinct words is its label, beside the listed polarity."""
     examples = _labelled_posts(posts, ratings).select(
         F.col("post_id").alias("example"),
-        F.array_distinct(letter_runs(clean(F.col("text")))).alias("terms"),
+        F.array_distinct(cleaned_letter_runs(F.col("text"))).alias("terms"),
         "label",
     )
     listed = lexicon.select("term", (F.col("polarity") / LEXICON_UNIT).alias("listed_polarity"))

@@ -45,7 +45,7 @@ def validate_log(records: DataFrame, path: str) -> ValidatedLog:
         .when(is_notice, "notice")
         .otherwise("no_text")
     )
-    judged = parse_records(records).select(
+    judged = parse_records(records, "limit", "delete").select(
         *RECORD_COLUMNS,
         *MESSAGE_COLUMNS,
         F.when(~has_text(), F.col("payload")).alias("payload"),
@@ -104,7 +104,7 @@ def compare_readings(records: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.coalesce("extension.full_text", "text").alias("text"),
         F.coalesce("hashtags", hashtag_texts(F.col("message"))).alias("hashtags"),
     )
-    messages = with_computed(parse_records(records), "readings", F.array(plain, full))
+    messages = with_computed(parse_records(records, "entities"), "readings", F.array(plain, full))
     readings = messages.withColumn("reading", F.explode(F.array_distinct("readings"))).selectExpr(
         "created_at",
         "reading.*",

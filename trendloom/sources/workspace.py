@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.session import temporary_settings
+from trendloom.session import is_local, temporary_settings
 from trendloom.sources.files import OwnFolder, SharedPath
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -19,7 +19,7 @@ def work_folder(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     folder = spark.conf.get(WORK_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {WORK_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="trendloom-"))
         folder = context.getCheckpointDir()

@@ -6,10 +6,10 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trendloom.session import temporary_settings
+from trendloom.session import is_local, temporary_settings
 from trendloom.sinks.batch_table import BatchSink
 from trendloom.sources.files import SharedPath
 
@@ -18,6 +18,13 @@ logger = logging.getLogger(__name__)
 _POLL_SECONDS = 0.05
 # Windows close in a batch of their own, without waiting for further records.
 _JOB_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+# On a cluster, open windows are kept off the heap, and only their changes are saved.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # On a local disk, Spark's default way of saving progress starts several processes per rename.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -29,6 +36,17 @@ _LOCAL_DISK_SETTINGS = {
 _starting = Lock()
 
 
+def _default_settings(spark: SparkSession, progress_path: str) -> dict[str, str]:
+    """What suits the place where a job runs, as far as the session has made no choice itself."""
+    if is_local(spark):
+        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    else:
+        defaults = dict(LARGE_STATE_SETTINGS)
+    if SharedPath(spark, progress_path).is_local():
+        defaults |= _LOCAL_DISK_SETTINGS
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of rows, what to do with each micro-batch, and where progress is saved.
@@ -57,9 +75,10 @@ class StreamJob:
             .foreachBatch(self.handle_batch)
         )
         spark = self.rows.sparkSession
-        for_disk = _LOCAL_DISK_SETTINGS if SharedPath(spark, self.progress_path).is_local() else {}
-        with _starting, temporary_settings(spark, {**_JOB_SETTINGS, **for_disk, **self.settings}):
-            return writer.start()
+        with _starting:
+            defaults = _default_settings(spark, self.progress_path)
+            with temporary_settings(spark, {**defaults, **_JOB_SETTINGS, **self.settings}):
+                return writer.start()
 
     def run(self, trigger: str | None = None) -> None:
         """`start` the job and wait for its end."""

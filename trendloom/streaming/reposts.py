@@ -24,7 +24,7 @@ _SIGHTING_SCHEMA = "message_id bigint, repost_id bigint, seen_at bigint"
 def _sightings(records: DataFrame) -> DataFrame:
     reposted = F.col("message.retweeted_status.id")
     return (
-        text_messages(records)
+        text_messages(records, "retweeted_status")
         .where(F.col("message_id").isNotNull())
         .select(
             F.coalesce(reposted, "message_id").alias("message_id"),
@@ -76,6 +76,8 @@ def reposts_job(
             return
         remembered = recent.read().withColumn("is_new", F.lit(False))
         with cached(batch.withColumn("is_new", F.lit(True)).unionByName(remembered)) as known:
+            if not known.count():
+                return
             table.append(_new_matches(known, max_delay_seconds * _MICROSECONDS), batch_id)
             newest = known.agg(F.max("seen_at")).scalar()
             within_reach = known.where(F.col("seen_at") >= newest - horizon)

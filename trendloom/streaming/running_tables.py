@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.clock import DAY, MINUTE, slot_number, slot_start
 from trendloom.operators.frames import with_earlier
-from trendloom.operators.messages import text_messages
+from trendloom.operators.messages import has_text, parse_records
 from trendloom.sinks.keyed_table import KeyedTable
 from trendloom.sources.tables import Tables
 from trendloom.sources.topics import Topic
@@ -148,8 +148,8 @@ def archive_job(topic: Topic, table: KeyedTable, id_bits_per_bucket: int = 40) -
         )
 
     messages = (
-        text_messages(topic.stream())
-        .where(F.col("message_id").isNotNull())
+        parse_records(topic.stream())
+        .where(has_text() & F.col("message_id").isNotNull())
         .withColumn("n_copies", F.lit(1))
         .select(*table.read().columns)
     )
