@@ -15,7 +15,7 @@ THEMES = [
 ]
 NOISE = [
     *"the The not very never really a y GOOD Bad café cafe\u0301 Élan мода 옷 😍 2nd ٣".split(),
-    *"t_end [link] link http://x.example/a bit.ly/q @a @some_one #Tag #x don't â€¦ • a\\b".split(),
+    *"t_end [link] link http://x.example bit.ly/q @a me@Some_one #Tag #x don't â€¦ • a\\b".split(),
     *"Velo velo_x velo2 (velo) #Drop x#drop j&q p.x+y pax+y 7373 73730 cotton recycled +++".split(),
     *["RT @someone:", "\u00a0", "\n", "\u2003", "very very good", "not very bad", "top notch"],
 ]
@@ -133,6 +133,7 @@ def _log(rng: random.Random) -> list[dict]:
             "record_offset": offset * 3,
             "record_ts": at(time),
             "appended_at": at(time // 2 * 2 + rng.choice([0] * 8 + [4, 6, 20, 130])),
+            "record_key": [None, b"", b"1", b"1", b"2"][offset % 5],
             "payload": body,
         }
         for offset, (time, body) in enumerate(sent)

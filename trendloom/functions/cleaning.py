@@ -1,7 +1,6 @@
 """Removal of links, user names, punctuation, numbers and hashtags from message text."""
 
 import re
-import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +18,8 @@ HANDLE = "@[A-Za-z][A-Za-z0-9_-]+"
 REPOST_CREDIT = rf"RT{SPACE}{HANDLE}"
 HASHTAG = "#[A-Za-z][A-Za-z0-9_-]+"
 DIGIT = "[0-9]"
-BULLET = "•"
-# What garbled UTF-8 leaves of quotation marks and dashes.
-GARBLED = "â"
-# ASCII punctuation except '#' and the backslash.
-PUNCTUATION = "".join(mark for mark in string.punctuation if mark not in "#\\") + GARBLED
+# ASCII punctuation except '#' and the backslash, the 'â' that garbled UTF-8 leaves, and the bullet.
+PUNCTUATION = "!\"$%&'()*+,-./:;<=>?@[]^_`{|}~â•"
 
 
 def _delete(text: Column, pattern: str, clue: str) -> Column:
@@ -55,8 +51,8 @@ def without_handles(text: Column) -> Column:
 def without_punctuation(text: Column) -> Column:
     """Turn each run of punctuation and bullets into one space."""
     # Java tests a class of single Latin-1 characters twice as fast as one with ranges or a bullet.
-    latin = F.replace(text, F.lit(BULLET), F.lit("."))
-    return F.regexp_replace(latin, f"[{re.escape(PUNCTUATION)}]+", " ")
+    latin_marks = re.escape(PUNCTUATION.replace("•", ""))
+    return F.regexp_replace(F.replace(text, F.lit("•"), F.lit(".")), f"[{latin_marks}]+", " ")
 
 
 def without_digits(text: Column) -> Column:
@@ -69,6 +65,16 @@ def without_hashtags(text: Column) -> Column:
     return _delete(text, HASHTAG, "#")
 
 
+# The steps of `clean` in their order. The last is optional.
+STEPS = {
+    "links": without_links,
+    "handles": without_handles,
+    "punctuation": without_punctuation,
+    "digits": without_digits,
+    "hashtags": without_hashtags,
+}
+
+
 def clean(text: Column, *, drop_hashtags: bool = False, literal_link_mark: bool = False) -> Column:
     """The cleaning shared by sentiment scoring and topic modelling. Null stays null."""
     text = without_handles(without_links(text, literal_link_mark))

@@ -32,7 +32,7 @@ def cleaned_letter_runs(text: Column, literal_link_mark: bool = False) -> Column
     """
 
     def spaced_if_needed(known: Column) -> Column:
-        needed = known.contains(cleaning.GARBLED) | known.contains("Σ")
+        needed = known.contains("â") | known.contains("Σ")
         return F.when(needed, cleaning.without_punctuation(known)).otherwise(known)
 
     bare = cleaning.without_handles(cleaning.without_links(text, literal_link_mark))
@@ -44,10 +44,10 @@ def cleaned_words(text: Column) -> Column:
 
     Digits go with all other characters that are no letters, and punctuation is split at directly.
     """
-    marks = re.escape(f" {cleaning.PUNCTUATION}{cleaning.BULLET}")
+    marks = re.escape(f" {cleaning.PUNCTUATION}")
     bare = cleaning.without_handles(cleaning.without_links(text))
     letters = F.regexp_replace(bare, rf"[^\p{{L}}{marks}{cleaning.SPACE}]", "")
-    words = pieces_between(rf"[\P{{L}}{cleaning.GARBLED}]", letters)
+    words = pieces_between(r"[\P{L}â]", letters)
     return F.transform(words, lambda word: F.lower(word))
 
 

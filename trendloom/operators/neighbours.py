@@ -14,21 +14,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import SCORE_DECIMALS, denoised
 from trendloom.operators.frames import top_per_group
-from trendloom.sources.workspace import materialize
+from trendloom.sources.workspace import materialize, materialize_counting
 
 # Bounds on what is handed to every task: this many queries, and this many cell centres.
 MAX_SCANNED_QUERIES = 2048
-MAX_CELLS = 4096
+MAX_CELLS = 1024
 # A crowded cell is cut into tiles of about this many queries by this many candidates.
 TILE_ROWS = 2048
 
+_DRAWN_PER_CELL = 16
+_CENTRE_ITERATIONS = 5
 _MATCH_SCHEMA = "item string, neighbour string, similarity double"
 
 
@@ -84,15 +84,19 @@ def _scan(queries: pa.Table, candidates: DataFrame, width: int, limit: int) -> D
     return _rank(candidates.mapInArrow(match, _MATCH_SCHEMA), limit)
 
 
-def _cell_centres(candidates: DataFrame, n_cells: int, width: int) -> np.ndarray:
-    def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"unit": list(_unit_vectors(batch, width))})
+def _draw(profiles: DataFrame, count: int, purpose: str) -> pa.Table:
+    """Some profiles at random. Draws for different purposes are independent."""
+    return profiles.orderBy(F.xxhash64(F.lit(purpose), "item")).limit(count).toArrow()
 
-    points = candidates.mapInArrow(densify, "unit array<double>")
-    kmeans = KMeans(k=n_cells, maxIter=5, initMode="random", distanceMeasure="cosine", seed=1)
-    model = kmeans.fit(points.select(array_to_vector("unit").alias("features")))
-    return np.array(model.clusterCenters())
+
+def _cell_centres(candidates: DataFrame, n_cells: int, width: int) -> np.ndarray:
+    """k-means on a few candidates per cell. Rough centres cost time, but no neighbours."""
+    points = _unit_vectors(_draw(candidates, n_cells * _DRAWN_PER_CELL, "centres"), width)
+    centres = points[:n_cells].copy()
+    for _ in range(_CENTRE_ITERATIONS):
+        np.add.at(centres, (points @ centres.T).argmax(axis=1), points)
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    return centres
 
 
 def _cells_by_nearness(profiles: pa.Table | pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
@@ -164,17 +168,17 @@ def nearest_neighbours(
     """For each query `item`, `limit` other candidates as `place`, `neighbour` and `similarity`.
 
     Vectors are `width` wide and not zero. Up to `max_scanned` queries are answered exactly; for
-    more, about `recall` of the true neighbours are found. Both inputs are read several times, so
-    they should be written tables.
+    more, about `recall` of the true neighbours are found. Both inputs may be read several times.
     """
-    sample = queries.orderBy(F.xxhash64("item")).limit(max_scanned + 1).toArrow()
+    sample = _draw(queries, max_scanned + 1, "recall")
     if sample.num_rows <= max_scanned or candidates.isEmpty():
         return _scan(sample, candidates, width, limit)
 
     # Among equal profiles only the smallest names can be anyone's neighbours.
-    candidates = top_per_group(candidates, ["vector"], ["item"], limit + 1).drop("place")
-    n_cells = min(MAX_CELLS, math.isqrt(candidates.count()) + 1)
-    centres = _cell_centres(candidates, n_cells, width)
+    candidates, n_candidates = materialize_counting(
+        top_per_group(candidates, ["vector"], ["item"], limit + 1).drop("place")
+    )
+    centres = _cell_centres(candidates, min(MAX_CELLS, math.isqrt(n_candidates)), width)
     housed = _put_in_nearest_cells(candidates, centres, 1)
     for_recall = _cells_to_probe(sample, housed.rows, centres, limit, recall)
     # Even the emptiest cells that a query could probe must hold `limit` others between them.

@@ -10,6 +10,7 @@ from trendloom.operators.messages import has_text
 from trendloom.operators.posts import distinct_posts, post_labels, scored_posts
 from trendloom.operators.ridge import fit_term_weights
 from trendloom.operators.sentiment import LEXICON_UNIT, with_sentiment
+from trendloom.operators.tokens import count_tokens
 from trendloom.sources.tables import Tables
 
 
@@ -43,6 +44,25 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_coverage(tables.posts, tables.lexicon)
 
 
+def count_entry_uses(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each entry's uses in the feed. Only one lower-case word of letters `can_match` at all."""
+    words = cleaned_letter_runs(F.col("text")).alias("tokens")
+    uses = count_tokens(distinct_posts(posts.where(has_text())).select(words))
+    term = F.col("term")
+    can_match = (term == F.lower(term)) & term.rlike(r"\A\p{L}+\z")
+    return (
+        lexicon.select("term", can_match.alias("can_match"))
+        .join(uses.toDF("term", "n_uses", "n_posts"), "term", "left")
+        .fillna(0, ["n_uses", "n_posts"])
+    )
+
+
+def lexicon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lexicon entries carry the scores, which lie idle, and which can never match."""
+    tables = Tables(spark, data_dir)
+    return count_entry_uses(tables.posts, tables.lexicon)
+
+
 def _labelled_posts(posts: DataFrame, ratings: DataFrame) -> DataFrame:
     return distinct_posts(posts.where(has_text())).join(post_labels(ratings), "post_id")
 

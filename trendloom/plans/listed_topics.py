@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendloom.functions.arrays import plus_null
 from trendloom.functions.clock import utc_date
 from trendloom.functions.stemming import stem
 from trendloom.operators.dictionary import with_entries
@@ -10,6 +11,7 @@ from trendloom.operators.frames import with_computed
 from trendloom.operators.posts import post_documents
 from trendloom.operators.sentiment import with_sentiment
 from trendloom.operators.tokens import count_tokens
+from trendloom.operators.tracking import keep_tracked
 from trendloom.sources.tables import Tables
 
 
@@ -72,3 +74,45 @@ def listed_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume and mood of the analysts' own topics, including posts without hashtags."""
     tables = Tables(spark, data_dir)
     return follow_listed_topics(tables.posts, tables.lexicon, tables.stop_words, tables.topic_lists)
+
+
+def compare_aspects(
+    posts: DataFrame,
+    track_terms: DataFrame,
+    lexicon: DataFrame,
+    stop_words: DataFrame,
+    topic_lists: DataFrame,
+) -> DataFrame:
+    """Posts and mood per tracked term and topic, measured against all posts of the term.
+
+    A post counts for every term that it matches and every topic of which it uses a word.
+    """
+
+    def of_whole_term(name: str) -> Column:
+        return F.max(F.when(F.col("topic").isNull(), F.col(name))).over(Window.partitionBy("term"))
+
+    documents = _listed_mentions(keep_tracked(posts, track_terms), stop_words, topic_lists)
+    return (
+        with_sentiment(documents, lexicon)
+        .withColumn("topic", F.explode(plus_null(F.array_distinct("mentions.topic"))))
+        .withColumn("term", F.explode("terms"))
+        .groupBy("term", "topic")
+        .agg(F.count("*").alias("n_posts"), F.avg("polarity").alias("avg_polarity"))
+        .select(
+            "term",
+            "topic",
+            "n_posts",
+            (F.col("n_posts") / of_whole_term("n_posts")).alias("share"),
+            "avg_polarity",
+            (F.col("avg_polarity") - of_whole_term("avg_polarity")).alias("versus_term"),
+        )
+        .where(F.col("topic").isNotNull())
+    )
+
+
+def term_aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each brand is praised or blamed for: its mood within each of the analysts' topics."""
+    tables = Tables(spark, data_dir)
+    return compare_aspects(
+        tables.posts, tables.track_terms, tables.lexicon, tables.stop_words, tables.topic_lists
+    )

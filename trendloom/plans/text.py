@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendloom.functions.cleaning import clean
+from trendloom.functions.cleaning import STEPS, clean
 from trendloom.functions.stemming import stem
+from trendloom.operators.frames import with_computed
 from trendloom.operators.messages import has_text
 from trendloom.operators.posts import distinct_posts, post_documents
 from trendloom.operators.tokens import count_tokens, with_words
@@ -30,6 +31,30 @@ def clean_text_without_hashtags(spark: SparkSession, data_dir: str) -> DataFrame
     return clean_posts(Tables(spark, data_dir).posts, drop_hashtags=True, literal_link_mark=True)
 
 
+def measure_cleaning(posts: DataFrame) -> DataFrame:
+    """For each cleaning step in its turn, the posts that it changes and the characters it takes."""
+    stages, before, effects = posts.where(has_text()), F.col("text"), []
+    for name, step in STEPS.items():
+        stages, after = with_computed(stages, f"_{name}", step(before)), F.col(f"_{name}")
+        effects.append(F.struct(F.lit(name), before != after, F.length(before) - F.length(after)))
+        before = after
+    return (
+        distinct_posts(stages.select("post_id", F.array(*effects).alias("effects")))
+        .select(F.inline("effects").alias("step", "changed", "removed"))
+        .groupBy("step")
+        .agg(
+            F.count("*").alias("n_posts"),
+            F.count_if("changed").alias("n_changed"),
+            F.sum("removed").alias("n_characters_removed"),
+        )
+    )
+
+
+def cleaning_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each cleaning step removes, to notice when the feed changes its habits."""
+    return measure_cleaning(Tables(spark, data_dir).posts)
+
+
 def prepare_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's words without stop words, and their stems, which topic models read."""
     tables = Tables(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Studies of a stored log from which to choose the consumers' window lengths and watermarks."""
+"""Studies of a stored log from which to choose window lengths, watermarks and record keys."""
 
 from collections.abc import Sequence
 
@@ -151,3 +151,25 @@ def measure_ingest_lag(records: DataFrame) -> DataFrame:
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the consumers' event time trails the time at which messages were written."""
     return measure_ingest_lag(Tables(spark, data_dir).message_log)
+
+
+def measure_partition_load(records: DataFrame) -> DataFrame:
+    """Per partition: its records, bytes and keys, its busiest key's part and its own `share`."""
+    keyed_records = F.when(F.col("record_key").isNotNull(), F.col("records")).otherwise(0)
+    return (
+        records.groupBy("partition_id", "record_key")
+        .agg(F.count("*").alias("records"), F.sum(F.octet_length("payload")).alias("bytes"))
+        .groupBy("partition_id")
+        .agg(
+            F.sum("records").alias("n_records"),
+            F.coalesce(F.sum("bytes"), F.lit(0)).alias("n_bytes"),
+            F.count("record_key").alias("n_keys"),
+            (F.max(keyed_records) / F.sum("records")).alias("top_key_share"),
+        )
+        .withColumn("share", F.col("n_records") / records.agg(F.count("*")).scalar())
+    )
+
+
+def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the topic's partitions are filled, and whether a single key is to blame."""
+    return measure_partition_load(Tables(spark, data_dir).read("message_log"))
