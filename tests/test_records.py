@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import as_dicts, as_tuples, assert_same_rows, at, frame, payload
 from trendloom.functions.clock import platform_time
 from trendloom.operators.messages import parse_records
+from trendloom.operators.sentiment import with_sentiment
+from trendloom.operators.tokens import with_tokens
 from trendloom.plans.records import validate_log
 from trendloom.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from trendloom.streaming.listener import as_records
@@ -54,6 +56,22 @@ def test_fields_that_a_job_does_not_need_cannot_spoil_a_message(spark):
     assert parsed(spark, bodies, "text", "hashtags") == [("é\n", ["A"])] * len(strange)
 
 
+def test_no_payload_stops_the_consumers(spark, odd):
+    hostile = [
+        b'{"text":"\xff\xfe good \xc3"}',
+        b'{"text":"lone \\ud83d surrogate"}',
+        b'{"text":{"nested":1},"created_at":5,"extended_tweet":[7]}',
+        b'{"text":"x","extended_tweet":{"entities":{"hashtags":{"text":1}}}}',
+        b'{"text":"x","id":' + b"9" * 5000 + b"}",
+        b'{"text":"x","' + b"k" * 100_000 + b'":1}',
+        b'{"user":' + b"[" * 50_000,
+        "{}".encode("utf-16"),
+    ]
+    messages = parse_records(frame(spark, "message_log", [{"payload": body} for body in hostile]))
+    done = with_tokens(with_sentiment(messages, odd.tables.lexicon), odd.tables.stop_words)
+    assert len(done.collect()) == len(hostile)
+
+
 def test_hashtags_keep_order_case_and_repeats(spark):
     entries = [{"text": "A"}, {}, None, {"text": None}, {"text": "a"}, {"text": "A"}]
     extension = {"entities": {"hashtags": entries}}

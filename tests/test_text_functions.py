@@ -109,13 +109,14 @@ def test_stemming_keeps_null_and_empty_lists(spark):
     assert stems == {0: ["ship", None, "ship"], 1: None, 2: [], 3: ["a", "poni"]}
 
 
-def test_tokens_keep_hashtag_words_and_drop_the_given_stop_words(spark):
+@pytest.mark.parametrize("n_further", [0, 5000])
+def test_tokens_keep_hashtag_words_and_drop_the_given_stop_words(spark, n_further):
     expected = {
         "The  #Shipping\u00a0was\nsl😍ow, THE end": ["ship", "slow", "end"],
         "Doings": ["do"],
         "😍 123": [],
     }
-    stop_words = english_stop_words(spark)
+    stop_words = english_stop_words(spark).union(spark.range(n_further).selectExpr("string(id)"))
     found = results_by_text(spark, expected, lambda rows: with_tokens(rows, stop_words), "tokens")
     assert found == expected
 

@@ -14,9 +14,10 @@ MAX_TERMS = 200_000
 MAX_CHARACTERS = 16 << 20
 
 
-def collect_if_small(word_list: DataFrame) -> list[Row] | None:
+def collect_if_small(word_list: DataFrame, at_most: int | None = None) -> list[Row] | None:
     """All rows of a word list, or `None` if it is too large to hand to every task."""
     limit = int(word_list.sparkSession.conf.get(MAX_TERMS_SETTING, str(MAX_TERMS)))
+    limit = min(limit, at_most or limit)
     rows = word_list.limit(limit + 1).collect()
     characters = sum(len(value) for row in rows for value in row if isinstance(value, str))
     return rows if len(rows) <= limit and characters <= MAX_CHARACTERS else None
@@ -25,11 +26,11 @@ def collect_if_small(word_list: DataFrame) -> list[Row] | None:
 def with_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) -> DataFrame:
     """Add an array that holds, for each word of `words`, its entry or null.
 
-    `entries` has the columns `term`, unique and never null, and `entry`, a struct or an array.
+    `entries` has the columns `term`, unique and never null, and `entry`, of any JSON type.
     """
     listed = collect_if_small(entries.selectExpr("hash(term)", "to_json(map(term, entry))"))
     if listed is None:
-        return with_joined_entries(rows, words, entries, into)
+        return _with_joined_entries(rows, words, entries, into)
 
     # Spark searches a constant map from the front, so the list is cut into short pages by the hash
     # of the term.
@@ -43,7 +44,7 @@ def with_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) ->
     return rows.withColumn(into, found)
 
 
-def with_joined_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) -> DataFrame:
+def _with_joined_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) -> DataFrame:
     """`with_entries` for a list of any size: each distinct array is joined word by word."""
     if rows.isStreaming:
         raise ValueError(

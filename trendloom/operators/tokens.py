@@ -11,21 +11,24 @@ from pyspark.sql import functions as F
 from trendloom.functions.arrays import with_following
 from trendloom.functions.stemming import stem_all
 from trendloom.functions.words import cleaned_words
-from trendloom.operators.dictionary import collect_if_small, with_joined_entries
+from trendloom.operators.dictionary import collect_if_small, with_entries
 from trendloom.operators.frames import with_computed
 from trendloom.sources.word_lists import term_list
 
+# An `IN` list is the fastest test, but a long one takes minutes to plan.
+_MAX_INLINE_STOP_WORDS = 2000
+
 
 def with_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Add `words`: the cleaned `text` as lower-case words of letters, without the stop words."""
     terms = stop_words.where(F.col("term").isNotNull()).select(F.lower("term").alias("term"))
     split = with_computed(rows, "words", cleaned_words(F.col("text")))
-    listed = collect_if_small(terms)
+    listed = collect_if_small(terms, _MAX_INLINE_STOP_WORDS)
     if listed is not None:
         unwanted = sorted({row.term for row in listed})
         return with_computed(split, "words", F.filter("words", lambda word: ~word.isin(unwanted)))
     entries = terms.distinct().withColumn("entry", F.lit(True))
-    flagged = with_joined_entries(split, "words", entries, "_listed")
+    flagged = with_entries(split, "words", entries, "_listed")
     kept = F.filter("words", lambda _, position: F.get("_listed", position).isNull())
     return with_computed(flagged, "words", kept).drop("_listed")
 

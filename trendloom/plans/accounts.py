@@ -56,4 +56,4 @@ def count_adopters(posts: DataFrame) -> DataFrame:
 
 def hashtag_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells hashtags that still win new authors from those that the same people repeat."""
-    return count_adopters(Tables(spark, data_dir).posts)
+    return count_adopters(Tables(spark, data_dir).read("posts"))

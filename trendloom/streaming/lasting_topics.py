@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.operators.lda import TopicModel, TopicSettings
-from trendloom.operators.messages import text_messages
+from trendloom.operators.messages import message_digest, text_messages
 from trendloom.operators.online_lda import TopicWeights, gather_expected_counts
 from trendloom.operators.tokens import with_tokens
 from trendloom.operators.vocabulary import Corpus
@@ -102,7 +102,10 @@ def evolving_topics_job(
     settings: TopicSettings = TopicSettings(),
     memory: float = 0.5,
 ) -> StreamJob:
-    """Updates one model with each batch and appends each topic's leading tokens and drift."""
+    """Updates one model with each batch and appends each topic's leading tokens and drift.
+
+    Copies of a message count once per batch, so that a flood of them cannot take over a topic.
+    """
     spark = table.spark
     table.declare("topic int, place int, token string, weight double, drift double")
     saved = KeyedTable(spark, f"{table.progress_path}-model", "token string, weights array<double>")
@@ -114,8 +117,8 @@ def evolving_topics_job(
     def learn_batch(batch: DataFrame, batch_id: int) -> None:
         if saved.has_version(batch_id):
             return
-        with cached(batch):
-            corpus = Corpus.of(batch, settings.vocabulary)
+        with cached(batch.dropDuplicates(["digest"]).select("tokens")) as documents:
+            corpus = Corpus.of(documents, settings.vocabulary)
             earlier = load()
             if earlier is None and not corpus.vocabulary:
                 return
@@ -125,8 +128,9 @@ def evolving_topics_job(
         state = pa.table({"token": model.vocabulary, "weights": list(model.weights.T)})
         saved.replace(spark.createDataFrame(state).coalesce(1), batch_id)
 
-    documents = with_tokens(text_messages(topic.stream()), stop_words).select("tokens")
-    return StreamJob("evolving topics", documents, learn_batch, table.progress_path)
+    messages = with_tokens(text_messages(topic.stream()), stop_words)
+    rows = messages.select(message_digest(), "tokens")
+    return StreamJob("evolving topics", rows, learn_batch, table.progress_path)
 
 
 def evolving_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:

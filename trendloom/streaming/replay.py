@@ -59,3 +59,8 @@ class Replay:
                 query.processAllAvailable()
         finally:
             query.stop()
+
+    def feed_in_runs(self, job: StreamJob) -> None:
+        """Run a job once per remaining delivery, as on a schedule. Each run resumes the last."""
+        while self.deliver_next():
+            job.run()

@@ -15,7 +15,7 @@ from trendloom.operators.frames import with_earlier
 from trendloom.operators.messages import has_text, parse_records
 from trendloom.sinks.keyed_table import KeyedTable
 from trendloom.sources.tables import Tables
-from trendloom.sources.topics import Topic
+from trendloom.sources.topics import FolderTopic, Topic
 from trendloom.sources.workspace import new_folder
 from trendloom.streaming.jobs import StreamJob
 from trendloom.streaming.replay import Replay
@@ -88,7 +88,7 @@ def read_tally(table: KeyedTable) -> DataFrame:
 def message_tally_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's input rate per minute and the running tally of its records."""
     table = KeyedTable(spark, new_folder(spark, "tally"), TALLY_SCHEMA)
-    tally_job(Tables(spark, data_dir).log_topic, table).run()
+    tally_job(FolderTopic(spark, Tables(spark, data_dir).path("message_log")), table).run()
     return read_tally(table)
 
 
@@ -126,7 +126,7 @@ def running_hashtag_totals_stream(spark: SparkSession, data_dir: str) -> DataFra
     tables = Tables(spark, data_dir)
     table = KeyedTable(spark, new_folder(spark, "hashtag-totals"), TOTALS_SCHEMA)
     replay = Replay.in_arrival_order(tables.message_log)
-    replay.feed(hashtag_totals_job(replay.topic, tables.lexicon, table))
+    replay.feed_in_runs(hashtag_totals_job(replay.topic, tables.lexicon, table))
     return read_hashtag_totals(table)
 
 
@@ -161,5 +161,5 @@ def archive_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stream landed in a table that holds every message once, despite redeliveries."""
     table = KeyedTable(spark, new_folder(spark, "archive"), ARCHIVE_SCHEMA)
     replay = Replay.in_arrival_order(Tables(spark, data_dir).message_log)
-    replay.feed(archive_job(replay.topic, table))
+    replay.feed_in_runs(archive_job(replay.topic, table))
     return table.read()
