@@ -1,5 +1,7 @@
 """The command line, from the feed to the printed dashboard."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import as_tuples, assert_same_rows, at, frame, payload
@@ -21,6 +23,11 @@ def test_list_names_every_query(capsys):
     assert [line.split()[0] for line in lines] == sorted(all_queries())
 
 
+def test_the_documentation_names_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in listing] == []
+
+
 def test_run_writes_a_result(spark, odd, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "compact_sentiment_store", "--tables", odd.folder, "--output", output])

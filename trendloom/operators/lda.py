@@ -17,7 +17,6 @@ from trendloom.operators.frames import coalesce_for, with_computed
 from trendloom.operators.vocabulary import Corpus, VocabularyRule, vector_entries, with_vectors
 from trendloom.sources.files import SharedPath
 
-_OCCURRENCES_PER_TASK = 120_000
 _VOCABULARY_FILE = "vocabulary.json"
 
 
@@ -69,7 +68,7 @@ class TopicModel:
             optimizeDocConcentration=False,
         )
         features = (corpus.non_empty_vectors() if vectors is None else vectors).select("features")
-        lda = estimator.fit(coalesce_for(features, occurrences, _OCCURRENCES_PER_TASK))
+        lda = estimator.fit(coalesce_for(features, occurrences, online_lda.OCCURRENCES_PER_TASK))
         return cls(corpus.vocabulary, lda)
 
     def save(self, spark: SparkSession, path: str) -> None:

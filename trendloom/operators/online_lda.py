@@ -22,6 +22,8 @@ LEARNING_OFFSET = 1.0
 LEARNING_DECAY = 0.51
 # A mini-batch with fewer token occurrences than this would make the steps erratic.
 MIN_BATCH_OCCURRENCES = 50_000
+# With fewer token occurrences than this, a task takes longer to start than to do its share.
+OCCURRENCES_PER_TASK = 120_000
 
 _DOCUMENT_ITERATIONS = 12
 

@@ -5,9 +5,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.operators.frames import coalesce_for
 from trendloom.operators.lda import TopicModel, TopicSettings
 from trendloom.operators.messages import message_digest, text_messages
-from trendloom.operators.online_lda import TopicWeights, gather_expected_counts
+from trendloom.operators.online_lda import (
+    OCCURRENCES_PER_TASK,
+    TopicWeights,
+    gather_expected_counts,
+)
 from trendloom.operators.tokens import with_tokens
 from trendloom.operators.vocabulary import Corpus
 from trendloom.plans.learned_topics import train_topic_model
@@ -81,7 +86,8 @@ def update_model(
         remembered, iterations = memory * _weights_of(earlier, tokens), _UPDATE_ITERATIONS
         model = TopicWeights(tokens, remembered + 1 / settings.n_topics)
 
-    documents = corpus.documents.withColumn("model", F.lit(0))
+    documents = coalesce_for(corpus.documents, sum(corpus.token_counts), OCCURRENCES_PER_TASK)
+    documents = documents.withColumn("model", F.lit(0))
     for iteration in range(iterations):
         [counts] = gather_expected_counts(documents, [model])
         model = model.step_towards(remembered + counts, iteration)
