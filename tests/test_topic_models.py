@@ -8,13 +8,15 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import as_dicts, assert_same_rows, grouped, result_of, vocabulary_of
 from trendloom.operators import grouped_lda
-from trendloom.operators.grouped_lda import fit_per_group
+from trendloom.operators.grouped_lda import MAX_TASK_SIZE_SETTING, fit_per_group
 from trendloom.operators.lda import TopicModel, TopicSettings
 from trendloom.operators.vocabulary import Corpus
 from trendloom.plans import learned_topics
+from trendloom.session import temporary_settings
 from trendloom.streaming import application, lasting_topics, recovery, sentiment, topic_windows
 
 THEMES = [[f"{theme}{letter}" for letter in "abcdefghij"] for theme in "xyz"]
@@ -57,8 +59,7 @@ def window_vocabularies(dataset):
     }
 
 
-@result_of(topic_windows.topic_model_stream, recovery.topic_stream_restart)
-def test_every_window_is_stored_from_one_fit(dataset, result):
+def check_stored_windows(dataset, result):
     stored = grouped(as_dicts(result), "window_start", "window_end")
     vocabularies = window_vocabularies(dataset)
     assert stored.keys() == vocabularies.keys()
@@ -66,6 +67,16 @@ def test_every_window_is_stored_from_one_fit(dataset, result):
         check_stored_fit(rows, vocabularies[window])
 
 
+@result_of(topic_windows.topic_model_stream, recovery.topic_stream_restart)
+def test_every_window_is_stored_from_one_fit(dataset, result):
+    check_stored_windows(dataset, result)
+
+
+def test_a_batch_can_hold_windows_too_large_for_one_task(spark, odd):
+    with temporary_settings(spark, {MAX_TASK_SIZE_SETTING: "600"}):
+        check_stored_windows(odd, odd.run(topic_windows.topic_model_stream))
+
+
 @result_of(topic_windows.topic_model_backlog)
 def test_a_backlog_shares_one_fit(dataset, result):
     documents = dataset.rows(
@@ -113,9 +124,11 @@ def test_groups_get_the_same_model_within_a_task_and_across_the_cluster(spark, m
     documents = spark.createDataFrame(
         [(key, *document) for key, lists in groups.items() for document in enumerate(lists)],
         "key string, id int, tokens array<string>",
-    )
-    within_tasks = fit_per_group(documents, ["key"], "id")
-    assert_same_rows(fit_per_group(documents, ["key"], "id", max_task_size=100), within_tasks)
+    ).withColumn("start", F.timestamp_micros(F.length("key")))
+    keys = ["key", "start"]
+    within_tasks = fit_per_group(documents, keys, "id")
+    with temporary_settings(spark, {MAX_TASK_SIZE_SETTING: "100"}):
+        assert_same_rows(fit_per_group(documents, keys, "id"), within_tasks)
     fits = grouped(as_dicts(within_tasks), "key")
     assert fits.keys() == {"themed", None, "small"}
     assert leading_words(fits["themed"]) == THEMES
@@ -125,8 +138,8 @@ def test_groups_get_the_same_model_within_a_task_and_across_the_cluster(spark, m
 def test_mini_batches_recover_planted_themes(spark, max_task_size):
     rows = list(enumerate(themed_documents(20_000)))
     documents = spark.createDataFrame(rows, "id int, tokens array<string>")
-    fit = fit_per_group(documents, [], "id", max_task_size=max_task_size)
-    assert leading_words(as_dicts(fit)) == THEMES
+    with temporary_settings(spark, {MAX_TASK_SIZE_SETTING: str(max_task_size)}):
+        assert leading_words(as_dicts(fit_per_group(documents, [], "id"))) == THEMES
 
 
 @result_of(learned_topics.term_topic_models)

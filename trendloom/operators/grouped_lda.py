@@ -11,8 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from trendloom.functions.clock import EXACT_TIMES
 from trendloom.operators.lda import TopicSettings
 from trendloom.operators.online_lda import (
     MIN_BATCH_OCCURRENCES,
@@ -24,10 +25,11 @@ from trendloom.sources.workspace import scratch_folder
 
 # The most documents plus tokens that one task is given: about 50 MB of arrays and two seconds.
 MAX_TASK_SIZE = 1_000_000
+MAX_TASK_SIZE_SETTING = "spark.trendloom.topics.maxTaskSize"
 # The most models of large groups that are handed to the tasks at a time, at about 20 KB each.
 MAX_MODELS_AT_ONCE = 1000
 
-_FIT_SCHEMA = "name string, topic int, place int, token string, weight double, token_count bigint"
+_FIT_COLUMNS = "topic int, place int, token string, weight double, token_count bigint"
 
 
 def _count_batches(size: int, settings: TopicSettings) -> int:
@@ -42,11 +44,14 @@ def _start(vocabulary: pa.Table, settings: TopicSettings) -> TopicWeights:
 def _describe(model: TopicWeights, vocabulary: pa.Table, settings: TopicSettings) -> pa.Table:
     ranked = model.ranked_tokens(settings.top_tokens)
     entries = vocabulary.take(ranked["term_index"])
-    named = ranked.drop_columns("term_index").add_column(0, "name", entries["name"])
-    return named.append_column("token_count", entries["token_count"])
+    keyed = ranked.drop_columns("term_index").add_column(0, "key", entries["key"])
+    return keyed.append_column("token_count", entries["token_count"])
 
 
 def _fit_within_tasks(documents: DataFrame, settings: TopicSettings) -> DataFrame:
+    schema = StructType([documents.schema["key"], *StructType.fromDDL(_FIT_COLUMNS)])
+    arrow_schema = to_arrow_schema(schema)
+
     def fit(group: pa.Table, vocabulary: pa.Table) -> pa.Table:
         if not vocabulary.num_rows:
             return pa.table({})
@@ -57,30 +62,35 @@ def _fit_within_tasks(documents: DataFrame, settings: TopicSettings) -> DataFram
         for iteration in range(settings.iterations):
             batch = group["tokens"].filter(batch_numbers == iteration % n_batches)
             model = model.step_towards(n_batches * model.expected_counts(batch), iteration)
-        return _describe(model, vocabulary, settings)
+        return _describe(model, vocabulary, settings).cast(arrow_schema)
 
-    vocabularies = choose_vocabulary(documents, ["name"], settings.vocabulary)
-    groups = documents.groupBy("name").cogroup(vocabularies.groupBy("name"))
-    return groups.applyInArrow(fit, _FIT_SCHEMA)
+    vocabularies = choose_vocabulary(documents, ["key"], settings.vocabulary)
+    # With columns of their own, the documents are not mistaken for those behind the vocabularies.
+    groups = documents.toDF(*documents.columns).groupBy("key")
+    return groups.cogroup(vocabularies.groupBy("key")).applyInArrow(fit, schema)
 
 
 def _fit_across_cluster(
-    documents: DataFrame, n_batches: int, settings: TopicSettings
+    documents: DataFrame, groups: pa.Table, n_batches: int, settings: TopicSettings
 ) -> list[pa.Table]:
     """The mini-batches are written apart first, so that an iteration reads only its own."""
-    chosen = choose_vocabulary(documents, ["name"], settings.vocabulary).toArrow()
-    names = chosen["name"].unique().to_pylist()
-    if not names:
+    spark = documents.sparkSession
+
+    def documents_of(some: pa.Table) -> DataFrame:
+        numbered = spark.createDataFrame(some.append_column("model", [range(len(some))]))
+        return documents.join(F.broadcast(numbered), "key")
+
+    chosen = choose_vocabulary(documents_of(groups), ["model"], settings.vocabulary).toArrow()
+    if not chosen.num_rows:
         return []
-    vocabularies = [chosen.filter(pc.field("name") == name).sort_by("term_index") for name in names]
+    chosen = chosen.append_column("key", groups["key"].take(chosen["model"])).sort_by("term_index")
+    with_vocabulary = chosen["model"].unique()
+    vocabularies = [chosen.filter(pc.field("model") == number) for number in with_vocabulary]
     models = [_start(vocabulary, settings) for vocabulary in vocabularies]
-    batched = documents.select(
-        (F.array_position(F.lit(names), F.col("name")) - 1).alias("model"),
-        "tokens",
-        F.pmod("lot", n_batches).alias("batch"),
-    ).where("model >= 0")
+    batched = documents_of(groups.take(with_vocabulary)).select(
+        "model", "tokens", F.pmod("lot", n_batches).alias("batch")
+    )
 
-    spark = documents.sparkSession
     with scratch_folder(spark, "mini-batches") as folder:
         batched.sortWithinPartitions("batch", "model").write.partitionBy("batch").parquet(folder)
         written = spark.read.schema(batched.schema).parquet(folder)
@@ -98,7 +108,6 @@ def fit_per_group(
     keys: Sequence[str],
     document_id: str,
     settings: TopicSettings = TopicSettings(),
-    max_task_size: int = MAX_TASK_SIZE,
 ) -> DataFrame:
     """Fit a model to each group's `tokens`, over that group's own vocabulary.
 
@@ -107,22 +116,21 @@ def fit_per_group(
     are one group. Mini-batches are drawn by a hash of `document_id`, so the order of the rows does
     not matter. `documents` is read several times, so it should be written or cached.
     """
-    key = F.struct(*keys, F.lit(0).alias("_all"))
-    named = documents.select(
-        F.to_json(key, EXACT_TIMES).alias("name"), F.hash(document_id).alias("lot"), "tokens"
-    )
-    sizes = named.groupBy("name").agg(F.sum(F.size("tokens") + 1).alias("size"))
-    large = sorted(row["name"] for row in sizes.where(F.col("size") > max_task_size).collect())
-
-    fits = _fit_within_tasks(named.where(~F.col("name").isin(large)), settings)
+    spark = documents.sparkSession
+    max_task_size = int(spark.conf.get(MAX_TASK_SIZE_SETTING, str(MAX_TASK_SIZE)))
+    key = F.struct(*keys) if keys else F.lit(0)
+    keyed = documents.select(key.alias("key"), F.hash(document_id).alias("lot"), "tokens")
+    sizes = keyed.groupBy("key").agg(F.sum(F.size("tokens") + 1).alias("size"))
+    large = sizes.where(F.col("size") > max_task_size).select("key").toArrow()
+
+    small = keyed.join(spark.createDataFrame(large), "key", "left_anti") if len(large) else keyed
+    fits = _fit_within_tasks(small, settings)
+    n_batches = _count_batches(max_task_size, settings)
     for first in range(0, len(large), MAX_MODELS_AT_ONCE):
-        some = named.where(F.col("name").isin(large[first : first + MAX_MODELS_AT_ONCE]))
-        described = _fit_across_cluster(some, _count_batches(max_task_size, settings), settings)
-        if described:
-            fits = fits.union(documents.sparkSession.createDataFrame(pa.concat_tables(described)))
-
-    restored = F.from_json("name", documents.select(key).schema[0].dataType, EXACT_TIMES)
-    return fits.select(*(restored[name].alias(name) for name in keys), *fits.columns[1:])
+        groups = large.slice(first, MAX_MODELS_AT_ONCE)
+        if described := _fit_across_cluster(keyed, groups, n_batches, settings):
+            fits = fits.union(spark.createDataFrame(pa.concat_tables(described)))
+    return fits.select(*(F.col("key")[name].alias(name) for name in keys), *fits.columns[1:])
 
 
 def first_topic_counts(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
