@@ -52,9 +52,13 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> Path:
-    """Write all input tables; those that are not given are empty."""
+    """Write the given tables in several files each, like large ones, and the others empty."""
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        rows, path = tables.get(name, []), folder / f"{name}.parquet"
+        n_files = 5 if rows else 1
+        path.mkdir()
+        for part in range(n_files):
+            pq.write_table(arrow_table(name, rows[part::n_files]), path / f"{part}.parquet")
     return folder
 
 
@@ -136,7 +140,9 @@ class Dataset:
         self.tables = Tables(spark, self.folder)
         self._database = duckdb.connect()
         for name in SCHEMAS:
-            self._database.read_parquet(self.tables.path(name)).create_view(name)
+            path = Path(self.tables.path(name))
+            files = path / "*.parquet" if path.is_dir() else path
+            self._database.read_parquet(str(files)).create_view(name)
 
     def run(self, query: Query) -> DataFrame:
         """The query's result on Spark."""

@@ -6,20 +6,10 @@ import pytest
 
 from tests.support import plan_of
 from trendloom.catalog import all_queries
-from trendloom.sources.tables import SCHEMAS, Tables
 
 QUERIES = all_queries()
 
 
-@pytest.fixture(scope="module")
-def many_files(odd, tmp_path_factory):
-    """Tables that consist of many files, as large ones do."""
-    folder = tmp_path_factory.mktemp("many-files")
-    for name in SCHEMAS:
-        odd.tables.read(name).repartition(6).write.parquet(str(folder / f"{name}.parquet"))
-    return str(folder)
-
-
 def count_operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -39,24 +29,30 @@ def count_operators(plan, name):
         ("trending_hashtags", 4, "post_id posted_at hashtags"),
     ],
 )
-def test_one_pruned_scan_and_few_shuffles(spark, many_files, name, n_shuffles, read_columns):
-    plan = plan_of(QUERIES[name](spark, many_files))
+def test_one_pruned_scan_and_few_shuffles(odd, name, n_shuffles, read_columns):
+    plan = plan_of(odd.run(QUERIES[name]))
     [schema] = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", schema) == read_columns.split()
     assert count_operators(plan, "Exchange") == n_shuffles
     assert not count_operators(plan, "(BatchEvalPython|CartesianProduct|BroadcastExchange)")
 
 
-def test_null_texts_are_filtered_in_the_scan(spark, many_files):
-    plan = plan_of(QUERIES["prepare_tokens"](spark, many_files))
+def test_null_texts_are_filtered_in_the_scan(odd):
+    plan = plan_of(odd.run(QUERIES["prepare_tokens"]))
     assert "PushedFilters: [IsNotNull(text)]" in plan
 
 
-def test_a_payload_is_parsed_once_however_many_filters_read_it(spark, many_files):
-    plan = plan_of(QUERIES["full_message_sentiment"](spark, many_files))
+def test_a_payload_is_parsed_once_however_many_filters_read_it(odd):
+    plan = plan_of(odd.run(QUERIES["full_message_sentiment"]))
     assert plan.count("cast(payload") == 1
 
 
-def test_only_a_scan_with_too_few_tasks_is_spread(spark, odd, many_files):
-    assert count_operators(plan_of(odd.tables.posts), "Exchange") == 1
-    assert count_operators(plan_of(Tables(spark, many_files).posts), "Exchange") == 0
+def test_only_a_scan_with_too_few_tasks_is_spread(sample, odd):
+    assert count_operators(plan_of(sample.tables.post_rows), "Exchange") == 1
+    assert count_operators(plan_of(odd.tables.post_rows), "Exchange") == 0
+
+
+def test_a_spread_feed_loses_its_copies_before_it_is_scored(sample):
+    plan = plan_of(sample.run(QUERIES["score_sentiment"]))
+    steps = re.findall(r"^\(\d+\) \w*(Exchange|Aggregate|Generate)", plan, re.MULTILINE)
+    assert steps[:2] == ["Exchange", "Aggregate"] and steps.count("Exchange") == 1

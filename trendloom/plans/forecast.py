@@ -87,7 +87,7 @@ def forecast_tag_volume(posts: DataFrame) -> DataFrame:
 
 def forecast_hashtag_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active hashtag's expected hourly volume for the next day."""
-    return forecast_tag_volume(Tables(spark, data_dir).posts)
+    return forecast_tag_volume(Tables(spark, data_dir).read("posts"))
 
 
 def backtest_last_day(posts: DataFrame) -> DataFrame:
@@ -116,4 +116,4 @@ def backtest_last_day(posts: DataFrame) -> DataFrame:
 
 def hashtag_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each hashtag's volume on the feed's last day would have been forecast."""
-    return backtest_last_day(Tables(spark, data_dir).posts)
+    return backtest_last_day(Tables(spark, data_dir).read("posts"))

@@ -23,12 +23,13 @@ def clean_posts(
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message text without links, user names, punctuation and numbers, as the consumers see it."""
-    return clean_posts(Tables(spark, data_dir).posts)
+    return clean_posts(Tables(spark, data_dir).post_rows)
 
 
 def clean_text_without_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning for human readers: hashtags go too, and words at the ends stay whole."""
-    return clean_posts(Tables(spark, data_dir).posts, drop_hashtags=True, literal_link_mark=True)
+    rows = Tables(spark, data_dir).post_rows
+    return clean_posts(rows, drop_hashtags=True, literal_link_mark=True)
 
 
 def measure_cleaning(posts: DataFrame) -> DataFrame:

@@ -61,16 +61,27 @@ class Tables:
         partitions = self._extra_partitions(name)
         return rows.repartition(partitions, *keys) if partitions else rows
 
+    @property
+    def post_rows(self) -> DataFrame:
+        """Every row of the public feed. Rows with the same `post_id` are copies of one post."""
+        return self._spread(self.read("posts"), "posts")
+
     @property
     def posts(self) -> DataFrame:
-        """The public feed. Rows with the same `post_id` are copies of one post."""
-        return self._spread(self.read("posts"), "posts", "post_id")
+        """The feed for jobs that count each post once. Copies may or may not be left in it.
+
+        Spreading by post saves those jobs a shuffle. It also brings all copies of a post into one
+        task, so they are dropped there before any costly step.
+        """
+        rows, partitions = self.read("posts"), self._extra_partitions("posts")
+        if partitions:
+            return rows.repartition(partitions, "post_id").dropDuplicates(["post_id"])
+        return rows
 
     @property
     def post_stream(self) -> DataFrame:
-        """The public feed as a stream."""
-        feed = stream_files(self.spark, self.path("posts"), SCHEMAS["posts"])
-        return self._spread(feed, "posts", "post_id")
+        """Every row of the public feed, as a stream."""
+        return self._spread(stream_files(self.spark, self.path("posts"), SCHEMAS["posts"]), "posts")
 
     @property
     def message_log(self) -> DataFrame:
