@@ -10,6 +10,7 @@ from trendloom.cli import main
 from trendloom.operators.messages import parse_records
 from trendloom.plans.stores import compact_sentiment_store
 from trendloom.sources.topics import open_topic
+from trendloom.streaming.sentiment import hashtag_sentiment_stream
 
 
 @pytest.fixture(autouse=True)
@@ -70,3 +71,14 @@ def test_listen_consume_and_show(spark, odd, tmp_path, capsys):
     main(["dashboard", *store])
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|Style|10|" in printed and "|dress|15|NULL|" in printed and "parcel" not in printed
+
+
+def test_consume_with_source_options_through_a_connector(spark, odd, tmp_path):
+    topic = ["message_log.parquet", "--broker", odd.folder]
+    limit = ["--broker-option", "maxBytesPerTrigger=50000000000"]
+    store = ["--store", str(tmp_path), "--connector", "json"]
+    store += ["--connector-option", f"path={tmp_path}/outside/{{table}}"]
+    only_sentiment = ["--lexicon", odd.tables.path("lexicon"), "--no-topics"]
+    main(["consume", *topic, *limit, *store, *only_sentiment])
+    written = spark.read.json(f"{tmp_path}/outside/sentiment")
+    assert written.select("_id").distinct().count() == len(odd.expected(hashtag_sentiment_stream))
