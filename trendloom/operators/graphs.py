@@ -13,22 +13,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.frames import join_hot_keys
+from trendloom.operators.frames import coalesce_for, join_hot_keys
 from trendloom.sources.workspace import materialize, materialize_counting
 
 # A node with more links than this is a hub: its links must be spread over several tasks.
 MAX_LINKS_PER_TASK = 100_000
+# How many links a task holds in memory while it shortens or merges them.
+LINKS_AT_A_TIME = 1_000_000
 
 _JUMPS_PER_PASS = 3
 _RANK_STEPS_PER_PASS = 10
 
 
-def _per_task(rows: DataFrame, change: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Replace the rows of each evenly sized partition by `change(rows)`, with the same columns."""
+def _per_task(rows: DataFrame, change: Callable[[pa.Table], pa.Table], limit: int) -> DataFrame:
+    """Replace a task's rows, about `limit` at a time, by `change(rows)` with the same columns."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if own := list(batches):
-            yield from change(pa.Table.from_batches(own)).to_batches()
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < limit and (more := next(batches, None)) is not None:
+                held.append(more)
+            yield from change(pa.Table.from_batches(held)).to_batches()
 
     return rows.mapInArrow(apply, rows.schema.toNullable())
 
@@ -66,8 +71,8 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     only the nodes that were still open.
     """
     steps = parents.selectExpr("node", "parent AS root", "1 AS depth").repartitionByRange("node")
-    shortened = _per_task(steps, _shorten_paths).withColumn("done", F.lit(False))
-    open_paths, n_open = materialize_counting(shortened)
+    shortened = _per_task(steps, _shorten_paths, LINKS_AT_A_TIME)
+    open_paths, n_open = materialize_counting(shortened.withColumn("done", F.lit(False)))
     # Most paths have already reached their root, which a single jump finds out.
     finished, n_jumps = [open_paths.limit(0)], 1
     while n_open:
@@ -106,23 +111,27 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("root", column)).drop("root")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_a_time: int = LINKS_AT_A_TIME) -> DataFrame:
     """For each `node` of the undirected links `(a, b)`: the smallest node of its `component`.
 
     Each task reduces its links to stars. While stars touch, every node attaches itself to its
     smallest neighbour, the trees so formed shrink to their roots, and the links between roots are
-    reduced again. The number of linked nodes at least halves every two passes.
+    reduced again. The number of linked nodes at least halves every two passes, and fewer links are
+    given to fewer tasks.
     """
+    links, n_links = materialize_counting(links.select("a", "b"))
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = nodes.withColumn("component", F.col("node"))
     while True:
-        stars = materialize(_per_task(links.select("a", "b").where("a != b").distinct(), _as_stars))
+        gathered = coalesce_for(links.where("a != b"), n_links, links_at_a_time)
+        stars = materialize(_per_task(gathered, _as_stars, links_at_a_time))
         if _are_separate(stars):
             return _relabel(labels, "component", stars.selectExpr("b AS node", "a AS root"))
         smallest = stars.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
         roots = follow_to_roots(smallest)
         labels = _relabel(labels, "component", roots)
-        links = _relabel(_relabel(stars, "a", roots), "b", roots)
+        between_roots = _relabel(_relabel(stars, "a", roots), "b", roots).where("a != b")
+        links, n_links = materialize_counting(between_roots.distinct())
 
 
 def page_rank(
