@@ -6,6 +6,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,5 +53,5 @@ def plain_sql(query: Query) -> str | None:
     It is written for clarity, not for scale, and the tests compare each query with it. It lies in
     the `sql` folder beside the query's module; steps shared by many lie beside the operators.
     """
-    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    source = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_shared_steps(source.read_text(encoding="utf-8")) if source.is_file() else None
