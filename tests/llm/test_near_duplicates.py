@@ -19,7 +19,7 @@ from tests.llm.support import (
     stored,
 )
 from trendloom.llm.minhash import MinHash
-from trendloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from trendloom.llm.near_duplicates import Tiling, drop_near_duplicates, group_near_duplicates
 from trendloom.llm.queries import near_duplicate_report
 
 
@@ -79,14 +79,15 @@ def test_the_threshold_is_exact_and_links_form_chains(spark):
     assert [row.component_id for row in found] == [1, 1, 1, 4, 5, 6, 6, 8, 9, 10]
 
 
-@pytest.mark.parametrize("block_size", [256, 4])
-def test_crowds_of_linked_and_almost_linked_texts(spark, block_size):
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(block=4, crowd=1), Tiling(4, crowd=1000)])
+def test_crowds_of_linked_and_almost_linked_texts(spark, tiling):
     original, book = prose(1, 200), prose(2, 40_000)
     rows = [(n, edited(original, n, 1 + n % 9)) for n in range(120)]
     rows += [(200 + n, edited(rows[n][1], 200 + n, 4)) for n in range(120)]
     rows += [(400 + n, numbered_words(9 * n, 9 * n + 80)) for n in range(40)]
+    rows += [(600 + n, rows[n][1][n : 1150 - 2 * n]) for n in range(120)]
     rows += [(500, book), (501, edited(book, 1, 900)), (502, None), (503, ""), (504, "")]
-    found = group_near_duplicates(documents(spark, rows), block_size=block_size)
+    found = group_near_duplicates(documents(spark, rows), tiling=tiling)
     assert rows_of(found) == brute_force(rows)
 
 

@@ -76,6 +76,11 @@ class MinHash:
         size = min(self.shingle_words, len(words))
         return set(map(b" ".join, zip(*(words[start:] for start in range(size)))))
 
+    def shingle_hashes(self, words: list[bytes]) -> np.ndarray:
+        """The 64-bit hashes of the distinct shingles of at least one word."""
+        hashes = np.sort(gram_hashes(word_hashes(words), min(self.shingle_words, len(words))))
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])].view(np.int64)
+
     def sketch(self, text: bytes) -> tuple:
         """A text's `SKETCH_TYPE`. The digest is that of its words, and a hash keeps one byte.
 
@@ -84,8 +89,7 @@ class MinHash:
         words = spaced_words(text)
         if not words:
             return 0, None, None, None
-        hashes = np.sort(gram_hashes(word_hashes(words), min(self.shingle_words, len(words))))
-        n_shingles = 1 + np.count_nonzero(hashes[1:] != hashes[:-1])
+        hashes = self.shingle_hashes(words)
         minima = np.full(self.n_hashes, 2**32 - 1, np.uint32)
         for start in range(0, len(hashes), _SHINGLES_AT_A_TIME):
             some = hashes[start : start + _SHINGLES_AT_A_TIME, None].astype(np.uint32)
@@ -94,7 +98,7 @@ class MinHash:
         for row in minima[: self.n_bands * self.band_size].reshape(self.band_size, -1):
             buckets = buckets * GOLDEN + row
         digest = sha256(b" ".join(words)).digest()
-        return n_shingles, digest, minima.astype(np.uint8).tobytes(), buckets.view(np.int64)
+        return len(hashes), digest, minima.astype(np.uint8).tobytes(), buckets.view(np.int64)
 
     def surviving(self, signatures: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The positions of the pairs of signature rows that stay plausible through all batches."""
@@ -106,6 +110,6 @@ class MinHash:
             alive, matches = alive[plausible], matches[plausible]
         return alive
 
-    def is_link(self, n_common: int, size_a: int, size_b: int) -> bool:
-        """Whether two sets with so many common elements are similar enough, without rounding."""
+    def is_link(self, n_common, size_a, size_b):
+        """Whether sets with so many common elements are similar enough, for numbers or arrays."""
         return 100 * n_common >= self.percent * (size_a + size_b - n_common)

@@ -6,13 +6,16 @@ are enough, so links are sought in two passes:
 
 1. Each node is tried against the *hub* of each of its buckets: the member with the most company
    over all bands, which tends to be the original of a group.
-2. In buckets that still hold several components, all pairs from different components are tried.
+2. In buckets that still hold several components, the pairs from different components are tried.
+   Crowded buckets are first narrowed by a filter that loses no link: similar sets must share one of
+   their rarest shingles, early enough for the rest to suffice (Xiao et al., 2008).
 
 Both passes cut buckets into tiles of bounded size. A task prunes the pairs of a tile by their
 signatures, and only the survivors leave it, to be confirmed on the full shingle sets.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
@@ -31,35 +34,49 @@ from trendloom.llm.steps import (
     store_counting,
     unused_name,
 )
-from trendloom.llm.texts import text_bytes
+from trendloom.llm.texts import spaced_words, text_bytes
 from trendloom.operators.frames import join_hot_keys
 from trendloom.operators.graphs import connected_components
 
 _PAIRS_AT_A_TIME = 200_000
+# What is known of a bucket's members before the filter on rare shingles has looked at them.
+_UNFILTERED = ("true AS is_sought", "0L AS n_rarer")
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """A tile holds one or two blocks of about `block` nodes. Over `crowd` nodes crowd a bucket."""
+
+    block: int = 256
+    crowd: int = 8
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Deal each bucket into tiles in which every probe meets all other members once.
+    """Deal buckets into tiles in which each member that `seeks` meets each that `is_sought`.
 
-    Members that are no probes need not meet each other, so a bucket with few probes costs only its
-    size, however large it is.
+    The rarer of the two kinds are the probes. The other members need not meet each other, so a
+    bucket with few probes costs only its size, however large it is.
     """
-    sizes = members.groupBy("bucket").agg(
-        F.count_if("is_probe").alias("n_probes"),
-        F.ceil(F.count_if("is_probe") / block_size).alias("probe_blocks"),
-        F.ceil(F.count_if(~F.col("is_probe")) / block_size).alias("other_blocks"),
+    n_seeking, n_sought = F.count_if("seeks"), F.count_if("is_sought")
+    n_probes = F.least(n_seeking, n_sought)
+    layouts = members.groupBy("bucket").agg(
+        (n_seeking <= n_sought).alias("seekers_probe"),
+        n_probes.alias("n_probes"),
+        F.ceil(n_probes / block_size).alias("probe_blocks"),
+        F.ceil((F.count("*") - n_probes) / block_size).alias("other_blocks"),
     )
     block = """
-        CASE WHEN is_probe THEN pmod(xxhash64(node), probe_blocks)
-        ELSE probe_blocks + pmod(xxhash64(node), other_blocks) END
+        CASE WHEN if(seekers_probe, seeks, is_sought) THEN pmod(xxhash64(node), probe_blocks)
+        ELSE probe_blocks + pmod(xxhash64(node), other_blocks) END AS block
     """
-    met = F.expr("explode(sequence(0, probe_blocks + if(is_probe, other_blocks, 0) - 1))")
-    tile = F.xxhash64("bucket", F.least("block", "met"), F.greatest("block", "met"))
+    met = "explode(sequence(0, probe_blocks + if(block < probe_blocks, other_blocks, 0) - 1))"
+    tile = "xxhash64(bucket, least(block, met), greatest(block, met)) AS tile"
     return (
-        join_hot_keys(members, sizes, ["bucket"])
-        .select("*", F.expr(block).alias("block"), met.alias("met"))
+        join_hot_keys(members, layouts.where("n_probes > 0"), ["bucket"])
+        .selectExpr("*", block)
+        .withColumn("met", F.expr(met))
         .where("block != met OR n_probes > 1")
-        .select(tile.alias("tile"), "block", F.expr("block = met AS within"), "node", "component")
+        .selectExpr(tile, "block", "block = met AS within", "node", "component", "n_rarer")
     )
 
 
@@ -71,9 +88,10 @@ def _run_ends(changes: np.ndarray) -> np.ndarray:
 
 def _prune(rows: pa.RecordBatch, minhash: MinHash) -> Iterator[pa.RecordBatch]:
     """The pairs of each tile that cross components and survive the Bayesian test."""
-    tile, block, node, component = (
-        rows[name].to_numpy() for name in ("tile", "block", "node", "component")
+    tile, block, node, component, size = (
+        rows[name].to_numpy() for name in ("tile", "block", "node", "component", "n_shingles")
     )
+    sharable = size - rows["n_rarer"].to_numpy()
     signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8)
     signatures = signatures.reshape(len(rows), -1)
     row, new_tile = np.arange(len(rows)), tile[1:] != tile[:-1]
@@ -84,8 +102,9 @@ def _prune(rows: pa.RecordBatch, minhash: MinHash) -> Iterator[pa.RecordBatch]:
         counts = n_partners[some]
         a = np.repeat(some, counts)
         b = first_partner[a] + np.arange(len(a)) - np.repeat(np.cumsum(counts) - counts, counts)
-        apart = component[a] != component[b]
-        a, b = a[apart], b[apart]
+        within_reach = minhash.is_link(np.minimum(sharable[a], sharable[b]), size[a], size[b])
+        needed = within_reach & (component[a] != component[b])
+        a, b = a[needed], b[needed]
         alive = minhash.surviving(signatures, a, b)
         low, high = np.sort([node[a[alive]], node[b[alive]]], axis=0)
         yield pa.record_batch({"tile": tile[a[alive]], "a": low, "b": high})
@@ -119,8 +138,8 @@ def _confirm(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa
 def _find_links(
     members: DataFrame, nodes: DataFrame, minhash: MinHash, block_size: int
 ) -> DataFrame:
-    """All links `(a, b)` from a bucket's probes to its members in other components."""
-    signed = join_hot_keys(_tiles(members, block_size), nodes.select("node", "signature"), ["node"])
+    """The links `(a, b)` between members that meet in a tile and lie in different components."""
+    signed = join_hot_keys(_tiles(members, block_size), nodes.drop("text"), ["node"])
     prune = partial(_prune, minhash=minhash)
     survivors = map_small_groups(signed, ["tile", "block"], prune, "tile long, a long, b long")
     # A pair is confirmed in one of its tiles, and a text travels once per tile, not once per pair.
@@ -139,7 +158,7 @@ def _find_links(
 
 
 def _around_hubs(shared: DataFrame) -> DataFrame:
-    """One bucket per hub, with the hub as its probe and all nodes that have it as a hub."""
+    """One bucket per hub, in which it seeks links to all nodes that have it as a hub."""
     company = shared.groupBy("node").agg(
         F.struct(F.sum("size"), "node").alias("standing"), F.collect_list("bucket").alias("buckets")
     )
@@ -150,7 +169,7 @@ def _around_hubs(shared: DataFrame) -> DataFrame:
         .where("node != hub")
         .selectExpr("hub AS bucket", "explode(array(node, hub)) AS node")
         .distinct()
-        .selectExpr("*", "node AS component", "node = bucket AS is_probe")
+        .selectExpr("*", "node AS component", "node = bucket AS seeks", *_UNFILTERED)
     )
 
 
@@ -159,9 +178,9 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _still_divided(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """The buckets with several components. All members outside the largest one are probes."""
-    members = _with_component(shared.select("bucket", "node"), components)
+def _still_divided(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The buckets with several components. Each member outside the largest one `seeks` links."""
+    members = _with_component(entries, components)
     largest = (
         members.groupBy("bucket", "component")
         .agg(F.struct(F.count("*"), "component").alias("part"))
@@ -169,42 +188,78 @@ def _still_divided(shared: DataFrame, components: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_parts"), F.max("part")["component"].alias("largest"))
         .where("n_parts > 1")
     )
-    return join_hot_keys(members, largest, ["bucket"]).selectExpr(
-        "bucket", "node", "component", "component != largest AS is_probe"
+    divided = join_hot_keys(members, largest, ["bucket"])
+    return store(divided.selectExpr("* EXCEPT (largest)", "component != largest AS seeks"))
+
+
+def _rarest_shingles(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """As `bucket`, each shingle that can be the rarest one a node shares with a linked node.
+
+    In that case the node's `n_rarer` shingles, unique ones included, are lost to the overlap.
+    """
+    hashes = per_value(lambda text: minhash.shingle_hashes(spaced_words(text)), "array<long>")
+    hashed = store(crowd.select("node", "n_shingles", hashes("text").alias("shingles")))
+    uses = hashed.select("node", "n_shingles", F.explode("shingles").alias("bucket"))
+    recurring = uses.groupBy("bucket").count().where("count > 1")
+    n_leading = f"size(ordered) - ({minhash.percent} * n_shingles + 99) div 100 + 1"
+    return (
+        join_hot_keys(uses, recurring, ["bucket"])
+        .groupBy("node", "n_shingles")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"].alias("ordered"))
+        .selectExpr("*", f"posexplode(slice(ordered, 1, greatest({n_leading}, 0))) AS (i, bucket)")
+        .selectExpr("bucket", "node", "n_shingles", "n_shingles - size(ordered) + i AS n_rarer")
+    )
+
+
+def _narrowed(crowd: DataFrame, components: DataFrame, minhash: MinHash) -> DataFrame:
+    """Buckets by rare shingle, of the seekers and of those small enough to be linked with one."""
+    members = _still_divided(store(_rarest_shingles(crowd, minhash)), components)
+    sharable, percent = "(n_shingles - n_rarer)", minhash.percent
+    largest_partner = F.expr(f"max({sharable} * {100 + percent} div {percent} - n_shingles)")
+    limits = members.where("seeks").groupBy("bucket").agg(largest_partner.alias("reach"))
+    return (
+        join_hot_keys(members, limits, ["bucket"])
+        .selectExpr("* EXCEPT (n_shingles, reach)", "n_shingles <= reach AS is_sought")
+        .where("seeks OR is_sought")
     )
 
 
-def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
+def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
     """The `component` of each `node` that has a link."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = store(join_hot_keys(banded, sizes, ["bucket"]))
     holders = as_lookup(nodes.join(shared.select("node").distinct(), "node")["node", "document"])
     own_texts = texts.join(holders, "document").select("node", "text").dropDuplicates(["node"])
-    candidates = store(own_texts.join(nodes.select("node", "signature"), "node"))
-
-    spanning = _find_links(store(_around_hubs(shared)), candidates, minhash, block_size)
-    components = store(connected_components(spanning))
-    divided = store(_still_divided(shared, components))
-    bridges, n_bridges = store_counting(_find_links(divided, candidates, minhash, block_size))
+    candidates = store(own_texts.join(nodes.select("node", "n_shingles", "signature"), "node"))
+    find_links = partial(_find_links, nodes=candidates, minhash=minhash, block_size=tiling.block)
+
+    components = store(connected_components(find_links(store(_around_hubs(shared)))))
+    divided = _still_divided(shared, components)
+    is_crowded = F.col("size") > tiling.crowd
+    crowd = candidates.join(divided.where(is_crowded).select("node").distinct(), "node")
+    members = divided.where(~is_crowded).selectExpr("* EXCEPT (size)", *_UNFILTERED)
+    members = store(members.unionByName(_narrowed(crowd, components, minhash)))
+    bridges, n_bridges = store_counting(find_links(members))
     if not n_bridges:
         return components
     return connected_components(bridges.union(components.select("component", "node")))
 
 
-def _groups(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
+def _groups(docs: DataFrame, minhash: MinHash, tiling: Tiling) -> DataFrame:
     """Each row's `document` key, `n_shingles`, and the key of the `first` in its group."""
     texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
     sketch = per_value(minhash.sketch, SKETCH_TYPE)("text").alias("sketch")
     sketches = store(texts.select("document", sketch).select("document", "sketch.*"))
     first = F.min(F.struct(F.col("document.id").isNull(), "document"))["document"]
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "signature", "buckets")]
     nodes = store(
         sketches.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(first.alias("document"), *(F.first(c).alias(c) for c in ("signature", "buckets")))
+        .agg(first.alias("document"), *alike)
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = _components(nodes, texts, minhash, block_size)
+    components = _components(nodes, texts, minhash, tiling)
     placed = _with_component(nodes.select("node", "digest", "document"), components)
     firsts = placed.groupBy("component").agg(first.alias("first"))
     by_digest = join_hot_keys(placed, firsts, ["component"]).select("digest", "first")
@@ -214,16 +269,16 @@ def _groups(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
 
 
 def group_near_duplicates(
-    docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 256
+    docs: DataFrame, minhash: MinHash = MinHash(), tiling: Tiling = Tiling()
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
 
     A component is what chains of links join. It is named by its smallest id, and that document is
     kept. Texts without words, null ones included, are linked with nothing. A null id counts as the
     greatest. Rows with the same id and different texts are different documents; copies of a whole
-    row get the same result. `block_size` bounds the work of a tile and does not change the result.
+    row get the same result.
     """
-    return _groups(docs, minhash, block_size).selectExpr(
+    return _groups(docs, minhash, tiling).selectExpr(
         "document.id AS doc_id",
         "n_shingles",
         "first.id AS component_id",
@@ -232,11 +287,11 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 256
+    docs: DataFrame, minhash: MinHash = MinHash(), tiling: Tiling = Tiling()
 ) -> DataFrame:
     """The kept document of each component, once, with all its columns."""
     key = unused_name(docs, "document")
-    groups = _groups(docs, minhash, block_size)
+    groups = _groups(docs, minhash, tiling)
     dropped = as_lookup(groups.where("document != first").select(F.col("document").alias(key)))
     kept = docs.withColumn(key, document_key()).join(dropped, key, "left_anti")
     return kept.dropDuplicates([key]).drop(key)
