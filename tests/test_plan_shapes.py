@@ -27,6 +27,7 @@ def count_operators(plan, name):
         ("polarizing_hashtags", 2, "post_id text hashtags"),
         ("hashtag_profiles", 3, "post_id posted_at user_id hashtags"),
         ("trending_hashtags", 4, "post_id posted_at hashtags"),
+        ("emerging_tokens", 4, "post_id posted_at text"),
     ],
 )
 def test_one_pruned_scan_and_few_shuffles(odd, name, n_shuffles, read_columns):
@@ -37,6 +38,17 @@ def test_one_pruned_scan_and_few_shuffles(odd, name, n_shuffles, read_columns):
     assert not count_operators(plan, "(BatchEvalPython|CartesianProduct|BroadcastExchange)")
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        *["token_counts", "build_vocabulary", "emerging_tokens", "trending_hashtags"],
+        *["score_sentiment", "sentiment_rollup", "sentiment_drivers", "mentioned_accounts"],
+    ],
+)
+def test_copies_of_posts_are_dropped_without_sorting(odd, name):
+    assert not count_operators(plan_of(odd.run(QUERIES[name])), "SortAggregate")
+
+
 def test_null_texts_are_filtered_in_the_scan(odd):
     plan = plan_of(odd.run(QUERIES["prepare_tokens"]))
     assert "PushedFilters: [IsNotNull(text)]" in plan

@@ -9,8 +9,14 @@ from trendloom.operators.sentiment import with_sentiment
 from trendloom.operators.tokens import with_tokens
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a post. Only the columns that are used later get shuffled."""
+def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
+    """Drop repeated deliveries of a post, keeping `post_id` and the named columns, or else all.
+
+    Name them if a text or an array is needed later. Rows with one id are copies, so those columns
+    can be part of a hashed key, whereas Spark would sort all rows twice to carry them as values.
+    """
+    if columns:
+        return posts.select("post_id", *columns).distinct()
     return posts.dropDuplicates(["post_id"])
 
 
@@ -24,24 +30,25 @@ def per_tag(posts: DataFrame) -> DataFrame:
     return posts.withColumn("tag", F.explode(normal_tags(F.col("hashtags"))))
 
 
-def tag_uses(posts: DataFrame) -> DataFrame:
-    """One row per post and `tag`."""
-    return per_tag(distinct_posts(having_hashtags(posts)))
+def tag_uses(posts: DataFrame, *columns: str) -> DataFrame:
+    """One row per post and `tag`, with the post's time and any further columns."""
+    return per_tag(distinct_posts(having_hashtags(posts), "posted_at", "hashtags", *columns))
 
 
-def scored_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+def scored_posts(posts: DataFrame, lexicon: DataFrame, *columns: str) -> DataFrame:
     """Posts with their sentiment. Scoring comes first, so that no text needs to be shuffled."""
-    return distinct_posts(with_sentiment(posts, lexicon))
+    return distinct_posts(with_sentiment(posts, lexicon), *columns)
 
 
-def scored_tag_uses(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per post with text and `tag`, with the post's sentiment."""
-    return per_tag(scored_posts(having_hashtags(posts).where(has_text()), lexicon))
+def scored_tag_uses(posts: DataFrame, lexicon: DataFrame, *columns: str) -> DataFrame:
+    """One row per post with text and `tag`, with the post's polarity and any further columns."""
+    tagged = having_hashtags(posts).where(has_text())
+    return per_tag(scored_posts(tagged, lexicon, "hashtags", "polarity", *columns))
 
 
-def post_documents(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Posts that have a text, with their `words` and `tokens`."""
-    return with_tokens(distinct_posts(posts.where(has_text())), stop_words)
+def post_documents(posts: DataFrame, stop_words: DataFrame, *columns: str) -> DataFrame:
+    """Posts that have a `text`, with their `words`, their `tokens` and any further columns."""
+    return with_tokens(distinct_posts(posts.where(has_text()), "text", *columns), stop_words)
 
 
 def post_labels(ratings: DataFrame) -> DataFrame:

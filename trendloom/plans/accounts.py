@@ -20,8 +20,9 @@ def profile_mentions(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         "accounts": F.array_distinct(F.transform(handles, lambda handle: F.lower(handle))),
         "reposted": F.lower(F.regexp_extract("text", _REPOSTED, 1)),
     }
+    mentioning = posts.where(F.col("text").contains("@")).withColumns(named)
     return (
-        scored_posts(posts.where(F.col("text").contains("@")).withColumns(named), lexicon)
+        scored_posts(mentioning, lexicon, "user_id", "polarity", *named)
         .withColumn("account", F.explode("accounts"))
         .groupBy("account")
         .agg(

@@ -61,7 +61,8 @@ def with_sentiment_words(posts: DataFrame) -> DataFrame:
 
 def classify_sentiment(posts: DataFrame, ratings: DataFrame, model_path: str) -> Predictions:
     """Learn the labels of the training posts, save the model, and apply it to every post."""
-    labelled = distinct_posts(posts.where(has_text())).join(post_labels(ratings), "post_id", "left")
+    texts = distinct_posts(posts.where(has_text()), "text")
+    labelled = texts.join(post_labels(ratings), "post_id", "left")
     role = _role(F.col("label").isNotNull(), "unlabelled").alias("role")
     examples = materialize(with_sentiment_words(labelled).select("post_id", role, "label", "words"))
     training = examples.where("role = 'train'")
@@ -94,7 +95,7 @@ def suggest_hashtags(
     """
     words = _words(F.regexp_replace("text", f"#{NON_SPACE}*", ""))
     examples = materialize(
-        distinct_posts(posts.where(has_text()))
+        distinct_posts(posts.where(has_text()), "text", "hashtags")
         .select("post_id", normal_tags(F.col("hashtags")).alias("tags"), words.alias("words"))
         .withColumn("role", _role(F.size("tags") > 0, "untagged"))
     )

@@ -19,7 +19,7 @@ def pair_tags(posts: DataFrame, min_posts: int = 3) -> DataFrame:
     """Tags used together in at least `min_posts` posts, with their Jaccard overlap and lift."""
     tags = normal_tags(F.col("hashtags")).alias("tags")
     tagged, n_tagged = materialize_counting(
-        distinct_posts(having_hashtags(posts)).select(tags).where(F.size("tags") > 0)
+        distinct_posts(having_hashtags(posts), "hashtags").select(tags).where(F.size("tags") > 0)
     )
     n_both, n_a, n_b = F.col("n_both"), F.col("n_a"), F.col("n_b")
     return count_frequent_pairs(tagged, "tags", min_posts).select(
@@ -89,7 +89,8 @@ def find_similar_tags(
     posts: DataFrame, stop_words: DataFrame, min_posts: int = 10, limit: int = 5
 ) -> DataFrame:
     """Each tag's nearest tags by the cosine of their posts' summed token counts."""
-    corpus = Corpus.write(post_documents(posts, stop_words).select("hashtags", "tokens"))
+    documents = post_documents(posts, stop_words, "hashtags")
+    corpus = Corpus.write(documents.select("hashtags", "tokens"))
     profiles = materialize(_word_profiles(corpus, min_posts))
     nearest = nearest_neighbours(profiles, profiles, len(corpus.vocabulary), limit)
     return nearest.withColumnRenamed("item", "tag")

@@ -68,7 +68,7 @@ def profile_tags(posts: DataFrame) -> DataFrame:
         F.transform(spellings, lambda entry: facet(F.lower(entry), "spelled", entry)),
     )
     counts = (
-        distinct_posts(having_hashtags(posts))
+        distinct_posts(having_hashtags(posts), "posted_at", "user_id", "hashtags")
         .withColumn("tags", normal_tags(F.col("hashtags")))
         .select("posted_at", F.inline(facets))
         .groupBy("tag", *facet_types)
@@ -102,7 +102,7 @@ def rank_tag_keywords(
 ) -> DataFrame:
     """Each tag's tokens by shared posts times the logarithm of their lift."""
     documents, n_documents = materialize_counting(
-        post_documents(posts, stop_words).select(
+        post_documents(posts, stop_words, "hashtags").select(
             normal_tags(F.col("hashtags")).alias("tags"), F.array_distinct("tokens").alias("tokens")
         )
     )
@@ -127,7 +127,7 @@ def hashtag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def sketch_daily_authors(posts: DataFrame) -> DataFrame:
     """Per tag and date: its posts and a HyperLogLog sketch of their `authors`."""
     return (
-        tag_uses(posts.where(F.col("user_id").isNotNull()))
+        tag_uses(posts.where(F.col("user_id").isNotNull()), "user_id")
         .groupBy("tag", utc_date("posted_at").alias("post_date"))
         .agg(
             F.count("*").alias("n_posts"),

@@ -17,7 +17,7 @@ from trendloom.sources.tables import Tables
 def measure_coverage(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per language, how many posts, words and distinct terms the lexicon has a score for."""
     by_term = (
-        scored_posts(posts.where(has_text()), lexicon)
+        scored_posts(posts.where(has_text()), lexicon, "lang", "hits", "n_hits", "n_words")
         .withColumn("term", F.explode(plus_null(F.array_distinct("hits.term"))))
         .groupBy("lang", "term")
         .agg(
@@ -47,7 +47,7 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_entry_uses(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each entry's uses in the feed. Only one lower-case word of letters `can_match` at all."""
     words = cleaned_letter_runs(F.col("text")).alias("tokens")
-    uses = count_tokens(distinct_posts(posts.where(has_text())).select(words))
+    uses = count_tokens(distinct_posts(posts.where(has_text()), "text").select(words))
     term = F.col("term")
     can_match = (term == F.lower(term)) & term.rlike(r"\A\p{L}+\z")
     return (
@@ -64,7 +64,7 @@ def lexicon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_posts(posts: DataFrame, ratings: DataFrame) -> DataFrame:
-    return distinct_posts(posts.where(has_text())).join(post_labels(ratings), "post_id")
+    return distinct_posts(posts.where(has_text()), "text").join(post_labels(ratings), "post_id")
 
 
 def compare_with_labels(posts: DataFrame, lexicon: DataFrame, ratings: DataFrame) -> DataFrame:

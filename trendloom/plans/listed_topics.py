@@ -24,10 +24,13 @@ def listed_tokens(topic_lists: DataFrame) -> DataFrame:
     )
 
 
-def _listed_mentions(posts: DataFrame, stop_words: DataFrame, topic_lists: DataFrame) -> DataFrame:
+def _listed_mentions(
+    posts: DataFrame, stop_words: DataFrame, topic_lists: DataFrame, *columns: str
+) -> DataFrame:
     """Dated documents with `mentions`: the token and topic of each listed token in them."""
     entries = listed_tokens(topic_lists).selectExpr("token AS term", "struct(*) AS entry")
-    documents = with_entries(post_documents(posts, stop_words), "tokens", entries, "mentions")
+    documents = post_documents(posts, stop_words, "posted_at", *columns)
+    documents = with_entries(documents, "tokens", entries, "mentions")
     dated = documents.withColumn("post_date", utc_date("posted_at"))
     return with_computed(dated, "mentions", F.array_compact("mentions"))
 
@@ -91,7 +94,7 @@ def compare_aspects(
     def of_whole_term(name: str) -> Column:
         return F.max(F.when(F.col("topic").isNull(), F.col(name))).over(Window.partitionBy("term"))
 
-    documents = _listed_mentions(keep_tracked(posts, track_terms), stop_words, topic_lists)
+    documents = _listed_mentions(keep_tracked(posts, track_terms), stop_words, topic_lists, "terms")
     return (
         with_sentiment(documents, lexicon)
         .withColumn("topic", F.explode(plus_null(F.array_distinct("mentions.topic"))))

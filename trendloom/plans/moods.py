@@ -35,7 +35,7 @@ def score_segments(
     if not delimiter:
         raise ValueError("the delimiter must not be empty")
     pieces = F.posexplode(F.split("text", literal_pattern(F.lit(delimiter))))
-    segments = distinct_posts(posts).select("post_id", pieces.alias("position", "segment"))
+    segments = distinct_posts(posts, "text").select("post_id", pieces.alias("position", "segment"))
     return with_sentiment(segments, lexicon, F.col("segment")).selectExpr(
         "post_id", "position + 1 AS segment_no", "segment", "polarity", "subjectivity"
     )
@@ -52,7 +52,8 @@ def roll_up_mood(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     Only the hourly sums are expanded into the three grains, not the posts.
     """
-    scored = scored_posts(having_hashtags(posts).where(has_text()), lexicon)
+    tagged = having_hashtags(posts).where(has_text())
+    scored = scored_posts(tagged, lexicon, "posted_at", "hashtags", "polarity", "subjectivity")
     hourly = (
         scored.withColumn("tags", normal_tags(F.col("hashtags")))
         .where(F.size("tags") > 0)
@@ -97,7 +98,7 @@ def find_mood_shifts(
         .rangeBetween(-hours_before * HOUR, -HOUR)
     )
     hourly = (
-        scored_tag_uses(posts, lexicon)
+        scored_tag_uses(posts, lexicon, "posted_at")
         .groupBy("tag", slot_start("posted_at", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("n_posts"), F.sum("polarity").alias("total"))
     )
@@ -147,7 +148,7 @@ def polarizing_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_by_author(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each tag's mood over posts and over authors, and the share of its busiest author."""
     by_author = (
-        scored_tag_uses(posts.where(F.col("user_id").isNotNull()), lexicon)
+        scored_tag_uses(posts.where(F.col("user_id").isNotNull()), lexicon, "user_id")
         .groupBy("tag", "user_id")
         .agg(F.count("*").alias("posts"), F.sum("polarity").alias("total"))
     )
@@ -173,7 +174,7 @@ def explain_mood(
     """Split each tag's mean polarity among the lexicon terms, and keep the largest parts."""
     tag_posts = F.max(F.when(F.col("term").isNull(), F.col("n_hits")))
     by_term = (
-        scored_tag_uses(posts, lexicon)
+        scored_tag_uses(posts, lexicon, "hits")
         .select("tag", F.size("hits").alias("post_hits"), F.explode(plus_null("hits")).alias("hit"))
         .groupBy("tag", "hit.term")
         .agg(

@@ -106,7 +106,7 @@ def recompute_window_moods(
     """What the sentiment consumer would have stored had it seen every post once and on time."""
     complete = having_hashtags(posts).where(has_text() & F.col("created_at").isNotNull())
     return (
-        scored_posts(complete, lexicon)
+        scored_posts(complete, lexicon, "posted_at", "hashtags", "polarity")
         .withColumn("hashtag", F.explode(F.array_compact("hashtags")))
         .groupBy(slot_start("posted_at", window_seconds).alias("window_start"), "hashtag")
         .agg(F.avg("polarity").alias("avg_polarity"), F.count("*").alias("n_messages"))

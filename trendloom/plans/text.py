@@ -40,7 +40,7 @@ def measure_cleaning(posts: DataFrame) -> DataFrame:
         effects.append(F.struct(F.lit(name), before != after, F.length(before) - F.length(after)))
         before = after
     return (
-        distinct_posts(stages.select("post_id", F.array(*effects).alias("effects")))
+        distinct_posts(stages.withColumn("effects", F.array(*effects)), "effects")
         .select(F.inline("effects").alias("step", "changed", "removed"))
         .groupBy("step")
         .agg(
@@ -64,7 +64,7 @@ def prepare_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_words(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Every word of the feed with its stem. `is_label` marks each stem's most used word."""
-    documents = with_words(distinct_posts(posts.where(has_text())), stop_words)
+    documents = with_words(distinct_posts(posts.where(has_text()), "text"), stop_words)
     uses = documents.select(F.explode("words").alias("word")).groupBy("word").count()
     stems = uses.select("word", stem(F.col("word")).alias("stem"), F.col("count").alias("n_uses"))
     by_use = Window.partitionBy("stem").orderBy(F.desc("n_uses"), "word")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendloom.functions.arrays import with_following
+from trendloom.functions.arrays import plus_null, with_following
 from trendloom.functions.cleaning import clean
 from trendloom.functions.clock import utc_date
 from trendloom.functions.numbers import exact_fraction
@@ -25,25 +25,29 @@ def rank_rising_tokens(
 
     One is added to both counts, so that a word that is new does not grow without bound.
     """
-    dated = posts.where(has_text()).withColumn("post_date", utc_date("posted_at"))
-    volume = distinct_posts(dated).groupBy("post_date").agg(F.count("*").alias("day_posts"))
-    previous = volume.select(F.date_add("post_date", 1), "day_posts")
-    days = volume.join(previous.toDF("post_date", "posts_before"), "post_date")
-
+    # Every post holds the null token once, so its counts are those of the whole day.
+    documents = post_documents(posts, stop_words, "posted_at").select(
+        utc_date("posted_at").alias("post_date"),
+        F.explode(plus_null(F.array_distinct("tokens"))).alias("token"),
+    )
     day_before = Window.partitionBy("token").orderBy(F.unix_date("post_date")).rangeBetween(-1, -1)
-    counts = count_tokens(post_documents(dated, stop_words), ["post_date"]).select(
-        "post_date",
-        "token",
-        F.col("n_documents").alias("n_posts"),
-        F.coalesce(F.sum("n_documents").over(day_before), F.lit(0)).alias("n_before"),
+    is_total = F.col("token").isNull()
+    common = (
+        documents.groupBy("post_date", "token")
+        .agg(F.count("*").alias("n_posts"))
+        .withColumn("n_before", F.coalesce(F.sum("n_posts").over(day_before), F.lit(0)))
+        .where(is_total | (F.col("n_posts") >= min_posts))
     )
     now, before = F.col("n_posts") + 1, F.col("n_before") + 1
-    order = [exact_fraction(now, before).desc(), "token"]
-    common = counts.where(F.col("n_posts") >= min_posts)
-    leaders = top_per_group(common, ["post_date"], order, limit)
-    growth = now / before * F.col("posts_before") / F.col("day_posts")
-    return leaders.join(days, "post_date").select(
-        "post_date", "place", "token", "n_posts", "n_before", growth.alias("growth")
+    order = [is_total.desc(), exact_fraction(now, before).desc(), "token"]
+    day = F.max(F.when(is_total, F.struct("n_posts", "n_before")))
+    growth = now / before * F.col("day.n_before") / F.col("day.n_posts")
+    return (
+        top_per_group(common, ["post_date"], order, limit + 1)
+        .withColumn("day", day.over(Window.partitionBy("post_date")))
+        .where(~is_total & (F.col("day.n_before") > 0))
+        .withColumn("place", F.col("place") - 1)
+        .select("post_date", "place", "token", "n_posts", "n_before", growth.alias("growth"))
     )
 
 
@@ -57,7 +61,7 @@ def count_phrases(posts: DataFrame, stop_words: DataFrame, min_posts: int = 3) -
     """Neighbouring words found in at least `min_posts` posts, with their lift over chance."""
     pairs = F.filter(with_following(F.col("words")), lambda pair: pair["following"].isNotNull())
     phrases = F.transform(pairs, lambda pair: F.concat_ws(" ", pair["item"], pair["following"]))
-    documents = with_words(distinct_posts(posts.where(has_text())), stop_words)
+    documents = with_words(distinct_posts(posts.where(has_text()), "text"), stop_words)
     counts = materialize(
         count_tokens(documents.select(phrases.alias("tokens"))).select(
             F.substring_index("token", " ", 1).alias("word_1"),
@@ -85,7 +89,8 @@ def find_amplified_wordings(posts: DataFrame, min_authors: int = 3) -> DataFrame
     """Wordings of at least `min_authors` accounts, ignoring links, names, hashtags and case."""
     cleaned = clean(F.col("text"), drop_hashtags=True, literal_link_mark=True)
     wording = F.array_join(letter_runs(cleaned), " ")
-    worded = with_computed(distinct_posts(posts.where(has_text())), "wording", wording)
+    texts = distinct_posts(posts.where(has_text()), "text", "posted_at", "user_id")
+    worded = with_computed(texts, "wording", wording)
     first_post = F.min(F.struct("posted_at", "post_id"))["post_id"]
     return (
         worded.where(F.col("wording") != "")
