@@ -2,7 +2,7 @@
 
 Groups differ widely in size. Those that pass a size check are fitted side by side in one stage,
 each within a task. Larger ones stay spread over the cluster and advance together, with one Spark
-job per iteration. Both ways take the same steps, and every document takes part in at least one.
+job per iteration. Both ways take the same steps, and every document takes part in each of them.
 """
 
 from collections.abc import Sequence
@@ -15,28 +15,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trendloom.operators.lda import TopicSettings
-from trendloom.operators.online_lda import (
-    MIN_BATCH_OCCURRENCES,
-    TopicWeights,
-    gather_expected_counts,
-)
+from trendloom.operators.online_lda import TopicWeights, fit_together
 from trendloom.operators.vocabulary import choose_vocabulary
-from trendloom.sources.workspace import scratch_folder
+from trendloom.sources.workspace import materialize, save_table, scratch_folder
 
-# The most documents plus tokens that one task is given: about 50 MB of arrays and two seconds.
+# The most documents plus tokens that one task is given: about 50 MB of arrays and ten seconds.
 MAX_TASK_SIZE = 1_000_000
 MAX_TASK_SIZE_SETTING = "spark.trendloom.topics.maxTaskSize"
-# The most models of large groups that are handed to the tasks at a time, at about 20 KB each.
+# About so many models of large groups are handed to the tasks at a time, at about 20 KB each.
 MAX_MODELS_AT_ONCE = 1000
 
 _FIT_COLUMNS = "topic int, place int, token string, weight double, token_count bigint"
 
 
-def _count_batches(size: int, settings: TopicSettings) -> int:
-    """Into how many mini-batches a group is cut. The iterations take them in turn."""
-    return min(max(size // MIN_BATCH_OCCURRENCES, 1), settings.iterations)
-
-
 def _start(vocabulary: pa.Table, settings: TopicSettings) -> TopicWeights:
     return TopicWeights.random(vocabulary["token"].to_pylist(), settings.n_topics, settings.seed)
 
@@ -56,12 +47,9 @@ def _fit_within_tasks(documents: DataFrame, settings: TopicSettings) -> DataFram
         if not vocabulary.num_rows:
             return pa.table({})
         vocabulary = vocabulary.sort_by("term_index")
-        n_batches = _count_batches(len(pc.list_flatten(group["tokens"])), settings)
-        batch_numbers = group["lot"].to_numpy() % n_batches
-        model = _start(vocabulary, settings)
+        model, tokens = _start(vocabulary, settings), group["tokens"].combine_chunks()
         for iteration in range(settings.iterations):
-            batch = group["tokens"].filter(batch_numbers == iteration % n_batches)
-            model = model.step_towards(n_batches * model.expected_counts(batch), iteration)
+            model = model.step_towards(model.expected_counts(tokens), iteration)
         return _describe(model, vocabulary, settings).cast(arrow_schema)
 
     vocabularies = choose_vocabulary(documents, ["key"], settings.vocabulary)
@@ -71,9 +59,9 @@ def _fit_within_tasks(documents: DataFrame, settings: TopicSettings) -> DataFram
 
 
 def _fit_across_cluster(
-    documents: DataFrame, groups: pa.Table, n_batches: int, settings: TopicSettings
+    documents: DataFrame, groups: pa.Table, settings: TopicSettings
 ) -> list[pa.Table]:
-    """The mini-batches are written apart first, so that an iteration reads only its own."""
+    """The groups' documents are written apart first, so that an iteration reads no others."""
     spark = documents.sparkSession
 
     def documents_of(some: pa.Table) -> DataFrame:
@@ -87,49 +75,36 @@ def _fit_across_cluster(
     with_vocabulary = chosen["model"].unique()
     vocabularies = [chosen.filter(pc.field("model") == number) for number in with_vocabulary]
     models = [_start(vocabulary, settings) for vocabulary in vocabularies]
-    batched = documents_of(groups.take(with_vocabulary)).select(
-        "model", "tokens", F.pmod("lot", n_batches).alias("batch")
-    )
-
-    with scratch_folder(spark, "mini-batches") as folder:
-        batched.sortWithinPartitions("batch", "model").write.partitionBy("batch").parquet(folder)
-        written = spark.read.schema(batched.schema).parquet(folder)
-        for iteration in range(settings.iterations):
-            batch = written.where(F.col("batch") == iteration % n_batches)
-            models = [
-                model.step_towards(n_batches * counts, iteration)
-                for model, counts in zip(models, gather_expected_counts(batch, models))
-            ]
+    needed = documents_of(groups.take(with_vocabulary)).select("model", "tokens")
+    with scratch_folder(spark, "large-groups") as folder:
+        written = save_table(needed.sortWithinPartitions("model"), folder)
+        models = fit_together(written, models, settings.iterations)
     return [_describe(*fitted, settings) for fitted in zip(models, vocabularies)]
 
 
 def fit_per_group(
-    documents: DataFrame,
-    keys: Sequence[str],
-    document_id: str,
-    settings: TopicSettings = TopicSettings(),
+    documents: DataFrame, keys: Sequence[str], settings: TopicSettings = TopicSettings()
 ) -> DataFrame:
     """Fit a model to each group's `tokens`, over that group's own vocabulary.
 
     Returns the keys with `topic`, `place`, `token`, `weight` and `token_count` for the heaviest
     tokens of each topic. A group without a vocabulary has no rows, and with no keys all documents
-    are one group. Mini-batches are drawn by a hash of `document_id`, so the order of the rows does
-    not matter. `documents` is read several times, so it should be written or cached.
+    are one group, which is never given to a single task. `documents` is read several times, so it
+    should be written or cached.
     """
     spark = documents.sparkSession
-    max_task_size = int(spark.conf.get(MAX_TASK_SIZE_SETTING, str(MAX_TASK_SIZE)))
-    key = F.struct(*keys) if keys else F.lit(0)
-    keyed = documents.select(key.alias("key"), F.hash(document_id).alias("lot"), "tokens")
+    max_task_size = int(spark.conf.get(MAX_TASK_SIZE_SETTING, str(MAX_TASK_SIZE))) if keys else 0
+    keyed = documents.select((F.struct(*keys) if keys else F.lit(0)).alias("key"), "tokens")
     sizes = keyed.groupBy("key").agg(F.sum(F.size("tokens") + 1).alias("size"))
-    large = sizes.where(F.col("size") > max_task_size).select("key").toArrow()
-
-    small = keyed.join(spark.createDataFrame(large), "key", "left_anti") if len(large) else keyed
-    fits = _fit_within_tasks(small, settings)
-    n_batches = _count_batches(max_task_size, settings)
-    for first in range(0, len(large), MAX_MODELS_AT_ONCE):
-        groups = large.slice(first, MAX_MODELS_AT_ONCE)
-        if described := _fit_across_cluster(keyed, groups, n_batches, settings):
-            fits = fits.union(spark.createDataFrame(pa.concat_tables(described)))
+    large = sizes.where(F.col("size") > max_task_size).select("key")
+    n_lots = -(-large.count() // MAX_MODELS_AT_ONCE)
+    large = materialize(large) if n_lots else large
+
+    fits = _fit_within_tasks(keyed.join(large, "key", "left_anti") if n_lots else keyed, settings)
+    for lot in range(n_lots):
+        groups = large.where(F.pmod(F.hash("key"), n_lots) == lot).toArrow()
+        if groups.num_rows and (described := _fit_across_cluster(keyed, groups, settings)):
+            fits = fits.union(materialize(spark.createDataFrame(pa.concat_tables(described))))
     return fits.select(*(F.col("key")[name].alias(name) for name in keys), *fits.columns[1:])
 
 

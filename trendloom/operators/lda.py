@@ -1,23 +1,22 @@
-"""One topic model for one corpus, fitted with MLlib's latent Dirichlet allocation."""
+"""One topic model for one corpus, by latent Dirichlet allocation over all of its documents."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.operators import online_lda
 from trendloom.operators.frames import coalesce_for, with_computed
-from trendloom.operators.vocabulary import Corpus, VocabularyRule, vector_entries, with_vectors
+from trendloom.operators.online_lda import OCCURRENCES_PER_TASK, TopicWeights, fit_together
+from trendloom.operators.vocabulary import Corpus, VocabularyRule
 from trendloom.sources.files import SharedPath
 
-_VOCABULARY_FILE = "vocabulary.json"
+_MODEL_FILE = "model.json"
 
 
 @dataclass(frozen=True)
@@ -35,60 +34,40 @@ class TopicSettings:
             raise ValueError("a topic model needs at least two topics and one iteration")
 
 
-@dataclass(frozen=True)
-class TopicModel:
-    """A fitted model with its vocabulary. With an empty vocabulary there is no `lda`."""
+class TopicModel(TopicWeights):
+    """A fitted model with its vocabulary. With an empty vocabulary it has no topics."""
 
-    vocabulary: list[str]
-    lda: LocalLDAModel | None
+    @classmethod
+    def fit(cls, corpus: Corpus, settings: TopicSettings = TopicSettings()) -> TopicModel:
+        """Fit a model. Every document takes part in every iteration, whatever the corpus's size."""
+        return cls.fit_each(corpus, [settings.n_topics], settings)[0]
 
     @classmethod
-    def fit(
-        cls,
-        corpus: Corpus,
-        settings: TopicSettings = TopicSettings(),
-        vectors: DataFrame | None = None,
-    ) -> TopicModel:
-        """Fit a model to the corpus's non-empty count vectors, or to a written copy of them.
-
-        The mini-batches add up to one pass over a large corpus, and to several over a small one.
-        """
+    def fit_each(
+        cls, corpus: Corpus, topic_counts: Sequence[int], settings: TopicSettings
+    ) -> list[TopicModel]:
+        """Fit a model for each number of topics, in the same passes over the documents."""
         if not corpus.vocabulary:
-            return cls([], None)
-        occurrences = sum(corpus.token_counts)
-        batch_share = max(1 / settings.iterations, online_lda.MIN_BATCH_OCCURRENCES / occurrences)
-        estimator = LDA(
-            k=settings.n_topics,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            subsamplingRate=min(1.0, batch_share),
-            learningOffset=online_lda.LEARNING_OFFSET,
-            learningDecay=online_lda.LEARNING_DECAY,
-            docConcentration=[online_lda.DOCUMENT_PRIOR],
-            optimizeDocConcentration=False,
+            return [cls([], np.empty((0, 0))) for _ in topic_counts]
+        starts = [TopicWeights.random(corpus.vocabulary, n, settings.seed) for n in topic_counts]
+        work = sum(corpus.token_counts) * len(starts)
+        documents = coalesce_for(corpus.documents, work, OCCURRENCES_PER_TASK).select(
+            "tokens", F.explode(F.lit(list(range(len(starts))))).alias("model")
         )
-        features = (corpus.non_empty_vectors() if vectors is None else vectors).select("features")
-        lda = estimator.fit(coalesce_for(features, occurrences, online_lda.OCCURRENCES_PER_TASK))
-        return cls(corpus.vocabulary, lda)
+        fitted = fit_together(documents, starts, settings.iterations)
+        return [cls(model.vocabulary, model.weights) for model in fitted]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder. The vocabulary comes last and marks it as complete."""
-        folder = SharedPath(spark, path)
-        if self.lda is not None:
-            self.lda.save(str(folder / "lda"))
-        folder.create_file(_VOCABULARY_FILE, json.dumps(self.vocabulary))
+        """Write the model to a new folder."""
+        content = {"vocabulary": self.vocabulary, "weights": self.weights.tolist()}
+        SharedPath(spark, path).create_file(_MODEL_FILE, json.dumps(content))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
         """Read a saved model."""
-        folder = SharedPath(spark, path)
-        vocabulary = json.loads((folder / _VOCABULARY_FILE).read_text())
-        return cls(vocabulary, LocalLDAModel.load(str(folder / "lda")) if vocabulary else None)
-
-    def ranked_tokens(self, limit: int | None = None) -> pa.Table:
-        """`topic`, `place`, `token`, `term_index` and `weight` of each topic's heaviest tokens."""
-        weights = np.empty((0, 0)) if self.lda is None else self.lda.topicsMatrix().toArray().T
-        return online_lda.TopicWeights(self.vocabulary, weights).ranked_tokens(limit)
+        content = json.loads((SharedPath(spark, path) / _MODEL_FILE).read_text())
+        vocabulary, weights = content["vocabulary"], content["weights"]
+        return cls(vocabulary, np.reshape(weights, (len(weights), len(vocabulary))))
 
     def top_tokens(self, limit: int) -> dict[int, list[str]]:
         """Each topic's heaviest tokens, heaviest first."""
@@ -103,15 +82,14 @@ class TopicModel:
         Adds `n_known`, their occurrences of vocabulary tokens, the topic shares `mixture`, and
         `main_topic`, counted from 1. The last two are null if no token is known.
         """
-        vectors = vector_entries(with_vectors(documents, self.vocabulary))
-        mixture = F.lit(None).cast("array<double>")
-        if self.lda is not None:
-            vectors = self.lda.transform(vectors)
-            mixture = F.when(F.size("entries") > 0, vector_to_array("topicDistribution"))
-        n_known = F.aggregate("entries.token_count", F.lit(0).cast("bigint"), lambda a, b: a + b)
-        return with_computed(vectors, "mixture", mixture).select(
-            *documents.columns,
-            n_known.alias("n_known"),
-            "mixture",
-            F.array_position("mixture", F.array_max("mixture")).cast("int").alias("main_topic"),
-        )
+
+        def infer(lists: pa.Array) -> pa.Array:
+            n_known, shares = self.mixtures(lists)
+            mixtures = pa.array(list(shares), pa.list_(pa.float64()), mask=n_known == 0)
+            return pa.StructArray.from_arrays([n_known, mixtures], ["n_known", "mixture"])
+
+        # In a fixed order of the tokens, rounding cannot tell equal bags of words apart.
+        inferred = F.arrow_udf(infer, "n_known long, mixture array<double>")(F.sort_array("tokens"))
+        main_topic = F.array_position("mixture", F.array_max("mixture")).cast("int")
+        scored = with_computed(documents, "_inferred", inferred)
+        return scored.select(*documents.columns, "_inferred.*").withColumn("main_topic", main_topic)

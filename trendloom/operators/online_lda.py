@@ -1,7 +1,8 @@
 """One step of online LDA (Hoffman, Blei and Bach, 2010), within a task or across the cluster.
 
-MLlib fits one model at a time and always from scratch. This step serves the two cases that it
-leaves open: many models in the same Spark jobs, and carrying a model on from batch to batch.
+MLlib fits one model at a time, always from scratch, and on samples drawn with replacement, which
+leave documents out. This step reads every document, fits many models in the same Spark jobs, and
+can carry a model on from batch to batch.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ DOCUMENT_PRIOR = 0.1
 # Iteration t moves the weights by (offset + t) ** -decay. Ten iterations need long steps.
 LEARNING_OFFSET = 1.0
 LEARNING_DECAY = 0.51
-# A mini-batch with fewer token occurrences than this would make the steps erratic.
-MIN_BATCH_OCCURRENCES = 50_000
 # With fewer token occurrences than this, a task takes longer to start than to do its share.
-OCCURRENCES_PER_TASK = 120_000
+OCCURRENCES_PER_TASK = 50_000
 
 _DOCUMENT_ITERATIONS = 12
+# The arrays of this many short documents stay in the processor's cache.
+_DOCUMENTS_AT_A_TIME = 1000
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -53,8 +54,8 @@ class TopicWeights:
         """The weights, scaled to add up to 1 in each topic."""
         return self.weights / self.weights.sum(axis=1, keepdims=True)
 
-    def expected_counts(self, documents: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """Share out the occurrences in some token lists among the topics. The results add up."""
+    def _share_out(self, documents: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+        """For each occurrence of a known token: its document, its token and each topic's share."""
         token = pc.index_in(pc.list_flatten(documents), pa.array(self.vocabulary))
         document = pc.list_parent_indices(documents).filter(token.is_valid()).to_numpy()
         token = token.drop_null().to_numpy()
@@ -66,7 +67,24 @@ class TopicWeights:
             mixtures = np.stack([np.bincount(document, topic) for topic in shares])
             shares = affinity * _exp_digamma(mixtures + DOCUMENT_PRIOR).take(document, axis=1)
             shares /= shares.sum(axis=0)
-        return np.stack([np.bincount(token, topic, len(self.vocabulary)) for topic in shares])
+        return document, token, shares
+
+    def expected_counts(self, documents: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Share out the occurrences in some token lists among the topics. The results add up."""
+        counts = np.zeros_like(self.weights)
+        for first in range(0, len(documents), _DOCUMENTS_AT_A_TIME):
+            _, token, shares = self._share_out(documents.slice(first, _DOCUMENTS_AT_A_TIME))
+            counts += [np.bincount(token, topic, len(self.vocabulary)) for topic in shares]
+        return counts
+
+    def mixtures(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each token list: its occurrences of known tokens, and its row of topic shares."""
+        if not self.vocabulary:
+            return np.zeros(len(documents), np.int64), np.empty((len(documents), 0))
+        document, _, shares = self._share_out(documents)
+        weights = np.stack([np.bincount(document, topic, len(documents)) for topic in shares])
+        weights = weights + DOCUMENT_PRIOR
+        return np.bincount(document, minlength=len(documents)), (weights / weights.sum(axis=0)).T
 
     def step_towards(self, counts: np.ndarray, iteration: int) -> TopicWeights:
         """Move towards the prior plus the expected counts. Iterations count from 0."""
@@ -118,3 +136,13 @@ def gather_expected_counts(
     cells = np.zeros((len(models), max(model.weights.size for model in models)))
     cells[sums["model"].to_numpy(), sums["cell"].to_numpy()] = sums["count"].to_numpy()
     return [np.resize(row, model.weights.shape) for row, model in zip(cells, models)]
+
+
+def fit_together(
+    documents: DataFrame, models: Sequence[TopicWeights], iterations: int
+) -> list[TopicWeights]:
+    """Improve all models by one pass over their documents per iteration."""
+    for iteration in range(iterations):
+        counts = gather_expected_counts(documents, models)
+        models = [model.step_towards(own, iteration) for model, own in zip(models, counts)]
+    return list(models)

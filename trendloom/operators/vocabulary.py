@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.linalg import SparseVector
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +38,7 @@ def with_vectors(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Add `features` to every document: its token counts, as wide as the vocabulary."""
     if not vocabulary:
         # MLlib refuses an empty vocabulary.
-        no_cells = F.udf(lambda: SparseVector(0, {}), SparseVector.__UDT__, useArrow=False)
-        return documents.withColumn("features", no_cells())
+        return documents.withColumn("features", array_to_vector(F.array().cast("array<double>")))
     model = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
     return model.transform(documents.withColumn("tokens", F.coalesce("tokens", F.array())))
 
@@ -48,7 +47,7 @@ def vector_entries(vectorized: DataFrame) -> DataFrame:
     """Add `entries`: the `term_index` and `token_count` of the non-zero cells of `features`."""
     cells = let(F.unwrap_udt("features"), lambda v: F.arrays_zip(v["indices"], v["values"]))
     entries = cells.cast("array<struct<term_index:int,token_count:bigint>>")
-    return with_computed(vectorized, "entries", entries)
+    return with_computed(vectorized, "entries", F.coalesce(entries, F.array()))
 
 
 def token_array(vocabulary: Sequence[str]) -> Column:

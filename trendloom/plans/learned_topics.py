@@ -18,9 +18,8 @@ from trendloom.operators.posts import post_documents
 from trendloom.operators.sentiment import with_sentiment
 from trendloom.operators.tracking import keep_tracked
 from trendloom.operators.vocabulary import Corpus, token_array
-from trendloom.session import run_side_by_side
 from trendloom.sources.tables import Tables
-from trendloom.sources.workspace import materialize, materialize_counting, new_folder
+from trendloom.sources.workspace import materialize, new_folder
 
 
 def train_topic_model(
@@ -64,7 +63,7 @@ def follow_learned_topics(
     settings: TopicSettings = TopicSettings(),
 ) -> DataFrame:
     """Posts and mood per day and main topic, beside those of the whole day."""
-    documents = with_sentiment(post_documents(posts, stop_words), lexicon).select(
+    documents = with_sentiment(post_documents(posts, stop_words, "posted_at"), lexicon).select(
         utc_date("posted_at").alias("post_date"), "tokens", "polarity"
     )
     corpus = Corpus.write(documents, settings.vocabulary)
@@ -120,13 +119,9 @@ def compare_topic_counts(
     corpus = Corpus.write(post_documents(posts, stop_words).select("tokens"), settings.vocabulary)
     if len(corpus.vocabulary) < 2:
         return spark.createDataFrame(_TOPIC_COUNT_SCHEMA.empty_table())
-    vectors, n_documents = materialize_counting(corpus.non_empty_vectors().select("features"))
-
-    def leading_tokens(n_topics: int) -> dict[int, list[str]]:
-        model = TopicModel.fit(corpus, replace(settings, n_topics=n_topics), vectors)
-        return model.top_tokens(settings.top_tokens)
-
-    models = dict(zip(counts, run_side_by_side(spark, leading_tokens, counts)))
+    n_documents = corpus.non_empty_vectors().count()
+    fitted = zip(counts, TopicModel.fit_each(corpus, counts, settings))
+    models = {n_topics: model.top_tokens(settings.top_tokens) for n_topics, model in fitted}
     leading = {token for model in models.values() for tokens in model.values() for token in tokens}
     together = count_joint_documents(corpus.documents, sorted(leading))
 
@@ -156,10 +151,10 @@ def fit_term_topics(
     settings: TopicSettings = TopicSettings(),
 ) -> DataFrame:
     """A topic model for each term, fitted to the posts that match it."""
-    tracked = post_documents(keep_tracked(posts, track_terms), stop_words)
-    documents = materialize(tracked.select(F.explode("terms").alias("term"), "post_id", "tokens"))
+    tracked = post_documents(keep_tracked(posts, track_terms), stop_words, "terms")
+    documents = materialize(tracked.select(F.explode("terms").alias("term"), "tokens"))
     volumes = documents.groupBy("term").agg(F.count("*").alias("n_posts"))
-    return fit_per_group(documents, ["term"], "post_id", settings).join(volumes, "term")
+    return fit_per_group(documents, ["term"], settings).join(volumes, "term")
 
 
 def term_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:

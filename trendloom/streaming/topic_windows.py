@@ -17,6 +17,8 @@ from trendloom.sources.workspace import materialize
 from trendloom.streaming.jobs import StreamJob, append_to, cached
 
 _TOKEN_COLUMNS = ["token string", "token_count bigint", "topic int"]
+# The columns that the topic consumer stores.
+TOPIC_SCHEMA = ", ".join(["window_start timestamp", "window_end timestamp", *_TOKEN_COLUMNS])
 
 
 def distinct_messages_job(
@@ -68,10 +70,10 @@ def _fitting_job(
     def fit_and_store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             if batch.count():
-                fits = fit_per_group(batch, bounds, "digest", settings)
+                fits = fit_per_group(batch, bounds, settings)
                 table.append(first_topic_counts(fits, bounds), batch_id)
 
-    needed = documents.select(*bounds, "digest", "tokens")
+    needed = documents.select(*bounds, "tokens")
     return StreamJob(name, needed, fit_and_store, table.progress_path)
 
 
