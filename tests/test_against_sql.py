@@ -6,6 +6,7 @@ from tests.support import assert_same_rows, result_of
 from trendloom.catalog import all_queries, plain_sql
 from trendloom.operators.dictionary import MAX_TERMS_SETTING
 from trendloom.session import temporary_settings
+from trendloom.streaming.topic_windows import topic_model_stream
 
 STATED = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
@@ -23,8 +24,21 @@ def test_odd_tables_give_every_query_rows(odd, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["score_sentiment", "prepare_tokens", "term_share_of_voice", "listed_topic_sentiment"]
+    "name",
+    [
+        *["score_sentiment", "prepare_tokens", "term_share_of_voice", "listed_topic_sentiment"],
+        *["hashtag_sentiment_stream", "track_and_publish", "term_sentiment_stream"],
+    ],
 )
 def test_word_lists_too_large_to_hand_out_are_joined(odd, spark, name):
     with temporary_settings(spark, {MAX_TERMS_SETTING: "2"}):
         assert_same_rows(odd.run(STATED[name]), odd.sql(plain_sql(STATED[name])))
+
+
+def test_the_topic_consumer_gives_the_same_rows_with_joined_stop_words(odd, spark):
+    def counts():
+        return odd.run(topic_model_stream).drop("topic")
+
+    with temporary_settings(spark, {MAX_TERMS_SETTING: "2"}):
+        joined = counts()
+    assert_same_rows(joined, counts())

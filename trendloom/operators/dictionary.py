@@ -1,17 +1,27 @@
 """Looking up every word of a message in a word list, such as the lexicon or the tracked terms.
 
 A list that passes a size check travels to the tasks as a constant of the plan. The lookup then
-needs no shuffle and no state, so it also works on a stream. A larger list is joined instead.
+needs no shuffle. A larger list is joined word by word. Neither way keeps any state, so both work on
+streams.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
-from trendloom.operators.frames import join_hot_keys
+from trendloom.operators.frames import join_hot_keys, with_computed
+from trendloom.sources.workspace import materialize
 
 MAX_TERMS_SETTING = "spark.trendloom.wordList.maxTerms"
-MAX_TERMS = 200_000
-MAX_CHARACTERS = 16 << 20
+# A larger constant takes longer to plan, again in every micro-batch, than a join takes to run.
+MAX_TERMS = 20_000
+MAX_CHARACTERS = 2 << 20
+
+# The joined words of a micro-batch are put together in this many pieces per shuffle partition.
+_LOTS_PER_PARTITION = 16
 
 
 def collect_if_small(word_list: DataFrame, at_most: int | None = None) -> list[Row] | None:
@@ -30,7 +40,8 @@ def with_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) ->
     """
     listed = collect_if_small(entries.selectExpr("hash(term)", "to_json(map(term, entry))"))
     if listed is None:
-        return _with_joined_entries(rows, words, entries, into)
+        join = _with_streamed_entries if rows.isStreaming else _with_joined_entries
+        return join(rows, words, entries, into)
 
     # Spark searches a constant map from the front, so the list is cut into short pages by the hash
     # of the term.
@@ -46,11 +57,6 @@ def with_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) ->
 
 def _with_joined_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) -> DataFrame:
     """`with_entries` for a list of any size: each distinct array is joined word by word."""
-    if rows.isStreaming:
-        raise ValueError(
-            f"the word list is too large for a stream: raise {MAX_TERMS_SETTING}, "
-            "or apply it to the micro-batches in foreachBatch"
-        )
     positions = (
         rows.select(words)
         .distinct()
@@ -68,3 +74,41 @@ def _with_joined_entries(rows: DataFrame, words: str, entries: DataFrame, into:
     )
     keyed = rows.withColumn("_digest", F.sha2(F.to_json(words), 256))
     return join_hot_keys(keyed, looked_up, ["_digest"], "left").drop("_digest")
+
+
+def _put_together(lines: pa.Table) -> pa.Table:
+    """Each `row`, which stands at position 0, with the entries at the positions after it."""
+    owner = lines["owner"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    position = lines["position"].to_numpy()
+    of_rows, of_words = np.flatnonzero(position == 0), np.flatnonzero(position)
+    # Equal rows have the same owner, so each of their positions is there several times.
+    places, once = np.unique((owner << 32 | position)[of_words], return_index=True)
+    offsets = np.searchsorted(places >> 32, np.arange(owner.max() + 2))
+    lists = pa.ListArray.from_arrays(offsets, lines["entry"].take(of_words[once]).combine_chunks())
+    return pa.table({"row": lines["row"].take(of_rows), "entries": lists.take(owner[of_rows])})
+
+
+def _with_streamed_entries(rows: DataFrame, words: str, entries: DataFrame, into: str) -> DataFrame:
+    """The join for a stream, where an aggregation would keep state and hold rows back.
+
+    A row and its words pass the join as separate lines, which meet again within their micro-batch.
+    """
+    row = F.struct(*rows.columns)
+    padded = F.array_prepend(F.coalesce(words, F.array()), F.col("_owner"))
+    lines = (
+        with_computed(rows, "_owner", F.sha2(F.concat(F.xxhash64(row), F.to_json(row)), 256))
+        .select("*", F.posexplode(padded).alias("_position", "_term"))
+        .select("_owner", "_position", "_term", F.when(F.col("_position") == 0, row))
+        .toDF("owner", "position", "term", "row")
+    )
+    n_lots = _LOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entry_type = entries.schema["entry"].dataType
+    schema = StructType().add("row", rows.schema).add("entries", ArrayType(entry_type)).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+    return (
+        lines.join(materialize(entries), "term", "left")
+        .withColumn("lot", F.pmod(F.xxhash64("owner"), n_lots))
+        .groupBy("lot")
+        .applyInArrow(lambda lot: _put_together(lot).cast(arrow_schema), schema)
+        .select("row.*", F.when(F.col("row")[words].isNotNull(), F.col("entries")).alias(into))
+    )

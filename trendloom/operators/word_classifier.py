@@ -1,23 +1,23 @@
-"""A naive Bayes classifier over the words of a text. Training takes a fixed number of passes."""
+"""A naive Bayes classifier over the words of a text. The model is a table with a row per word."""
 
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.operators.dictionary import with_entries
 from trendloom.sources.files import SharedPath
+from trendloom.sources.workspace import materialize
 
-# The model is handed to every task, so its number of words is bounded.
-MAX_WORDS = 1 << 17
 MIN_EXAMPLES_PER_WORD = 3
 
+# A cost is a negative log probability in millionths. Integers add up alike in any order.
+_COST_UNIT = 1_000_000
+_WORD_SCHEMA = "term string, entry array<bigint>"
 _LABELS_FILE = "labels.json"
 
 
@@ -29,54 +29,68 @@ def most_common_labels(examples: DataFrame, limit: int) -> list:
 
 @dataclass(frozen=True)
 class WordClassifier:
-    """Ranks `labels` for a row's `words`. With nothing to learn from, it keeps their order."""
+    """Ranks `labels` for a row's `words`. With nothing to learn from, it keeps their order.
+
+    `word_costs` has each known `term` with its cost under every label as the array `entry`.
+    """
 
     labels: list
-    pipeline: PipelineModel | None
+    prior_costs: list[int]
+    word_costs: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, labels: list) -> WordClassifier:
-        """Learn from the examples whose `label` is listed. Each listed label needs an example."""
+    def fit(
+        cls, examples: DataFrame, labels: list, min_examples: int = MIN_EXAMPLES_PER_WORD
+    ) -> WordClassifier:
+        """Learn every word that at least `min_examples` examples with a listed `label` hold."""
         if len(labels) < 2:
-            return cls(labels, None)
-        numbered = examples.where(F.col("label").isin(labels)).select(
-            "words", (F.array_position(F.lit(labels), F.col("label")) - 1).alias("label")
+            no_words = examples.sparkSession.read.schema(_WORD_SCHEMA).parquet()
+            return cls(labels, [0] * len(labels), no_words)
+        listed = examples.where(F.col("label").isin(labels))
+        per_label = F.array(*(F.count_if(F.col("label") == label) for label in labels))
+        counts = materialize(
+            listed.select("label", F.explode(F.array_distinct("words")).alias("term"))
+            .groupBy("term")
+            .agg(per_label.alias("counts"), F.count("*").alias("n_examples"))
+            .where(F.col("n_examples") >= min_examples)
         )
-        vectorizer = CountVectorizer(
-            inputCol="words",
-            outputCol="features",
-            minDF=MIN_EXAMPLES_PER_WORD,
-            vocabSize=MAX_WORDS,
-            binary=True,
-        ).fit(numbered)
-        if not vectorizer.vocabulary:
-            return cls(labels, None)
-        bayes = NaiveBayes().fit(vectorizer.transform(numbered))
-        return cls(labels, PipelineModel([vectorizer, bayes]))
+        # Adding one to every count keeps an unseen pair of word and label possible.
+        smoothed = [F.col("counts")[index] + 1 for index in range(len(labels))]
+        totals = counts.agg(*map(F.sum, smoothed)).first()
+        costs = (F.log(F.lit(total) / count) * _COST_UNIT for total, count in zip(totals, smoothed))
+        word_costs = counts.select("term", F.array(*costs).cast("array<bigint>").alias("entry"))
+        [n_examples] = listed.agg(per_label).first()
+        n_all = sum(n_examples) + len(labels)
+        prior_costs = [int(math.log(n_all / (n + 1)) * _COST_UNIT) for n in n_examples]
+        return cls(labels, prior_costs, word_costs)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder. The labels come last and mark it as complete."""
         folder = SharedPath(spark, path)
-        if self.pipeline is not None:
-            self.pipeline.save(str(folder / "pipeline"))
-        folder.create_file(_LABELS_FILE, json.dumps(self.labels))
+        self.word_costs.write.parquet(str(folder / "words"))
+        folder.create_file(_LABELS_FILE, json.dumps([self.labels, self.prior_costs]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordClassifier:
         """Read a saved model."""
         folder = SharedPath(spark, path)
-        stages = folder / "pipeline"
-        pipeline = PipelineModel.load(str(stages)) if stages.exists() else None
-        return cls(json.loads((folder / _LABELS_FILE).read_text()), pipeline)
+        word_costs = spark.read.schema(_WORD_SCHEMA).parquet(str(folder / "words"))
+        return cls(*json.loads((folder / _LABELS_FILE).read_text()), word_costs)
 
     def with_ranking(self, rows: DataFrame) -> DataFrame:
-        """Add `ranking`: all labels, the likeliest first."""
+        """Add `ranking`: all labels, the likeliest first. Works on tables and streams."""
         labels = F.lit(self.labels)
-        if self.pipeline is None:
+        if len(self.labels) < 2:
             return rows.withColumn("ranking", labels)
+
+        def add(so_far: Column, of_word: Column) -> Column:
+            return F.zip_with(so_far, of_word, lambda a, b: a + b)
+
+        distinct = rows.withColumn("_terms", F.array_distinct(F.coalesce("words", F.array())))
+        priors = F.lit(self.prior_costs).cast("array<bigint>")
         costs = F.transform(
-            vector_to_array("rawPrediction"),
-            lambda score, index: F.struct(-score, index, labels[index].alias("label")),
+            F.aggregate(F.array_compact("_costs"), priors, add),
+            lambda cost, index: F.struct(cost, index, labels[index].alias("label")),
         )
-        ranking = F.sort_array(costs)["label"].alias("ranking")
-        return self.pipeline.transform(rows).select(*rows.columns, ranking)
+        looked_up = with_entries(distinct, "_terms", self.word_costs, "_costs")
+        return looked_up.select(*rows.columns, F.sort_array(costs)["label"].alias("ranking"))
