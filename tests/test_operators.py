@@ -84,7 +84,8 @@ def test_components_across_partitions(spark, many_partitions):
     names = [f"n{number}" for number in random.Random(0).sample(range(500), 500)]
     path, ring, star, lonely = names[:200], names[200:230], names[230:499], names[499:]
     links = [*pairwise(path), *pairwise(ring + ring), *((star[0], leaf) for leaf in star)]
-    found = connected_components(spark.createDataFrame([*links, tuple(lonely * 2)], ["a", "b"]))
+    rows = spark.createDataFrame([*links, tuple(lonely * 2)], ["a", "b"]).repartition(6)
+    found = connected_components(rows, links_at_a_time=20)
     expected = [(node, min(part)) for part in (path, ring, star, lonely) for node in part]
     assert sorted(as_tuples(found)) == sorted(expected)
 
@@ -130,7 +131,7 @@ def test_neighbours_from_cells_with_a_third_of_all_profiles_equal(spark):
     cosines = units @ units.T - 2 * np.eye(600)
     fifth_best = np.sort(cosines)[:, -5]
 
-    found = as_dicts(nearest_neighbours(profiles, profiles, 16, 5, max_scanned=100, tile_rows=64))
+    found = as_dicts(nearest_neighbours(profiles, profiles, 16, 5, n_sampled=100, tile_rows=64))
     assert len(grouped(found, "item", "neighbour")) == len(grouped(found, "item", "place")) == 3000
     assert set(grouped(found, "place")) == {1, 2, 3, 4, 5}
     exact = [cosines[int(row["item"]), int(row["neighbour"])] for row in found]

@@ -21,17 +21,20 @@ from trendloom.functions.numbers import SCORE_DECIMALS, denoised
 from trendloom.operators.frames import top_per_group
 from trendloom.sources.workspace import materialize, materialize_counting
 
-# Bounds on what is handed to every task: this many queries, and this many cell centres.
-MAX_SCANNED_QUERIES = 2048
-MAX_CELLS = 1024
+# On this many queries it is measured how many cells must be looked into.
+RECALL_SAMPLE = 256
 # A crowded cell is cut into tiles of about this many queries by this many candidates.
 TILE_ROWS = 2048
 
-_DRAWN_PER_CELL = 16
-_CENTRE_ITERATIONS = 5
+_CENTRE_ITERATIONS = 2
 _MATCH_SCHEMA = "item string, neighbour string, similarity double"
 
 
+def _in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(first, TILE_ROWS) for first in range(0, len(batch), TILE_ROWS))
+
+
 def _unit_vectors(profiles: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     rows = pc.list_parent_indices(profiles["vector"]).to_numpy()
     index, value = pc.list_flatten(profiles["vector"]).flatten()
@@ -76,10 +79,8 @@ def _scan(queries: pa.Table, candidates: DataFrame, width: int, limit: int) -> D
     """The true neighbours of a few queries, from one pass over the candidates."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, TILE_ROWS):
-                tile = pa.table(batch.slice(first, TILE_ROWS))
-                yield from _best_matches(queries, tile, width, limit).to_batches()
+        for tile in _in_tiles(batches):
+            yield from _best_matches(queries, pa.table(tile), width, limit).to_batches()
 
     return _rank(candidates.mapInArrow(match, _MATCH_SCHEMA), limit)
 
@@ -90,11 +91,20 @@ def _draw(profiles: DataFrame, count: int, purpose: str) -> pa.Table:
 
 
 def _cell_centres(candidates: DataFrame, n_cells: int, width: int) -> np.ndarray:
-    """k-means on a few candidates per cell. Rough centres cost time, but no neighbours."""
-    points = _unit_vectors(_draw(candidates, n_cells * _DRAWN_PER_CELL, "centres"), width)
-    centres = points[:n_cells].copy()
+    """A few steps of k-means over all candidates. Rough centres cost time, but no neighbours."""
+    centres = _unit_vectors(_draw(candidates, n_cells, "centres"), width)
+
+    def sum_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(centres)
+        for tile in _in_tiles(batches):
+            points = _unit_vectors(tile, width)
+            np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "part": sums[sums != 0]})
+
     for _ in range(_CENTRE_ITERATIONS):
-        np.add.at(centres, (points @ centres.T).argmax(axis=1), points)
+        parts = candidates.mapInArrow(sum_by_cell, "place long, part double")
+        place, total = parts.groupBy("place").sum("part").toArrow().columns
+        centres.flat[place.to_numpy()] += total.to_numpy()
         centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     return centres
 
@@ -113,9 +123,9 @@ class _Assignment(NamedTuple):
 
 def _put_in_nearest_cells(profiles: DataFrame, centres: np.ndarray, count: int) -> _Assignment:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nearest = _cells_by_nearness(batch, centres)[:, :count]
-            yield batch.append_column("nearest", pa.array(list(nearest)))
+        for tile in _in_tiles(batches):
+            nearest = _cells_by_nearness(tile, centres)[:, :count]
+            yield tile.append_column("nearest", pa.array(list(nearest)))
 
     assigned = profiles.mapInArrow(assign, f"{profiles.schema.toDDL()}, nearest array<int>")
     rows = materialize(assigned).select("item", "vector", F.explode("nearest").alias("cell"))
@@ -131,7 +141,7 @@ def _cells_to_probe(
     truth = _scan(sample, housed, centres.shape[1], limit).join(homes, "neighbour").toArrow()
     query = pc.index_in(truth["item"], sample["item"].combine_chunks()).to_numpy()
     depth = np.argsort(_cells_by_nearness(sample, centres), axis=1)[query, truth["cell"].to_numpy()]
-    return int(np.quantile(depth, recall, method="higher")) + 1
+    return int(np.quantile(depth, recall, method="higher")) + 1 if len(depth) else 1
 
 
 def _search_cells(
@@ -162,24 +172,24 @@ def nearest_neighbours(
     width: int,
     limit: int,
     recall: float = 0.98,
-    max_scanned: int = MAX_SCANNED_QUERIES,
+    n_sampled: int = RECALL_SAMPLE,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """For each query `item`, `limit` other candidates as `place`, `neighbour` and `similarity`.
 
-    Vectors are `width` wide and not zero. Up to `max_scanned` queries are answered exactly; for
-    more, about `recall` of the true neighbours are found. Both inputs may be read several times.
+    Vectors are `width` wide and not zero. About `recall` of the true neighbours are found, as
+    measured on `n_sampled` queries. The cells, whose centres every task gets, number the square
+    root of the candidates. Both inputs may be read several times.
     """
-    sample = _draw(queries, max_scanned + 1, "recall")
-    if sample.num_rows <= max_scanned or candidates.isEmpty():
-        return _scan(sample, candidates, width, limit)
-
     # Among equal profiles only the smallest names can be anyone's neighbours.
     candidates, n_candidates = materialize_counting(
         top_per_group(candidates, ["vector"], ["item"], limit + 1).drop("place")
     )
-    centres = _cell_centres(candidates, min(MAX_CELLS, math.isqrt(n_candidates)), width)
+    if not n_candidates:
+        return _rank(queries.sparkSession.createDataFrame([], _MATCH_SCHEMA), limit)
+    centres = _cell_centres(candidates, math.isqrt(n_candidates), width)
     housed = _put_in_nearest_cells(candidates, centres, 1)
+    sample = _draw(queries, n_sampled, "recall")
     for_recall = _cells_to_probe(sample, housed.rows, centres, limit, recall)
     # Even the emptiest cells that a query could probe must hold `limit` others between them.
     for_a_full_list = int(np.searchsorted(np.cumsum(sorted(housed.cell_sizes)), limit + 1)) + 1
