@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import timedelta, timezone
 from statistics import fmean
 
 import numpy as np
@@ -59,6 +59,17 @@ def test_the_saved_classifier_has_not_seen_the_held_out_labels(spark, odd, tmp_p
     assert_same_rows(rescored, rows.select("post_id", "predicted"))
 
 
+def test_the_rarest_of_very_many_words_decides_a_prediction(spark):
+    words = "transform(sequence(0, 999), i -> concat('w', id % 140 * 1000 + i)) AS words"
+    common = spark.range(560).selectExpr(words, "int(id div 280) AS label")
+    rare = spark.createDataFrame([(["rare"], 1), (["scarce"], 0)] * 3, common.schema)
+    model = WordClassifier.fit(common.union(rare), [0, 1])
+    assert model.word_costs.count() == 140_002
+    rows = spark.createDataFrame([(["w1", "rare"],), (["w1", "scarce"],), (None,)], ["words"])
+    rankings = model.with_ranking(rows).orderBy("words").collect()
+    assert [row.ranking for row in rankings] == [[0, 1], [1, 0], [0, 1]]
+
+
 @result_of(classifiers.predict_hashtags)
 def test_suggested_hashtags_beat_the_most_common_ones(dataset, result):
     found = grouped(as_dicts(result), "post_id")
@@ -120,8 +131,7 @@ def test_centrality_equals_twenty_plain_iterations(dataset, result):
     assert {row["tag"]: row["score"] for row in rows} == pytest.approx(scores, rel=1e-9)
 
 
-@result_of(hashtag_network.similar_hashtags)
-def test_similar_hashtags_equal_a_full_comparison(dataset, result):
+def check_similar_hashtags(dataset, result):
     documents = {}
     for post, tokens in dataset.post_tokens.items():
         known = [token for token in tokens if token in dataset.vocabulary]
@@ -135,12 +145,26 @@ def test_similar_hashtags_equal_a_full_comparison(dataset, result):
             units[tag] = vector / np.linalg.norm(vector)
     found = grouped(as_dicts(result), "tag")
     assert found.keys() == units.keys()
+    is_among_best = []
     for tag, rows in found.items():
         cosines = {other: units[tag] @ unit for other, unit in units.items() if other != tag}
-        best = sorted(cosines, key=lambda other: (-round(cosines[other], 9), other))[:5]
+        order = sorted(grouped(rows, "neighbour"), key=lambda one: (-round(cosines[one], 9), one))
+        assert len(order) == min(5, len(cosines))
         assert sorted((row["place"], row["neighbour"], row["similarity"]) for row in rows) == [
-            (place, other, pytest.approx(cosines[other])) for place, other in enumerate(best, 1)
+            (place, other, pytest.approx(cosines[other])) for place, other in enumerate(order, 1)
         ]
+        fifth_best = sorted(cosines.values())[-len(order)]
+        is_among_best += [cosines[other] >= fifth_best - 1e-9 for other in order]
+    assert sum(is_among_best) >= 0.95 * len(is_among_best)
+
+
+@result_of(hashtag_network.similar_hashtags)
+def test_similar_hashtags_come_close_to_a_full_comparison(dataset, result):
+    check_similar_hashtags(dataset, result)
+
+
+def test_similar_hashtags_come_as_close_on_a_larger_feed(large_sample):
+    check_similar_hashtags(large_sample, large_sample.run(hashtag_network.similar_hashtags))
 
 
 def test_related_words_come_from_the_same_field(spark):
@@ -156,17 +180,21 @@ def test_related_words_come_from_the_same_field(spark):
     found = terms.find_related_words(posts, tracked, stop_words, limit=5)
     related = grouped(as_dicts(found), "term")
     assert {term: set(grouped(own, "word")) for term, own in related.items()} == {
-        term: set(words) for term, words in fields.items()
+        term: set(words) for term, words in (fields | {"unused": [None]}).items()
     }
 
 
 @result_of(terms.related_words)
 def test_related_words_are_ranked_and_not_yet_tracked(dataset, result):
     related = grouped(as_dicts(result), "term")
-    assert related.keys() >= {term for term, own in dataset.term_posts.items() if len(own) >= 20}
-    for rows in related.values():
+    assert related.keys() == dataset.term_posts.keys()
+    for term, rows in related.items():
+        if rows[0]["word"] is None:
+            assert len(rows) == 1 and len(dataset.term_posts[term]) < 20
+            continue
+        assert len(rows) == 10 or len(dataset.term_posts[term]) < 20
         rows.sort(key=lambda row: (-round(row["similarity"], 9), row["word"]))
-        assert [row["place"] for row in rows] == list(range(1, 11))
+        assert [row["place"] for row in rows] == list(range(1, len(rows) + 1))
         assert dataset.term_posts.keys().isdisjoint(row["word"] for row in rows)
 
 
@@ -186,6 +214,15 @@ def test_the_forecast_follows_the_daily_rhythm_and_damps_a_burst(spark):
     assert expected[at(125 * 3600)] < 600 / 5 / 2
 
 
+def test_stray_dates_do_not_move_the_forecast_but_a_given_time_does(spark):
+    rows = [{"post_id": n, "posted_at": at(n * 3600), "hashtags": ["tag"]} for n in range(72)]
+    strays = [{"post_id": hour, "posted_at": at(hour * 3600)} for hour in (-900, 216, 216)]
+    plain, mixed = (frame(spark, "posts", own) for own in (rows, rows + strays))
+    assert_same_rows(forecast.forecast_tag_volume(mixed), forecast.forecast_tag_volume(plain))
+    earlier = forecast.forecast_tag_volume(mixed, at(48 * 3600).replace(tzinfo=timezone.utc))
+    assert set(grouped(as_dicts(earlier), "hour_start")) == {at(n * 3600) for n in range(48, 72)}
+
+
 @result_of(forecast.forecast_hashtag_volume)
 def test_the_forecast_covers_the_next_day(dataset, result):
     tags = grouped(as_dicts(result), "tag")

@@ -1,6 +1,7 @@
 """The JSON form of a message: reading it strictly, and writing it."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ MESSAGE_FIELDS = {
 EXTENSION_FIELDS = {"full_text": "string", "entities": _ENTITIES}
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_input"
+# A sender who knew the mark could end a payload with it and have what follows ignored.
+_END_MARK = f"_end_{uuid4().hex}"
 
 
 def json_object(text: Column, fields: Mapping[str, str]) -> Column:
@@ -36,9 +38,12 @@ def json_object(text: Column, fields: Mapping[str, str]) -> Column:
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
     declared = ",".join(f"{name}:{kind}" for name, kind in fields.items())
     parsed = F.from_json(framed, f"array<struct<{declared},{_END_MARK}:boolean>>", _STANDARD_JSON)
-    return let(
-        parsed, lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1)[_END_MARK], pair[0])
-    )
+
+    def first_if_whole(pair: Column) -> Column:
+        is_whole = (F.size(pair) == 2) & F.get(pair, 1)[_END_MARK]
+        return F.when(is_whole, pair[0].dropFields(_END_MARK))
+
+    return let(parsed, first_if_whole)
 
 
 def hashtag_texts(holder: Column) -> Column:
@@ -59,6 +64,6 @@ def message_payload(post_id: Column, created_at: Column, text: Column, hashtags:
         post_id.alias("id"),
         created_at.alias("created_at"),
         text.alias("text"),
-        F.when(F.size(entries) > 0, extension).alias("extended_tweet"),
+        F.when(hashtags.isNotNull(), extension).alias("extended_tweet"),
     )
     return F.to_json(message, {"ignoreNullFields": "true"}).cast("binary")

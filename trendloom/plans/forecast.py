@@ -6,11 +6,13 @@ as far as it has posts to show them, and those of all tags otherwise. Bursts are
 because they rarely recur at the same hour.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.clock import HOUR, slot_number
-from trendloom.operators.posts import tag_uses
+from trendloom.operators.posts import distinct_posts, tag_uses
 from trendloom.sources.tables import Tables
 from trendloom.sources.workspace import materialize
 
@@ -24,6 +26,8 @@ BURST_FACTOR = 3.0
 # A tag is active if it has this many posts in this many last days.
 ACTIVE_POSTS = 3
 ACTIVE_DAYS = 3
+# Up to this share of the posts, or a single one, can be dated outside the time of the feed.
+STRAY_SHARE = 0.005
 
 
 def count_tag_hours(posts: DataFrame) -> DataFrame:
@@ -32,10 +36,24 @@ def count_tag_hours(posts: DataFrame) -> DataFrame:
     return tag_uses(posts).groupBy("tag", hour).agg(F.count("*").alias("n_posts"))
 
 
-def _observed_hours(posts: DataFrame) -> range:
-    hour = slot_number("posted_at", HOUR)
-    first, last = posts.agg(F.min(hour), F.max(hour)).first()
-    return range(0) if first is None else range(first, last + 1)
+def _last_connected(hours: list[Row]) -> int:
+    """The last of the ordered `(hour, count)`, but for a few posts that lie apart from the rest."""
+    spare = max(1, STRAY_SHARE * sum(count for _, count in hours))
+    end = len(hours) - 1
+    while end and (spare := spare - hours[end][1]) >= 0:
+        end -= 1
+    while end + 1 < len(hours) and abs(hours[end + 1][0] - hours[end][0]) == 1:
+        end += 1
+    return hours[end][0]
+
+
+def _observed_hours(posts: DataFrame, as_of: datetime | None) -> range:
+    """The hours that the feed covers, up to `as_of`. Wrongly dated posts move neither end."""
+    hours = sorted(distinct_posts(posts).groupBy(slot_number("posted_at", HOUR)).count().collect())
+    if not hours:
+        return range(0)
+    stop = int(as_of.timestamp() // HOUR) if as_of else _last_connected(hours) + 1
+    return range(min(_last_connected(hours[::-1]), stop - 1), stop)
 
 
 def forecast_next_day(hourly: DataFrame, history: range) -> DataFrame:
@@ -78,9 +96,10 @@ def forecast_next_day(hourly: DataFrame, history: range) -> DataFrame:
     )
 
 
-def forecast_tag_volume(posts: DataFrame) -> DataFrame:
-    """Expected posts per active tag for the 24 hours after the feed's last hour."""
-    forecast = forecast_next_day(materialize(count_tag_hours(posts)), _observed_hours(posts))
+def forecast_tag_volume(posts: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Expected posts per active tag for 24 hours, from that of `as_of` or after the feed's last."""
+    history = _observed_hours(posts, as_of)
+    forecast = forecast_next_day(materialize(count_tag_hours(posts)), history)
     hour_start = F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")
     return forecast.select("tag", hour_start, "expected_posts")
 
@@ -90,7 +109,7 @@ def forecast_hashtag_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_tag_volume(Tables(spark, data_dir).read("posts"))
 
 
-def backtest_last_day(posts: DataFrame) -> DataFrame:
+def backtest_last_day(posts: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Forecast the feed's last 24 hours from the time before, and compare per tag.
 
     `model_error` is the forecast's root mean squared error per hour. `naive_error` is that of
@@ -105,7 +124,7 @@ def backtest_last_day(posts: DataFrame) -> DataFrame:
         for guess, name in (("expected_posts", "model_error"), ("naive", "naive_error"))
     ]
     return (
-        forecast_next_day(hourly, _observed_hours(posts)[:-HOURS_PER_DAY])
+        forecast_next_day(hourly, _observed_hours(posts, as_of)[:-HOURS_PER_DAY])
         .join(hourly, ["tag", "hour"], "left")
         .join(day_before, ["tag", "hour"], "left")
         .fillna(0, ["n_posts", "naive"])

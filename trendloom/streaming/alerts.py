@@ -15,21 +15,28 @@ from trendloom.streaming.sentiment import hashtag_moods, stream_hashtag_uses
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
 }
+_CLOCK_REACH = 9 * 10**15
 
 
 def bursts_job(
     topic: Topic,
     lexicon: DataFrame,
     table: BatchSink,
-    gap: str = "20 seconds",
-    watermark: str = "5 seconds",
+    gap_seconds: int = 20,
+    watermark_seconds: int = 5,
 ) -> StreamJob:
-    """Appends each burst, a run of uses at most `gap` apart, once no use can extend it any more."""
+    """Appends each burst, a run of uses at most the gap apart, once no use can extend it any more.
+
+    Spark's watermark has whole milliseconds, so sessions run on a clock on which every microsecond
+    lasts one. That clock reaches from 1685 to 2255; times beyond count as its ends.
+    """
+    within_reach = F.least(F.greatest("used_at", F.lit(-_CLOCK_REACH)), F.lit(_CLOCK_REACH))
     bursts = (
         stream_hashtag_uses(topic, lexicon)
         .withColumn("used_at", F.unix_micros("record_ts"))
-        .withWatermark("record_ts", watermark)
-        .groupBy("hashtag", F.session_window("record_ts", gap))
+        .withColumn("clock", F.timestamp_millis(within_reach))
+        .withWatermark("clock", f"{watermark_seconds * 1000} seconds")
+        .groupBy("hashtag", F.session_window("clock", f"{gap_seconds * 1000} seconds"))
         .agg(
             F.timestamp_micros(F.min("used_at")).alias("first_seen"),
             F.timestamp_micros(F.max("used_at")).alias("last_seen"),
