@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.frames import coalesce_for, join_hot_keys
-from trendloom.sources.workspace import materialize, materialize_counting
+from trendloom.sources.workspace import LatestPass, materialize, materialize_counting
 
 # A node with more links than this is a hub: its links must be spread over several tasks.
 MAX_LINKS_PER_TASK = 100_000
@@ -159,7 +159,7 @@ def page_rank(
             return join_hot_keys(arcs, scores, ["node"])
         return arcs.join(scores.hint("shuffle_hash"), "node")
 
-    even_share = 1 / max(n_nodes, 1)
+    even_share, saved = 1 / max(n_nodes, 1), LatestPass()
     scores = nodes.withColumn("score", F.lit(even_share))
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
     new_score = ((1 - damping) * even_share + damping * inflow).alias("score")
@@ -167,5 +167,5 @@ def page_rank(
         # Links run both ways, so the weights that arrive at a node add up to its own strength.
         scores = with_scores(scores).groupBy(F.col("target").alias("node")).agg(strength, new_score)
         if step % _RANK_STEPS_PER_PASS == 0 and step < iterations:
-            scores = materialize(scores)
+            scores = saved.replace(scores)
     return scores

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trendloom.operators.cooccurrence import count_items
 from trendloom.operators.frames import coalesce_for, join_hot_keys
-from trendloom.sources.workspace import materialize, materialize_counting
+from trendloom.sources.workspace import LatestPass, materialize, materialize_counting
 
 # MLlib hands the whole weight vector to every task, so it is used only up to this many terms.
 MAX_BROADCAST_TERMS = 1 << 20
@@ -55,7 +55,8 @@ def _solve_with_joins(examples: DataFrame, terms: DataFrame, penalty: float) ->
     exploded = examples.select("example", "label", F.explode("terms").alias("term"))
     cells = materialize(join_hot_keys(exploded, terms, ["term"], "left_semi"))
     label_squares = examples.agg(F.sum(F.pow("label", 2))).first()[0] or 0.0
-    state = materialize(
+    saved = LatestPass()
+    state = saved.replace(
         cells.groupBy("term")
         .agg(F.sum("label").cast("double").alias("target"), (F.count("*") + penalty).alias("scale"))
         .selectExpr("*", "0d AS weight", "target AS residual", "0d AS direction")
@@ -84,7 +85,7 @@ def _solve_with_joins(examples: DataFrame, terms: DataFrame, penalty: float) ->
             .agg(F.sum("prediction").alias("image"))
         )
         image = F.col("image") + penalty * F.col("direction")
-        state = materialize(state.join(images, "term").withColumn("image", image))
+        state = saved.replace(state.join(images, "term").withColumn("image", image))
         step = energy / state.selectExpr("sum(direction * image)").first()[0]
         moved = {
             "weight": F.col("weight") + step * F.col("direction"),

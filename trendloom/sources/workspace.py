@@ -63,6 +63,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, new_folder(rows.sparkSession, "step"))
 
 
+class LatestPass:
+    """`materialize` for an iteration's state: each table goes as soon as the next is written."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write the next state. Nothing may read the one before any more."""
+        before, self._folder = self._folder, OwnFolder.under(work_folder(rows.sparkSession), "pass")
+        table = save_table(rows, str(self._folder))
+        if before is not None:
+            before.remove()
+        return table
+
+
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """`materialize`, counting all rows or those that meet `condition` in the same pass."""
     seen = Observation()
