@@ -73,12 +73,15 @@ def test_listen_consume_and_show(spark, odd, tmp_path, capsys):
     assert "|Style|10|" in printed and "|dress|15|NULL|" in printed and "parcel" not in printed
 
 
-def test_consume_with_source_options_through_a_connector(spark, odd, tmp_path):
+def test_consume_with_source_options_through_a_connector(spark, odd, tmp_path, capsys):
     topic = ["message_log.parquet", "--broker", odd.folder]
     limit = ["--broker-option", "maxBytesPerTrigger=50000000000"]
     store = ["--store", str(tmp_path), "--connector", "json"]
     store += ["--connector-option", f"path={tmp_path}/outside/{{table}}"]
     only_sentiment = ["--lexicon", odd.tables.path("lexicon"), "--no-topics"]
     main(["consume", *topic, *limit, *store, *only_sentiment])
-    written = spark.read.json(f"{tmp_path}/outside/sentiment")
+    written = spark.read.json(f"{tmp_path}/outside/sentiment").where("NOT is_end")
     assert written.select("_id").distinct().count() == len(odd.expected(hashtag_sentiment_stream))
+    main(["dashboard", *store, "--rows", "1"])
+    latest = written.orderBy("window_end", "hashtag", ascending=False).first()
+    assert f"|{latest.hashtag}|1|" in capsys.readouterr().out.replace(" ", "")

@@ -1,8 +1,11 @@
 """The dashboard must follow stores that are still being written."""
 
+from shutil import copytree
+
 from tests.support import as_tuples, at, frame, plan_of
-from trendloom.plans.dashboard import Dashboard, Store, relate_stores
+from trendloom.plans.dashboard import ConsumerStore, Dashboard, Store, relate_stores
 from trendloom.sinks.batch_table import BatchTable
+from trendloom.sources.files import SharedPath
 
 
 def test_views_and_sheets_show_rows_that_arrive_later(spark, tmp_path):
@@ -23,19 +26,39 @@ def test_views_and_sheets_show_rows_that_arrive_later(spark, tmp_path):
     assert "GreaterThan(row_id,3)" in plan_of(dashboard.sentiment_sheet())
 
 
-def test_a_refresh_reads_only_the_latest_batches_of_a_consumer(spark, tmp_path):
-    def store(run_id, batch_id, *tokens):
-        rows = [{"window_end": at(0), "token": one, "token_count": 1, "topic": 2} for one in tokens]
-        batch = frame(spark, "topic_store", rows).drop("run_id", "batch_id")
+def test_a_refresh_costs_as_much_after_3000_batches_as_after_30(spark, tmp_path, monkeypatch):
+    def store(run_id, batch_id, token):
+        row = {"window_end": at(0), "token": token, "token_count": 1, "topic": 2}
+        batch = frame(spark, "topic_store", [row]).select(*row)
         BatchTable(spark, str(tmp_path), run_id=run_id).append(batch, batch_id)
 
-    dashboard = Dashboard(spark, Store("unused"), Store.of_consumer(str(tmp_path)), n_rows=2)
-    store(1, 9, "z")
-    store(1, 10, "a", "b", "c")
+    def imitate_batches(numbers):
+        for number in numbers:
+            copytree(tmp_path / "run_id=1/batch_id=0", tmp_path / f"run_id=1/batch_id={number}")
+            mark = tmp_path / f"_batches/1/00/00/00/{number // 100:02d}/{number % 100:02d}"
+            mark.parent.mkdir(exist_ok=True)
+            mark.touch()
+
+    def cost_of_refresh():
+        listed.clear()
+        n_files = len(dashboard.topics.rows().inputFiles())
+        return len(listed), n_files
+
+    table, listed, names = BatchTable(spark, str(tmp_path)), [], SharedPath.names
+    monkeypatch.setattr(SharedPath, "names", lambda path: listed.append(path) or names(path))
+    dashboard = Dashboard(spark, Store("unused"), ConsumerStore(table), n_rows=6)
+    assert not dashboard.topics.is_ready()
+    table.declare("window_end timestamp, token string, token_count bigint, topic int")
+    assert dashboard.topic_sheet().isEmpty()
+    store(1, 0, "old")
+    imitate_batches(range(1, 30))
+    early = cost_of_refresh()
+    imitate_batches(range(30, 3000))
+    assert cost_of_refresh() == early == (6, 16)
     dashboard.topics.skip_history()
-    store(2, 0, "a")
-    assert as_tuples(dashboard.topic_sheet()) == [("a", None, 1, None), ("c", None, 1, None)]
-    assert "PartitionFilters: [((run_id" in plan_of(dashboard.topic_sheet())
+    store(2, 0, "new")
+    assert as_tuples(dashboard.topic_sheet()) == [("new", None, 1, None), ("old", None, 5, None)]
+    assert {row.batch_id for row in dashboard.topics.rows().collect()} == {0, *range(2995, 3000)}
 
 
 def test_unmatched_windows_are_left_out_by_default(odd):

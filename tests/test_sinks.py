@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,9 +10,15 @@ from tests.support import as_tuples, assert_same_rows
 from trendloom.plans import stores
 from trendloom.sinks.audit import RowCountMismatch, check_row_counts
 from trendloom.sinks.batch_table import BatchTable
-from trendloom.sinks.connector import ConnectorSink
-from trendloom.sinks.keyed_table import KeyedTable
-from trendloom.sources.workspace import WORK_FOLDER_SETTING, materialize, save_table, work_area
+from trendloom.sinks.connector import Connector
+from trendloom.sinks.keyed_table import FoldedTable, KeyedTable
+from trendloom.sources.workspace import (
+    WORK_FOLDER_SETTING,
+    LatestPass,
+    materialize,
+    save_table,
+    work_area,
+)
 
 SCHEMA = "key bigint, value double"
 
@@ -38,14 +45,48 @@ def test_a_repeated_batch_replaces_only_its_own_rows(spark, tmp_path, file_forma
         second_run.declare("token string")
 
 
-def test_a_connector_gets_the_same_ids_for_a_repeated_batch(spark, tmp_path):
-    sink = ConnectorSink("parquet", str(tmp_path / "progress"), {"path": str(tmp_path / "rows")})
-    sink.append(rows(spark, (1, 0.3), (2, 0.3)), 9)
-    sink.append(rows(spark, (2, 0.1 + 0.2), (1, 0.3)), 9)
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_readers_of_a_connector_see_the_newest_whole_write(spark, tmp_path, file_format):
+    connector = Connector(file_format, {"path": f"{tmp_path}/{{table}}"}, "unused")
+    sink = connector.open(spark, "rows", SCHEMA)
+    assert sink.read().isEmpty()
+    sink.append(rows(spark, (1, 1.0), (2, 1.0)), 9)
     sink.append(rows(spark, (1, 7.0)), 10)
-    written = spark.read.parquet(str(tmp_path / "rows")).orderBy("_id").collect()
-    assert len({row["_id"] for row in written}) == 3
-    assert written[-1].value == 7.0
+    sink.append(rows(spark, (2, 2.0), (3, 2.0)), 9)
+    stored = spark.read.load(str(tmp_path / "rows"), file_format)
+    broken_off = stored.where("key = 3").withColumn("attempt", F.col("attempt") + 1)
+    broken_off.write.save(str(tmp_path / "rows"), file_format, "append")
+    assert as_tuples(sink.read_batches()) == [(1, 7.0, 1, 10), (2, 2.0, 1, 9), (3, 2.0, 1, 9)]
+    with pytest.raises(ValueError, match="other columns"):
+        sink.declare("token string")
+
+
+def test_a_folded_table_writes_little_more_than_its_changes_across_restarts(spark, tmp_path):
+    def reopen() -> FoldedTable:
+        return FoldedTable(spark, str(tmp_path), SCHEMA, lambda own: add_up(own, own.limit(0)), 3)
+
+    for version in [*range(14), 13]:
+        reopen().add(rows(spark, (version, 1.0), (-1, 1.0)), version)
+    assert dict(as_tuples(reopen().read())) == dict.fromkeys(range(14), 1.0) | {-1: 14.0}
+    # Ten updates wrote their own two rows, three folded three updates, and one folded nine.
+    written = sorted(pq.read_table(folder).num_rows for folder in tmp_path.glob("rows-*"))
+    assert written == [2] * 10 + [4] * 3 + [10]
+    in_use = {Path(file).parent.name for file in reopen().read().inputFiles()}
+    unused = {Path(folder).name for folder in reopen().unused_folders()}
+    assert len(in_use) == 4 and len(unused - in_use) == len(unused) == 10
+
+
+def test_far_apart_buckets_never_share_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA)
+    table.merge(rows(spark, (1, 1.0), (1025, 1.0)), add_up, F.col("key"))
+    assert as_tuples(table.read([1025])) == [(1025, 1.0)]
+
+
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    saved = LatestPass()
+    first = saved.replace(rows(spark, (1, 1.0)))
+    file = Path(first.inputFiles()[0].removeprefix("file://"))
+    assert as_tuples(saved.replace(first)) == [(1, 1.0)] and not file.exists()
 
 
 def test_a_merge_rewrites_only_its_buckets_and_counts_once(spark, tmp_path):

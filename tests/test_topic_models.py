@@ -3,15 +3,17 @@
 import math
 import random
 from collections import Counter
+from datetime import timezone
 from itertools import combinations
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_dicts, assert_same_rows, grouped, result_of, vocabulary_of
-from trendloom.operators import grouped_lda
+from trendloom.operators import grouped_lda, online_lda
 from trendloom.operators.grouped_lda import MAX_TASK_SIZE_SETTING, fit_per_group
 from trendloom.operators.lda import TopicModel, TopicSettings
 from trendloom.operators.vocabulary import Corpus
@@ -126,20 +128,52 @@ def test_groups_get_the_same_model_within_a_task_and_across_the_cluster(spark, m
         "key string, id int, tokens array<string>",
     ).withColumn("start", F.timestamp_micros(F.length("key")))
     keys = ["key", "start"]
-    within_tasks = fit_per_group(documents, keys, "id")
+    within_tasks = fit_per_group(documents, keys)
     with temporary_settings(spark, {MAX_TASK_SIZE_SETTING: "100"}):
-        assert_same_rows(fit_per_group(documents, keys, "id"), within_tasks)
+        assert_same_rows(fit_per_group(documents, keys), within_tasks)
     fits = grouped(as_dicts(within_tasks), "key")
     assert fits.keys() == {"themed", None, "small"}
     assert leading_words(fits["themed"]) == THEMES
 
 
-@pytest.mark.parametrize("max_task_size", [grouped_lda.MAX_TASK_SIZE, 150_000])
-def test_mini_batches_recover_planted_themes(spark, max_task_size):
-    rows = list(enumerate(themed_documents(20_000)))
-    documents = spark.createDataFrame(rows, "id int, tokens array<string>")
-    with temporary_settings(spark, {MAX_TASK_SIZE_SETTING: str(max_task_size)}):
-        assert leading_words(as_dicts(fit_per_group(documents, [], "id"))) == THEMES
+def test_every_iteration_reads_the_whole_of_a_large_corpus_on_either_path(spark, monkeypatch):
+    totals, gather = [], online_lda.gather_expected_counts
+
+    def gather_and_note(documents, models):
+        counts = gather(documents, models)
+        totals.append(counts[0].sum())
+        return counts
+
+    monkeypatch.setattr(online_lda, "gather_expected_counts", gather_and_note)
+    documents = spark.createDataFrame(pa.table({"tokens": themed_documents(70_000)}))
+    whole = TopicModel.fit(Corpus.of(documents)).ranked_tokens(10).drop_columns("term_index")
+    without_keys = fit_per_group(documents, []).drop("token_count")
+    assert totals == pytest.approx([560_000] * 20)
+    within_a_task = fit_per_group(documents.withColumn("key", F.lit(1)), ["key"])
+    assert_same_rows(without_keys, whole)
+    assert_same_rows(within_a_task.drop("key", "token_count"), whole)
+    assert leading_words(as_dicts(whole)) == THEMES
+
+
+@result_of(recovery.connector_round_trip)
+def test_the_sheets_show_each_batch_once_after_a_round_trip(dataset, result):
+    sheets = grouped(as_dicts(result), "sheet")
+    moods = dataset.expected(sentiment.hashtag_sentiment_stream)
+    latest = sorted(moods, key=lambda row: (row["window_end"], row["hashtag"]))[-60:]
+    assert {
+        row["label"]: (row["n_rows"], row["sum_polarity"], row["n_stored"])
+        for row in sheets.get("sentiment", [])
+    } == {
+        hashtag: (len(own), pytest.approx(sum(row["avg_polarity"] for row in own)), len(moods))
+        for hashtag, own in grouped(latest, "hashtag").items()
+    }
+    vocabularies = {end: own for (_, end), own in window_vocabularies(dataset).items()}
+    assert sum(row["n_rows"] for row in sheets.get("topics", [])) == (60 if vocabularies else 0)
+    for row in sheets.get("topics", []):
+        ends = [end.astimezone(timezone.utc).replace(tzinfo=None) for end in row["window_ends"]]
+        shown = sum(row[f"topic_{topic}"] or 0 for topic in (1, 2, 3))
+        assert ends == sorted(set(ends)) and row["n_stored"] <= 30 * len(vocabularies)
+        assert shown == sum(vocabularies[end][row["label"]] for end in ends)
 
 
 @result_of(learned_topics.term_topic_models)

@@ -12,22 +12,23 @@ from trendloom.catalog import all_queries
 from trendloom.operators.lda import TopicSettings
 from trendloom.operators.messages import posts_from_lines
 from trendloom.operators.windows import SENTIMENT_WINDOWS, TOPIC_WINDOWS, Windows
-from trendloom.plans.dashboard import LATEST_ROWS, Dashboard, Store
+from trendloom.plans.dashboard import LATEST_ROWS, ConsumerStore, Dashboard
 from trendloom.session import create_session
 from trendloom.sinks.batch_table import BatchSink, BatchTable
-from trendloom.sinks.connector import ConnectorSink
+from trendloom.sinks.connector import Connector
 from trendloom.sources.tables import SCHEMAS
 from trendloom.sources.topics import Topic, open_topic, stream_files
 from trendloom.sources.word_lists import english_stop_words, read_xml_lexicon, term_list
 from trendloom.sources.workspace import work_area
 from trendloom.streaming.jobs import run_together
 from trendloom.streaming.listener import listener_job
-from trendloom.streaming.sentiment import sentiment_job
-from trendloom.streaming.topic_windows import topic_job
+from trendloom.streaming.sentiment import SENTIMENT_SCHEMA, sentiment_job
+from trendloom.streaming.topic_windows import TOPIC_SCHEMA, topic_job
 
 FILE_FORMATS = ("parquet", "orc", "json")
 SENTIMENT_TABLE = "sentiment"
 TOPIC_TABLE = "topics"
+_STORED_COLUMNS = {SENTIMENT_TABLE: SENTIMENT_SCHEMA, TOPIC_TABLE: TOPIC_SCHEMA}
 
 
 def _list_queries(_: argparse.Namespace) -> None:
@@ -72,11 +73,10 @@ def _listen(args: argparse.Namespace) -> None:
 
 
 def _sink(spark: SparkSession, args: argparse.Namespace, table: str) -> BatchSink:
-    path = f"{args.store}/{table}"
     if not args.connector:
-        return BatchTable(spark, path, args.format, args.run_id)
-    options = {key: value.replace("{table}", table) for key, value in args.connector_option}
-    return ConnectorSink(args.connector, f"{path}/run-{args.run_id}", options, args.run_id)
+        return BatchTable(spark, f"{args.store}/{table}", args.format, args.run_id)
+    connector = Connector(args.connector, dict(args.connector_option), args.store)
+    return connector.open(spark, table, _STORED_COLUMNS[table], args.run_id)
 
 
 def _consume(args: argparse.Namespace) -> None:
@@ -102,12 +102,9 @@ def _consume(args: argparse.Namespace) -> None:
 
 def _show_dashboard(args: argparse.Namespace) -> None:
     """Print the sentiment sheet and the topic sheet over what the consumers have stored."""
-    dashboard = Dashboard(
-        create_session(),
-        Store.of_consumer(f"{args.store}/{SENTIMENT_TABLE}", args.format),
-        Store.of_consumer(f"{args.store}/{TOPIC_TABLE}", args.format),
-        args.rows,
-    )
+    spark = create_session()
+    stores = (ConsumerStore(_sink(spark, args, table)) for table in (SENTIMENT_TABLE, TOPIC_TABLE))
+    dashboard = Dashboard(spark, *stores, args.rows)
     while True:
         if dashboard.sentiment.is_ready():
             dashboard.sentiment_sheet().orderBy("hashtag").show(args.rows, truncate=False)
@@ -165,12 +162,16 @@ def _add_listen_arguments(parser: argparse.ArgumentParser) -> None:
     terms.add_argument("--terms-table", help="a Parquet table of the terms to track")
 
 
-def _add_consume_arguments(parser: argparse.ArgumentParser) -> None:
-    _add_stream_arguments(parser)
+def _add_store_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="the folder for the tables and progress")
     _add_format(parser, "the tables")
-    parser.add_argument("--connector", help="write through this Spark connector, such as mongodb")
+    parser.add_argument("--connector", help="the store's Spark connector, such as mongodb")
     _add_options(parser, "--connector-option", "{table} in a value becomes the table's name")
+
+
+def _add_consume_arguments(parser: argparse.ArgumentParser) -> None:
+    _add_stream_arguments(parser)
+    _add_store_arguments(parser)
     parser.add_argument("--run-id", type=int, default=1, help="a new id reads the topic again")
     sentiment = parser.add_mutually_exclusive_group(required=True)
     sentiment.add_argument("--lexicon", help="word scores, as a Parquet table or an XML file")
@@ -191,8 +192,8 @@ def _add_consume_arguments(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_dashboard_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--store", required=True, help="the folder that `consume` writes to")
-    _add_format(parser, "the tables")
+    _add_store_arguments(parser)
+    parser.set_defaults(run_id=1)
     parser.add_argument("--rows", type=int, default=LATEST_ROWS, help="how many rows to read")
     parser.add_argument("--n-topics", type=int, default=TopicSettings.n_topics)
     parser.add_argument("--every", type=float, metavar="SECONDS", help="keep refreshing")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.clock import MINUTE, slot_number
 from trendloom.operators.frames import top_per_group, with_earlier
+from trendloom.sinks.batch_table import BatchSink
 from trendloom.sources.files import SharedPath
 from trendloom.sources.tables import Tables
 
@@ -28,39 +29,65 @@ def polarity_measures() -> list[Column]:
     ]
 
 
-def tabulate_topics(rows: DataFrame, n_topics: int = 3) -> DataFrame:
-    """Summed counts with one row per token and one column per topic; null where there is none."""
-    cells = [
+def topic_measures(n_topics: int = 3) -> list[Column]:
+    """What the topic sheet shows per token: a summed count per topic, null where there is none."""
+    return [
         F.sum(F.when(F.col("topic") == topic, F.col("token_count"))).alias(f"topic_{topic}")
         for topic in range(1, n_topics + 1)
     ]
-    return rows.groupBy("token").agg(*cells)
+
+
+def tabulate_topics(rows: DataFrame, n_topics: int = 3) -> DataFrame:
+    """Summed counts with one row per token and one column per topic."""
+    return rows.groupBy("token").agg(*topic_measures(n_topics))
 
 
 @dataclass(frozen=True)
 class Store:
-    """An append-only table, written in the order of its integer `counters` and then of `ties`."""
+    """An append-only folder of files, written in the order of its integer `counters`."""
 
     path: str
     file_format: str = "parquet"
     counters: Sequence[str] = ("row_id",)
     ties: Sequence[str] = ()
 
-    @classmethod
-    def of_consumer(cls, path: str, file_format: str = "parquet") -> Store:
-        """A table that one of this library's consumers fills."""
-        return cls(path, file_format, ("run_id", "batch_id"), ("window_end",))
+    def is_ready(self, spark: SparkSession) -> bool:
+        """Whether anything has been stored. Before that, the store's columns are not known."""
+        return any(not name.startswith(("_", ".")) for name in SharedPath(spark, self.path).names())
 
+    def relation(self, name: str, n_rows: int) -> str:
+        """SQL that names the folder, not its files, so each query sees what is there by then."""
+        return f"{self.file_format}.`{self.path.replace('`', '``')}`"
 
-class LiveView:
-    """The latest rows of a store as a temporary SQL view.
 
-    The view names the store's folder rather than a list of files, so every query sees what has been
-    written by then.
-    """
+@dataclass(frozen=True)
+class ConsumerStore:
+    """A table or a collection that one of this library's consumers fills."""
+
+    table: BatchSink
+    counters: Sequence[str] = ("run_id", "batch_id")
+    ties: Sequence[str] = ("window_end",)
+
+    def is_ready(self, spark: SparkSession) -> bool:
+        """Whether the store's columns are known."""
+        return self.table.is_declared()
+
+    def relation(self, name: str, n_rows: int) -> str:
+        """A view of the newest batches as of now."""
+        self.table.read_newest(n_rows).createOrReplaceTempView(f"{name}_batches")
+        return f"{name}_batches"
+
+
+class LiveView:
+    """The latest rows of a store, by its `counters` and then its `ties`, as a temporary view."""
 
     def __init__(
-        self, spark: SparkSession, name: str, store: Store, columns: Sequence[str], n_rows: int
+        self,
+        spark: SparkSession,
+        name: str,
+        store: Store | ConsumerStore,
+        columns: Sequence[str],
+        n_rows: int,
     ):
         self._spark = spark
         self._name = name
@@ -70,24 +97,23 @@ class LiveView:
         self._is_recent = "true"
 
     def is_ready(self) -> bool:
-        """Whether anything has been stored. Before that, the store's columns are not known."""
-        names = SharedPath(self._spark, self._store.path).names()
-        return any(not name.startswith(("_", ".")) for name in names)
+        """Whether the store can be read yet."""
+        return self._store.is_ready(self._spark)
 
     def rows(self) -> DataFrame:
         """Create or renew the view, and return its rows as of now."""
-        files = f"{self._store.file_format}.`{self._store.path.replace('`', '``')}`"
+        stored = self._store.relation(self._name, self._n_rows)
         self._spark.sql(
             f"CREATE OR REPLACE TEMPORARY VIEW {self._name} AS "
-            f"SELECT {', '.join(self._columns)} FROM {files} WHERE {self._is_recent} "
+            f"SELECT {', '.join(self._columns)} FROM {stored} WHERE {self._is_recent} "
             f"ORDER BY ALL DESC LIMIT {self._n_rows}"
         )
         return self._spark.table(self._name)
 
     def skip_history(self) -> None:
-        """Let later refreshes skip the files from before the rows that are shown now.
+        """Let later refreshes skip what was written before the rows that are shown now.
 
-        Those rows can never be among the latest again, so a refresh no longer grows with the store.
+        Those rows can never be among the latest again, so the store is sent a filter against them.
         """
         counters = self._store.counters
         n_shown, oldest = self.rows().agg(F.count("*"), F.min(F.struct(*counters))).first()
@@ -105,7 +131,11 @@ class Dashboard:
     """
 
     def __init__(
-        self, spark: SparkSession, sentiment: Store, topics: Store, n_rows: int = LATEST_ROWS
+        self,
+        spark: SparkSession,
+        sentiment: Store | ConsumerStore,
+        topics: Store | ConsumerStore,
+        n_rows: int = LATEST_ROWS,
     ):
         moods, counts = ("hashtag", "avg_polarity"), ("token", "token_count", "topic")
         self.sentiment = LiveView(spark, "latest_sentiment", sentiment, moods, n_rows)

@@ -1,16 +1,21 @@
 """An append-only result table in which every micro-batch appears exactly once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.clock import EXACT_TIMES
+from trendloom.sinks.numbered_files import NumberedFiles
 from trendloom.sources.files import SharedPath
 from trendloom.sources.workspace import new_folder
 
 _SCHEMA_FILE = "_schema.ddl"
+# Holds, for each run, an empty file per batch with rows.
+_INDEX_FOLDER = "_batches"
 
 
 class BatchSink(Protocol):
@@ -26,6 +31,12 @@ class BatchSink(Protocol):
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch. After a failure, the same batch may come again."""
 
+    def is_declared(self) -> bool:
+        """Whether the columns are known, so that the rows can be read."""
+
+    def read_newest(self, n_rows: int) -> DataFrame:
+        """Rows with their `run_id` and `batch_id`, among them the last `n_rows` written."""
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -70,17 +81,48 @@ class BatchTable:
             .mode("overwrite")
             .save(self.path)
         )
+        index = self._index(self.run_id)
+        if self.has_batch(batch_id) and not index.has(batch_id):
+            index.add(batch_id)
+
+    def _index(self, run_id: int) -> NumberedFiles:
+        return NumberedFiles(SharedPath(self.spark, self.path) / _INDEX_FOLDER / str(run_id))
+
+    def _folder(self, run_id: int, batch_id: int) -> SharedPath:
+        return SharedPath(self.spark, self.path) / f"run_id={run_id}" / f"batch_id={batch_id}"
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this run has stored rows for the batch."""
-        run = SharedPath(self.spark, self.path) / f"run_id={self.run_id}"
-        return (run / f"batch_id={batch_id}").exists()
+        return self._folder(self.run_id, batch_id).exists()
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        schema = (SharedPath(self.spark, self.path) / _SCHEMA_FILE).read_text()
+        reader = self.spark.read.format(self.file_format).options(basePath=self.path, **EXACT_TIMES)
+        return reader.schema(f"{schema}, run_id bigint, batch_id bigint").load(folders)
+
+    def _newest_folders(self) -> Iterator[str]:
+        runs = (SharedPath(self.spark, self.path) / _INDEX_FOLDER).names()
+        for run_id in sorted(map(int, runs), reverse=True):
+            for batch_id in self._index(run_id).newest_first():
+                yield str(self._folder(run_id, batch_id))
+
+    def is_declared(self) -> bool:
+        """Whether a job has started on the table, so that it can be read."""
+        return (SharedPath(self.spark, self.path) / _SCHEMA_FILE).exists()
+
+    def read_newest(self, n_rows: int) -> DataFrame:
+        """Enough of the newest batches to hold `n_rows`. Older ones are not even listed."""
+        older = self._newest_folders()
+        folders = list(islice(older, 4))
+        while (rows := self._load(folders)).limit(n_rows).count() < n_rows:
+            if not (more := list(islice(older, 3 * len(folders)))):
+                break
+            folders += more
+        return rows
 
     def read_batches(self) -> DataFrame:
         """The current rows with their `run_id` and `batch_id`."""
-        schema = (SharedPath(self.spark, self.path) / _SCHEMA_FILE).read_text()
-        reader = self.spark.read.format(self.file_format).options(**EXACT_TIMES)
-        return reader.schema(f"{schema}, run_id bigint, batch_id bigint").load(self.path)
+        return self._load([self.path])
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -1,34 +1,89 @@
-"""Appending micro-batches to an outside store, such as MongoDB, through its Spark connector."""
+"""Micro-batches in an outside store, such as MongoDB, written and read through its connector."""
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_WRITE_COLUMNS = "run_id bigint, batch_id bigint, attempt bigint, is_end boolean, _id string"
+
 
 @dataclass(frozen=True)
 class ConnectorSink:
-    """Writes from the executors with `DataFrameWriter.format(connector)`.
+    """A collection that the executors append to with `DataFrameWriter.format(connector)`.
 
-    Each row gets an `_id` that sorts in the order of the batches and stays the same when a batch is
-    written again. A store that upserts by `_id` therefore holds every row once; any other may hold
-    the rows of a repeated batch twice.
+    The store need not be able to delete or to upsert. Each write of a batch is an `attempt`, named
+    by its time and closed by one extra row. Readers see only the newest closed attempt of a batch,
+    so a repeated batch replaces its earlier rows as a whole, and a broken-off one is not seen.
     """
 
+    spark: SparkSession
     connector: str
+    schema: str
     progress_path: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     run_id: int = 1
 
+    def _no_rows(self, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet()
+
     def declare(self, schema: str) -> None:
-        """Nothing to do: the store learns the columns from the first rows."""
+        """Make sure that a job writes the columns that readers expect."""
+        if self._no_rows(schema).dtypes != self._no_rows(self.schema).dtypes:
+            raise ValueError(f"the collection has other columns than {schema}")
+
+    def is_declared(self) -> bool:
+        """Always: the columns are given with the collection."""
+        return True
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch."""
-        # A mean can differ in its last digits when it is computed again, so it names no row.
-        exact = [name for name, kind in rows.dtypes if kind != "double"]
-        digest = F.sha2(F.to_json(F.struct(*exact), {"timeZone": "UTC"}), 224)
-        row_id = F.concat(F.lit(f"{self.run_id:06d}-{batch_id:012d}-"), digest).alias("_id")
-        writer = rows.select(row_id, "*").write.format(self.connector)
-        writer.options(**self.options).mode("append").save()
+        """Write one batch. Each row's `_id` sorts in the order of the writes."""
+        numbers = {"run_id": self.run_id, "batch_id": batch_id, "attempt": time.time_ns()}
+        prefix = "{run_id:06d}-{batch_id:012d}-{attempt:020d}-".format(**numbers)
+        digest = F.sha2(F.to_json(F.struct(*rows.columns), {"timeZone": "UTC"}), 224)
+        blank = (F.lit(None).cast(own.dataType).alias(own.name) for own in rows.schema)
+        added = {name: F.lit(number).cast("long") for name, number in numbers.items()}
+        added["_id"] = F.concat(F.lit(prefix), digest)
+        for part, is_end in ((rows, False), (self.spark.range(0, 1, 1, 1).select(*blank), True)):
+            marked = part.withColumns(added).withColumn("is_end", F.lit(is_end))
+            marked.write.format(self.connector).options(**self.options).mode("append").save()
+
+    def read_batches(self) -> DataFrame:
+        """The visible rows with their `run_id` and `batch_id`."""
+        schema = f"{self.schema}, {_WRITE_COLUMNS}"
+        try:
+            stored = self.spark.read.load(format=self.connector, schema=schema, **self.options)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            stored = self._no_rows(schema)
+        ends = stored.where("is_end").groupBy("run_id", "batch_id")
+        newest = ends.agg(F.max("attempt").alias("attempt"))
+        visible = stored.where("NOT is_end").join(newest, newest.columns, "left_semi")
+        return visible.select(stored.columns).drop("attempt", "is_end", "_id")
+
+    def read(self) -> DataFrame:
+        """The visible rows."""
+        return self.read_batches().drop("run_id", "batch_id")
+
+    def read_newest(self, n_rows: int) -> DataFrame:
+        """All of `read_batches`: the store itself narrows a scan by the filters that it is sent."""
+        return self.read_batches()
+
+
+@dataclass(frozen=True)
+class Connector:
+    """How consumers and dashboard reach the store. `{table}` in an option names a collection."""
+
+    format: str
+    options: Mapping[str, str] = field(repr=False)
+    progress_folder: str
+
+    def open(self, spark: SparkSession, name: str, schema: str, run_id: int = 1) -> ConnectorSink:
+        """The collection of this name. The progress folder is only used by those who write."""
+        options = {key: value.replace("{table}", name) for key, value in self.options.items()}
+        progress_path = f"{self.progress_folder}/{name}/run-{run_id}"
+        return ConnectorSink(spark, self.format, schema, progress_path, options, run_id)

@@ -1,36 +1,43 @@
-"""Upserts on plain Parquet that either happen as a whole or not at all."""
+"""Tables on plain Parquet whose updates either happen as a whole or not at all.
+
+An update writes new files and then commits a small numbered file that names the table's current
+folders. Until that file exists, readers see the previous version. A version that is already
+committed is skipped, so a streaming job can use its batch id as the version and repeat a batch
+without harm. There is one writer at a time.
+"""
 
 import json
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.sinks.numbered_files import NumberedFiles
 from trendloom.sources.files import OwnFolder, SharedPath
 
-MAX_BUCKETS = 1024
-
 _BUCKET = "bucket"
+_ROWS = "rows"
 # A reader that started on one of this many latest versions can still finish.
 _READABLE_VERSIONS = 3
 
 
-class KeyedTable:
-    """A table whose rows are updated in numbered versions, by one writer at a time.
+def _in_use(folders: dict[str, str]) -> set[str]:
+    return {name for folder in folders.values() for name in (folder, folder.partition("/")[0])}
 
-    Rows are grouped into buckets by their key. A merge writes new files for the buckets that it
-    touches, and then commits a small file that names the current folder of every bucket. Until that
-    file exists, readers see the previous version. A version that is already committed is skipped,
-    so a streaming job can use its batch id as the version and repeat a batch without harm.
-    """
+
+class _VersionedTable:
+    """A version maps the names of the table's parts to their folders."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._schema = schema
         self._root = SharedPath(spark, path)
-        self._commits = self._root / "_versions"
-        self._written: list[OwnFolder] = []
+        self._commits = NumberedFiles(self._root / "_commits")
+        self._written: dict[str, OwnFolder] = {}
         self._recently_used: list[set[str]] = []
+        if (self._root / "_versions").exists():
+            raise ValueError(f"{path} has the table layout of version 0.1; fill a new table")
 
     @property
     def progress_path(self) -> str:
@@ -38,11 +45,9 @@ class KeyedTable:
         return str(self._root / "_progress")
 
     def _latest(self) -> tuple[int, dict[str, str]]:
-        """The latest committed version, -1 if there is none, and the folder of each bucket."""
-        names = [name for name in self._commits.names() if name.isdigit()]
-        if not names:
-            return -1, {}
-        return int(names[-1]), json.loads((self._commits / names[-1]).read_text())
+        """The latest committed version, -1 if there is none, and its folders."""
+        version = next(self._commits.newest_first(), -1)
+        return version, json.loads(self._commits.read(version)) if version >= 0 else {}
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [str(self._root / folder) for folder in folders]
@@ -52,17 +57,76 @@ class KeyedTable:
         """Whether this version or a later one is committed."""
         return self._latest()[0] >= version
 
-    def read(self) -> DataFrame:
-        """The rows of the latest version."""
-        return self._scan(self._latest()[1].values())
+    def unused_folders(self) -> list[str]:
+        """The folders that no recent version needs. They can be deleted while no writer runs.
+
+        A writer removes only what it wrote itself, so each run can leave a few of these behind.
+        """
+        recent = islice(self._commits.newest_first(), _READABLE_VERSIONS)
+        needed = set().union(*(_in_use(json.loads(self._commits.read(n))) for n in recent))
+        names = [name for name in self._root.names() if name.startswith(_ROWS)]
+        for name in needed.intersection(names):
+            parts = (self._root / name).names()
+            names += [f"{name}/{part}" for part in parts if part.startswith(_BUCKET)]
+        return [str(self._root / name) for name in names if name not in needed]
+
+    def _commit(self, version: int, folders: dict[str, str], written: OwnFolder) -> None:
+        self._commits.add(version, json.dumps(folders))
+        self._written[written.name] = written
+        for folder in folders.values():
+            if folder.startswith(f"{written.name}/"):
+                self._written[folder] = written / folder.partition("/")[2]
+        self._recently_used = [*self._recently_used, _in_use(folders)][-_READABLE_VERSIONS:]
+        self.remove_superseded(_READABLE_VERSIONS)
+
+    def remove_superseded(self, n_readable: int = 1) -> None:
+        """Remove the folders that this object wrote and that the latest versions do not need."""
+        needed = set().union(*self._recently_used[-n_readable:])
+        for name in self._written.keys() - needed:
+            self._written.pop(name).remove()
+
+
+class KeyedTable(_VersionedTable):
+    """Rows in buckets, such as days. An update rewrites the buckets that it touches.
+
+    This suits updates that keep to a few buckets, and rows that must really leave the files.
+    """
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the latest version, or only those in some of its buckets."""
+        folders = self._latest()[1]
+        names = folders.keys() if buckets is None else folders.keys() & map(str, buckets)
+        return self._scan(folders[name] for name in names)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole content, as one bucket."""
         if self.has_version(version):
             return
-        target = OwnFolder.under(self._root, "rows")
-        rows.write.parquet(str(target / f"{_BUCKET}=0"))
-        self._commit(version, {}, target)
+        target = OwnFolder.under(self._root, _ROWS)
+        rows.write.parquet(str(target))
+        self._commit(version, {"0": target.name}, target)
+
+    def rewrite(
+        self, buckets: Iterable[int], rows: DataFrame, bucket: Column, version: int | None = None
+    ) -> None:
+        """Make `rows` the content of `buckets`, outside of which they may only start new ones.
+
+        `bucket` is an integer computed from the key, the same way in every update. Without
+        `version`, the next one is used.
+        """
+        latest, folders = self._latest()
+        version = latest + 1 if version is None else version
+        if version <= latest:
+            return
+        target = OwnFolder.under(self._root, _ROWS)
+        placed = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        placed.write.partitionBy(_BUCKET).parquet(str(target))
+        for number in buckets:
+            folders.pop(str(number), None)
+        for name in target.names():
+            if name.startswith(f"{_BUCKET}="):
+                folders[name.partition("=")[2]] = f"{target.name}/{name}"
+        self._commit(version, folders, target)
 
     def merge(
         self,
@@ -71,46 +135,61 @@ class KeyedTable:
         bucket: Column,
         version: int | None = None,
     ) -> None:
-        """Replace the buckets that `changes` touch by `combine(their stored rows, changes)`.
-
-        `bucket` is an integer computed from the key, the same way in every merge. The fewer buckets
-        a set of changes falls into, the less is rewritten. Without `version`, the next one is used.
-        """
+        """`rewrite` the buckets that `changes` touch as `combine(their stored rows, changes)`."""
         latest, folders = self._latest()
-        version = latest + 1 if version is None else version
-        if version <= latest:
+        if version is not None and version <= latest:
             return
-        bucket = F.pmod(bucket, F.lit(MAX_BUCKETS)).alias(_BUCKET)
-        target = OwnFolder.under(self._root, "rows")
         try:
-            touched = set()
-            if folders:
-                changes.persist()
-                touched = {str(row[0]) for row in changes.select(bucket).distinct().collect()}
-            stored = self._scan(folders[number] for number in touched & folders.keys())
-            merged = combine(stored, changes).select("*", bucket)
-            merged.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(str(target))
+            touched = touched_buckets(changes.persist(), bucket) if folders else []
+            self.rewrite(touched, combine(self.read(touched), changes), bucket, version)
         finally:
             changes.unpersist()
-        untouched = {number: folders[number] for number in folders.keys() - touched}
-        self._commit(version, untouched, target)
-
-    def _commit(self, version: int, untouched: dict[str, str], target: OwnFolder) -> None:
-        prefix = f"{_BUCKET}="
-        folders = untouched | {
-            name.removeprefix(prefix): f"{target.name}/{name}"
-            for name in target.names()
-            if name.startswith(prefix)
-        }
-        self._commits.create_file(f"{version:012d}", json.dumps(folders))
-        self._written.append(target)
-        self._remove_superseded({folder.partition("/")[0] for folder in folders.values()})
-
-    def _remove_superseded(self, in_use: set[str]) -> None:
-        """Remove folders that this object wrote and that no recent version refers to."""
-        self._recently_used = [*self._recently_used, in_use][-_READABLE_VERSIONS:]
-        needed = set().union(*self._recently_used)
-        for folder in self._written:
-            if folder.name not in needed:
-                folder.remove()
-        self._written = [folder for folder in self._written if folder.name in needed]
+
+
+def touched_buckets(rows: DataFrame, bucket: Column) -> list[int]:
+    """The buckets into which some rows fall."""
+    return [row[0] for row in rows.select(bucket).distinct().collect()]
+
+
+class FoldedTable(_VersionedTable):
+    """One row per key, kept as layers of changes that `fold` combines when they are read.
+
+    `fold` reduces rows to one per key, and must not care in which order or portions it gets them.
+    An update writes only its own keys, wherever they lie. When `fan_in` layers hold equally many
+    updates they are folded into one, so a table of n updates has about log n layers, and a row is
+    rewritten about log n times.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame],
+        fan_in: int = 8,
+    ):
+        if fan_in < 2:
+            raise ValueError("at least two layers must be folded at a time")
+        super().__init__(spark, path, schema)
+        self._fold = fold
+        self._fan_in = fan_in
+
+    def read(self) -> DataFrame:
+        """The rows of the latest version."""
+        layers = self._scan(self._latest()[1].values())
+        return self._fold(layers).select(layers.columns)
+
+    def add(self, changes: DataFrame, version: int) -> None:
+        """Fold the changes into the table."""
+        latest, layers = self._latest()
+        if version <= latest:
+            return
+        # Layers are named `level.slot`, and are carried upwards like the digits of a counter.
+        level, slots = 0, range(1, self._fan_in)
+        while f"{level}.{slots[-1]}" in layers:
+            full = [layers.pop(f"{level}.{slot}") for slot in slots]
+            changes, level = changes.unionByName(self._scan(full)), level + 1
+        free = next(name for slot in slots if (name := f"{level}.{slot}") not in layers)
+        target = OwnFolder.under(self._root, _ROWS)
+        self._fold(changes).write.parquet(str(target))
+        self._commit(version, layers | {free: target.name}, target)

@@ -20,7 +20,7 @@ class SharedPath:
         return self.path
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @property
     def name(self) -> str:
@@ -95,7 +95,7 @@ class SharedPath:
 
 
 class OwnFolder(SharedPath):
-    """A folder with a fresh random name, made by this process. No other can be removed."""
+    """A folder that this process made under a random name, or part of one. No other is removed."""
 
     @classmethod
     def under(cls, parent: SharedPath, purpose: str) -> OwnFolder:

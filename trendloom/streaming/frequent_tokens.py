@@ -17,7 +17,7 @@ from trendloom.sources.tables import Tables
 from trendloom.sources.topics import Topic
 from trendloom.sources.workspace import new_folder
 from trendloom.streaming.jobs import StreamJob
-from trendloom.streaming.replay import Replay
+from trendloom.streaming.replay import run_in_batches
 
 # The row with a null token holds the exact number of all occurrences.
 SUMMARY_SCHEMA = "token string, est_count bigint"
@@ -63,6 +63,6 @@ def frequent_tokens_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's most frequent tokens with near-exact counts, however large its vocabulary."""
     tables = Tables(spark, data_dir)
     summary = KeyedTable(spark, new_folder(spark, "frequent-tokens"), SUMMARY_SCHEMA)
-    replay = Replay.in_arrival_order(tables.message_log)
-    replay.feed(frequent_tokens_job(replay.topic, tables.stop_words, summary))
+    stop_words = tables.stop_words
+    run_in_batches(tables.log_topic, lambda topic: frequent_tokens_job(topic, stop_words, summary))
     return read_frequent_tokens(summary)

@@ -1,4 +1,4 @@
-"""Recovery drills: stop a consumer halfway through a log and resume it.
+"""Recovery drills: stop a consumer halfway through a log and resume it, or repeat its writes.
 
 They show, on the storage at hand, that a stop loses no open window and that a batch which is
 written again after a crash leaves no row twice.
@@ -8,15 +8,26 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trendloom.operators.lda import TopicSettings
+from trendloom.plans.dashboard import (
+    ConsumerStore,
+    Dashboard,
+    LiveView,
+    polarity_measures,
+    topic_measures,
+)
 from trendloom.sinks.batch_table import BatchTable
+from trendloom.sinks.connector import Connector, ConnectorSink
 from trendloom.sources.tables import Tables
 from trendloom.sources.topics import Topic
-from trendloom.streaming.jobs import StreamJob
+from trendloom.sources.workspace import new_folder
+from trendloom.streaming.jobs import StreamJob, cached, run_together
 from trendloom.streaming.replay import Replay, equal_spans
-from trendloom.streaming.sentiment import sentiment_job
-from trendloom.streaming.topic_windows import topic_job
+from trendloom.streaming.sentiment import SENTIMENT_SCHEMA, sentiment_job
+from trendloom.streaming.topic_windows import TOPIC_SCHEMA, topic_job
 
 
 def _repeating_writes(job: StreamJob, table: BatchTable) -> StreamJob:
@@ -56,3 +67,52 @@ def topic_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     job_on = partial(topic_job, stop_words=tables.stop_words, table=output)
     run_with_restart(tables.message_log, output, job_on)
     return output.read()
+
+
+def _rewritten_by(job: StreamJob, successor: StreamJob) -> StreamJob:
+    """The job as if it crashed after each batch with rows, and `successor` wrote that again."""
+
+    def handle_twice(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if batch.count():
+                job.handle_batch(batch, batch_id)
+                successor.handle_batch(batch, batch_id)
+
+    return replace(job, handle_batch=handle_twice)
+
+
+def _sheet(
+    name: str, view: LiveView, collection: ConnectorSink, label: str, measures: list[Column]
+) -> DataFrame:
+    window_ends = F.sort_array(F.collect_list("window_end")).alias("window_ends")
+    return (
+        view.rows()
+        .groupBy(F.lit(name).alias("sheet"), F.col(label).alias("label"))
+        .agg(F.count("*").alias("n_rows"), window_ends, *measures)
+        .withColumn("n_stored", F.lit(collection.read().count()).cast("long"))
+    )
+
+
+def connector_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sheets, read back through a connector after each batch was written to it twice.
+
+    Parquet stands in for the store. The second topic fit has another seed, and only it is seen.
+    """
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "connector")
+    connector = Connector("parquet", {"path": f"{folder}/store/{{table}}"}, f"{folder}/progress")
+    moods = connector.open(spark, "sentiment", SENTIMENT_SCHEMA)
+    topics = connector.open(spark, "topics", TOPIC_SCHEMA)
+    scoring = sentiment_job(tables.log_topic, tables.lexicon, moods)
+    fit, refit = (
+        topic_job(tables.log_topic, tables.stop_words, topics, settings=TopicSettings(seed=seed))
+        for seed in (1, 2)
+    )
+    run_together([_rewritten_by(scoring, scoring), _rewritten_by(fit, refit)])
+
+    dashboard = Dashboard(spark, ConsumerStore(moods), ConsumerStore(topics))
+    sheets = _sheet("sentiment", dashboard.sentiment, moods, "hashtag", polarity_measures()[1:])
+    sheets = sheets.unionByName(
+        _sheet("topics", dashboard.topics, topics, "token", topic_measures()),
+        allowMissingColumns=True,
+    )
+    return sheets.selectExpr("* EXCEPT (n_stored)", "n_stored")

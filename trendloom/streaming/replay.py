@@ -1,10 +1,13 @@
 """Playing a stored log into a fresh topic in several deliveries, as a broker would over time."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.sources.files import SharedPath
-from trendloom.sources.topics import FolderTopic
+from trendloom.sources.topics import FolderTopic, Topic
 from trendloom.sources.workspace import new_folder
 from trendloom.streaming.jobs import StreamJob
 
@@ -64,3 +67,19 @@ class Replay:
         """Run a job once per remaining delivery, as on a schedule. Each run resumes the last."""
         while self.deliver_next():
             job.run()
+
+
+def run_in_batches(
+    log: FolderTopic, job_on: Callable[[Topic], StreamJob], n_batches: int = 3
+) -> None:
+    """Work off a stored log in several batches, for jobs to which their order does not matter.
+
+    The log is read where it lies. Only one of fewer files than batches has to be copied first.
+    """
+    records = log.read()
+    if files_per_batch := len(records.inputFiles()) // n_batches:
+        options = {**log.options, "maxFilesPerTrigger": str(files_per_batch)}
+        job_on(replace(log, options=options)).run()
+    else:
+        replay = Replay.in_arrival_order(records, n_batches)
+        replay.feed_in_runs(job_on(replace(replay.topic, partitions=log.partitions)))

@@ -7,18 +7,18 @@ Neither the order of arrival nor the cut into batches can therefore change the r
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.clock import DAY, MINUTE, slot_number, slot_start
+from trendloom.functions.clock import DAY, MINUTE, slot_start
 from trendloom.operators.frames import with_earlier
 from trendloom.operators.messages import has_text, parse_records
-from trendloom.sinks.keyed_table import KeyedTable
+from trendloom.sinks.keyed_table import FoldedTable
 from trendloom.sources.tables import Tables
 from trendloom.sources.topics import FolderTopic, Topic
 from trendloom.sources.workspace import new_folder
 from trendloom.streaming.jobs import StreamJob
-from trendloom.streaming.replay import Replay
+from trendloom.streaming.replay import run_in_batches
 from trendloom.streaming.sentiment import stream_hashtag_uses
 
 logger = logging.getLogger(__name__)
@@ -34,32 +34,27 @@ ARCHIVE_SCHEMA = (
 )
 
 
-def _folding(
-    table: KeyedTable, reduce_rows: Callable[[DataFrame], DataFrame], bucket: Column
-) -> Callable[[DataFrame, int], None]:
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return reduce_rows(stored.unionByName(changes))
-
-    return lambda batch, batch_id: table.merge(reduce_rows(batch), combine, bucket, batch_id)
-
-
 def _log_tally(batch_id: int, n_records: int) -> None:
     logger.info("%d records on the topic after batch %d", n_records, batch_id)
 
 
-def tally_job(
-    topic: Topic, table: KeyedTable, report: Callable[[int, int], None] = _log_tally
-) -> StreamJob:
-    """Counts records and bytes per minute, and calls `report(batch_id, total)` for each batch."""
+def tally_table(spark: SparkSession, path: str) -> FoldedTable:
+    """Records and bytes per minute."""
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_records", "n_bytes"))
         return rows.groupBy("minute_start").agg(*sums)
 
-    fold = _folding(table, add_up, slot_number("minute_start", DAY))
+    return FoldedTable(spark, path, TALLY_SCHEMA, add_up)
+
+
+def tally_job(
+    topic: Topic, table: FoldedTable, report: Callable[[int, int], None] = _log_tally
+) -> StreamJob:
+    """Keeps a `tally_table`, and calls `report(batch_id, total)` for each batch."""
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        fold(batch, batch_id)
+        table.add(batch, batch_id)
         report(batch_id, table.read().agg(F.sum("n_records")).first()[0] or 0)
 
     sizes = topic.stream().select(
@@ -70,7 +65,7 @@ def tally_job(
     return StreamJob("tally", sizes, count_batch, table.progress_path)
 
 
-def read_tally(table: KeyedTable) -> DataFrame:
+def read_tally(table: FoldedTable) -> DataFrame:
     """The counts per minute with their running total."""
     summed = with_earlier(
         table.read(),
@@ -87,13 +82,13 @@ def read_tally(table: KeyedTable) -> DataFrame:
 
 def message_tally_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's input rate per minute and the running tally of its records."""
-    table = KeyedTable(spark, new_folder(spark, "tally"), TALLY_SCHEMA)
+    table = tally_table(spark, new_folder(spark, "tally"))
     tally_job(FolderTopic(spark, Tables(spark, data_dir).path("message_log")), table).run()
     return read_tally(table)
 
 
-def hashtag_totals_job(topic: Topic, lexicon: DataFrame, table: KeyedTable) -> StreamJob:
-    """Keeps each hashtag's uses, summed polarity and first and last event time."""
+def totals_table(spark: SparkSession, path: str) -> FoldedTable:
+    """Each hashtag's uses, summed polarity and first and last event time."""
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hashtag").agg(
@@ -103,6 +98,11 @@ def hashtag_totals_job(topic: Topic, lexicon: DataFrame, table: KeyedTable) -> S
             F.max("last_seen").alias("last_seen"),
         )
 
+    return FoldedTable(spark, path, TOTALS_SCHEMA, add_up)
+
+
+def hashtag_totals_job(topic: Topic, lexicon: DataFrame, table: FoldedTable) -> StreamJob:
+    """Keeps a `totals_table`. A batch writes only the hashtags that it holds."""
     uses = stream_hashtag_uses(topic, lexicon).selectExpr(
         "hashtag",
         "1 AS n_messages",
@@ -110,12 +110,10 @@ def hashtag_totals_job(topic: Topic, lexicon: DataFrame, table: KeyedTable) -> S
         "record_ts AS first_seen",
         "record_ts AS last_seen",
     )
-    # Any batch holds hashtags from all over the key range, so buckets would save nothing here.
-    fold = _folding(table, add_up, bucket=F.lit(0))
-    return StreamJob("hashtag totals", uses, fold, table.progress_path)
+    return StreamJob("hashtag totals", uses, table.add, table.progress_path)
 
 
-def read_hashtag_totals(table: KeyedTable) -> DataFrame:
+def read_hashtag_totals(table: FoldedTable) -> DataFrame:
     """The totals with the mean polarity over all uses."""
     mean = "sum_polarity / n_messages AS avg_polarity"
     return table.read().selectExpr("hashtag", "n_messages", mean, "first_seen", "last_seen")
@@ -124,18 +122,13 @@ def read_hashtag_totals(table: KeyedTable) -> DataFrame:
 def running_hashtag_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An always current table of each hashtag's total uses and mood, updated batch by batch."""
     tables = Tables(spark, data_dir)
-    table = KeyedTable(spark, new_folder(spark, "hashtag-totals"), TOTALS_SCHEMA)
-    replay = Replay.in_arrival_order(tables.message_log)
-    replay.feed_in_runs(hashtag_totals_job(replay.topic, tables.lexicon, table))
+    table = totals_table(spark, new_folder(spark, "hashtag-totals"))
+    run_in_batches(tables.log_topic, lambda topic: hashtag_totals_job(topic, tables.lexicon, table))
     return read_hashtag_totals(table)
 
 
-def archive_job(topic: Topic, table: KeyedTable, id_bits_per_bucket: int = 40) -> StreamJob:
-    """Keeps one row per message id: its earliest record, and the number of its records.
-
-    Ids grow with time, so a range of ids makes a good bucket: a batch rewrites the newest few and
-    leaves the bulk of the archive alone. The default is about four minutes of platform ids.
-    """
+def archive_table(spark: SparkSession, path: str) -> FoldedTable:
+    """One row per message id: its earliest record, and the number of its records."""
 
     def keep_earliest(rows: DataFrame) -> DataFrame:
         record = F.struct(
@@ -147,19 +140,22 @@ def archive_job(topic: Topic, table: KeyedTable, id_bits_per_bucket: int = 40) -
             .select("message_id", "earliest.*", "n_copies")
         )
 
+    return FoldedTable(spark, path, ARCHIVE_SCHEMA, keep_earliest)
+
+
+def archive_job(topic: Topic, table: FoldedTable) -> StreamJob:
+    """Keeps an `archive_table`. A batch writes only the messages that it holds."""
     messages = (
         parse_records(topic.stream())
         .where(has_text() & F.col("message_id").isNotNull())
         .withColumn("n_copies", F.lit(1))
         .select(*table.read().columns)
     )
-    fold = _folding(table, keep_earliest, F.shiftright("message_id", id_bits_per_bucket))
-    return StreamJob("archive", messages, fold, table.progress_path)
+    return StreamJob("archive", messages, table.add, table.progress_path)
 
 
 def archive_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stream landed in a table that holds every message once, despite redeliveries."""
-    table = KeyedTable(spark, new_folder(spark, "archive"), ARCHIVE_SCHEMA)
-    replay = Replay.in_arrival_order(Tables(spark, data_dir).message_log)
-    replay.feed_in_runs(archive_job(replay.topic, table))
+    table = archive_table(spark, new_folder(spark, "archive"))
+    run_in_batches(Tables(spark, data_dir).log_topic, lambda topic: archive_job(topic, table))
     return table.read()

@@ -23,6 +23,12 @@ from trendloom.sources.topics import Topic
 from trendloom.streaming.jobs import StreamJob, append_to
 from trendloom.streaming.replay import Replay
 
+# The columns that the sentiment consumer stores.
+SENTIMENT_SCHEMA = (
+    "window_start timestamp, window_end timestamp, hashtag string, avg_polarity double, "
+    "n_messages bigint"
+)
+
 
 def mood_measures(*scores: str) -> list[Column]:
     """The mean polarity, the means of any further scores, and the number of uses."""
