@@ -126,6 +126,8 @@ def _log(rng: random.Random) -> list[dict]:
     sent = [(time, _message(rng, 2**62 + number)) for number, time in enumerate(times)]
     sent += [(time + rng.choice([0, 0.001, 30]), body) for time, body in rng.sample(sent[:500], 60)]
     sent += [(rng.choice([0, 100, 900]), body) for body in BROKEN_PAYLOADS]
+    notices = [{"delete": {"status": {"id": 2**62 + number}}} for number in range(0, 700, 9)] * 2
+    sent += [(place * 37 % 360, json.dumps(one).encode()) for place, one in enumerate(notices)]
     sent += [(time, payload("awful", ["edge"])) for time in (0, 5, 10, 15, 35, 55.001, 334.5)]
     return [
         {

@@ -1,5 +1,6 @@
 """Streaming jobs over several batches, stops and failures. All messages are made up."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -13,7 +14,6 @@ from trendloom.operators.sentiment import hashtag_uses
 from trendloom.operators.windows import Windows, flatten_window
 from trendloom.session import temporary_settings
 from trendloom.sinks.batch_table import BatchTable
-from trendloom.sinks.keyed_table import KeyedTable
 from trendloom.sources.topics import FolderTopic, open_topic
 from trendloom.streaming import (
     alerts,
@@ -21,6 +21,7 @@ from trendloom.streaming import (
     listener,
     recovery,
     reposts,
+    retraction,
     running_tables,
     sentiment,
 )
@@ -59,21 +60,57 @@ def out_of_order(odd):
 
 
 def test_the_archive_survives_a_crash_and_any_order(spark, odd, out_of_order, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), running_tables.ARCHIVE_SCHEMA)
-    run_with_crash(out_of_order, running_tables.archive_job(out_of_order.topic, table, 7))
+    table = running_tables.archive_table(spark, str(tmp_path))
+    run_with_crash(out_of_order, running_tables.archive_job(out_of_order.topic, table))
     assert_same_rows(table.read(), odd.sql(plain_sql(running_tables.archive_messages_stream)))
 
 
 def test_running_totals_count_nothing_twice(spark, odd, out_of_order, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), running_tables.TOTALS_SCHEMA)
+    table = running_tables.totals_table(spark, str(tmp_path))
     job = running_tables.hashtag_totals_job(out_of_order.topic, odd.tables.lexicon, table)
     run_with_crash(out_of_order, job)
     expected = odd.sql(plain_sql(running_tables.running_hashtag_totals_stream))
     assert_same_rows(running_tables.read_hashtag_totals(table), expected)
 
 
+def test_retractions_survive_a_crash_and_any_order(spark, odd, out_of_order, tmp_path):
+    table = retraction.RetractableMoods(spark, str(tmp_path), id_bits_per_bucket=7)
+    job = retraction.retraction_job(out_of_order.topic, odd.tables.lexicon, table)
+    run_with_crash(out_of_order, job)
+    assert_same_rows(table.read(), odd.sql(plain_sql(retraction.retract_deleted_stream)))
+
+
+def test_a_deleted_message_leaves_the_files_despite_a_crash(spark, odd, tmp_path, monkeypatch):
+    def notice(message_id) -> bytes:
+        return json.dumps({"delete": {"status": {"id": message_id}}}).encode()
+
+    topic, first = open_topic(spark, str(tmp_path), "t"), 2**62
+    table = retraction.RetractableMoods(spark, str(tmp_path / "out"))
+    job = retraction.retraction_job(topic, odd.tables.lexicon, table)
+    doomed, other = payload("awful", ["a", "b"], id=first), payload("good", ["a"], id=first + 1)
+    send(spark, topic, 0, (0, doomed), (1, other), (2, payload("great", ["a"])), (3, notice(7)))
+    job.run()
+    late = [(4, payload("bad", ["a"], id=7)), (9, doomed)]
+    send(spark, topic, 1, (9, notice(first)), (9, notice(str(first + 1))), *late)
+    with monkeypatch.context() as between_the_commits, pytest.raises(StreamingQueryException):
+        between_the_commits.setattr(table.records, "rewrite", None)
+        job.run()
+    job.run()
+    assert as_tuples(table.read()) == [(at(0), at(5), "a", pytest.approx(0.8), 2)]
+    on_disk = spark.read.parquet(*map(str, (tmp_path / "out" / "records").rglob("*.parquet")))
+    assert {row.text for row in on_disk.collect()} == {"good", "great", None}
+
+
+@pytest.mark.parametrize(("newest", "n_bursts"), [(25.0004, 0), (25.0005, 1)])
+def test_a_burst_ends_to_the_microsecond(spark, odd, tmp_path, newest, n_bursts):
+    topic, table = open_topic(spark, str(tmp_path), "t"), BatchTable(spark, str(tmp_path / "out"))
+    send(spark, topic, 0, (0.0005, payload("good", ["a"])), (newest, payload("good", ["b"])))
+    alerts.bursts_job(topic, odd.tables.lexicon, table).run()
+    assert table.read().count() == n_bursts
+
+
 def test_the_tally_is_reported_after_every_batch(spark, odd, out_of_order, tmp_path):
-    table, totals = KeyedTable(spark, str(tmp_path), running_tables.TALLY_SCHEMA), []
+    table, totals = running_tables.tally_table(spark, str(tmp_path)), []
     job = running_tables.tally_job(out_of_order.topic, table, lambda _, n: totals.append(n))
     run_with_crash(out_of_order, job)
     assert 0 < totals[0] < totals[1] == totals[2] < totals[3] == odd.tables.message_log.count()
