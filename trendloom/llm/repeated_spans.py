@@ -26,6 +26,7 @@ from xxhash import xxh3_64_intdigest
 from trendloom.functions.arrays import let
 from trendloom.llm.hashing import window_minima
 from trendloom.llm.steps import (
+    DOCUMENT_KEY_TYPE,
     document_key,
     in_chunks,
     map_small_groups,
@@ -40,10 +41,7 @@ from trendloom.operators.frames import join_hot_keys, top_per_group
 # A text is hashed in blocks of this many windows, which bounds the memory for very long ones.
 _BLOCK = 1 << 16
 # A row without `content` is no piece but a finding: the bytes from `start` to `end` are repeated.
-_ROWS = (
-    "document struct<id: long, tag: long>, key long, start long, end long, lead long, "
-    "content binary"
-)
+_ROWS = f"document {DOCUMENT_KEY_TYPE}, key long, start long, end long, lead long, content binary"
 
 
 @dataclass

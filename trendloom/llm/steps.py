@@ -15,6 +15,7 @@ from trendloom.sources.workspace import materialize_counting
 
 # Up to so many rows of a few numbers each are handed to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+DOCUMENT_KEY_TYPE = "struct<id: long, tag: long>"
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _VALUES_AT_A_TIME = 128
@@ -43,7 +44,8 @@ def as_lookup(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated. Only copies share it."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("tag"))
+    # In the type that it has once stored, a join needs no cast, which would cost another shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY_TYPE)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
