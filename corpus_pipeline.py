@@ -5,6 +5,8 @@ of tables. Its result is written to the shared work folder before the next stage
 executor costs a few tasks of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.llm.decontamination import drop_contaminated
@@ -13,7 +15,8 @@ from trendloom.llm.near_duplicates import drop_near_duplicates
 from trendloom.llm.quality_rules import drop_low_quality, fit_likelihood_ratio, trusted_documents
 from trendloom.llm.queries import SOURCE_WEIGHTS, read_table
 from trendloom.llm.secret_scan import SecretScanner, common_words, redact_secrets
-from trendloom.llm.steps import store
+from trendloom.session import create_session
+from trendloom.sources.workspace import new_folder, save_table, work_area
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +57,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the folder's `documents`: one row per document and epoch."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = new_folder(spark, name)
+        with work_area(spark):
+            docs = save_table(stage(spark, docs, sf_dir), output)
     return docs
+
+
+def main() -> None:
+    """Write the training mix of a folder of tables, and remove all intermediate tables."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    args, spark = parser.parse_args(), create_session("corpus-pipeline")
+    with work_area(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

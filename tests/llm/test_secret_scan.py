@@ -64,7 +64,8 @@ def test_the_cheapest_segmentation(value, segments, bits):
         (f"token = {HEX}", [("assign", HEX), ("hex", HEX)]),
         ("password: changeme", [("assign", "changeme")]),
         ("The password is required. pwd=xxxxxxxx pwd=${DB_PWD} pwd: <your-password>", []),
-        ("The secret is patience.", []),
+        ("The secret is patience. The compass is unreliable.", []),
+        ("DB_PASS=vokmipzar", [("password", "vokmipzar")]),
     ],
 )
 def test_guess_cost_decides_on_values_outside_the_strict_patterns(text, expected):

@@ -37,7 +37,10 @@ COMMON_PASSWORDS = """
     null true false string value user root guest
 """.split()
 
-_NAME = r"pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|secret)[_-]?key"
+_NAME = (
+    r"pass(?:word|wd|phrase|code|(?<![a-z]pass))|pwd|secret|token|credentials?"
+    r"|(?:api|access|secret)[_-]?key"
+)
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]*[^\s"',;.)]))"""
 # Where a credential can stand: after its name, in a URL, in a header, or as an option.
 _CONTEXTS = (

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from trendloom.session import temporary_settings
-from trendloom.sources.workspace import materialize_counting
+from trendloom.sources.workspace import materialize, materialize_counting
 
 # Up to so many rows of a few numbers each are handed to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -33,7 +33,8 @@ def store_counting(rows: DataFrame, condition: Column | None = None) -> tuple[Da
 
 def store(rows: DataFrame) -> DataFrame:
     """`store_counting` without the count."""
-    return store_counting(rows)[0]
+    with temporary_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        return materialize(rows)
 
 
 def as_lookup(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
