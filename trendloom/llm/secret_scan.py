@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.llm.guess_cost import MAX_WORD, MIN_WORD, guess_cost
-from trendloom.llm.steps import per_value, unused_name
+from trendloom.llm.steps import per_value, store, unused_name
 from trendloom.llm.texts import find_all, whole_text
 
 # Each strict kind with its pattern and the least length of the value, which is the last group.
@@ -61,8 +61,14 @@ def common_words(docs: DataFrame, limit: int = 30_000) -> list[str]:
     """The corpus's `limit` most used words, which a guesser would try in this order."""
     words = docs.select(F.explode(find_all(whole_text(), r"\p{L}+")).alias("word"))
     usable = words.where(F.length("word").between(MIN_WORD, MAX_WORD))
-    counts = usable.groupBy(F.lower("word").alias("word")).count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(limit).collect()]
+    counts = store(usable.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("uses")))
+    # Each task would send `limit` words of its own, so a histogram first says how many uses count.
+    level, lowest, n_words = F.floor(8 * F.log2("uses")), 0, 0
+    for lowest, n_more in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (n_words := n_words + n_more) >= limit:
+            break
+    leading = counts.where(level >= lowest).orderBy(F.desc("uses"), "word").limit(limit)
+    return leading.select("word").toArrow()["word"].to_pylist()
 
 
 def _values(pattern: str, text: str) -> Iterator[tuple[int, int]]:
