@@ -291,7 +291,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The kept document of each component, once, with all its columns."""
     key = unused_name(docs, "document")
-    groups = _groups(docs, minhash, tiling)
-    dropped = as_lookup(groups.where("document != first").select(F.col("document").alias(key)))
-    kept = docs.withColumn(key, document_key()).join(dropped, key, "left_anti")
-    return kept.dropDuplicates([key]).drop(key)
+    keyed = docs.withColumn(key, document_key())
+    outcomes = _groups(docs, minhash, tiling).groupBy(F.col("document").alias(key))
+    outcomes = outcomes.agg(F.expr("bool_or(document = first) AS kept"), F.expr("count(*) AS n"))
+    exceptions, n_repeated = store_counting(outcomes.where("NOT kept OR n > 1"), F.col("kept"))
+    kept = keyed.join(as_lookup(exceptions.select(key)), key, "left_anti")
+    if n_repeated:
+        # Only copies of a whole row, which no key tells apart, have to be brought together.
+        repeated = keyed.join(as_lookup(exceptions.where("kept").select(key)), key, "left_semi")
+        kept = kept.union(repeated.dropDuplicates([key]))
+    return kept.drop(key)
