@@ -17,23 +17,24 @@ from trendloom.sources.workspace import materialize, materialize_counting
 MAX_BROADCAST_ROWS = 1_000_000
 DOCUMENT_KEY_TYPE = "struct<id: long, tag: long>"
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # A stored table replaces its shuffle files, which would stay until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each task holds a batch of texts several times outside the heap, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _VALUES_AT_A_TIME = 128
 
 
 def store_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Write a step to the shared work folder and count its rows, or those that meet `condition`.
-
-    The table replaces the step's shuffle files, which would otherwise fill the executors' disks
-    until the next garbage collection.
-    """
-    with temporary_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    """Write a step to the shared work folder; count its rows, or those that meet `condition`."""
+    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize_counting(rows, condition)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """`store_counting` without the count."""
-    with temporary_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 
