@@ -11,6 +11,8 @@ from trendloom.llm.licenses import EXACT_NOTICES, Notice, NoticeSearch, find_not
 from trendloom.llm.queries import license_report
 
 NOTICE = Notice("reserved", "all rights reserved", 2)
+# A place, whether a character is removed there, and what is put in.
+EDITS = st.tuples(st.integers(0, 19), st.booleans(), st.text("alr x", max_size=1))
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -37,7 +39,7 @@ def exact_phrases(doc_id: int | None, text: str | None) -> tuple:
 
 @settings(max_examples=1500, deadline=None, derandomize=True)
 @given(
-    st.lists(st.tuples(st.integers(0, 19), st.booleans(), st.text("alr x", max_size=1)), max_size=4),
+    st.lists(EDITS, max_size=4),
     st.sampled_from(["", "a ", "all "]),
     st.sampled_from(["", " d", " reserved"]),
 )

@@ -41,10 +41,10 @@ def test_a_cascade_of_several_levels_is_exact_on_its_universe(spark):
 
 def test_awkward_urls(spark):
     urls = [None, "", "example.com/en/", "://", "http://example.com", "http://example.com?x=/en/"]
-    urls += ["HTTP://WWW.Example.COM/en/a#b", "http://awww.example.com/en/", "x://com/", "x://É.net/"]
+    urls += ["HTTP://WWW.Example.COM/en/a#b", "http://awww.example.com/en/", "x://com/"]
     urls += ["http://badexample.com/en/", "http://example.com/EN/", "http://example.com:80/en/"]
     urls += ["a://x.net/es/b://example.com/", "x://a.net/fr", "x://a\n.net/fr/\n", "x://.net/es/"]
-    urls += ["http://" + "a." * 50_000 + "net/es/" + "b/" * 50_000]
+    urls += ["http://" + "a." * 50_000 + "net/es/" + "b/" * 50_000, "x://É.net/"]
     pages = [*enumerate(urls), (None, urls[6]), (3, urls[7]), (3, urls[7])]
     verdicts = judged(spark, pages, URL_RULES)
     assert verdicts == brute_force(pages, URL_RULES)
