@@ -88,7 +88,10 @@ def test_an_aspect_is_measured_against_all_posts_of_its_term(spark):
         term_list(spark, []),
         frame(spark, "topic_lists", lists),
     )
-    assert as_tuples(found) == [("velo", 1, 2, 0.5, 0.0, -0.125), ("velo", 2, 1, 0.25, -0.5, -0.625)]
+    assert as_tuples(found) == [
+        ("velo", 1, 2, 0.5, 0.0, -0.125),
+        ("velo", 2, 1, 0.25, -0.5, -0.625),
+    ]
 
 
 def test_a_trend_looks_back_exactly_a_day_and_ties_go_by_name(spark):

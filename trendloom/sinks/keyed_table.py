@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterable
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendloom.sinks.numbered_files import NumberedFiles
 from trendloom.sources.files import OwnFolder, SharedPath
