@@ -215,7 +215,7 @@ def _without(text: Column, spans: Column) -> Column:
     return F.array_join(let(text, gaps), "").cast("binary")
 
 
-def remove_repeated_spans(docs: DataFrame, length: int = 200, max_group: int = 4096) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, length: int = 200, max_group: int = 1024) -> DataFrame:
     """Remove every byte within `length` consecutive bytes that also stand anywhere else.
 
     Returns one row per input row: `doc_id`, `n_bytes`, the removed `spans` as byte offsets into the
