@@ -78,6 +78,18 @@ def test_no_window_is_missed_among_many_tied_hashes(spark, gram):
     assert found(spark, rows, items, gram=gram) == brute_force(rows, items)
 
 
+def test_a_stock_phrase_of_nine_words_in_all_items_and_documents_is_no_hit(spark):
+    phrase = "which of the following is the best answer to"
+    items = [(n, f"item{n} {phrase} question{n}") for n in range(20_000)]
+    rows = [(n, f"page{n} {phrase} riddle{n}") for n in range(20_000)] + [(-1, items[5][1])]
+    assert found(spark, rows, items) == brute_force(rows, items)
+
+
+def test_one_word_repeated_throughout_an_item_and_a_document(spark):
+    rows, items = [(1, "la " * 20_000)], [(1, "la " * 20_000)]
+    assert found(spark, rows, items) == brute_force(rows, items)
+
+
 def test_clean_rows_stay_with_their_columns(spark):
     docs = documents(spark, odd_rows(QUESTION))
     clean = documents(spark, [row for row in odd_rows(QUESTION) if row[1] != QUESTION])

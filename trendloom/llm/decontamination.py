@@ -2,14 +2,15 @@
 
 Of the k-grams in every window of words, the one with the smallest hash is a fingerprint. A window
 that an item and a document share therefore gives both the same fingerprint. Fingerprints are joined
-and each hit is extended, word by word, to both sides; only hits that fill a window count.
+and each hit is extended to the few windows around it, which must equal an item's word for word.
+Documents meet items only on whole windows, so a stock phrase that many of both hold makes no pairs.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.llm.bloom import BloomFilter
@@ -18,11 +19,9 @@ from trendloom.llm.steps import as_lookup, document_key, per_value, store, unuse
 from trendloom.llm.texts import bare_text, merge_spans, span, text_bytes
 from trendloom.operators.frames import join_hot_keys
 
-# `onward` starts with the k-gram at `place`, and `backward` runs to the left from the word before.
-_PRINTS = (
-    "array<struct<fingerprint: long, window: int, place: long, "
-    "backward: array<binary>, onward: array<binary>>>"
-)
+# `context` holds the words, from `start` on, that share a window with the fingerprint's k-gram.
+_PRINTS = "array<struct<fingerprint: long, window: int, start: long, context: array<binary>>>"
+_PRINT_KEY, _WINDOW_KEY = ["fingerprint", "window"], ["fingerprint", "window", "words"]
 
 
 def _winnow(
@@ -38,8 +37,8 @@ def _winnow(
         if known is not None:
             places = places[known.claimed(grams[places])]
         for fingerprint, place in zip(grams[places].view(np.int64).tolist(), places.tolist()):
-            backward = words[max(place + size - window, 0) : place][::-1]
-            prints.append((fingerprint, window, place, backward, words[place : place + window]))
+            start = max(place + size - window, 0)
+            prints.append((fingerprint, window, start, words[start : place + window]))
     return prints
 
 
@@ -48,24 +47,30 @@ def _winnow_item(text: bytes, window: int, gram: int) -> list[tuple]:
     return _winnow(words, [min(window, len(words))], gram) if words else []
 
 
-def _agreeing(a: str, b: str) -> Column:
-    """How many leading words two arrays have in common."""
-    same = F.array_append(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
-    return F.array_position(same, False) - 1
+def _extended(prints: DataFrame) -> DataFrame:
+    """One row for each window around each fingerprint, with its `words` and their `span`."""
+    shifts = F.sequence(F.lit(0), F.size("context") - F.col("window"))
+    words = F.slice("context", F.col("shift") + 1, F.col("window")).cast("array<string>")
+    start = F.col("start") + F.col("shift")
+    return prints.withColumn("shift", F.explode(shifts)).withColumns(
+        {"words": F.array_join(words, " "), "span": span(start, start + F.col("window"))}
+    )
 
 
 def _scan(
     docs: DataFrame, benchmark: DataFrame, window: int, gram: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's `document` and `n_words`; and the hits, each a `document`, `span` and item."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's `document` and `n_words`, the windows around its hits, and those of the items."""
     if window < 1 or gram < 1:
         raise ValueError("window and gram must be at least 1")
     winnow_item = per_value(partial(_winnow_item, window=window, gram=gram), _PRINTS)
     winnowed = store(benchmark.select("item_id", winnow_item(text_bytes()).alias("prints")))
-    items = winnowed.select("item_id", F.inline("prints"))
-    n_prints, windows = items.agg(F.count("*"), F.collect_set("window")).first()
+    items = _extended(winnowed.select("item_id", F.inline("prints")))
+    items = store(items.select(*_WINDOW_KEY, "item_id").distinct())
+    item_prints = items.select(*_PRINT_KEY).distinct()
+    n_prints, windows = item_prints.agg(F.count("*"), F.collect_set("window")).first()
     # A filter of bounded size keeps nearly all fingerprints of the corpus out of the join.
-    known = BloomFilter.build(items.select("fingerprint"), n_prints, error_rate=1e-4)
+    known = BloomFilter.build(item_prints.select("fingerprint"), n_prints, error_rate=1e-4)
 
     def winnow_document(text: bytes) -> tuple:
         words = bare_text(text).split()
@@ -74,21 +79,9 @@ def _scan(
     scan = per_value(winnow_document, f"struct<n_words: long, prints: {_PRINTS}>")(text_bytes())
     scanned = docs.select(document_key().alias("document"), scan.alias("scan"))
     scanned = store(scanned.select("document", "scan.*"))
-
-    items = items.selectExpr(
-        "fingerprint", "window", "item_id", "backward AS item_backward", "onward AS item_onward"
-    )
-    extended = span(
-        F.col("place") - _agreeing("backward", "item_backward"),
-        F.col("place") + _agreeing("onward", "item_onward"),
-    )
-    hits = (
-        scanned.select("document", F.inline("prints"))
-        .join(items, ["fingerprint", "window"])
-        .withColumn("span", extended)
-        .where("span.end - span.start >= window")
-    )
-    return scanned.select("document", "n_words"), hits.select("document", "span", "item_id")
+    prints = scanned.select("document", F.inline("prints"))
+    hits = prints.join(as_lookup(item_prints), _PRINT_KEY, "left_semi")
+    return scanned.select("document", "n_words"), _extended(hits), items
 
 
 def find_contamination(
@@ -103,9 +96,11 @@ def find_contamination(
     rows with null or repeated ids are each judged on their own text. `gram`, the length of the
     hashed word sequences, changes the cost but not the result.
     """
-    sizes, hits = _scan(docs, benchmark, window, gram)
-    found = hits.groupBy("document").agg(
-        F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("item_ids")
+    sizes, hits, items = _scan(docs, benchmark, window, gram)
+    found = (
+        hits.join(items, _WINDOW_KEY)
+        .groupBy("document")
+        .agg(F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("item_ids"))
     )
     return join_hot_keys(sizes, found, ["document"], "left").select(
         F.col("document.id").alias("doc_id"),
@@ -120,6 +115,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` finds nothing."""
     key = unused_name(docs, "document")
-    _, hits = _scan(docs, benchmark, window, gram)
-    dropped = as_lookup(hits.select(F.col("document").alias(key)).distinct())
+    _, hits, items = _scan(docs, benchmark, window, gram)
+    confirmed = hits.join(items, _WINDOW_KEY, "left_semi")
+    dropped = as_lookup(confirmed.select(F.col("document").alias(key)).distinct())
     return docs.withColumn(key, document_key()).join(dropped, key, "left_anti").drop(key)
