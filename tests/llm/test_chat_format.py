@@ -10,6 +10,7 @@ from tests.llm.support import digest, folder, prose, rows_of, stored, table
 from trendloom.llm.chat_format import format_conversations
 from trendloom.llm.chat_templates import END, START, parse_chatml, render_chatml
 from trendloom.llm.queries import read_back_chats, read_table
+from trendloom.session import temporary_settings
 
 PIECES = st.lists(st.sampled_from([START, END, "<", "|", "\\", "\n", "n", "😀"])).map("".join)
 TALK = [("user", " Hi "), ("assistant", "(hm) Hi"), ("user", "Hi"), ("assistant", "(so) Bye")]
@@ -89,6 +90,25 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     assert [len(part.turns) for part in parts] == [5, 5, 5, 5]
     assert "".join(part.text for part in parts) == plain_template(TALK * 5)
     assert [text for part in parts for text in masked(part)] == ["(hm) Hi", "(so) Bye"] * 5
+    assert not any(part.lacks_context for part in parts)
+
+
+def test_parts_are_marked_where_the_template_counts_the_turns_before_them(spark):
+    def counting(talk) -> str:
+        return "".join(f"[{number}] {role}: {text}\n" for number, (role, text) in enumerate(talk))
+
+    parts = formatted(spark, TALK * 4, counting, turns_per_part=8)
+    assert [part.lacks_context for part in parts] == [True, True]
+    (whole,) = formatted(spark, TALK * 4, counting)
+    assert whole.text == counting(TALK * 4) and not whole.lacks_context
+
+
+def test_crowds_of_rows_with_equal_or_null_turn_numbers_keep_their_order(spark):
+    rows = [(1, None, ("user", "assistant")[n % 2], f"turn {n % 4000}") for n in range(9000)]
+    rows += [(1, 3000, "user", "early"), (1, -1, "user", "first"), (2, None, "user", "alone")]
+    rows += [(None, 7, "assistant", "again")] * 5000 + [(None, n, None, None) for n in (6, 8, 2000)]
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(read_back_chats(turns(spark, rows))) == expected_digests(rows)
 
 
 def test_odd_rows_and_a_very_long_conversation_read_back(spark):

@@ -13,15 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.llm.chat_templates import Template, Turn, render_chatml
-from trendloom.llm.steps import per_value, store
-from trendloom.operators.frames import join_hot_keys
+from trendloom.llm.steps import per_value, store, store_counting
+from trendloom.operators.frames import join_hot_keys, with_earlier
 
 _FORMATTED = (
-    "struct<text: string, rewrites_history: boolean, turns: array<struct<"
+    "struct<text: string, rewrites_history: boolean, lacks_context: boolean, turns: array<struct<"
     "role: string, start: long, end: long, content: struct<start: long, end: long>>>>"
 )
 # Turns are numbered in stretches of this many turn numbers, so no task sorts a whole conversation.
 _STRETCH = 1024
+# Only rows with equal or null turn numbers can fill a stretch beyond this.
+_CROWD = 4 * _STRETCH
+_STRETCH_KEY, _TURN_ORDER = ["conv_id", "stretch"], ["turn", "role", "text"]
 
 
 def _common_start(a: str, b: str) -> int:
@@ -43,7 +46,19 @@ def _content_span(template: Template, turns: list[Turn], output: str) -> tuple[i
     return (start, len(output) - n_after) if framed else None
 
 
-def _format_part(rows: list[dict], template: Template) -> tuple:
+def _looks_further_back(template: Template, turns: list[Turn], context_turns: int) -> bool:
+    """Whether the last turns come out differently once the turns before their context are gone."""
+    later = turns[context_turns:]
+    if len(later) <= context_turns:
+        return False
+    shortened = template(later)
+    added = shortened[_common_start(template(later[:context_turns]), shortened) :]
+    return not template(turns).endswith(added)
+
+
+def _format_part(
+    rows: list[dict], template: Template, turns_per_part: int, context_turns: int
+) -> tuple:
     """The text that the rows add to the context before them, with the spans of their turns."""
     turns = [(row["role"], row["text"]) for row in rows]
     n_context = sum(row["is_context"] for row in rows)
@@ -63,7 +78,29 @@ def _format_part(rows: list[dict], template: Template) -> tuple:
         else:
             spans.append((role, None, None, None))
         before = output
-    return whole[origin:], rewrites, spans
+    may_be_split = len(turns) >= turns_per_part or n_context > 0
+    lacks_context = may_be_split and _looks_further_back(template, turns, context_turns)
+    return whole[origin:], rewrites, lacks_context, spans
+
+
+def _placed_in_crowds(turns: DataFrame) -> DataFrame:
+    """Each row's `place` in its stretch, from 0, by a sort that all tasks share.
+
+    Copies of a row are sorted as one, and then dealt out again in runs of bounded length.
+    """
+    distinct = turns.groupBy(*_STRETCH_KEY, *_TURN_ORDER, "n_before").count()
+    # These ids rise with the order, and their bits above the 33rd are the number of the partition.
+    ordered = distinct.orderBy(*_STRETCH_KEY, *_TURN_ORDER)
+    ordered = store(ordered.withColumn("id", F.monotonically_increasing_id()))
+    placed = with_earlier(
+        ordered, _STRETCH_KEY, F.col("id"), F.col("count"), F.sum, into="at", block_sizes=[1 << 33]
+    )
+    return (
+        placed.selectExpr("*", f"explode(sequence(0L, count - 1, {_STRETCH}L)) AS run")
+        .repartition("id", "run")
+        .selectExpr("*", f"explode(sequence(run, least(run + {_STRETCH}, count) - 1)) AS copy")
+        .selectExpr("*", "coalesce(at, 0) + copy AS place")
+    )
 
 
 def _numbered(conversations: DataFrame) -> DataFrame:
@@ -76,12 +113,16 @@ def _numbered(conversations: DataFrame) -> DataFrame:
     )
     stretches = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("stretch"))
     n_before = F.sum("count").over(stretches) - F.col("count")
-    sizes = turns.groupBy("conv_id", "stretch").count()
-    later = sizes.select("conv_id", "stretch", n_before.alias("n_before")).where("n_before > 0")
-    order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
-    position = F.coalesce("n_before", F.lit(0)) + F.row_number().over(order) - 1
-    placed = join_hot_keys(turns, store(later), ["conv_id", "stretch"], "left")
-    return placed.select("conv_id", position.alias("position"), "role", "text")
+    sizes = turns.groupBy(*_STRETCH_KEY).count().withColumn("n_before", n_before)
+    sizes = sizes.selectExpr(*_STRETCH_KEY, "n_before", f"count > {_CROWD} AS crowded")
+    notable, n_crowded = store_counting(sizes.where("n_before > 0 OR crowded"), F.col("crowded"))
+    turns = join_hot_keys(turns, notable, _STRETCH_KEY, "left")
+    place = F.row_number().over(Window.partitionBy(*_STRETCH_KEY).orderBy(*_TURN_ORDER)) - 1
+    placed = turns.where("crowded IS NOT TRUE").withColumn("place", place)
+    if n_crowded:
+        crowds = _placed_in_crowds(turns.where("crowded"))
+        placed = placed.unionByName(crowds, allowMissingColumns=True)
+    return placed.selectExpr("conv_id", "coalesce(n_before, 0) + place AS position", "role", "text")
 
 
 def _loss_spans(turns: Column, roles: Sequence[str]) -> Column:
@@ -103,7 +144,9 @@ def format_conversations(
 
     A conversation of more than `turns_per_part` turns comes in several parts, numbered from 0 and
     rendered in parallel, each behind the `context_turns` before it. Their texts add up to the whole
-    for templates that look no further back and do not rewrite history.
+    for templates that look no further back and do not rewrite history. Where a template is seen to
+    look further, as one that numbers its turns does, the part has `lacks_context`; raise
+    `turns_per_part` above the length of such a conversation.
 
     Rows are ordered by `turn`, null last, then by role and text; repeated rows are repeated turns.
     Null roles and texts are empty, and rows with a null `conv_id` form one conversation.
@@ -120,7 +163,8 @@ def format_conversations(
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))
         .where(~F.element_at("rows", -1)["is_context"])
     )
-    formatted = per_value(partial(_format_part, template=template), _FORMATTED)("rows")
+    sizes = {"turns_per_part": turns_per_part, "context_turns": context_turns}
+    formatted = per_value(partial(_format_part, template=template, **sizes), _FORMATTED)("rows")
     return (
         parts.select("conv_id", "part", formatted.alias("formatted"))
         .select("conv_id", "part", "formatted.*")
