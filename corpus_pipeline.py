@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendloom.llm.decontamination import drop_contaminated
 from trendloom.llm.mixing import cyclic_weights, mix_sources
 from trendloom.llm.near_duplicates import drop_near_duplicates
-from trendloom.llm.quality_rules import drop_low_quality, fit_likelihood_ratio, trusted_documents
+from trendloom.llm.quality_rules import drop_low_quality, fit_to_labels
 from trendloom.llm.queries import SOURCE_WEIGHTS, read_table
 from trendloom.llm.secret_scan import SecretScanner, common_words, redact_secrets
 from trendloom.session import create_session
@@ -21,8 +21,7 @@ from trendloom.sources.workspace import new_folder, save_table, work_area
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, short, repetitive or unlike those labelled as good."""
-    trusted = trusted_documents(docs, read_table(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, fit_likelihood_ratio(docs, trusted))
+    return drop_low_quality(docs, fit_to_labels(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

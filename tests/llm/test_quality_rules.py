@@ -1,6 +1,7 @@
 """Text statistics against plain Python, and the likelihood ratio against labels it has not seen."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -20,8 +21,10 @@ from tests.llm.support import (
 from tests.support import plan_of
 from trendloom.llm.quality_rules import (
     LikelihoodRatio,
+    QualityRules,
     drop_low_quality,
     fit_likelihood_ratio,
+    fit_to_labels,
     judge_quality,
     trusted_documents,
 )
@@ -90,6 +93,26 @@ def test_only_good_documents_that_are_not_toxic_are_trusted(spark):
     assert sorted(row.doc_id for row in trusted_documents(docs, labels).collect()) == [1, 2]
 
 
+def test_one_pass_over_labelled_documents_gives_the_model_of_two(spark):
+    marks = [(9004, 1, 0), (9004, 1, 0), (9000, 1, 0), (9005, 1, 1), (None, 1, 0)]
+    labels = table(spark, "doc_id long, quality int, toxic int", marks)
+    docs = documents(spark, odd_rows("One, two"))
+    model = fit_to_labels(docs, labels)
+    assert any(model.log_ratios)
+    assert model == fit_likelihood_ratio(docs, trusted_documents(docs, labels))
+
+
+@pytest.mark.parametrize("window", [1, 3, 8, 11])
+def test_repeats_are_counted_for_any_window(spark, window):
+    draw = random.Random(window)
+    texts = [draw.choices("ab", k=n_words) for n_words in range(60)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    for row in judge_quality(docs, INDIFFERENT, QualityRules(repeat_window=window)).collect():
+        own = runs(texts[row.doc_id], window)
+        starts = [start for start, run in enumerate(own) if own.count(run) > 1]
+        assert row.n_repeat_words == len({start + n for start in starts for n in range(window)})
+
+
 def test_junk_that_passes_the_base_rules_goes_and_unseen_clean_text_stays(spark):
     docs, labels = (read_table(spark, folder("sf0.1"), name) for name in ("documents", "labels"))
     docs = docs.repartition(8)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.functions.arrays import let
+from trendloom.functions.arrays import let, with_following
 from trendloom.llm.steps import as_lookup
 from trendloom.llm.texts import SPACED_WORD, covered, find_all, merge_spans, span, whole_text
 from trendloom.operators.frames import with_computed
@@ -25,32 +25,43 @@ SYMBOLS = "[#*$%&|<>]"
 _TOKEN = rf"[^{re.escape(string.whitespace + string.punctuation)}]+|\p{{Punct}}+"
 
 
-def _paired(hashes: Column, distance: int) -> Column:
-    """The joint hash of each hash and the one `distance` places on."""
-
-    def pair(known: Column) -> Column:
-        later = F.slice(known, distance + 1, F.size(known))
-        return F.transform(later, lambda second, i: F.xxhash64(known[i], second))
-
-    return let(hashes, pair)
-
-
 def _hashed(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
+def _tokens(text: Column) -> Column:
+    return find_all(F.lower(text), _TOKEN)
+
+
 def ngram_hashes(text: Column) -> Column:
     """The hashes of a text's lower-cased tokens and of its pairs of neighbouring tokens."""
-    tokens = _hashed(find_all(F.lower(text), _TOKEN))
-    return let(tokens, lambda known: F.concat(known, _paired(known, 1)))
 
+    def with_bigrams(unigrams: Column) -> Column:
+        later = F.slice(unigrams, 2, F.size(unigrams))
+        return F.concat(unigrams, F.transform(later, lambda own, i: F.xxhash64(unigrams[i], own)))
+
+    return let(_hashed(_tokens(text)), with_bigrams)
+
+
+def _run_hashes(words: Column, window: int) -> Column:
+    """A cheap hash of every `window` consecutive words. The runs double in length at each step."""
+
+    def lengthened(hashes: Column, step: int) -> Column:
+        def join(first: Column, second: Column) -> Column:
+            return F.shiftleft(first, step).bitwiseXOR(second)
+
+        return let(hashes, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), join))
 
-def _count_repeated_words(words: Column, window: int) -> Column:
-    """How many words lie in a run of `window` words that the text holds more than once."""
     hashes, spanned = _hashed(words), 1
     while spanned < window:
         step = min(spanned, window - spanned)
-        hashes, spanned = _paired(hashes, step), spanned + step
+        hashes, spanned = lengthened(hashes, step), spanned + step
+    return F.slice(hashes, 1, F.greatest(F.size(words) - window + 1, F.lit(0)))
+
+
+def _count_repeated_words(words: Column, window: int) -> Column:
+    """How many words lie in a run of `window` words that the text holds more than once."""
+    hashes = _run_hashes(words, window)
 
     def run_at(start: Column) -> Column:
         text = F.array_join(F.slice(words, start, window), " ")
@@ -109,6 +120,30 @@ class LikelihoodRatio:
         return let(ngram_hashes(text), mean)
 
 
+def _fit(texts: DataFrame, n_buckets: int, smoothing: float) -> LikelihoodRatio:
+    """The model of rows `(text, is_raw, is_trusted)`, where a text may count on both sides.
+
+    The hashes are those of `ngram_hashes`. They are taken from one row per token, since Spark
+    compiles expressions on rows but interprets the functions that it applies to arrays.
+    """
+    tokenized = with_computed(texts, "tokens", _tokens(whole_text()))
+    pairs = tokenized.select("is_raw", "is_trusted", F.inline(with_following(F.col("tokens"))))
+    unigram = F.xxhash64("item")
+    bigram = F.when(F.col("following").isNotNull(), F.xxhash64(unigram, F.xxhash64("following")))
+    counts = (
+        pairs.withColumn("ngram", F.explode(F.array(unigram, bigram)))
+        .where("ngram IS NOT NULL")
+        .groupBy(F.pmod("ngram", n_buckets))
+        .agg(F.count_if("is_raw"), F.count_if("is_trusted"))
+    )
+    raw, target = [0] * n_buckets, [0] * n_buckets
+    for bucket, n_raw, n_trusted in counts.collect():
+        raw[bucket], target[bucket] = n_raw, n_trusted
+    scale = sum(target) / max(sum(raw), 1)
+    ratios = ((seen + smoothing) / (n * scale + smoothing) for seen, n in zip(target, raw))
+    return LikelihoodRatio(tuple(round(math.log(ratio), 4) for ratio in ratios))
+
+
 def fit_likelihood_ratio(
     docs: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 15, smoothing: float = 1.0
 ) -> LikelihoodRatio:
@@ -116,25 +151,31 @@ def fit_likelihood_ratio(
 
     A bucket's count in the trusted texts is set against the count that the corpus would lead one
     to expect there. `smoothing` is added to both, so little evidence gives a ratio near 0, and
-    without any trusted text all ratios are 0. At most `2 * n_buckets` rows are collected.
+    without any trusted text all ratios are 0. At most `n_buckets` rows are collected.
     """
-    texts = docs.select(whole_text().alias("text"), F.lit(False).alias("is_trusted")).union(
-        trusted.select(whole_text(), F.lit(True))
-    )
-    ngrams = texts.select("is_trusted", F.explode(ngram_hashes(F.col("text"))).alias("ngram"))
-    counts = ngrams.groupBy("is_trusted", F.pmod("ngram", n_buckets)).count()
-    raw, target = [0] * n_buckets, [0] * n_buckets
-    for is_trusted, bucket, n in counts.collect():
-        (target if is_trusted else raw)[bucket] = n
-    scale = sum(target) / max(sum(raw), 1)
-    ratios = ((seen + smoothing) / (n * scale + smoothing) for seen, n in zip(target, raw))
-    return LikelihoodRatio(tuple(round(math.log(ratio), 4) for ratio in ratios))
+    raw = docs.selectExpr("text", "true AS is_raw", "false AS is_trusted")
+    return _fit(raw.union(trusted.selectExpr("text", "false", "true")), n_buckets, smoothing)
+
+
+def _trusted_ids(labels: DataFrame) -> DataFrame:
+    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    return as_lookup(good.selectExpr("doc_id", "true AS is_trusted").distinct())
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that `labels` mark as good and not as toxic."""
-    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    return docs.join(as_lookup(good), "doc_id", "left_semi")
+    return docs.join(_trusted_ids(labels), "doc_id", "left_semi")
+
+
+def fit_to_labels(
+    docs: DataFrame, labels: DataFrame, n_buckets: int = 1 << 15, smoothing: float = 1.0
+) -> LikelihoodRatio:
+    """`fit_likelihood_ratio` on the corpus's own `trusted_documents`, reading each text once.
+
+    Repeated labels count once, and a document with a null id is never trusted.
+    """
+    texts = docs.selectExpr("doc_id", "text", "true AS is_raw")
+    return _fit(texts.join(_trusted_ids(labels), "doc_id", "left"), n_buckets, smoothing)
 
 
 @dataclass(frozen=True)

@@ -184,5 +184,4 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its likeness to the well-labelled documents, and whether it stays."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    model = quality_rules.fit_likelihood_ratio(docs, quality_rules.trusted_documents(docs, labels))
-    return quality_rules.judge_quality(docs, model)
+    return quality_rules.judge_quality(docs, quality_rules.fit_to_labels(docs, labels))
