@@ -68,6 +68,16 @@ def test_ties_and_odd_rules(spark):
     assert verdicts == {1: ("a.test/", "allow"), 2: ("b.test", "block"), 3: (None, "block")}
 
 
+def test_normalized_urls_cannot_slip_past_a_rule(spark):
+    urls = ["x://Bad.test:80/", "x://good.test@bad.test/", "x://bad.test.//", "x://bad.test"]
+    pages, rules = list(enumerate(urls)), [("block", "bad.test", "/")]
+    assert {row[-1] for row in judged(spark, pages, rules)} == {"allow"}
+    expected = [(page_id, "bad.test", "/", "bad.test/", "block") for page_id, _ in pages]
+    expected += [(7, "[::1]", "/", None, "allow"), (8, "", "/", None, "allow")]
+    pages += [(7, "x://[::1]:80"), (8, None)]
+    assert judged(spark, pages, rules, normalize=True) == Counter(expected)
+
+
 def test_empty_tables(spark):
     assert not judged(spark, [], URL_RULES)
     assert judged(spark, [(1, "x://a/b")], []) == Counter([(1, "a", "/b", None, "allow")])

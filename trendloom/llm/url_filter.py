@@ -139,8 +139,21 @@ def _apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _host_and_path(normalize: bool) -> tuple[Column, Column]:
+    url = F.coalesce("url", F.lit(""))
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    if normalize:
+        host = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
+        path = F.regexp_replace(F.concat(F.lit("/"), path), "/+", "/")
+    return ascii_lower(host).alias("host"), path.alias("path")
+
+
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_per_pass: int = 5_000_000
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    rules_per_pass: int = 5_000_000,
+    normalize: bool = False,
 ) -> DataFrame:
     """Judge each page's `url` by rules `(verdict, host, path)`.
 
@@ -154,14 +167,12 @@ def judge_urls(
     verdict is ignored. Ids may be null or repeated. The pages must not change before the result is
     computed, as the cascades are exact for their keys only. Longer lists than `rules_per_pass` are
     applied in parts, which bounds the filters that executors hold at a time.
+
+    URLs are judged as they are written, so a port is enough to slip past a rule. With `normalize`,
+    hosts first lose a user, a port and a final dot, and paths get one slash for none or several.
     """
-    url = F.coalesce("url", F.lit(""))
-    judged = pages.select(
-        "page_id",
-        ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
-        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-        F.lit(None).cast(_RANKED_RULE).alias("best"),
-    )
+    no_rule = F.lit(None).cast(_RANKED_RULE).alias("best")
+    judged = pages.select("page_id", *_host_and_path(normalize), no_rule)
     usable, n_rules = store_counting(_usable_rules(rules))
     n_passes = -(-n_rules // rules_per_pass)
     for number in range(n_passes):
