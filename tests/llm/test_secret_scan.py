@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from math import log2
 
@@ -53,6 +54,16 @@ def test_the_cheapest_segmentation(value, segments, bits):
     assert guess_cost(value, RANKS) == (pytest.approx(bits), segments)
 
 
+def test_a_very_long_value_needs_only_a_few_bytes_per_character():
+    value = "".join(random.Random(1).choices("abcdef0123456789", k=20_000))
+    tracemalloc.start()
+    try:
+        guess_cost(value, RANKS)
+        assert tracemalloc.get_traced_memory()[1] < 12 * len(value)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [

@@ -3,9 +3,12 @@
 Costs are bits, the base-2 logarithm of a number of guesses, so the costs of segments add up.
 """
 
+import heapq
 import re
+from array import array
 from collections.abc import Iterator, Mapping
 from math import log2
+from operator import itemgetter
 
 # The rows of a US keyboard, each half a key to the right of the one above, plain and with shift.
 KEYBOARD = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
@@ -21,6 +24,12 @@ _KEY_PLACES = {
     for column, key in enumerate(keys)
 }
 _STEPS = {(0, 2), (0, -2), (1, 1), (1, -1), (-1, 1), (-1, -1)}
+_STEP_BETWEEN = {
+    first + second: step
+    for first, a in _KEY_PLACES.items()
+    for second, b in _KEY_PLACES.items()
+    if (step := (b[0] - a[0], b[1] - a[1])) in _STEPS
+}
 _AS_LETTERS = str.maketrans(LOOK_ALIKES)
 
 _YEAR, _MONTH, _DAY = "(?:19|20)[0-9]{2}", "(?:0[1-9]|1[0-2])", "(?:0[1-9]|[12][0-9]|3[01])"
@@ -39,6 +48,7 @@ _DATES = [
 _REPEAT = re.compile(rf"(.{{1,{MAX_WORD}}})\1+", re.DOTALL)
 # What it costs to say which of the four patterns comes next.
 _CHOICE_BITS = 2.0
+_KINDS = ("brute", "word", "date", "repeat", "walk")
 
 Segment = tuple[int, int, str, float]
 
@@ -55,10 +65,8 @@ def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
                 yield start, end, "word", log2(rank) + casing + disguise
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for form, bits in _DATES:
-        for match in form.finditer(value):
-            yield *match.span(1), "date", bits
+def _dates(value: str, form: re.Pattern, bits: float) -> Iterator[Segment]:
+    return ((*match.span(1), "date", bits) for match in form.finditer(value))
 
 
 def _repeats(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
@@ -72,14 +80,12 @@ def _repeats(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
 
 def _walks(value: str) -> Iterator[Segment]:
     """Runs of neighbouring keys. A guess names the first key, the length and each turn."""
-    places = [_KEY_PLACES.get(key) for key in value]
-    steps = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in zip(places, places[1:])]
-    for start in range(len(steps)):
-        n_turns = 0
-        for at in range(start, min(start + MAX_WORD, len(steps))):
-            if steps[at] not in _STEPS:
+    for start in range(len(value)):
+        n_turns, heading = 0, None
+        for at in range(start, start + MAX_WORD):
+            if not (step := _STEP_BETWEEN.get(value[at : at + 2])):
                 break
-            n_turns += at == start or steps[at] != steps[at - 1]
+            n_turns, heading = n_turns + (step != heading), step
             if (length := at - start + 2) >= MIN_WORD:
                 bits = log2(len(_KEY_PLACES) * length) + n_turns * log2(len(_STEPS))
                 yield start, start + length, "walk", bits
@@ -95,20 +101,26 @@ def guess_cost(value: str, ranks: Mapping[str, int]) -> tuple[float, list[str]]:
     """The bits of the cheapest segmentation of `value`, and the kinds of its segments.
 
     `ranks` numbers lower-case words from 1, the most likely first. Patterns are of bounded length,
-    or found in one scan, so the time is linear in the length of the value.
+    or found in one scan, so the time is linear in the length of the value. They are met in the
+    order of their starts, and only the best last segment of each prefix is kept, in five bytes.
     """
-    ending_at: dict[int, list[Segment]] = {}
-    for find in (_words(value, ranks), _dates(value), _repeats(value, ranks), _walks(value)):
-        for start, end, kind, bits in find:
-            ending_at.setdefault(end, []).append((start, end, kind, bits + _CHOICE_BITS))
-    character_bits = _brute_force_bits(value)
-    best = [(0.0, 0, "")]
-    for end in range(1, len(value) + 1):
-        options = [(end - 1, end, "brute", character_bits), *ending_at.get(end, ())]
-        best.append(min((best[start][0] + bits, start, kind) for start, _, kind, bits in options))
+    dates = (_dates(value, *form) for form in _DATES)
+    finds = (_words(value, ranks), *dates, _repeats(value, ranks), _walks(value))
+    patterns = heapq.merge(*finds, key=itemgetter(0))
+    pattern, character_bits = next(patterns, None), _brute_force_bits(value)
+    cost, starts, last_kinds = 0.0, array("I"), bytearray()
+    offers: dict[int, list[tuple[float, int, str]]] = {}
+    for at in range(len(value)):
+        while pattern and pattern[0] == at:
+            _, end, kind, bits = pattern
+            offers.setdefault(end, []).append((cost + (bits + _CHOICE_BITS), at, kind))
+            pattern = next(patterns, None)
+        cost, start, kind = min([(cost + character_bits, at, "brute"), *offers.pop(at + 1, ())])
+        starts.append(start)
+        last_kinds.append(_KINDS.index(kind))
     kinds, end = [], len(value)
     while end:
-        _, end, kind = best[end]
+        end, kind = starts[end - 1], _KINDS[last_kinds[end - 1]]
         if kind != "brute" or kinds[-1:] != ["brute"]:
             kinds.append(kind)
-    return best[-1][0], kinds[::-1]
+    return cost, kinds[::-1]
