@@ -163,9 +163,12 @@ def build(seed: int = 0) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     posts = _posts(rng)
     rated = [post["post_id"] for post in rng.choices(posts, k=500)] + [999]
+    log = _log(rng)
     return {
         "posts": posts,
-        "message_log": _log(rng),
+        "post_history": posts,
+        "message_log": log,
+        "long_message_log": log,
         "sentiment_store": _store(
             rng, 5, 5, 400, hashtag=TAGS, avg_polarity=[None, -1.0, 0.25], n_messages=[None, 1, 4]
         ),

@@ -238,3 +238,37 @@ def test_the_forecast_beats_repeating_the_day_before(sample, empty):
     rows = as_dicts(sample.run(forecast.hashtag_forecast_backtest))
     assert sum(row["model_error"] for row in rows) < 0.9 * sum(row["naive_error"] for row in rows)
     assert empty.run(forecast.hashtag_forecast_backtest).isEmpty()
+
+
+def test_the_weekly_forecast_keeps_each_rhythm_despite_an_outage_a_burst_and_a_stray(spark):
+    days = [day for day in range(35) if day != 24]
+    uses = [(day, "steady") for day in days for _ in range(200)]
+    uses += [(day, "weekend") for day in days for _ in range(250 if day % 7 == 5 else 100)]
+    uses += [(8, "steady")] * 5000 + [(2, "forgotten")] * 5 + [(41, "steady")]
+    rows = [
+        {"post_id": number, "posted_at": at(day * 86400), "hashtags": [tag]}
+        for number, (day, tag) in enumerate(uses)
+    ]
+    week = as_dicts(forecast.forecast_tag_week(frame(spark, "post_history", rows + rows[-900:])))
+    expected = {
+        (tag, at(day * 86400).date()): n_posts
+        for day in range(35, 42)
+        for tag, n_posts in (("steady", 200), ("weekend", 250 if day == 40 else 100))
+    }
+    predicted = {(row["tag"], row["day"]): row["expected_posts"] for row in week}
+    assert predicted == pytest.approx(expected, rel=0.2)
+
+
+@result_of(forecast.forecast_hashtag_week)
+def test_the_weekly_forecast_covers_seven_days(dataset, result):
+    tags = grouped(as_dicts(result), "tag")
+    assert bool(tags) == bool(dataset.posts)
+    for rows in tags.values():
+        assert len(grouped(rows, "day")) == len(rows) == 7
+        assert all(row["expected_posts"] >= 0 for row in rows)
+
+
+def test_the_weekly_forecast_beats_repeating_the_week_before(large_sample, empty):
+    rows = as_dicts(large_sample.run(forecast.weekly_forecast_backtest))
+    assert sum(row["model_error"] for row in rows) < 0.9 * sum(row["naive_error"] for row in rows)
+    assert empty.run(forecast.weekly_forecast_backtest).isEmpty()

@@ -320,3 +320,15 @@ def test_the_evolving_model_is_described_after_every_batch(dataset, result):
             assert {row["drift"] for row in rows} == {None}
         else:
             assert all(0 <= row["drift"] < 0.5 for row in rows)
+
+
+@result_of(lasting_topics.topic_drift_stream)
+def test_the_words_that_enter_and_leave_lead_from_one_batch_to_the_next(dataset, result):
+    topics = grouped(as_dicts(result.sort_by("batch_id")), "topic")
+    assert len(topics) == (3 if dataset.posts else 0)
+    for rows in topics.values():
+        assert (rows[0]["drift"], rows[0]["entered"], rows[0]["left"]) == (None, None, None)
+        for before, row in zip(rows, rows[1:]):
+            assert set(row["entered"]) == set(row["leading"]) - set(before["leading"])
+            assert set(row["left"]) == set(before["leading"]) - set(row["leading"])
+            assert 0 <= row["drift"] <= 1

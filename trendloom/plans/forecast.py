@@ -4,14 +4,19 @@ A tag's forecast is its daily level times its share for the hour of the day. The
 weighted mean of its past days in which recent days count more. The hourly shares are the tag's own
 as far as it has posts to show them, and those of all tags otherwise. Bursts are damped first,
 because they rarely recur at the same hour.
+
+With several weeks of history, the next week is forecast by day: a tag's recent share of all uses,
+times its own liking for the weekday, times the usual number of uses on that weekday. An outage
+takes from all tags alike, so it leaves shares as they are.
 """
 
 from datetime import datetime
+from statistics import median
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendloom.functions.clock import HOUR, slot_number
+from trendloom.functions.clock import DAY, HOUR, slot_number
 from trendloom.operators.posts import distinct_posts, tag_uses
 from trendloom.sources.tables import Tables
 from trendloom.sources.workspace import materialize
@@ -29,6 +34,14 @@ ACTIVE_DAYS = 3
 # Up to this share of the posts, or a single one, can be dated outside the time of the feed.
 STRAY_SHARE = 0.005
 
+DAYS_PER_WEEK = 7
+# `DAILY_DECAY` for the shares behind a forecast of a whole week.
+SHARE_DECAY = 0.9
+# A tag's liking for a weekday is pulled towards that of all tags with the force of this many posts.
+WEEKDAY_PRIOR_POSTS = 50.0
+# The usual number of uses on a weekday is the median of this many last weeks.
+USUAL_WEEKS = 3
+
 
 def count_tag_hours(posts: DataFrame) -> DataFrame:
     """`n_posts` per `tag` and `hour`, which is counted from the epoch."""
@@ -109,30 +122,104 @@ def forecast_hashtag_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_tag_volume(Tables(spark, data_dir).read("posts"))
 
 
-def backtest_last_day(posts: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Forecast the feed's last 24 hours from the time before, and compare per tag.
-
-    `model_error` is the forecast's root mean squared error per hour. `naive_error` is that of
-    expecting each hour to repeat the same hour of the day before.
-    """
-    hourly = materialize(count_tag_hours(posts))
-    day_before = hourly.select(
-        "tag", (F.col("hour") + HOURS_PER_DAY).alias("hour"), F.col("n_posts").alias("naive")
-    )
+def _errors(forecast: DataFrame, counts: DataFrame, slot: str, period: int) -> DataFrame:
+    """Per tag, the errors of a forecast and of repeating the counts of `period` slots before."""
+    before = counts.selectExpr("tag", f"{slot} + {period} AS {slot}", "n_posts AS naive")
     errors = [
         F.sqrt(F.avg(F.pow(F.col(guess) - F.col("n_posts"), 2))).alias(name)
         for guess, name in (("expected_posts", "model_error"), ("naive", "naive_error"))
     ]
     return (
-        forecast_next_day(hourly, _observed_hours(posts, as_of)[:-HOURS_PER_DAY])
-        .join(hourly, ["tag", "hour"], "left")
-        .join(day_before, ["tag", "hour"], "left")
+        forecast.join(counts, ["tag", slot], "left")
+        .join(before, ["tag", slot], "left")
         .fillna(0, ["n_posts", "naive"])
         .groupBy("tag")
         .agg(*(F.sum(name).alias(name) for name in ("n_posts", "expected_posts")), *errors)
     )
 
 
+def backtest_last_day(posts: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Forecast the feed's last 24 hours from the time before, and compare per tag.
+
+    `model_error` is the forecast's root mean squared error per hour. `naive_error` is that of
+    expecting each hour to repeat the same hour of the day before.
+    """
+    hourly = materialize(count_tag_hours(posts))
+    forecast = forecast_next_day(hourly, _observed_hours(posts, as_of)[:-HOURS_PER_DAY])
+    return _errors(forecast, hourly, "hour", HOURS_PER_DAY)
+
+
 def hashtag_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each hashtag's volume on the feed's last day would have been forecast."""
     return backtest_last_day(Tables(spark, data_dir).read("posts"))
+
+
+def count_tag_days(posts: DataFrame) -> DataFrame:
+    """`n_posts` per `tag` and UTC `day`, which is counted from the epoch."""
+    day = slot_number("posted_at", DAY).alias("day")
+    return tag_uses(posts).groupBy("tag", day).agg(F.count("*").alias("n_posts"))
+
+
+def _observed_days(posts: DataFrame, as_of: datetime | None) -> range:
+    """The days that the feed covers, before that of `as_of`."""
+    hours = _observed_hours(posts, as_of)
+    stop = hours.stop // HOURS_PER_DAY if as_of else (hours.stop - 1) // HOURS_PER_DAY + 1
+    return range(hours.start // HOURS_PER_DAY, stop)
+
+
+def forecast_next_week(daily: DataFrame, history: range) -> DataFrame:
+    """`expected_posts` on each `day` of the seven after `history`, for its last week's active tags.
+
+    A weekday that the history lacks is expected to be as busy as its median day.
+    """
+    usual_day = F.median("n_posts").over(Window.partitionBy("tag"))
+    damped = materialize(
+        daily.where(F.col("day").between(history.start, history.stop - 1))
+        .withColumn("age", history.stop - 1 - F.col("day"))
+        .withColumn("n", F.least("n_posts", BURST_FACTOR * usual_day))
+    )
+    by_age = dict(damped.groupBy("age").sum("n").collect())
+    uses = [by_age.get(age, 0.0) for age in range(max(len(history), 1))]
+    recent_uses = sum(n * SHARE_DECAY**age for age, n in enumerate(uses))
+    share = F.try_divide(F.sum(F.col("n") * F.pow(SHARE_DECAY, "age")), F.lit(recent_uses))
+
+    def expected(ahead: int) -> Column:
+        youngest = DAYS_PER_WEEK - 1 - ahead
+        on_weekday = uses[youngest::DAYS_PER_WEEK]
+        own = F.sum(F.when(F.col("age") % DAYS_PER_WEEK == youngest, F.col("n")).otherwise(0))
+        if_like_all = F.sum("n") * (sum(on_weekday) / max(sum(uses), 1))
+        liking = (own + WEEKDAY_PRIOR_POSTS) / (if_like_all + WEEKDAY_PRIOR_POSTS)
+        return share * liking * median(on_weekday[:USUAL_WEEKS] or uses)
+
+    tags = damped.groupBy("tag").agg(
+        F.array(*map(expected, range(DAYS_PER_WEEK))).alias("week"),
+        F.sum(F.when(F.col("age") < DAYS_PER_WEEK, F.col("n_posts"))).alias("recent"),
+    )
+    return (
+        tags.where(F.col("recent") >= ACTIVE_POSTS)
+        .select("tag", F.posexplode("week").alias("ahead", "expected_posts"))
+        .selectExpr("tag", f"bigint(ahead) + {history.stop} AS day", "expected_posts")
+    )
+
+
+def forecast_tag_week(posts: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Expected posts per active tag for 7 days, from that of `as_of` or after the feed's last."""
+    forecast = forecast_next_week(count_tag_days(posts), _observed_days(posts, as_of))
+    return forecast.withColumn("day", F.date_from_unix_date(F.col("day").cast("int")))
+
+
+def forecast_hashtag_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active hashtag's expected daily volume for the week after the stored history."""
+    return forecast_tag_week(Tables(spark, data_dir).read("post_history"))
+
+
+def backtest_last_week(posts: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """`backtest_last_day` for the last seven days, with errors per day against the week before."""
+    daily = materialize(count_tag_days(posts))
+    forecast = forecast_next_week(daily, _observed_days(posts, as_of)[:-DAYS_PER_WEEK])
+    return _errors(forecast, daily, "day", DAYS_PER_WEEK)
+
+
+def weekly_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each hashtag's volume in the history's last week would have been forecast."""
+    return backtest_last_week(Tables(spark, data_dir).read("post_history"))

@@ -12,7 +12,9 @@ SCHEMAS = {
         "post_id bigint, posted_at timestamp, created_at string, user_id bigint, lang string, "
         "text string, hashtags array<string>, reply_to bigint"
     ),
+    "post_history": "post_id bigint, posted_at timestamp, hashtags array<string>",
     "message_log": RECORD_SCHEMA,
+    "long_message_log": RECORD_SCHEMA,
     "sentiment_store": (
         "row_id bigint, run_id bigint, batch_id bigint, stored_at timestamp, "
         "window_start timestamp, window_end timestamp, "

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendloom.operators.frames import coalesce_for
@@ -139,12 +139,38 @@ def evolving_topics_job(
     return StreamJob("evolving topics", rows, learn_batch, table.progress_path)
 
 
+def evolve_through_log(log: DataFrame, stop_words: DataFrame, n_batches: int) -> DataFrame:
+    """What `evolving_topics_job` stores for a log that arrives in equally long spans of time."""
+    output = BatchTable.new(log.sparkSession, "evolving-topics")
+    replay = Replay.in_arrival_order(log, n_batches)
+    replay.feed(evolving_topics_job(replay.topic, stop_words, output))
+    return output.read_batches().select("batch_id", "topic", "place", "token", "weight", "drift")
+
+
 def evolving_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One topic model carried through the log in four batches, with its words after each.
 
     `drift` is the share of a topic's probability that moved to other tokens in that batch.
     """
-    tables, output = Tables(spark, data_dir), BatchTable.new(spark, "evolving-topics")
-    replay = Replay.in_arrival_order(tables.message_log, n_deliveries=4)
-    replay.feed(evolving_topics_job(replay.topic, tables.stop_words, output))
-    return output.read_batches().select("batch_id", "topic", "place", "token", "weight", "drift")
+    tables = Tables(spark, data_dir)
+    return evolve_through_log(tables.message_log, tables.stop_words, n_batches=4)
+
+
+def topic_changes(described: DataFrame) -> DataFrame:
+    """Per batch and topic: `drift`, the `leading` tokens, and those that `entered` or `left` them.
+
+    All but `leading` are null in the first batch, which has none to be compared with.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
+    topics = described.groupBy("batch_id", "topic", "drift").agg(in_order.alias("leading"))
+    before = F.lag("leading").over(Window.partitionBy("topic").orderBy("batch_id"))
+    return topics.withColumns(
+        {"entered": F.array_except("leading", before), "left": F.array_except(before, "leading")}
+    )
+
+
+def topic_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the talk changes its subject: the words that enter and leave each topic over hours."""
+    tables = Tables(spark, data_dir)
+    log = tables.read("long_message_log")
+    return topic_changes(evolve_through_log(log, tables.stop_words, n_batches=8))
