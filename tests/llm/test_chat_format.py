@@ -99,8 +99,8 @@ def test_parts_are_marked_where_the_template_counts_the_turns_before_them(spark)
 
     parts = formatted(spark, TALK * 4, counting, turns_per_part=8)
     assert [part.lacks_context for part in parts] == [True, True]
-    (whole,) = formatted(spark, TALK * 4, counting)
-    assert whole.text == counting(TALK * 4) and not whole.lacks_context
+    (whole,) = formatted(spark, TALK * 4, counting, turns_per_part=16)
+    assert whole.text == counting(TALK * 4) and whole.is_whole and not whole.lacks_context
 
 
 def test_crowds_of_rows_with_equal_or_null_turn_numbers_keep_their_order(spark):

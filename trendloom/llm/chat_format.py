@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.llm.chat_templates import Template, Turn, render_chatml
-from trendloom.llm.steps import per_value, store, store_counting
+from trendloom.llm.steps import as_lookup, per_value, store, store_counting
 from trendloom.operators.frames import join_hot_keys, with_earlier
 
 _FORMATTED = (
@@ -56,9 +56,7 @@ def _looks_further_back(template: Template, turns: list[Turn], context_turns: in
     return not template(turns).endswith(added)
 
 
-def _format_part(
-    rows: list[dict], template: Template, turns_per_part: int, context_turns: int
-) -> tuple:
+def _format_part(rows: list[dict], template: Template, context_turns: int) -> tuple:
     """The text that the rows add to the context before them, with the spans of their turns."""
     turns = [(row["role"], row["text"]) for row in rows]
     n_context = sum(row["is_context"] for row in rows)
@@ -78,9 +76,7 @@ def _format_part(
         else:
             spans.append((role, None, None, None))
         before = output
-    may_be_split = len(turns) >= turns_per_part or n_context > 0
-    lacks_context = may_be_split and _looks_further_back(template, turns, context_turns)
-    return whole[origin:], rewrites, lacks_context, spans
+    return whole[origin:], rewrites, _looks_further_back(template, turns, context_turns), spans
 
 
 def _placed_in_crowds(turns: DataFrame) -> DataFrame:
@@ -103,14 +99,9 @@ def _placed_in_crowds(turns: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(conversations: DataFrame) -> DataFrame:
+def _numbered(turns: DataFrame) -> DataFrame:
     """The turns with their `position` in the conversation, from 0."""
-    turns = conversations.select(
-        "conv_id",
-        "turn",
-        F.floor(F.col("turn") / _STRETCH).alias("stretch"),
-        *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
-    )
+    turns = turns.withColumn("stretch", F.floor(F.col("turn") / _STRETCH))
     stretches = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("stretch"))
     n_before = F.sum("count").over(stretches) - F.col("count")
     sizes = turns.groupBy(*_STRETCH_KEY).count().withColumn("n_before", n_before)
@@ -125,6 +116,31 @@ def _numbered(conversations: DataFrame) -> DataFrame:
     return placed.selectExpr("conv_id", "coalesce(n_before, 0) + place AS position", "role", "text")
 
 
+def _rows_by(order: Sequence[Column | str], is_context: Column) -> Column:
+    """The turns of a group in the given order, as `_format_part` takes them."""
+    row = F.struct("role", "text", is_context.alias("is_context")).alias("row")
+    return F.sort_array(F.collect_list(F.struct(*order, row)))["row"].alias("rows")
+
+
+def _in_one_part(turns: DataFrame) -> DataFrame:
+    """Short conversations need no numbering, so their texts are shuffled only once."""
+    rows = _rows_by([F.col("turn").isNull(), "turn"], F.lit(False))
+    return turns.groupBy("conv_id").agg(rows).selectExpr("*", "0L AS part", "true AS is_whole")
+
+
+def _in_several_parts(turns: DataFrame, turns_per_part: int, context_turns: int) -> DataFrame:
+    own_part = F.expr(f"position div {turns_per_part}")
+    last_part = F.expr(f"(position + {context_turns}) div {turns_per_part}")
+    return (
+        _numbered(turns)
+        .withColumn("part", F.explode(F.sequence(own_part, last_part)))
+        .groupBy("conv_id", "part")
+        .agg(_rows_by(["position"], F.col("part") != own_part))
+        .where(~F.element_at("rows", -1)["is_context"])
+        .withColumn("is_whole", F.lit(False))
+    )
+
+
 def _loss_spans(turns: Column, roles: Sequence[str]) -> Column:
     return F.array_compact(F.filter(turns, lambda turn: turn["role"].isin(list(roles)))["content"])
 
@@ -143,30 +159,26 @@ def format_conversations(
     turn whose content the template drops or later moves has null spans and is not under the mask.
 
     A conversation of more than `turns_per_part` turns comes in several parts, numbered from 0 and
-    rendered in parallel, each behind the `context_turns` before it. Their texts add up to the whole
-    for templates that look no further back and do not rewrite history. Where a template is seen to
-    look further, as one that numbers its turns does, the part has `lacks_context`; raise
-    `turns_per_part` above the length of such a conversation.
+    rendered in parallel, each behind the `context_turns` before it; any other `is_whole`. The parts
+    add up to the whole for templates that look no further back and do not rewrite history. Where a
+    template is seen to look further, as one that numbers its turns does, the part has
+    `lacks_context`; raise `turns_per_part` to the length of such a conversation.
 
     Rows are ordered by `turn`, null last, then by role and text; repeated rows are repeated turns.
     Null roles and texts are empty, and rows with a null `conv_id` form one conversation.
     """
     if not 0 < context_turns <= turns_per_part:
         raise ValueError("context_turns must lie between 1 and turns_per_part")
-    own_part = F.expr(f"position div {turns_per_part}")
-    last_part = F.expr(f"(position + {context_turns}) div {turns_per_part}")
-    row = F.struct("position", "role", "text", (F.col("part") != own_part).alias("is_context"))
-    parts = (
-        _numbered(conversations)
-        .withColumn("part", F.explode(F.sequence(own_part, last_part)))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
-        .where(~F.element_at("rows", -1)["is_context"])
-    )
-    sizes = {"turns_per_part": turns_per_part, "context_turns": context_turns}
-    formatted = per_value(partial(_format_part, template=template, **sizes), _FORMATTED)("rows")
+    said = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
+    turns = conversations.select("conv_id", "turn", *said)
+    lengths = turns.groupBy("conv_id").count()
+    long_ids = as_lookup(lengths.where(F.col("count") > turns_per_part).select("conv_id"))
+    short, long = (join_hot_keys(turns, long_ids, ["conv_id"], how) for how in ("anti", "semi"))
+    parts = _in_one_part(short).unionByName(_in_several_parts(long, turns_per_part, context_turns))
+    format_part = partial(_format_part, template=template, context_turns=context_turns)
     return (
-        parts.select("conv_id", "part", formatted.alias("formatted"))
-        .select("conv_id", "part", "formatted.*")
+        parts.withColumn("formatted", per_value(format_part, _FORMATTED)("rows"))
+        .select("conv_id", "part", "is_whole", "formatted.*")
+        .withColumn("lacks_context", F.col("lacks_context") & ~F.col("is_whole"))
         .withColumn("loss_spans", _loss_spans(F.col("turns"), loss_roles))
     )

@@ -89,6 +89,7 @@ def read_back_chats(conversations: DataFrame) -> DataFrame:
     """Format conversations, then parse the output and digest its turns and its masked text.
 
     A digest cannot be computed in pieces, so the parts of a conversation stream through one task.
+    Whole conversations are digested where they are formatted.
     """
     schema = DataType.fromDDL(_READ_BACK)
     arrow_schema = to_arrow_schema(schema)
@@ -99,8 +100,9 @@ def read_back_chats(conversations: DataFrame) -> DataFrame:
         return (pa.RecordBatch.from_pylist(chunk, arrow_schema) for chunk in in_chunks(rows))
 
     formatted = format_conversations(conversations).drop("turns")
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(digest, schema)
+    whole, split = formatted.where("is_whole"), formatted.where("NOT is_whole")
+    ordered = split.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.mapInArrow(digest, schema).union(ordered.mapInArrow(digest, schema))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
