@@ -78,6 +78,23 @@ def test_normalized_urls_cannot_slip_past_a_rule(spark):
     assert judged(spark, pages, rules, normalize=True) == Counter(expected)
 
 
+def test_escapes_and_dot_segments_are_resolved_before_the_rules_apply(spark):
+    paths = {
+        "/%65n/%7Ea": "/en/~a",
+        "/de/../en/./a": "/en/a",
+        "/de/%2e%2E/en/a/..": "/en/",
+        "/../../en/.": "/en/",
+        "/a" * 50_000 + "/.." * 50_000 + "/en/": "/en/",
+        "/en/../de": "/de",
+        "/en%2fa/%2565/%c3%bc/%zz+%": "/en%2Fa/%2565/%C3%BC/%zz+%",
+        "/.../..en/": "/.../..en/",
+    }
+    pages = [(n, f"x://%42ad%2etest%2E:80{path}") for n, path in enumerate(paths)]
+    verdicts = judged(spark, pages, [("block", "bad.test", "/en/")], normalize=True)
+    assert [row[1:3] for row in sorted(verdicts)] == [("bad.test", path) for path in paths.values()]
+    assert [row[-1] for row in sorted(verdicts)] == ["block"] * 5 + ["allow"] * 3
+
+
 def test_empty_tables(spark):
     assert not judged(spark, [], URL_RULES)
     assert judged(spark, [(1, "x://a/b")], []) == Counter([(1, "a", "/b", None, "allow")])

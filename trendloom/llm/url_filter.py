@@ -7,6 +7,8 @@ For every key of that corpus the cascade is then exact, at a few bytes per rule,
 judged where they lie, without a join.
 """
 
+import re
+import string
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -17,12 +19,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from trendloom.llm.bloom import BloomFilter
-from trendloom.llm.steps import store, store_counting
+from trendloom.llm.steps import per_value, store, store_counting
 from trendloom.llm.texts import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_ESCAPE = re.compile("%([0-9A-Fa-f]{2})")
+# The characters that mean the same whether they are escaped or not (RFC 3986).
+_UNRESERVED = frozenset(string.ascii_letters + string.digits + "-._~")
 _RANKED_RULE = "struct<length: int, host: int, rule: string, blocks: boolean>"
 # The error rate of all levels but the first. A half would save bits, but take many more passes.
 _LATER_ERROR_RATE = 0.01
@@ -139,12 +144,36 @@ def _apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _unescaped(text: str) -> str:
+    """The text without needless percent escapes, and with the others in upper case."""
+
+    def plain(escape: re.Match) -> str:
+        character = chr(int(escape[1], 16))
+        return character if character in _UNRESERVED else escape[0].upper()
+
+    return _ESCAPE.sub(plain, text)
+
+
+def _resolved(path: str) -> str:
+    """The `_unescaped` path from the root, without empty, `.` and `..` segments."""
+    segments, kept = _unescaped(path).split("/"), []
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment not in ("", "."):
+            kept.append(segment)
+    if segments[-1] in ("", ".", ".."):
+        kept.append("")
+    return "/" + "/".join(kept)
+
+
 def _host_and_path(normalize: bool) -> tuple[Column, Column]:
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     if normalize:
-        host = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
-        path = F.regexp_replace(F.concat(F.lit("/"), path), "/+", "/")
+        host = per_value(_unescaped, "string")(F.substring_index(host, "@", -1))
+        host = F.regexp_replace(host, r"\.?(:[0-9]*)?\z", "")
+        path = per_value(_resolved, "string")(path)
     return ascii_lower(host).alias("host"), path.alias("path")
 
 
@@ -169,7 +198,8 @@ def judge_urls(
     applied in parts, which bounds the filters that executors hold at a time.
 
     URLs are judged as they are written, so a port is enough to slip past a rule. With `normalize`,
-    hosts first lose a user, a port and a final dot, and paths get one slash for none or several.
+    needless percent escapes are undone, hosts lose a user, a port and a final dot, and paths have
+    `.` and `..` resolved and get one slash for none or several. Write the rules in that form.
     """
     no_rule = F.lit(None).cast(_RANKED_RULE).alias("best")
     judged = pages.select("page_id", *_host_and_path(normalize), no_rule)
