@@ -22,6 +22,7 @@ from tests.support import plan_of
 from trendloom.llm.quality_rules import (
     LikelihoodRatio,
     QualityRules,
+    calibrate_limit,
     drop_low_quality,
     fit_likelihood_ratio,
     fit_to_labels,
@@ -113,6 +114,22 @@ def test_repeats_are_counted_for_any_window(spark, window):
         assert row.n_repeat_words == len({start + n for start in starts for n in range(window)})
 
 
+@pytest.mark.parametrize("max_loss", [0, 0.1, 0.5])
+def test_a_calibrated_limit_is_the_strictest_within_the_allowed_loss(spark, max_loss):
+    docs = documents(spark, [*((n, prose(n, 40)) for n in range(200)), *odd_rows("###")])
+    model = fit_likelihood_ratio(docs, docs.where("doc_id < 100"))
+    unseen = docs.where("(doc_id < 100) IS NOT TRUE")
+    limit = calibrate_limit(unseen, model, max_loss)
+    scores = sorted(row.log_ratio for row in judge_quality(unseen, model).collect())
+    assert limit <= scores[int(max_loss * len(scores))] < limit + 0.001
+
+
+def test_a_limit_calibrated_on_nothing_rejects_nothing(spark):
+    rules = QualityRules(min_log_ratio=calibrate_limit(documents(spark, []), INDIFFERENT))
+    docs = documents(spark, [(1, distinct_words(20))])
+    assert drop_low_quality(docs, LikelihoodRatio((-9.0,)), rules).count() == 1
+
+
 def test_junk_that_passes_the_base_rules_goes_and_unseen_clean_text_stays(spark):
     docs, labels = (read_table(spark, folder("sf0.1"), name) for name in ("documents", "labels"))
     docs = docs.repartition(8)

@@ -23,6 +23,7 @@ SYMBOLS = "[#*$%&|<>]"
 # Runs of ASCII punctuation are tokens of their own, so that "word###" and "other###" have one in
 # common. The characters are listed one by one, which Java matches far faster than several ranges.
 _TOKEN = rf"[^{re.escape(string.whitespace + string.punctuation)}]+|\p{{Punct}}+"
+_BINS_PER_UNIT = 1024
 
 
 def _hashed(words: Column) -> Column:
@@ -178,6 +179,24 @@ def fit_to_labels(
     return _fit(texts.join(_trusted_ids(labels), "doc_id", "left"), n_buckets, smoothing)
 
 
+def calibrate_limit(clean: DataFrame, model: LikelihoodRatio, max_loss: float = 0.001) -> float:
+    """The strictest `min_log_ratio` that rejects at most the share `max_loss` of `clean` texts.
+
+    They should be held out from the trusted ones, which score higher than unseen text does. All are
+    counted, in a histogram whose size is bounded by the range of the model's ratios. Ties at the
+    limit pass, null texts are empty, and without any rows the limit rejects nothing.
+    """
+    if not 0 <= max_loss < 1:
+        raise ValueError("max_loss must be at least 0 and below 1")
+    bins = clean.select(F.floor(model.score(whole_text()) * _BINS_PER_UNIT).alias("bin"))
+    histogram = sorted(bins.groupBy("bin").count().collect())
+    to_spare = max_loss * sum(n_texts for _, n_texts in histogram)
+    for lowest, n_texts in histogram:
+        if (to_spare := to_spare - n_texts) < 0:
+            return lowest / _BINS_PER_UNIT
+    return -math.inf
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """What a document must meet. A value exactly on a limit passes."""
