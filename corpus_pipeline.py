@@ -3,9 +3,14 @@
 Each stage is a function of the session, the documents that the stage before kept, and the folder
 of tables. Its result is written to the shared work folder before the next stage reads it, so a lost
 executor costs a few tasks of one stage.
+
+All stages read texts whole, however long, hand on extra columns whatever their names, and turn an
+empty table into an empty one. Ids may be null or repeated: each row is judged by its own text.
 """
 
 import argparse
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,32 +20,50 @@ from trendloom.llm.near_duplicates import drop_near_duplicates
 from trendloom.llm.quality_rules import drop_low_quality, fit_to_labels
 from trendloom.llm.queries import SOURCE_WEIGHTS, read_table
 from trendloom.llm.secret_scan import SecretScanner, common_words, redact_secrets
+from trendloom.llm.steps import store_once
 from trendloom.session import create_session
-from trendloom.sources.workspace import new_folder, save_table, work_area
+from trendloom.sources.files import SharedPath
+from trendloom.sources.workspace import new_folder, work_area
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or unlike those labelled as good."""
+    """Drop documents that are short, repetitive or unlike those labelled as good.
+
+    Null and empty texts are short. A value exactly on a limit passes, and repeated rows fare alike.
+    """
     return drop_low_quality(docs, fit_to_labels(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies: the one with the smallest id."""
+    """Keep one row of each group of exact and near copies: the one with the smallest id.
+
+    A null id counts as the greatest, and between equal ids the hash of the text decides. A repeated
+    row stays once. Null and empty texts are copies of no other document.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote a benchmark item. Null and empty texts quote nothing."""
+    """Drop documents that quote a benchmark item.
+
+    Null and empty texts quote nothing, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, but replace its secrets by a mark and correct its length if it had any."""
+    """Keep every row, but replace its secrets by a mark and correct its length if it had any.
+
+    Secrets that overlap share one mark. Null and empty texts stay as they are.
+    """
     return redact_secrets(docs, SecretScanner(common_words(docs)), length_column="n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources, null included, have their target weights."""
+    """Leave out or repeat documents until the sources, null included, have their target weights.
+
+    Null and empty texts weigh nothing, and the copies of a repeated row are taken equally often.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
@@ -53,24 +76,46 @@ STAGES = [
 ]
 
 
+def stage_outputs(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """The result of each stage by its name, in order, as tables in `folder`.
+
+    A run that was cut short resumes behind its last finished stage if it is given the same folder.
+    The input must not change in between, and a folder that holds the work on other tables is
+    refused.
+    """
+    progress = SharedPath(spark, folder)
+    origin = progress / "_tables"
+    if not origin.exists():
+        progress.create_file(origin.name, sf_dir)
+    elif (earlier := origin.read_text()) != sf_dir:
+        raise ValueError(f"{folder} holds the stages of {earlier}, not of {sf_dir}")
+    docs, outputs = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = outputs[name] = store_once(progress / name, partial(stage, spark, docs, sf_dir))
+    return outputs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the folder's `documents`: one row per document and epoch."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        output = new_folder(spark, name)
-        with work_area(spark):
-            docs = save_table(stage(spark, docs, sf_dir), output)
-    return docs
+    *_, mixed = stage_outputs(spark, str(sf_dir), new_folder(spark, "stages")).values()
+    return mixed
 
 
-def main() -> None:
-    """Write the training mix of a folder of tables, and remove all intermediate tables."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training mix of a folder of tables, and print how many rows each stage left."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the mix")
-    args, spark = parser.parse_args(), create_session("corpus-pipeline")
+    parser.add_argument("--stages", help="keep the result of each stage here, and resume from it")
+    args, spark = parser.parse_args(argv), create_session("corpus-pipeline")
+    if SharedPath(spark, args.output).exists():
+        parser.error(f"{args.output} exists already")
     with work_area(spark):
-        run(spark, args.tables).write.parquet(args.output)
+        outputs = stage_outputs(spark, args.tables, args.stages or new_folder(spark, "stages"))
+        *_, mixed = outputs.values()
+        mixed.write.parquet(args.output)
+        for name, docs in outputs.items():
+            print(f"{name}: {docs.count():,} rows")
 
 
 if __name__ == "__main__":

@@ -3,11 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
-from tests.llm.support import folder, odd_rows, prose, stored, table
+from tests.llm.support import documents, folder, odd_rows, prose, rows_of, stored, table
 from trendloom.llm.secret_scan import SecretScanner
 from trendloom.llm.steps import store
+from trendloom.session import temporary_settings
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -55,6 +57,47 @@ def test_an_empty_table_passes_through_all_stages(spark, tables):
     assert not any(stage_outputs(spark, [], tables))
 
 
+@pytest.mark.parametrize("name", ["near_duplicates", "decontamination", "secret_scan"])
+def test_a_later_stage_on_its_own_keeps_null_and_empty_texts(spark, tables, name):
+    rows = [(*row, None, None, None) for row in odd_rows(None)]
+    docs = table(spark, SCHEMA, rows)
+    expected = Counter(set(rows_of(docs))) if name == "near_duplicates" else rows_of(docs)
+    assert rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, tables)) == expected
+
+
+@pytest.fixture
+def calls(spark, tmp_path, monkeypatch) -> list[str]:
+    """The calls of two stand-in stages over ten documents. The second fails in its first write."""
+    documents(spark, enumerate("abcdefghij")).write.parquet(str(tmp_path / "documents.parquet"))
+    made = []
+
+    def even(spark, docs, sf_dir):
+        made.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def small(spark, docs, sf_dir):
+        made.append("small")
+        return docs.where("doc_id < 5" if len(made) > 2 else "doc_id < 5 OR raise_error('lost')")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), ("small", small)])
+    return made
+
+
+def test_a_failed_run_resumes_behind_its_last_finished_stage(spark, tmp_path, calls, capsys):
+    arguments = [str(tmp_path), str(tmp_path / "mix"), "--stages", str(tmp_path / "stages")]
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        with pytest.raises(PySparkException, match="lost"):
+            corpus_pipeline.main(arguments)
+        corpus_pipeline.main(arguments)
+        with pytest.raises(SystemExit):
+            corpus_pipeline.main(arguments)
+    assert calls == ["even", "small", "small"]
+    assert capsys.readouterr().out == "even: 5 rows\nsmall: 3 rows\n"
+    assert sorted(row.text for row in spark.read.parquet(arguments[1]).collect()) == list("ace")
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.stage_outputs(spark, folder(), arguments[-1])
+
+
 def test_the_mix_of_the_stored_corpus_is_clean(spark):
     mix = corpus_pipeline.run(spark, folder()).collect()
     texts = {row.doc_id: row.text for row in mix}

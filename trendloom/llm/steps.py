@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from trendloom.session import temporary_settings
-from trendloom.sources.workspace import materialize, materialize_counting
+from trendloom.sources.files import OwnFolder, SharedPath
+from trendloom.sources.workspace import materialize, materialize_counting, save_table, work_area
 
 # Up to so many rows of a few numbers each are handed to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -38,6 +39,22 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_once(folder: SharedPath, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that `folder` holds, computed first unless this run or an earlier one finished it.
+
+    Each attempt writes to a folder of its own and is recorded once it is complete, so nothing is
+    overwritten and what a crash left behind is never read. Its intermediate tables are removed.
+    """
+    finished = folder / "_finished"
+    if finished.exists():
+        return folder.spark.read.parquet(str(folder / finished.read_text()))
+    attempt = OwnFolder.under(folder, "attempt")
+    with work_area(folder.spark):
+        table = save_table(compute(), str(attempt))
+    folder.create_file(finished.name, attempt.name)
+    return table
+
+
 def as_lookup(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Narrow rows to join whole documents to: broadcast if they are few, else shuffled."""
     table, n_rows = store_counting(rows)
