@@ -47,7 +47,8 @@ def test_listen_to_the_raw_feed(spark, tmp_path):
     assert found == [(5, at(7), "my velo", ["Tag"])]
 
 
-def test_listen_consume_and_show(spark, odd, tmp_path, capsys):
+@pytest.mark.parametrize("state", [[], ["--topic-panes"]])
+def test_listen_consume_and_show(spark, odd, tmp_path, capsys, state):
     posts = [
         {
             "post_id": second,
@@ -62,7 +63,7 @@ def test_listen_consume_and_show(spark, odd, tmp_path, capsys):
     topic = ["posts", "--broker", f"{tmp_path}/broker"]
     feed = ["--feed", f"{tmp_path}/feed", "--format", "json", "--progress", f"{tmp_path}/listener"]
     store = ["--store", f"{tmp_path}/store", "--n-topics", "2"]
-    windows = ["--topic-windows", "30 seconds", "30 seconds", "1 second"]
+    windows = ["--topic-windows", "30 seconds", "30 seconds", "1 second", *state]
 
     main(["dashboard", *store])
     assert not capsys.readouterr().out

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows, at, frame, payload
 from trendloom.catalog import plain_sql
-from trendloom.operators.messages import parse_records
+from trendloom.operators.messages import parse_records, text_messages
 from trendloom.operators.sentiment import hashtag_uses
-from trendloom.operators.windows import Windows, flatten_window
+from trendloom.operators.windows import TOPIC_WINDOWS, Windows, flatten_window
 from trendloom.session import temporary_settings
 from trendloom.sinks.batch_table import BatchTable
 from trendloom.sources.topics import FolderTopic, open_topic
@@ -24,6 +24,7 @@ from trendloom.streaming import (
     retraction,
     running_tables,
     sentiment,
+    topic_windows,
 )
 from trendloom.streaming.jobs import LARGE_STATE_SETTINGS, StreamJob, run_together
 from trendloom.streaming.replay import Replay, equal_spans
@@ -166,6 +167,41 @@ def test_other_windows_give_the_same_rows_on_a_stream_and_a_table(spark, odd, tm
     assert_same_rows(table.read(), expected)
 
 
+@pytest.mark.parametrize("slide", ["20 seconds", "25 seconds"])
+def test_panes_give_the_same_windows_despite_a_crash(spark, odd, tmp_path, slide):
+    log, table = odd.tables.message_log, BatchTable(spark, str(tmp_path))
+    windows = replace(TOPIC_WINDOWS, slide=slide, in_panes=True)
+    replay = Replay(log, equal_spans(log, "record_ts", 3))
+    run_with_crash(replay, topic_windows.distinct_messages_job(replay.topic, table, windows))
+    expected = windows.count_copies(text_messages(log), ["text", "created_at"])
+    assert not expected.isEmpty()
+    assert_same_rows(table.read(), flatten_window(expected))
+
+
+@pytest.mark.parametrize(("in_panes", "n_held"), [(False, 300), (True, 140)])
+def test_panes_hold_a_waiting_message_once(spark, tmp_path, in_panes, n_held):
+    topic, table = open_topic(spark, str(tmp_path), "t"), BatchTable(spark, str(tmp_path / "out"))
+    # The last 80 messages wait for the watermark, and the 40 before them have 60 open places.
+    send(spark, topic, 0, *((second, payload(f"text {second}")) for second in range(200)))
+    windows = replace(TOPIC_WINDOWS, in_panes=in_panes)
+    query = topic_windows.distinct_messages_job(topic, table, windows).start()
+    query.awaitTermination()
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == n_held
+    assert table.read().count() == 300
+
+
+def test_reposts_find_the_nearest_record_across_blocks_of_time(spark, tmp_path):
+    originals, delays = [3590, 3640.05], {3589: None, 3590: 0, 3590.09: 90, 3600.5: 10_500}
+    delays |= {3640.04: 50_040, 3640.06: 10, 3700.05: 60_000, 3700.050001: None}
+    records = [(time, payload("x", id=-1)) for time in originals]
+    records += [(t, payload("x", id=n, retweeted_status={"id": -1})) for n, t in enumerate(delays)]
+    topic, table = open_topic(spark, str(tmp_path), "t"), BatchTable(spark, str(tmp_path / "out"))
+    send(spark, topic, 0, *records)
+    reposts.reposts_job(topic, table).run()
+    expected = [(-1, n, delay) for n, delay in enumerate(delays.values()) if delay is not None]
+    assert as_tuples(table.read()) == expected
+
+
 def test_reposts_match_in_either_order_until_they_are_too_old(spark, tmp_path):
     def message(message_id, original=None):
         return payload("x", id=message_id, retweeted_status={"id": original})

@@ -96,7 +96,8 @@ def _consume(args: argparse.Namespace) -> None:
             stop_words = english_stop_words(spark)
         table = _sink(spark, args, TOPIC_TABLE)
         settings = TopicSettings(args.n_topics, args.iterations, args.seed)
-        jobs.append(topic_job(topic, stop_words, table, Windows(*args.topic_windows), settings))
+        windows = Windows(*args.topic_windows, in_panes=args.topic_panes)
+        jobs.append(topic_job(topic, stop_words, table, windows, settings))
     run_together(jobs, args.trigger)
 
 
@@ -186,6 +187,7 @@ def _add_consume_arguments(parser: argparse.ArgumentParser) -> None:
             default=(usual.length, usual.slide, usual.watermark),
             help="default: %(default)s",
         )
+    parser.add_argument("--topic-panes", action="store_true", help="hold a waiting message once")
     parser.add_argument("--n-topics", type=int, default=TopicSettings.n_topics)
     parser.add_argument("--iterations", type=int, default=TopicSettings.iterations)
     parser.add_argument("--seed", type=int, default=TopicSettings.seed)

@@ -1,9 +1,10 @@
 """Event-time windows, as the consumers form them and as the stores record them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.clock import HOUR
@@ -16,11 +17,13 @@ class Windows:
 
     A window closes once its end lies `watermark` before the newest event time. All three are
     intervals such as '5 seconds'. How often a job looks for new records is a separate setting.
+    `in_panes` chooses how `count_copies` keeps its state.
     """
 
     length: str
     slide: str
     watermark: str
+    in_panes: bool = False
 
     def aggregate(self, rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
         """One row per closed `window` and keys.
@@ -36,6 +39,27 @@ class Windows:
         watermark = rows.agg(F.max("record_ts") - delay).scalar()
         return rows.groupBy(window, *keys).agg(*measures).where(F.col("window.end") <= watermark)
 
+    def count_copies(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """`n_copies` per closed `window` and keys, which may be as large as whole texts.
+
+        A stream holds the keys once for each window that they lie in. `in_panes`, it holds them
+        once while they wait for the watermark, and only then hands them to their windows. That
+        costs a second shuffle, and a row behind the watermark misses even its open windows.
+        """
+        copies = F.count("*").alias("n_copies")
+        if not (self.in_panes and rows.isStreaming):
+            return self.aggregate(rows, keys, copies)
+        panes = self._panes(rows.sparkSession).aggregate(rows, keys, copies)
+        window = F.window("window", self.length, self.slide)
+        return panes.groupBy(window, *keys).agg(F.sum("n_copies").alias("n_copies"))
+
+    def _panes(self, spark: SparkSession) -> "Windows":
+        """The longest tumbling windows within which none of these starts or ends."""
+        epoch = F.timestamp_micros(F.lit(0))
+        ends = (epoch + F.lit(span).cast("interval") for span in (self.length, self.slide))
+        micros = math.gcd(*spark.sql("VALUES (0)").select(*map(F.unix_micros, ends)).first())
+        return Windows(f"{micros} microseconds", f"{micros} microseconds", self.watermark)
+
 
 SENTIMENT_WINDOWS = Windows(length="5 seconds", slide="5 seconds", watermark="5 seconds")
 TOPIC_WINDOWS = Windows(length="1 minute", slide="20 seconds", watermark="1 minute")

@@ -5,10 +5,10 @@ pair each with every redelivered copy of the original. Only the nearest copy bef
 matters, so this job keeps the recent records in a table and makes an as-of match in each batch.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.operators.frames import join_hot_keys
+from trendloom.operators.frames import join_hot_keys, with_earlier
 from trendloom.operators.messages import text_messages
 from trendloom.sinks.batch_table import BatchTable
 from trendloom.sinks.keyed_table import KeyedTable
@@ -17,6 +17,8 @@ from trendloom.sources.topics import Topic
 from trendloom.streaming.jobs import StreamJob, cached
 
 _MICROSECONDS = 1_000_000
+# Instants are sorted within a tenth of a second, and these blocks within an hour.
+_TIME_BLOCKS = (100_000, 36_000)
 # A record of the original `message_id` if `repost_id` is null, otherwise a repost of it.
 _SIGHTING_SCHEMA = "message_id bigint, repost_id bigint, seen_at bigint"
 
@@ -37,25 +39,28 @@ def _sightings(records: DataFrame) -> DataFrame:
 def _new_matches(sightings: DataFrame, max_delay: int) -> DataFrame:
     """Each repost's delay after the latest record of its original, if either of the two `is_new`.
 
-    Only distinct instants are sorted, within spans of `max_delay`. An original is also placed in
-    the following span, whose reposts it can still reach.
+    Only distinct instants are sorted, and those in blocks, so no task gets all of a viral message.
     """
     is_original = F.col("repost_id").isNull()
-    span = F.expr(f"seen_at div {max_delay}")
-    reach = F.when(F.col("original").isNull(), F.array(span)).otherwise(F.array(span, span + 1))
-    in_time_order = Window.partitionBy("message_id", "span").orderBy("seen_at")
-    instants = (
-        sightings.groupBy("message_id", "seen_at")
-        .agg(F.max(F.when(is_original, F.col("is_new"))).alias("new"))
-        .withColumn("original", F.when(F.col("new").isNotNull(), F.struct("seen_at", "new")))
-        .withColumn("span", F.explode(reach))
-        .withColumn("original", F.last("original", ignorenulls=True).over(in_time_order))
-        .withColumn("delay", F.col("seen_at") - F.col("original.seen_at"))
-        .where((F.col("span") == span) & (F.col("delay") <= max_delay))
+    # A record of an original as one number: its time, followed by a bit that says if it is new.
+    mark = F.when(is_original, 2 * F.col("seen_at") + F.col("is_new").cast("long"))
+    instants = with_earlier(
+        sightings.groupBy("message_id", "seen_at").agg(F.max(mark).alias("own")),
+        ["message_id"],
+        F.col("seen_at"),
+        F.col("own"),
+        F.max,
+        into="earlier",
+        block_sizes=_TIME_BLOCKS,
+    )
+    within_delay = (
+        instants.withColumn("latest", F.coalesce("own", "earlier"))
+        .withColumn("delay", F.col("seen_at") - F.shiftright("latest", 1))
+        .where(F.col("delay") <= max_delay)
     )
     return (
-        join_hot_keys(sightings.where(~is_original), instants, ["message_id", "seen_at"])
-        .where("is_new OR original.new")
+        join_hot_keys(sightings.where(~is_original), within_delay, ["message_id", "seen_at"])
+        .where("is_new OR latest & 1 = 1")
         .selectExpr("message_id", "repost_id", "delay div 1000 AS delay_ms")
     )
 

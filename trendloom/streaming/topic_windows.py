@@ -25,8 +25,7 @@ def distinct_messages_job(
     topic: Topic, table: BatchSink, windows: Windows = TOPIC_WINDOWS
 ) -> StreamJob:
     """Appends, when a window closes, each distinct message in it with its number of copies."""
-    copies = F.count("*").alias("n_copies")
-    distinct = windows.aggregate(text_messages(topic.stream()), ["text", "created_at"], copies)
+    distinct = windows.count_copies(text_messages(topic.stream()), ["text", "created_at"])
     return append_to(table, "distinct messages", flatten_window(distinct))
 
 
@@ -49,7 +48,7 @@ def tokenized_messages(records: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def window_documents(messages: DataFrame, windows: Windows = TOPIC_WINDOWS) -> DataFrame:
     """`digest` and `tokens` of each distinct message in each closed window, table or stream."""
-    distinct = flatten_window(windows.aggregate(messages, ["digest", "spaced"], F.count("*")))
+    distinct = flatten_window(windows.count_copies(messages, ["digest", "spaced"]))
     tokens = pieces_between(" ", F.col("spaced")).alias("tokens")
     return distinct.select(*WINDOW_BOUNDS, "digest", tokens)
 
