@@ -25,7 +25,7 @@ def strict_matches(doc_id: int | None, text: str | None) -> tuple:
         ("hex", "([0-9a-f]+)", 24),
     ]
     found = sorted(
-        (match.start(1), number, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -92,7 +92,17 @@ def test_the_report_on_awkward_long_and_odd_rows(spark, tmp_path):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     report = secret_report(spark, str(tmp_path)).collect()
     assert Counter(row[:5] for row in report) == Counter(strict_matches(*row) for row in rows)
-    assert {row.spans for row in report if row.doc_id == 0} == {"assign:14:34,access:14:34"}
+    assert {row.spans for row in report if row.doc_id == 0} == {"assign:2:34,access:14:34"}
+
+
+def test_an_assignment_is_reported_and_ordered_from_its_name_on(spark, tmp_path):
+    rows = [(1, "my token = 'abcdef'"), (2, f"{ACCESS}TOKEN={HEX}")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = {1: "assign:3:18", 2: "access:0:25,assign:20:50,hex:26:50"}
+    report = secret_report(spark, str(tmp_path)).collect()
+    assert {row.doc_id: (row.spans, row.base_sha256) for row in report} == {
+        doc_id: (spans, digest(spans)) for doc_id, spans in expected.items()
+    }
 
 
 def test_redaction_replaces_overlapping_secrets_once_and_leaves_the_rest(spark):

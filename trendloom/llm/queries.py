@@ -21,7 +21,13 @@ from trendloom.llm.licenses import EXACT_NOTICES, find_notices
 from trendloom.llm.mixing import count_copies, cyclic_weights
 from trendloom.llm.near_duplicates import group_near_duplicates
 from trendloom.llm.repeated_spans import remove_repeated_spans
-from trendloom.llm.secret_scan import STRICT_PATTERNS, SecretScanner, common_words, find_secrets
+from trendloom.llm.secret_scan import (
+    KINDS,
+    STRICT_PATTERNS,
+    SecretScanner,
+    common_words,
+    find_secrets,
+)
 from trendloom.llm.steps import in_chunks
 from trendloom.llm.texts import covered
 from trendloom.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -159,14 +165,23 @@ def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's matches of the strict secret patterns, and the spans of all its secrets."""
+    """Each document's matches of the strict secret patterns, and the spans of all its secrets.
+
+    The span of a strict pattern is its whole match, so that of an assignment includes the name.
+    """
     docs = read_table(spark, data_dir, "documents")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def placed(secret: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), secret["kind"])
+        fields = F.struct(secret["match_start"], rank, secret["end"], secret["kind"])
+        return fields.cast("struct<start: long, rank: long, end: long, kind: string>")
+
     def spelled(secrets: Column) -> Column:
-        each = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        ordered = F.sort_array(F.transform(secrets, placed))
+        each = F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(each, ",")
 
     return find_secrets(docs, SecretScanner(common_words(docs))).select(

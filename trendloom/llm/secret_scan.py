@@ -53,7 +53,8 @@ _CONTEXTS = (
 _REFERENCE = re.compile(r"\$[A-Z_]+|\$?\{.*|<.*>|\[.*\]|[a-z_.]+[(\[].*")
 
 _SECRETS = (
-    "array<struct<kind: string, start: long, end: long, bits: double, segments: array<string>>>"
+    "array<struct<kind: string, start: long, end: long, bits: double, segments: array<string>, "
+    "match_start: long>>"
 )
 
 
@@ -75,11 +76,12 @@ def _values(pattern: str, text: str) -> Iterator[tuple[int, int]]:
     return (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
 
 
-def _strict_matches(text: str) -> Iterator[tuple[str, int, int]]:
+def _strict_matches(text: str) -> Iterator[tuple[str, int, int, int]]:
     for kind, (pattern, least) in STRICT_PATTERNS.items():
-        for start, end in _values(pattern, text):
+        for match in re.finditer(pattern, text, re.ASCII):
+            start, end = match.span(match.lastindex)
             if end - start >= least:
-                yield kind, start, end
+                yield kind, start, end, match.start()
 
 
 @dataclass(frozen=True)
@@ -99,8 +101,8 @@ class SecretScanner:
     def find(self, text: str) -> list[tuple]:
         """The secrets of a text, by start and then in the order of `KINDS`."""
         found = [
-            (kind, start, end, *guess_cost(text[start:end], self._ranks))
-            for kind, start, end in _strict_matches(text)
+            (kind, start, end, *guess_cost(text[start:end], self._ranks), match_start)
+            for kind, start, end, match_start in _strict_matches(text)
         ]
         candidates = {place for context in _CONTEXTS for place in _values(context, text)}
         for start, end in candidates - {secret[1:3] for secret in found}:
@@ -109,7 +111,7 @@ class SecretScanner:
                 bits, segments = guess_cost(value, self._ranks)
                 if bits >= self.password_bits:
                     kind = "random" if bits >= self.random_bits else "password"
-                    found.append((kind, start, end, bits, segments))
+                    found.append((kind, start, end, bits, segments, start))
         return sorted(found, key=lambda secret: (secret[1], KINDS.index(secret[0]), secret[2]))
 
     def redact(self, text: str, mark: str) -> str | None:
@@ -126,8 +128,9 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner()) -> D
     """One row per input row: `doc_id` and its `secrets`, without the secret values themselves.
 
     A secret has a `kind`, the `start` and `end` of its value in code points, its guess cost in
-    `bits` and the `segments` that explain the cost. Secrets of different kinds may overlap. Null
-    and empty texts have none; ids may be null or repeated.
+    `bits` and the `segments` that explain the cost. `match_start` is where an `assign` begins with
+    its name, and `start` for all other kinds. Secrets of different kinds may overlap. Null and
+    empty texts have none; ids may be null or repeated.
     """
     return docs.select("doc_id", per_value(scanner.find, _SECRETS)(whole_text()).alias("secrets"))
 
