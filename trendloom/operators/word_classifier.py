@@ -77,20 +77,25 @@ class WordClassifier:
         word_costs = spark.read.schema(_WORD_SCHEMA).parquet(str(folder / "words"))
         return cls(*json.loads((folder / _LABELS_FILE).read_text()), word_costs)
 
-    def with_ranking(self, rows: DataFrame) -> DataFrame:
-        """Add `ranking`: all labels, the likeliest first. Works on tables and streams."""
+    def with_ranking(self, rows: DataFrame, keep_words: bool = True) -> DataFrame:
+        """Add `ranking`: all labels, the likeliest first. Works on tables and streams.
+
+        Without `keep_words`, the rows need not carry their `words` through a large model's join.
+        """
         labels = F.lit(self.labels)
+        kept = [name for name in rows.columns if keep_words or name != "words"]
         if len(self.labels) < 2:
-            return rows.withColumn("ranking", labels)
+            return rows.select(kept).withColumn("ranking", labels)
 
         def add(so_far: Column, of_word: Column) -> Column:
             return F.zip_with(so_far, of_word, lambda a, b: a + b)
 
-        distinct = rows.withColumn("_terms", F.array_distinct(F.coalesce("words", F.array())))
+        terms = F.array_distinct(F.coalesce("words", F.array()))
+        distinct = rows.select(*kept, terms.alias("_terms"))
         priors = F.lit(self.prior_costs).cast("array<bigint>")
         costs = F.transform(
             F.aggregate(F.array_compact("_costs"), priors, add),
             lambda cost, index: F.struct(cost, index, labels[index].alias("label")),
         )
         looked_up = with_entries(distinct, "_terms", self.word_costs, "_costs")
-        return looked_up.select(*rows.columns, F.sort_array(costs)["label"].alias("ranking"))
+        return looked_up.select(*kept, F.sort_array(costs)["label"].alias("ranking"))

@@ -68,7 +68,8 @@ def classify_sentiment(posts: DataFrame, ratings: DataFrame, model_path: str) ->
     training = examples.where("role = 'train'")
     model = WordClassifier.fit(training, most_common_labels(training, 3) or [0])
     model.save(posts.sparkSession, model_path)
-    scored = model.with_ranking(examples).withColumn("predicted", F.col("ranking")[0])
+    ranked = model.with_ranking(examples, keep_words=False)
+    scored = materialize(ranked.selectExpr("post_id", "role", "label", "ranking[0] AS predicted"))
     label = F.col("label")
     evaluation = _evaluate(
         "sentiment accuracy",
@@ -76,7 +77,7 @@ def classify_sentiment(posts: DataFrame, ratings: DataFrame, model_path: str) ->
         label == F.col("predicted"),
         label == model.labels[0],
     )
-    return Predictions(scored.select("post_id", "role", "label", "predicted"), evaluation)
+    return Predictions(scored, evaluation)
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
