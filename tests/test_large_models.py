@@ -37,3 +37,11 @@ def test_a_joined_sentiment_model_predicts_the_same_and_scores_once(spark, posts
         large = classifiers.classify_sentiment(posts, ratings, str(tmp_path / "large"))
     assert_same_rows(large.rows, small.rows)
     assert large.evaluation == small.evaluation and "Join" not in plan_of(large.rows)
+
+
+def test_a_joined_hashtag_model_suggests_the_same_and_scores_once(spark, posts):
+    small = classifiers.suggest_hashtags(posts)
+    with temporary_settings(spark, JOINED):
+        large = classifiers.suggest_hashtags(posts)
+    assert_same_rows(large.rows, small.rows)
+    assert large.evaluation == small.evaluation and "Join" not in plan_of(large.rows)

@@ -103,19 +103,21 @@ def suggest_hashtags(
     training = examples.where("role = 'train'").select("words", F.explode("tags").alias("label"))
     candidates = most_common_labels(training, n_candidates)
     model = WordClassifier.fit(training, candidates)
-    ranked = model.with_ranking(examples.where("role != 'train'"))
-    suggested = F.slice("ranking", 1, n_suggestions).cast("array<string>")
+    ranked = model.with_ranking(examples.where("role != 'train'"), keep_words=False)
+    leading = F.slice("ranking", 1, n_suggestions).cast("array<string>").alias("suggested")
+    scored = materialize(ranked.select("post_id", "role", "tags", leading))
+    suggested = F.col("suggested")
 
     def has_any(tags: Column) -> Column:
         return F.arrays_overlap("tags", tags.cast("array<string>"))
 
     evaluation = _evaluate(
         "hashtag hit rate",
-        ranked.where(has_any(F.lit(candidates))),
+        scored.where(has_any(F.lit(candidates))),
         has_any(suggested),
         has_any(F.lit(candidates[:n_suggestions])),
     )
-    rows = ranked.select("post_id", "role", F.posexplode(suggested).alias("position", "tag"))
+    rows = scored.select("post_id", "role", F.posexplode(suggested).alias("position", "tag"))
     placed = rows.selectExpr("post_id", "position + 1 AS place", "role", "tag")
     return Predictions(placed, evaluation)
 
