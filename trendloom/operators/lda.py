@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.operators.frames import coalesce_for, with_computed
-from trendloom.operators.online_lda import OCCURRENCES_PER_TASK, TopicWeights, fit_together
+from trendloom.operators.online_lda import OCCURRENCES_PER_TASK, TopicWeights, fit_together, packed
 from trendloom.operators.vocabulary import Corpus, VocabularyRule
 from trendloom.sources.files import SharedPath
 
@@ -54,7 +54,8 @@ class TopicModel(TopicWeights):
         documents = coalesce_for(corpus.documents, work, OCCURRENCES_PER_TASK).select(
             "tokens", F.explode(F.lit(list(range(len(starts))))).alias("model")
         )
-        fitted = fit_together(documents, starts, settings.iterations)
+        with packed(documents, [corpus.vocabulary] * len(starts)) as blocks:
+            fitted = fit_together(blocks, starts, settings.iterations)
         return [cls(model.vocabulary, model.weights) for model in fitted]
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -3,11 +3,15 @@
 MLlib fits one model at a time, always from scratch, and on samples drawn with replacement, which
 leave documents out. This step reads every document, fits many models in the same Spark jobs, and
 can carry a model on from batch to batch.
+
+Documents are turned into token numbers once per fit. Those with equally many known tokens form a
+block, a matrix with a row per document, on which a step needs only dense products.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.operators.lots import locate_words
+from trendloom.sources.workspace import save_table, scratch_folder
+
 # A short message is mostly about one thing, which a small prior on its topic shares expresses.
 DOCUMENT_PRIOR = 0.1
 # Iteration t moves the weights by (offset + t) ** -decay. Ten iterations need long steps.
@@ -25,15 +32,43 @@ LEARNING_DECAY = 0.51
 OCCURRENCES_PER_TASK = 50_000
 
 _DOCUMENT_ITERATIONS = 12
-# The arrays of this many short documents stay in the processor's cache.
-_DOCUMENTS_AT_A_TIME = 1000
+# The arrays for this many pairs of occurrence and topic stay in the processor's cache.
+_CELLS_AT_A_TIME = 40_000
+# So many documents plus tokens are sorted into blocks at a time, and stored in rows of this size.
+_PACKED_AT_A_TIME = 4_000_000
+_OCCURRENCES_PER_ROW = 2048
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
     """exp(digamma(x)) to five digits: three steps of the recurrence, then the asymptotic series."""
-    y = x + 2.5
-    series = y + 1 / (24 * y) - 37 / (5760 * y * y * y)
-    return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+    y, product = x + 2.5, x * (x + 2)
+    inverse = 1 / y
+    y += inverse * (1 / 24 - 37 / 5760 * inverse * inverse)
+    y *= np.exp((-2 - 3 * product) / (product * (x + 1)))
+    return y
+
+
+def _in_slices(block: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    n_rows = size // block.shape[1] + 1
+    return (block[first : first + n_rows] for first in range(0, len(block), n_rows))
+
+
+def _places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(values, kind="stable")
+    distinct, firsts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, firsts[1:]))
+
+
+def _number_type(vocabulary: list[str]) -> np.dtype:
+    return np.min_scalar_type(len(vocabulary))
+
+
+def as_blocks(documents: pa.Array | pa.ChunkedArray, vocabulary: list[str]) -> list[np.ndarray]:
+    """The known tokens of some token lists, as one block for each length."""
+    document, token = locate_words(documents, pa.array(vocabulary, pa.string()))
+    lengths, token = np.bincount(document), token.astype(_number_type(vocabulary))
+    starts = np.cumsum(lengths) - lengths
+    return [token[starts[own, None] + np.arange(n)] for n, own in _places_by_value(lengths) if n]
 
 
 @dataclass(frozen=True)
@@ -54,34 +89,41 @@ class TopicWeights:
         """The weights, scaled to add up to 1 in each topic."""
         return self.weights / self.weights.sum(axis=1, keepdims=True)
 
-    def _share_out(self, documents: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, ...]:
-        """For each occurrence of a known token: its document, its token and each topic's share."""
-        token = pc.index_in(pc.list_flatten(documents), pa.array(self.vocabulary))
-        document = pc.list_parent_indices(documents).filter(token.is_valid()).to_numpy()
-        token = token.drop_null().to_numpy()
-
+    def _affinities(self) -> np.ndarray:
         totals = self.weights.sum(axis=1, keepdims=True)
-        affinity = (_exp_digamma(self.weights) / _exp_digamma(totals)).take(token, axis=1) + 1e-100
+        return _exp_digamma(self.weights) / _exp_digamma(totals) + 1e-100
+
+    def expected_counts(self, blocks: Iterable[np.ndarray]) -> np.ndarray:
+        """Share out the occurrences in some blocks among the topics. The results add up."""
+        counts, affinities = np.zeros_like(self.weights), self._affinities()
+        size = _CELLS_AT_A_TIME // len(counts)
+        for part in (part for block in blocks for part in _in_slices(block, size)):
+            # The axes are the topic, the position within a document, and the document.
+            token = np.ascontiguousarray(part.T, np.intp)
+            affinity, leaning = affinities.take(token, axis=1), np.ones((len(counts), len(part)))
+            scale = 1 / affinity.sum(axis=0)
+            for _ in range(_DOCUMENT_ITERATIONS):
+                leaning *= np.einsum("tpd,pd->td", affinity, scale)
+                leaning = _exp_digamma(leaning + DOCUMENT_PRIOR)
+                scale = 1 / np.einsum("tpd,td->pd", affinity, leaning)
+            for total, own in zip(counts, leaning):
+                total += np.bincount(token.ravel(), (scale * own).ravel(), len(total))
+        return counts * affinities
+
+    def mixtures(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each token list: its occurrences of known tokens, and its row of topic shares.
+
+        Sums run token by token, so that not even rounding depends on the other lists.
+        """
+        if not self.vocabulary:
+            return np.zeros(len(documents), np.int64), np.empty((len(documents), 0))
+        document, token = locate_words(documents, pa.array(self.vocabulary))
+        affinity = self._affinities().take(token, axis=1)
         shares = affinity / affinity.sum(axis=0)
         for _ in range(_DOCUMENT_ITERATIONS):
             mixtures = np.stack([np.bincount(document, topic) for topic in shares])
             shares = affinity * _exp_digamma(mixtures + DOCUMENT_PRIOR).take(document, axis=1)
             shares /= shares.sum(axis=0)
-        return document, token, shares
-
-    def expected_counts(self, documents: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """Share out the occurrences in some token lists among the topics. The results add up."""
-        counts = np.zeros_like(self.weights)
-        for first in range(0, len(documents), _DOCUMENTS_AT_A_TIME):
-            _, token, shares = self._share_out(documents.slice(first, _DOCUMENTS_AT_A_TIME))
-            counts += [np.bincount(token, topic, len(self.vocabulary)) for topic in shares]
-        return counts
-
-    def mixtures(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each token list: its occurrences of known tokens, and its row of topic shares."""
-        if not self.vocabulary:
-            return np.zeros(len(documents), np.int64), np.empty((len(documents), 0))
-        document, _, shares = self._share_out(documents)
         weights = np.stack([np.bincount(document, topic, len(documents)) for topic in shares])
         weights = weights + DOCUMENT_PRIOR
         return np.bincount(document, minlength=len(documents)), (weights / weights.sum(axis=0)).T
@@ -108,26 +150,63 @@ class TopicWeights:
         )
 
 
-def gather_expected_counts(
-    documents: DataFrame, models: Sequence[TopicWeights]
-) -> list[np.ndarray]:
-    """The expected counts of all models, from one pass over the documents.
+@contextmanager
+def packed(documents: DataFrame, vocabularies: Sequence[list[str]]) -> Iterator[DataFrame]:
+    """The documents as a table of blocks, which is written once and kept while a fit needs it.
+
+    Documents have `tokens` and the position of their `model`, which is that of its vocabulary.
+    """
+
+    def pack_held(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).combine_chunks()
+        for number, own in _places_by_value(table["model"].to_numpy()):
+            rows = [
+                {"model": number, "length": block.shape[1], "block": part.tobytes()}
+                for block in as_blocks(table["tokens"].take(own), vocabularies[number])
+                for part in _in_slices(block, _OCCURRENCES_PER_ROW)
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch) + len(batch["tokens"].flatten())
+            if size >= _PACKED_AT_A_TIME:
+                yield from pack_held(held)
+                held, size = [], 0
+        if held:
+            yield from pack_held(held)
+
+    schema = "model bigint, length bigint, block binary"
+    with scratch_folder(documents.sparkSession, "blocks") as folder:
+        yield save_table(documents.select("model", "tokens").mapInArrow(pack, schema), folder)
 
-    Documents have `tokens` and the position of their `model`. A task sends one array of a model's
-    size for each model that it meets, however many documents it reads.
+
+def gather_expected_counts(blocks: DataFrame, models: Sequence[TopicWeights]) -> list[np.ndarray]:
+    """The expected counts of all models, from one pass over their `packed` documents.
+
+    A task sends one array of a model's size for each model that it meets, however many documents it
+    reads.
     """
 
+    def unpack(rows: pa.RecordBatch, model: TopicWeights) -> Iterator[np.ndarray]:
+        for length, own in _places_by_value(rows["length"].to_numpy()):
+            joined = b"".join(rows["block"].take(own).to_pylist())
+            yield np.frombuffer(joined, _number_type(model.vocabulary)).reshape(-1, length)
+
     def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for number in batch["model"].unique().to_pylist():
-                own = batch["tokens"].filter(pc.equal(batch["model"], number))
-                totals[number] = totals.get(number, 0.0) + models[number].expected_counts(own)
+            for number, own in _places_by_value(batch["model"].to_numpy()):
+                counts = models[number].expected_counts(unpack(batch.take(own), models[number]))
+                totals[number] = totals.get(number, 0.0) + counts
         for number, total in totals.items():
             yield pa.record_batch({"model": [number], "counts": [total.ravel()]})
 
     sums = (
-        documents.mapInArrow(share_out, "model bigint, counts array<double>")
+        blocks.mapInArrow(share_out, "model bigint, counts array<double>")
         .select("model", F.posexplode("counts").alias("cell", "count"))
         .groupBy("model", "cell")
         .agg(F.sum("count").alias("count"))
@@ -139,10 +218,10 @@ def gather_expected_counts(
 
 
 def fit_together(
-    documents: DataFrame, models: Sequence[TopicWeights], iterations: int
+    blocks: DataFrame, models: Sequence[TopicWeights], iterations: int
 ) -> list[TopicWeights]:
-    """Improve all models by one pass over their documents per iteration."""
+    """Improve all models by one pass over their `packed` documents per iteration."""
     for iteration in range(iterations):
-        counts = gather_expected_counts(documents, models)
+        counts = gather_expected_counts(blocks, models)
         models = [model.step_towards(own, iteration) for model, own in zip(models, counts)]
     return list(models)

@@ -12,6 +12,7 @@ from trendloom.operators.online_lda import (
     OCCURRENCES_PER_TASK,
     TopicWeights,
     gather_expected_counts,
+    packed,
 )
 from trendloom.operators.tokens import with_tokens
 from trendloom.operators.vocabulary import Corpus
@@ -87,10 +88,10 @@ def update_model(
         model = TopicWeights(tokens, remembered + 1 / settings.n_topics)
 
     documents = coalesce_for(corpus.documents, sum(corpus.token_counts), OCCURRENCES_PER_TASK)
-    documents = documents.withColumn("model", F.lit(0))
-    for iteration in range(iterations):
-        [counts] = gather_expected_counts(documents, [model])
-        model = model.step_towards(remembered + counts, iteration)
+    with packed(documents.withColumn("model", F.lit(0)), [model.vocabulary]) as blocks:
+        for iteration in range(iterations):
+            [counts] = gather_expected_counts(blocks, [model])
+            model = model.step_towards(remembered + counts, iteration)
     return model
 
 
