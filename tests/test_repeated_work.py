@@ -6,13 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.support import at, frame
 from trendloom.operators.online_lda import (
     DOCUMENT_PRIOR,
     TopicWeights,
     gather_expected_counts,
     packed,
 )
-from trendloom.streaming.jobs import cached
+from trendloom.sinks.batch_table import BatchTable
+from trendloom.streaming.jobs import append_to, cached
+from trendloom.streaming.recovery import run_with_restart
 
 
 def test_packed_documents_are_shared_out_like_their_token_lists(spark):
@@ -38,3 +41,20 @@ def test_a_batch_stays_cached_until_its_outermost_user_is_done(spark):
             batch.count()
         assert batch.storageLevel.useMemory
     assert not batch.storageLevel.useMemory
+
+
+def test_a_batch_that_is_written_twice_is_computed_once(spark):
+    n_read, table = spark.sparkContext.accumulator(0), BatchTable.new(spark, "records")
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def job_on(topic):
+        offsets = topic.stream().select("record_offset")
+        return append_to(table, "records", offsets.mapInArrow(count_rows, offsets.schema))
+
+    records = [{"record_offset": number, "record_ts": at(number)} for number in range(10)]
+    run_with_restart(frame(spark, "message_log", records), table, job_on)
+    assert n_read.value == table.read().count() == 10

@@ -34,9 +34,10 @@ def _repeating_writes(job: StreamJob, table: BatchTable) -> StreamJob:
     """The job as if it crashed after each write, just before its progress was saved."""
 
     def handle_again(batch: DataFrame, batch_id: int) -> None:
-        job.handle_batch(batch, batch_id)
-        if table.has_batch(batch_id):
+        with cached(batch):
             job.handle_batch(batch, batch_id)
+            if table.has_batch(batch_id):
+                job.handle_batch(batch, batch_id)
 
     return replace(job, handle_batch=handle_again)
 
