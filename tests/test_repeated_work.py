@@ -7,12 +7,14 @@ import pyarrow as pa
 import pytest
 
 from tests.support import at, frame
+from trendloom.operators import lda
 from trendloom.operators.online_lda import (
     DOCUMENT_PRIOR,
     TopicWeights,
     gather_expected_counts,
     packed,
 )
+from trendloom.operators.vocabulary import Corpus
 from trendloom.sinks.batch_table import BatchTable
 from trendloom.streaming.jobs import append_to, cached
 from trendloom.streaming.recovery import run_with_restart
@@ -58,3 +60,19 @@ def test_a_batch_that_is_written_twice_is_computed_once(spark):
     records = [{"record_offset": number, "record_ts": at(number)} for number in range(10)]
     run_with_restart(frame(spark, "message_log", records), table, job_on)
     assert n_read.value == table.read().count() == 10
+
+
+def test_models_of_several_sizes_share_one_copy_of_the_documents(spark, monkeypatch):
+    n_packed = []
+
+    def pack_and_note(documents, vocabularies):
+        n_packed.append(documents.count())
+        return packed(documents, vocabularies)
+
+    monkeypatch.setattr(lda, "packed", pack_and_note)
+    rng, settings = random.Random(0), lda.TopicSettings(n_topics=4, iterations=2)
+    lists = [rng.choices("abcdefgh", k=5) for _ in range(100)]
+    corpus = Corpus.of(spark.createDataFrame(pa.table({"tokens": lists})))
+    together = lda.TopicModel.fit_each(corpus, [2, 3, 4], settings)
+    assert n_packed == [100]
+    assert together[-1].weights == pytest.approx(lda.TopicModel.fit(corpus, settings).weights)

@@ -51,11 +51,12 @@ class TopicModel(TopicWeights):
             return [cls([], np.empty((0, 0))) for _ in topic_counts]
         starts = [TopicWeights.random(corpus.vocabulary, n, settings.seed) for n in topic_counts]
         work = sum(corpus.token_counts) * len(starts)
-        documents = coalesce_for(corpus.documents, work, OCCURRENCES_PER_TASK).select(
-            "tokens", F.explode(F.lit(list(range(len(starts))))).alias("model")
-        )
-        with packed(documents, [corpus.vocabulary] * len(starts)) as blocks:
-            fitted = fit_together(blocks, starts, settings.iterations)
+        documents = coalesce_for(corpus.documents, work, OCCURRENCES_PER_TASK)
+        each_model = F.explode(F.lit(list(range(len(starts)))))
+        # The models share their vocabulary, so one set of blocks serves them all.
+        with packed(documents.withColumn("model", F.lit(0)), [corpus.vocabulary]) as blocks:
+            shared = blocks.withColumn("model", each_model)
+            fitted = fit_together(shared, starts, settings.iterations)
         return [cls(model.vocabulary, model.weights) for model in fitted]
 
     def save(self, spark: SparkSession, path: str) -> None:
