@@ -4,7 +4,7 @@ MLlib fits one model at a time, always from scratch, and on samples drawn with r
 leave documents out. This step reads every document, fits many models in the same Spark jobs, and
 can carry a model on from batch to batch.
 
-Documents are turned into token numbers once per fit. Those with equally many known tokens form a
+Documents can be packed into token numbers once per fit. Those with equally many known tokens form a
 block, a matrix with a row per document, on which a step needs only dense products.
 """
 
@@ -32,7 +32,9 @@ LEARNING_DECAY = 0.51
 OCCURRENCES_PER_TASK = 50_000
 
 _DOCUMENT_ITERATIONS = 12
-# The arrays for this many pairs of occurrence and topic stay in the processor's cache.
+# The arrays of this many short documents stay in the processor's cache.
+_DOCUMENTS_AT_A_TIME = 1000
+# So do those of a block's part with this many pairs of occurrence and topic.
 _CELLS_AT_A_TIME = 40_000
 # So many documents plus tokens are sorted into blocks at a time, and stored in rows of this size.
 _PACKED_AT_A_TIME = 4_000_000
@@ -41,6 +43,13 @@ _OCCURRENCES_PER_ROW = 2048
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
     """exp(digamma(x)) to five digits: three steps of the recurrence, then the asymptotic series."""
+    y = x + 2.5
+    series = y + 1 / (24 * y) - 37 / (5760 * y * y * y)
+    return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+
+
+def _quick_exp_digamma(x: np.ndarray) -> np.ndarray:
+    """`_exp_digamma` with two divisions instead of five, which rounds differently."""
     y, product = x + 2.5, x * (x + 2)
     inverse = 1 / y
     y += inverse * (1 / 24 - 37 / 5760 * inverse * inverse)
@@ -93,8 +102,30 @@ class TopicWeights:
         totals = self.weights.sum(axis=1, keepdims=True)
         return _exp_digamma(self.weights) / _exp_digamma(totals) + 1e-100
 
-    def expected_counts(self, blocks: Iterable[np.ndarray]) -> np.ndarray:
-        """Share out the occurrences in some blocks among the topics. The results add up."""
+    def _share_out(self, documents: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+        """For each occurrence of a known token: its document, its token and each topic's share."""
+        token = pc.index_in(pc.list_flatten(documents), pa.array(self.vocabulary))
+        document = pc.list_parent_indices(documents).filter(token.is_valid()).to_numpy()
+        token = token.drop_null().to_numpy()
+
+        affinity = self._affinities().take(token, axis=1)
+        shares = affinity / affinity.sum(axis=0)
+        for _ in range(_DOCUMENT_ITERATIONS):
+            mixtures = np.stack([np.bincount(document, topic) for topic in shares])
+            shares = affinity * _exp_digamma(mixtures + DOCUMENT_PRIOR).take(document, axis=1)
+            shares /= shares.sum(axis=0)
+        return document, token, shares
+
+    def expected_counts(self, documents: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Share out the occurrences in some token lists among the topics. The results add up."""
+        counts = np.zeros_like(self.weights)
+        for first in range(0, len(documents), _DOCUMENTS_AT_A_TIME):
+            _, token, shares = self._share_out(documents.slice(first, _DOCUMENTS_AT_A_TIME))
+            counts += [np.bincount(token, topic, len(self.vocabulary)) for topic in shares]
+        return counts
+
+    def expected_block_counts(self, blocks: Iterable[np.ndarray]) -> np.ndarray:
+        """`expected_counts` for blocks: faster, and the same but for rounding."""
         counts, affinities = np.zeros_like(self.weights), self._affinities()
         size = _CELLS_AT_A_TIME // len(counts)
         for part in (part for block in blocks for part in _in_slices(block, size)):
@@ -104,26 +135,17 @@ class TopicWeights:
             scale = 1 / affinity.sum(axis=0)
             for _ in range(_DOCUMENT_ITERATIONS):
                 leaning *= np.einsum("tpd,pd->td", affinity, scale)
-                leaning = _exp_digamma(leaning + DOCUMENT_PRIOR)
+                leaning = _quick_exp_digamma(leaning + DOCUMENT_PRIOR)
                 scale = 1 / np.einsum("tpd,td->pd", affinity, leaning)
             for total, own in zip(counts, leaning):
                 total += np.bincount(token.ravel(), (scale * own).ravel(), len(total))
         return counts * affinities
 
     def mixtures(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each token list: its occurrences of known tokens, and its row of topic shares.
-
-        Sums run token by token, so that not even rounding depends on the other lists.
-        """
+        """For each token list: its occurrences of known tokens, and its row of topic shares."""
         if not self.vocabulary:
             return np.zeros(len(documents), np.int64), np.empty((len(documents), 0))
-        document, token = locate_words(documents, pa.array(self.vocabulary))
-        affinity = self._affinities().take(token, axis=1)
-        shares = affinity / affinity.sum(axis=0)
-        for _ in range(_DOCUMENT_ITERATIONS):
-            mixtures = np.stack([np.bincount(document, topic) for topic in shares])
-            shares = affinity * _exp_digamma(mixtures + DOCUMENT_PRIOR).take(document, axis=1)
-            shares /= shares.sum(axis=0)
+        document, _, shares = self._share_out(documents)
         weights = np.stack([np.bincount(document, topic, len(documents)) for topic in shares])
         weights = weights + DOCUMENT_PRIOR
         return np.bincount(document, minlength=len(documents)), (weights / weights.sum(axis=0)).T
@@ -184,11 +206,13 @@ def packed(documents: DataFrame, vocabularies: Sequence[list[str]]) -> Iterator[
         yield save_table(documents.select("model", "tokens").mapInArrow(pack, schema), folder)
 
 
-def gather_expected_counts(blocks: DataFrame, models: Sequence[TopicWeights]) -> list[np.ndarray]:
-    """The expected counts of all models, from one pass over their `packed` documents.
+def gather_expected_counts(
+    documents: DataFrame, models: Sequence[TopicWeights]
+) -> list[np.ndarray]:
+    """The expected counts of all models, from one pass over the documents.
 
-    A task sends one array of a model's size for each model that it meets, however many documents it
-    reads.
+    Documents are `packed`, or have `tokens` and the position of their `model`. A task sends one
+    array of a model's size for each model that it meets, however many documents it reads.
     """
 
     def unpack(rows: pa.RecordBatch, model: TopicWeights) -> Iterator[np.ndarray]:
@@ -196,17 +220,22 @@ def gather_expected_counts(blocks: DataFrame, models: Sequence[TopicWeights]) ->
             joined = b"".join(rows["block"].take(own).to_pylist())
             yield np.frombuffer(joined, _number_type(model.vocabulary)).reshape(-1, length)
 
+    def counts_of(rows: pa.RecordBatch, model: TopicWeights) -> np.ndarray:
+        if "tokens" in rows.schema.names:
+            return model.expected_counts(rows["tokens"])
+        return model.expected_block_counts(unpack(rows, model))
+
     def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, own in _places_by_value(batch["model"].to_numpy()):
-                counts = models[number].expected_counts(unpack(batch.take(own), models[number]))
+                counts = counts_of(batch.take(own), models[number])
                 totals[number] = totals.get(number, 0.0) + counts
         for number, total in totals.items():
             yield pa.record_batch({"model": [number], "counts": [total.ravel()]})
 
     sums = (
-        blocks.mapInArrow(share_out, "model bigint, counts array<double>")
+        documents.mapInArrow(share_out, "model bigint, counts array<double>")
         .select("model", F.posexplode("counts").alias("cell", "count"))
         .groupBy("model", "cell")
         .agg(F.sum("count").alias("count"))
