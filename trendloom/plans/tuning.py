Count tokens once for all lengths in window_length_study

Symptom: window_length_study shuffled 344 MB to compare five window lengths on a 45 MB log.
Evidence: every message was copied per length before its repeats were dropped (224 MB), and its tokens were then counted and shuffled per length (120 MB).
Fix: gather a message's repeats once, count its tokens per second, and add those counts up to each window length inside the task.
Effect: at 1 GB of input CPU 608 -> 616 s, shuffle 3.64 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 2554 -> 1723 s, shuffle 21.24 -> 3.80 GB, spill 1.33 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 56 -> 44 s, peak JVM execution memory of a task 906 -> 235 MB; with hot keys, at 1 GB of input CPU 614 -> 550 s, shuffle 3.64 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -1,12 +1,14 @@
 """Studies of a stored log from which to choose window lengths, watermarks and record keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.arrays import plus_null
+from trendloom.functions.arrays import plus_null, with_following
 from trendloom.functions.clock import MINUTE, platform_time, slot_number, slot_start
+from trendloom.functions.words import pieces_between
 from trendloom.operators.frames import join_hot_keys, with_computed, with_earlier
 from trendloom.operators.lda import TopicSettings
 from trendloom.operators.messages import message_digest, text_messages
@@ -15,6 +17,53 @@ from trendloom.sources.tables import Tables
 from trendloom.sources.workspace import materialize
 
 _MICROSECONDS = 1_000_000
+# No timestamp lies this many seconds from the epoch, so a longer span would hold the same rows.
+_LONGEST_SPAN = 1 << 50
+
+
+def _count_per_pane(messages: DataFrame, pane_seconds: int, span_seconds: int) -> DataFrame:
+    """The `count` of distinct messages per `pane` and `token`; the null token counts them all.
+
+    Counts are kept apart by the `next_pane` of the same span in which the message comes again.
+    """
+    spaced = F.array_join(F.array_distinct("tokens"), " ").alias("spaced")
+    return (
+        messages.select("record_ts", message_digest(), spaced)
+        .groupBy(slot_number("record_ts", span_seconds), "digest", "spaced")
+        .agg(F.sort_array(F.collect_set(slot_number("record_ts", pane_seconds))).alias("panes"))
+        .select("spaced", F.inline_outer(with_following(F.col("panes"))).alias("pane", "next_pane"))
+        .withColumn("token", F.explode(plus_null(pieces_between(" ", F.col("spaced")))))
+        .groupBy("pane", "next_pane", "token")
+        .count()
+    )
+
+
+def _count_per_window(messages: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The `count` of distinct messages per `window_seconds`, `window` and `token`.
+
+    Every window consists of whole panes and lies within one span. Its counts are the sums of its
+    panes' counts, in which a repeated message is taken only where it comes last in the window.
+    """
+    pane_seconds = math.gcd(*lengths) or 1
+    span_seconds = min(math.lcm(*lengths), _LONGEST_SPAN)
+
+    def slot_of(pane: str, seconds: Column | int) -> Column:
+        return F.floor(F.col(pane) * pane_seconds / seconds)
+
+    next_window = slot_of("next_pane", F.col("window_seconds"))
+    # Rows multiply after this shuffle, so it must not be coalesced by its size. Each task holds
+    # both the partial and the final sums, and therefore gets half of the usual share.
+    n_tasks = 2 * int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        _count_per_pane(messages, pane_seconds, span_seconds)
+        .withColumn("span", slot_of("pane", span_seconds))
+        .repartition(n_tasks, "span", "token")
+        .withColumn("window_seconds", F.explode(F.lit(sorted(set(lengths)))))
+        .withColumn("window", slot_of("pane", F.col("window_seconds")))
+        .where(next_window.isNull() | (next_window != F.col("window")))
+        .groupBy("span", "token", "window_seconds", "window")
+        .agg(F.sum("count").alias("count"))
+    )
 
 
 def compare_window_lengths(
@@ -26,23 +75,14 @@ def compare_window_lengths(
     """For each window length in seconds, the documents and vocabulary sizes that its windows get.
 
     A window is sufficient if its vocabulary could give every topic its own leading tokens.
-    Messages are tokenised once, before they are assigned to the windows of each length.
+    Messages are tokenised, shuffled and counted once, however many lengths are compared.
     """
-    documents = (
-        with_tokens(text_messages(records), stop_words)
-        .select("record_ts", message_digest(), F.array_distinct("tokens").alias("tokens"))
-        .withColumn("window_seconds", F.explode(F.lit(list(lengths))))
-        .withColumn("window", slot_number("record_ts", F.col("window_seconds")))
-        .drop("record_ts")
-        .distinct()
-    )
+    messages = with_tokens(text_messages(records), stop_words)
     in_vocabulary = F.col("token").isNotNull() & (
         F.col("count") >= settings.vocabulary.min_documents
     )
     windows = (
-        documents.withColumn("token", F.explode(plus_null("tokens")))
-        .groupBy("window_seconds", "window", "token")
-        .count()
+        _count_per_window(messages, lengths)
         .groupBy("window_seconds", "window")
         .agg(
             F.max("count").alias("documents"),
