@@ -16,7 +16,7 @@ from trendloom.operators.sentiment import with_sentiment
 from trendloom.sinks.keyed_table import FoldedTable, KeyedTable, touched_buckets
 from trendloom.sources.tables import Tables
 from trendloom.sources.topics import Topic
-from trendloom.sources.workspace import new_folder
+from trendloom.sources.workspace import new_folder, save_table, scratch_folder
 from trendloom.streaming.jobs import StreamJob, cached
 from trendloom.streaming.replay import run_in_batches
 
@@ -78,25 +78,35 @@ class RetractableMoods:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch of records and notices. A repeated batch changes nothing.
 
-        The moods are committed first, since their changes follow from the records as they were.
+        The touched buckets are read once. Their deleted ids are found once and written down, so
+        that Spark knows their size and shuffles the records to meet them only if they are many.
         """
         if self.records.has_version(batch_id):
             return
-        with cached(batch):
+        with cached(batch), scratch_folder(batch.sparkSession, "deleted") as folder:
             buckets = touched_buckets(batch, self._bucket)
-            stored = self.records.read(buckets).withColumn("was_counted", F.lit(1))
-            known = stored.unionByName(batch.withColumn("was_counted", F.lit(0)))
-            deleted = known.where(~has_text()).select("message_id").distinct()
-            flags = deleted.withColumn("is_deleted", F.lit(True))
-            records = join_hot_keys(known.where(has_text()), flags, ["message_id"], "left")
-            stays = F.col("is_deleted").isNull()
-            sign = stays.cast("int") - F.col("was_counted")
-            self._moods.add(_mood_changes(records, sign), batch_id)
-            kept = records.where(stays).select(*batch.columns)
-            remaining = kept.unionByName(deleted, allowMissingColumns=True)
-            self.records.rewrite(buckets, remaining, self._bucket, batch_id)
+            with cached(self.records.read(buckets).withColumn("was_counted", F.lit(1))) as stored:
+                known = stored.unionByName(batch.withColumn("was_counted", F.lit(0)))
+                deleted = known.where(~has_text()).select("message_id").distinct()
+                self._update(buckets, known, save_table(deleted, folder), batch_id)
         self.records.remove_superseded()
 
+    def _update(
+        self, buckets: list[int], known: DataFrame, deleted: DataFrame, batch_id: int
+    ) -> None:
+        """Correct the moods, and rewrite the buckets without the records of the `deleted` ids.
+
+        The moods are committed first, since their changes follow from the records as they were.
+        """
+        flags = deleted.withColumn("is_deleted", F.lit(True))
+        records = join_hot_keys(known.where(has_text()), flags, ["message_id"], "left")
+        stays = F.col("is_deleted").isNull()
+        sign = stays.cast("int") - F.col("was_counted")
+        self._moods.add(_mood_changes(records, sign), batch_id)
+        kept = records.where(stays).drop("was_counted", "is_deleted")
+        remaining = kept.unionByName(deleted, allowMissingColumns=True)
+        self.records.rewrite(buckets, remaining, self._bucket, batch_id)
+
     def read(self) -> DataFrame:
         """One row per window and hashtag with a use that is not deleted."""
         return self._moods.read().selectExpr(
