Drop rare wordings before counting authors in amplified_texts

Symptom: amplified_texts shuffled 222 MB for 58 MB of posts.
Evidence: all texts went through three shuffles, by post, by author and by wording (80, 74 and 68 MB), although only 15,660 wordings reach the result.
Fix: write the cleaned wordings once to the work folder (spark.checkpoint.dir), count their hashes, and pass only recurring ones on to the exact counts, without any broadcast.
Effect: at 1 GB of input CPU 424 -> 472 s, shuffle 2.26 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.18 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 235 -> 70 MB; at 6 GB of input CPU 1682 -> 1448 s, shuffle 13.79 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 7.10 GB, longest task 16 -> 34 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 437 -> 437 s, shuffle 2.25 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.18 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 235 -> 70 MB.

@@ -12,6 +12,7 @@ from trendloom.operators.frames import join_hot_keys, top_per_group, with_comput
 from trendloom.operators.messages import has_text
 from trendloom.operators.posts import distinct_posts, post_documents
 from trendloom.operators.tokens import count_tokens, with_words
+from trendloom.session import temporary_settings
 from trendloom.sources.tables import Tables
 from trendloom.sources.workspace import materialize
 
@@ -85,20 +86,46 @@ def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_phrases(tables.posts, tables.stop_words)
 
 
+def _without_rare_wordings(worded: DataFrame, min_authors: int) -> DataFrame:
+    """Drop wordings that have too few rows with an author to reach `min_authors`.
+
+    Only hashes are counted. Copies and equal hashes can let a rare wording pass, but drop none.
+    """
+    wording_hash = F.xxhash64("wording")
+    hashed = materialize(worded.withColumn("wording_hash", wording_hash))
+    counts = hashed.groupBy("wording_hash").agg(F.count("user_id").alias("n_authored"))
+    # Hashes are small in a shuffle but not in memory, so coalescing gives a task too many of them.
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(worded.sparkSession, uncoalesced):
+        recurring = materialize(counts.where(F.col("n_authored") >= min_authors))
+    # A task holds only its share of the recurring hashes. Adaptive execution splits a viral one.
+    return hashed.drop("wording_hash").join(
+        recurring.hint("shuffle_hash"), wording_hash == F.col("wording_hash"), "left_semi"
+    )
+
+
 def find_amplified_wordings(posts: DataFrame, min_authors: int = 3) -> DataFrame:
-    """Wordings of at least `min_authors` accounts, ignoring links, names, hashtags and case."""
+    """Wordings of at least `min_authors` accounts, ignoring links, names, hashtags and case.
+
+    Counting distinct posts and authors takes three shuffles, so rare wordings are dropped first.
+    """
     cleaned = clean(F.col("text"), drop_hashtags=True, literal_link_mark=True)
     wording = F.array_join(letter_runs(cleaned), " ")
-    texts = distinct_posts(posts.where(has_text()), "text", "posted_at", "user_id")
-    worded = with_computed(texts, "wording", wording)
+    details = ["wording", "is_repost", "posted_at", "user_id"]
+    worded = (
+        with_computed(posts.where(has_text()), "wording", wording)
+        .where(F.col("wording") != "")
+        .withColumn("is_repost", F.col("text").startswith(REPOST_PREFIX))
+        .select("post_id", *details)
+    )
     first_post = F.min(F.struct("posted_at", "post_id"))["post_id"]
     return (
-        worded.where(F.col("wording") != "")
+        distinct_posts(_without_rare_wordings(worded, min_authors), *details)
         .groupBy("wording")
         .agg(
             F.count("*").alias("n_posts"),
             F.count_distinct("user_id").alias("n_authors"),
-            F.count_if(F.col("text").startswith(REPOST_PREFIX)).alias("n_reposts"),
+            F.count_if("is_repost").alias("n_reposts"),
             first_post.alias("first_post_id"),
             F.min("posted_at").alias("first_seen"),
             F.max("posted_at").alias("last_seen"),
